@@ -1,0 +1,30 @@
+"""Dividing a table into the loads in which it arrived, to bring a stored result up to date."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_CUTOFFS = (date(2024, 5, 1), date(2024, 10, 1))
+
+
+def is_before(column: str, day: date) -> Column:
+    """True where a timestamp lies before the start of ``day``."""
+    return F.col(column) < F.lit(day).cast("timestamp_ntz")
+
+
+def split_into_loads(rows: DataFrame, cutoffs: Sequence[date]) -> dict[str, DataFrame]:
+    """The rows by ``loaded_at``: before the first cutoff, between each two, and the rest.
+
+    A load is named after its bounds. Each is a plain filter, which reaches the scan.
+    """
+    loads = {}
+    for start, end in pairwise([None, *sorted(cutoffs), None]):
+        load = rows.where(~is_before("loaded_at", start)) if start else rows
+        load = load.where(is_before("loaded_at", end)) if end else load
+        loads[f"{start or 'start'}_{end or 'end'}"] = load
+    return loads

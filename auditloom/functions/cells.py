@@ -114,7 +114,7 @@ def as_typed(column: ColumnOrName) -> Column:
     column = as_column(column)
     text = column.cast("string")
     is_timestamp = F.typeof(column).startswith("timestamp")
-    return F.when(is_timestamp, F.replace(text, F.lit(" 00:00:00"))).otherwise(text)
+    return F.when(is_timestamp, F.regexp_replace(text, " 00:00:00$", "")).otherwise(text)
 
 
 def numeric_suffix(code: ColumnOrName, width: int = 2, default: int = 0) -> Column:

@@ -101,6 +101,9 @@ class Audit(ABC):
     def read(self, spark: SparkSession, data_dir: str) -> list[DataFrame]:
         return [read_sheet(spark, data_dir, sheet) for sheet in self.needs]
 
+    def read_units(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self.units(*self.read(spark, data_dir))
+
     def run(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> AuditResult:
         """Audit the input folder and replace the stored tables.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ SHEET_AUDITS = {
 AUDITS = {audit.name: audit for audit in (*SHEET_AUDITS.values(), CONTRACT_AUDIT)}
 
 
-def _chosen(names: Iterable[str] | None) -> list[Audit]:
+def _chosen(names: Sequence[str] | None) -> list[Audit]:
     names = list(dict.fromkeys(names or AUDITS))
     if unknown := [name for name in names if name not in AUDITS]:
         raise ValueError(f"Unknown audits {unknown}; choose among {list(AUDITS)}")
@@ -43,7 +43,7 @@ def _chosen(names: Iterable[str] | None) -> list[Audit]:
 
 
 def run_audits(
-    spark: SparkSession, data_dir: str, output_dir: str, names: Iterable[str] | None = None
+    spark: SparkSession, data_dir: str, output_dir: str, names: Sequence[str] | None = None
 ) -> DataFrame:
     """Run audits side by side and return their verdicts, with the ``reason`` for any error.
 
@@ -68,7 +68,7 @@ def audit_all_subjects(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    names: Iterable[str] | None = None,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run all audits, or the named ones, resuming an earlier run into the same ``output_dir``."""
     return run_audits(spark, data_dir, output_folder(spark, output_dir), names).drop("reason")

@@ -92,10 +92,6 @@ def distinct_payments(
     return with_days_and_term(dedupe_rows(timed, [*within, *key], measures=measures))
 
 
-def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_payments(read_sheet(spark, data_dir, VENDOR_PAYMENTS))
-
-
 class PaymentAudit(Audit):
     """Every payment with its first error."""
 

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.plans.payments.audit import TERM_READINGS, payment_suite, read_payments
+from auditloom.plans.payments.audit import PAYMENT_AUDIT, TERM_READINGS, payment_suite
 
 PERCENTILES = (5, 50, 90, 99)
 
@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def payment_term_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each reading of the term rule would flag, per year and term code."""
-    payments = read_payments(spark, data_dir)
+    payments = PAYMENT_AUDIT.read_units(spark, data_dir)
     flagged = [
         F.count_if(payment_suite(reading).breaks(payments)["PR3"]).alias(f"flagged_{reading}")
         for reading in TERM_READINGS
@@ -60,7 +60,7 @@ def delay_quantiles(payments: DataFrame, percentiles: Sequence[int] = PERCENTILE
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of the payment delay under each term code."""
-    return delay_quantiles(read_payments(spark, data_dir))
+    return delay_quantiles(PAYMENT_AUDIT.read_units(spark, data_dir))
 
 
 def _clip(histogram: pa.Table) -> pa.Table:
@@ -100,4 +100,4 @@ def plausible_delays(payments: DataFrame) -> DataFrame:
 
 def delay_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the plausible range of delays per term code; wild dates would hide milder ones."""
-    return plausible_delays(read_payments(spark, data_dir))
+    return plausible_delays(PAYMENT_AUDIT.read_units(spark, data_dir))

@@ -19,7 +19,7 @@ from auditloom.operators.validation import (
 from auditloom.operators.verdicts import check_contract, judge_groups, rule_status
 from auditloom.plans.events.audit import event_suite
 from auditloom.plans.ledger.audit import COLUMN_CONTRACT, ledger_suite
-from auditloom.plans.payments.audit import payment_suite, read_payments
+from auditloom.plans.payments.audit import PAYMENT_AUDIT, payment_suite
 from auditloom.plans.payroll.audit import accounts_per_employee, employee_suite, row_suite
 from auditloom.plans.players.audit import player_suite
 from auditloom.sources.folders import output_folder
@@ -50,7 +50,7 @@ def errors_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_payment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failure of every payment, those behind the reported one included."""
-    return failure_cases(read_payments(spark, data_dir), payment_suite())
+    return failure_cases(PAYMENT_AUDIT.read_units(spark, data_dir), payment_suite())
 
 
 def payroll_suite_failures(

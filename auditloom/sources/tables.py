@@ -20,19 +20,27 @@ from auditloom.sources import workbooks
 from auditloom.sources.folders import exists, stage, write_table
 from auditloom.sources.sheets import SHEETS, Sheet
 
-# RFC 4180 quoting, with nothing trimmed and line ends inside values left as they are.
-LOSSLESS_CSV = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+_MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
+# What the text formats need to read back unchanged. For CSV that is RFC 4180 quoting, with nothing
+# trimmed and line ends inside values left as they are.
+_LOSSLESS = {
+    "json": _MICROSECONDS,
+    "csv": {
+        **_MICROSECONDS,
+        "header": "true",
+        "encoding": "UTF-8",
+        "escape": '"',
+        "lineSep": "\n",
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
+
 _INPUT_CSV = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
 
 
@@ -181,7 +189,7 @@ def write_report(
     """
     if file_format == "parquet":
         return write_table(report, path, partition_by)
-    options = LOSSLESS_CSV if file_format == "csv" else {}
+    options = _LOSSLESS.get(file_format, {})
     writer = report.write.format(file_format).options(**options, partitionOverwriteMode="static")
     writer.mode("overwrite").partitionBy(*partition_by).save(path)
     reader = report.sparkSession.read.format(file_format).options(**options)

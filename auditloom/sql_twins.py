@@ -31,3 +31,7 @@ def sql_twin(name: str) -> str:
     parts = ",\n".join(f"{used} AS (\n{_statements()[used]})" for used in _used_by(name))
     body = _statements()[name]
     return f"WITH {parts}\nSELECT * FROM (\n{body})" if parts else body
+
+
+def has_twin(name: str) -> bool:
+    return name in _statements()

@@ -50,15 +50,13 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
 
 
 @built_once
-def _literal_array(values: tuple[str, ...]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+def _literals(values: tuple[str, ...]) -> list[Column]:
+    return [F.lit(value) for value in values]
 
 
 def is_missing_token(text: ColumnOrName, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """True where the text spells a missing value. Longer texts are ruled out by length alone."""
-    text = as_column(text)
-    longest = max((len(token.encode()) for token in tokens), default=0)
-    return (F.octet_length(text) <= longest) & F.array_contains(_literal_array(tokens), text)
+    """True where the text spells a missing value. Case matters and nothing is trimmed."""
+    return as_column(text).isin(_literals(tokens))
 
 
 def null_if_missing(text: ColumnOrName, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:

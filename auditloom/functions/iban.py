@@ -12,16 +12,21 @@ from auditloom.functions.text import identifier_form
 IBAN_SHAPE = "[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}"
 
 
-def _append_modulo_97(remainder: Column, character: Column) -> Column:
-    code = F.ascii(character)
-    as_digit = remainder * 10 + code - ord("0")
-    as_letter = remainder * 100 + code - ord("A") + 10
-    return F.when(code < ord("A"), as_digit).otherwise(as_letter) % 97
+def _append_modulo_97(remainder: Column, piece: Column) -> Column:
+    """Append a letter, which stands for 10 to 35, or a run of digits to a number modulo 97."""
+    as_letter = remainder * 100 + F.ascii(piece) - ord("A") + 10
+    as_digits = F.concat(remainder.cast("string"), piece).cast("bigint")
+    return F.when(piece >= "A", as_letter).otherwise(as_digits) % 97
 
 
 def iban_problem(iban: ColumnOrName) -> Column:
     """``'shape'`` or ``'checksum'`` for a wrong number; null for a sound or absent one."""
-    compact = identifier_form(iban)
-    rotated = F.regexp_replace(compact, "^(.{4})(.*)", "$2$1")
-    remainder = F.aggregate(F.split(rotated, ""), F.lit(0), _append_modulo_97)
-    return first_case((~matches_whole(compact, IBAN_SHAPE), "shape"), (remainder != 1, "checksum"))
+
+    def problem(compact: Column) -> Column:
+        rotated = F.concat(F.substring(compact, 5, 30), F.substring(compact, 1, 4))
+        pieces = F.regexp_extract_all(rotated, F.lit("([0-9]{1,16}|[A-Z])"))
+        remainder = F.aggregate(pieces, F.lit(0).cast("bigint"), _append_modulo_97)
+        return first_case((~matches_whole(compact, IBAN_SHAPE), "shape"), (remainder != 1, "checksum"))
+
+    # Passing the compact form through a one-element array computes it once for all its uses.
+    return F.transform(F.array(identifier_form(iban)), problem)[0]

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import fields
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from auditloom.operators.prompts import CallSettings
+from auditloom.session import ship_with_tasks
 
 SETTING_COLUMNS = tuple(setting.name for setting in fields(CallSettings))
 REQUEST_COLUMNS = ("system_message", "user_message", *SETTING_COLUMNS)
 OUTCOME_COLUMNS = ("response", "call_error")
 
-# The code that runs in tasks travels with them, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 class ModelClient(Protocol):

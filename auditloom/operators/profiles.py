@@ -13,29 +13,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions import cells
-from auditloom.functions.columns import as_column, first_case, quoted
+from auditloom.functions.columns import all_null, as_column, first_case, quoted
 from auditloom.functions.text import compact_key, value_shape
 from auditloom.operators.frames import constant_table, stack
 from auditloom.sources.folders import stage
 
+# Stacked cells keep their type, each in one of these columns, so that none loses precision.
+_SLOT_TYPES = {"text": "string", "number": "double", "whole": "bigint", "moment": "timestamp_ntz"}
+_SLOTS = {
+    **dict.fromkeys(("float", "double"), "number"),
+    **dict.fromkeys(("tinyint", "smallint", "int", "bigint"), "whole"),
+    **dict.fromkeys(("date", "timestamp_ntz"), "moment"),
+}
+
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number of ``cells`` per ``column_name`` and value.
 
-    A value is held in ``text`` for strings, ``number`` for floating point and ``whole`` for
-    integers, so that none loses precision, and as text in ``other`` for any further type. All four
-    are null for missing cells.
+    A value is in ``number``, ``whole`` or ``moment`` if it is of such a type, and else in ``text``.
+    All four are null for missing cells.
     """
-    slots = {"text": "string", "number": "double", "whole": "bigint", "other": "string"}
-    slot_of = {"string": "text", "double": "number", "float": "number"}
-    slot_of |= dict.fromkeys(("tinyint", "smallint", "int", "bigint"), "whole")
     types = dict(rows.dtypes)
 
     def cell(position: int, name: str) -> str:
-        own = slot_of.get(types[name], "other")
-        values = (f"CAST({quoted(name) if s == own else 'NULL'} AS {t})" for s, t in slots.items())
+        own = _SLOTS.get(types[name], "text")
+        values = (f"CAST({quoted(name) if s == own else 'NULL'} AS {t})" for s, t in _SLOT_TYPES.items())
         return f"{position}, {', '.join(values)}"
 
+    slots = list(_SLOT_TYPES)
     listed = ", ".join(cell(position, name) for position, name in enumerate(columns))
     stacked = rows.selectExpr(f"stack({len(columns)}, {listed}) AS (position, {', '.join(slots)})")
     counts = stacked.groupBy("position", *slots).agg(F.count("*").alias("cells"))
@@ -45,7 +50,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile_values(counts: DataFrame, by: Sequence[str] = ("column_name",)) -> DataFrame:
     """Summarize :func:`value_counts`. Missing cells and placeholders are counted, not described."""
-    missing = F.expr("coalesce(text, other) IS NULL AND number IS NULL AND whole IS NULL")
+    missing = all_null(list(_SLOT_TYPES))
     placeholder = cells.is_placeholder("text")
     text = F.when(~placeholder, F.col("text"))
     number = F.coalesce("number", F.col("whole").cast("double"))

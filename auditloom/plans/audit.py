@@ -66,7 +66,7 @@ class Audit(ABC):
         """The rules, over the columns of :meth:`units`."""
 
     def units(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """What the rules judge. ``within`` divides the table into inputs of their own."""
+        """What the rules are about. ``within`` divides the table into inputs of their own."""
         return rows
 
     def findings(self, *inputs: DataFrame, within: Sequence[str] = ()) -> DataFrame:

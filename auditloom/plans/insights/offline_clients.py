@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-import sys
 
-from pyspark import cloudpickle
+from auditloom.session import ship_with_tasks
 
-# The code that runs in tasks travels with them, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 class RehearsalClient:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.plans.payments.audit import PAYMENT_AUDIT, TERM_READINGS, payment_suite
+from auditloom.session import ship_with_tasks
 
 PERCENTILES = (5, 50, 90, 99)
 
@@ -24,8 +23,7 @@ _BOUNDS = (
     "min_delay bigint, max_delay bigint, stddev_delay double"
 )
 
-# The code that runs in tasks travels with them, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def payment_term_readings(spark: SparkSession, data_dir: str) -> DataFrame:

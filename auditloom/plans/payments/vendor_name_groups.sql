@@ -10,7 +10,8 @@ WITH RECURSIVE names AS (
 ), candidates AS (
     SELECT a.name_1, b.name_1 AS other, a.form AS x, b.form AS y,
         greatest(length(a.form), length(b.form)) - 1 AS common
-    FROM names AS a JOIN names AS b ON left(a.form, 3) = left(b.form, 3) OR right(a.form, 3) = right(b.form, 3)
+    FROM names AS a JOIN names AS b
+        ON left(a.form, 3) = left(b.form, 3) OR right(a.form, 3) = right(b.form, 3)
 ), links AS (
     SELECT name_1, other
     FROM candidates

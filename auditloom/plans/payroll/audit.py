@@ -117,7 +117,8 @@ class PayrollAudit(Audit):
         totalled = payroll.withColumn("calculated_gross_salary", row_sum(SALARY_COMPONENTS))
         employee = ("row_id", "empl_id", "company_description", "calculated_gross_salary")
         failure = ("failure_no", "rule_no", "rule_id", "error")
-        return project(self.findings(totalled), [*employee, *_CHECKED_COLUMNS, *failure])
+        shown = [name for name in (*employee, *_CHECKED_COLUMNS) if name in totalled.columns]
+        return project(self.findings(totalled), [*shown, *failure])
 
     def error_counts(self, findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Rows per message, but distinct employees for the account rule."""

@@ -10,7 +10,7 @@ from auditloom.functions.columns import first_case
 from auditloom.functions.dates import SERIAL_EPOCH
 from auditloom.functions.text import ascii_digits
 from auditloom.operators.frames import stack
-from auditloom.session import built_once, run_concurrently
+from auditloom.session import run_concurrently
 from auditloom.sources.folders import output_folder, write_table
 from auditloom.sources.sheets import PAYROLL, PAYROLL_DATE_COLUMNS
 from auditloom.sources.tables import read_sheet
@@ -23,13 +23,11 @@ _DAY_FIRST = r"([0-9]{1,2})([-/.])([0-9]{1,2})\2([0-9]{4})"
 _SERIAL = "[0-9]{5}"
 
 
-def _tidied(name: str) -> Column:
-    return ascii_digits(F.btrim(F.col(name), F.lit(" \n")))
+def _tidied(typed: Column) -> Column:
+    return ascii_digits(F.btrim(typed, F.lit(" \n")))
 
 
-@built_once
-def _reading(name: str) -> Column:
-    text = _tidied(name)
+def _reading(text: Column) -> Column:
     return first_case(
         (matches_whole(text, _YEAR_FIRST), "year_first"),
         (matches_whole(text, _DAY_FIRST), "day_first"),
@@ -37,10 +35,8 @@ def _reading(name: str) -> Column:
     )
 
 
-@built_once
-def repaired_date(name: str) -> Column:
-    """The date that a mistyped column most likely means, or null if it cannot be read."""
-    text = _tidied(name)
+def _meant_date(text: Column) -> Column:
+    """The date that a tidied text most likely means, or null if it cannot be read."""
 
     def rearranged(pattern: str, order: str) -> tuple[Column, Column]:
         return matches_whole(text, pattern), F.regexp_replace(text, pattern, order).try_cast("date")
@@ -56,25 +52,24 @@ def repaired_date(name: str) -> Column:
 def repair_dates(payroll: DataFrame) -> DataFrame:
     """Payroll with readable dates as ``YYYY-MM-DD``, and the others as they were."""
 
-    def repaired(name: str) -> Column:
-        day = F.coalesce(read_day(name), repaired_date(name))
-        return F.coalesce(day.cast("string"), F.col(name))
+    def repaired(typed: Column) -> Column:
+        meant = F.when(read_day(typed).isNull(), _meant_date(_tidied(typed)))
+        return F.coalesce(meant.cast("string"), typed)
 
-    return payroll.withColumns({name: repaired(name) for name in PAYROLL_DATE_COLUMNS})
+    # One expression for all columns: three copies would generate a method too large to be compiled.
+    rows = payroll.withColumn("_dates", F.transform(F.array(*PAYROLL_DATE_COLUMNS), repaired))
+    dates = {name: F.col("_dates")[position] for position, name in enumerate(PAYROLL_DATE_COLUMNS)}
+    return rows.withColumns(dates).drop("_dates")
 
 
 def repair_log(payroll: DataFrame) -> DataFrame:
     """One line per date cell that needs repair: how it was read, and as which date."""
-    mistyped = stack(payroll, PAYROLL_DATE_COLUMNS, keep=["row_id"]).where(
-        F.col("value").isNotNull() & read_day("value").isNull()
-    )
-    reading = F.when(F.col("repaired_date").isNull(), "unreadable").otherwise(_reading("value"))
-    return mistyped.withColumn("repaired_date", repaired_date("value")).select(
-        "row_id",
-        "column_name",
-        F.col("value").alias("raw_value"),
-        reading.alias("reading"),
-        "repaired_date",
+    typed, text = F.col("value"), F.col("text")
+    cells = stack(payroll, PAYROLL_DATE_COLUMNS, keep=["row_id"])
+    mistyped = cells.where(typed.isNotNull() & read_day(typed).isNull()).withColumn("text", _tidied(typed))
+    reading = F.when(F.col("repaired_date").isNull(), "unreadable").otherwise(_reading(text))
+    return mistyped.withColumn("repaired_date", _meant_date(text)).select(
+        "row_id", "column_name", typed.alias("raw_value"), reading.alias("reading"), "repaired_date"
     )
 
 

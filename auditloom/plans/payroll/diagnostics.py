@@ -30,9 +30,8 @@ def explain_salary_gaps(payroll: DataFrame) -> DataFrame:
     difference = F.col("gross_salary") - row_sum(SALARY_COMPONENTS)
     failing = payroll.where(row_suite().breaks(payroll)["HR1"]).withColumn("gap", difference)
     gap = F.when(F.abs("gap") < float("inf"), F.col("gap"))
-    left_out = first_case(
-        *((F.abs(F.col("gap") + F.col(name)) < HALF_A_CENT, name) for name in SALARY_COMPONENTS)
-    )
+    closes_gap = F.transform(F.array(*SALARY_COMPONENTS), lambda part: F.abs(gap + part) < HALF_A_CENT)
+    left_out = F.get(F.lit(list(SALARY_COMPONENTS)), F.array_position(closes_gap, True).cast("int") - 1)
     sized = failing.select(
         "row_id", gap.alias("gap"), F.when(F.abs(gap) >= 1, left_out).alias("component")
     )

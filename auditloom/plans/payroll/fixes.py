@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.cells import null_if_missing
 from auditloom.functions.columns import first_case, is_true, row_sum
-from auditloom.operators.frames import union_all
 from auditloom.operators.joins import enrich
 from auditloom.plans.payroll.audit import payroll_suite, with_account_count
 from auditloom.session import run_concurrently

@@ -22,13 +22,8 @@ def export_report_csv(
     """
     report = PLAYER_AUDIT.report(read_sheet(spark, data_dir, PLAYERS)).drop("failure_no", "rule_no")
     by_rule = report.withColumn("rule", F.coalesce("rule_id", F.lit("passed")))
-    # Rebalancing splits the large folders over many tasks and spares the small ones many files.
-    exported = write_report(
-        by_rule.hint("rebalance", "rule"),
-        f"{output_folder(spark, output_dir)}/player_report_csv",
-        "csv",
-        partition_by=["rule"],
-    )
+    path = f"{output_folder(spark, output_dir)}/player_report_csv"
+    exported = write_report(by_rule, path, "csv", partition_by=["rule"])
     return exported.select(
         "row_id", "rule_id", "error", "player_team", "player_notes_ar", "player_notes_en"
     )

@@ -35,7 +35,7 @@ def _history_counts(rows: DataFrame, sheet: Sheet) -> DataFrame:
     """Value counts, in which ids and dates are only told apart from missing cells."""
     judged = sheet.columns_of("string", "double")
     presence = {n: F.when(F.col(n).isNotNull(), 1) for n in sheet.columns if n not in judged}
-    return value_counts(rows.withColumns(presence), sheet.columns).drop("other")
+    return value_counts(rows.withColumns(presence), sheet.columns).drop("moment")
 
 
 def _ranges(counts: DataFrame, columns: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -18,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The JVM only interprets methods longer than this, so a very wide suite is better off in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every Column costs more than building a wide suite does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +39,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has not chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def ship_with_tasks(*module_names: str) -> None:
+    """Send these modules' code along with the tasks that run it, so executors need not install it."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
     """Cache a function that builds Column expressions, for as long as the application lives."""
 
@@ -53,7 +77,9 @@ def map_concurrently(
 ) -> list[Result]:
     """Submit independent Spark jobs together, so that the tail of one leaves no core idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
+        ]
         return [future.result() for future in running]
 
 

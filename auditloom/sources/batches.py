@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditloom.operators.frames import union_all
-from auditloom.operators.joins import null_safe_join
-from auditloom.sources.folders import complete_tables, write_table
+from auditloom.operators.joins import enrich, null_safe_join
+from auditloom.sources.folders import complete_tables, stage, write_table
 
 _BATCH = "batch"
 _REMOVED = "_removed"
@@ -40,6 +41,7 @@ class _BatchedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._schema: StructType | None = None
 
     def batches(self, before: str | None = None) -> list[Batch]:
         """The complete batches in the order of writing, up to the one named ``before``."""
@@ -56,13 +58,14 @@ class _BatchedTable:
     def _write(self, batch: Batch, rows: DataFrame) -> None:
         if not re.fullmatch(_NAME, batch.name):
             raise ValueError(f"A batch name must match {_NAME}: {batch.name!r}")
-        write_table(rows, f"{self.path}/{batch.folder}")
+        self._schema = write_table(rows, f"{self.path}/{batch.folder}").schema
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         if not batches:
             raise FileNotFoundError(f"No complete batch is stored in {self.path}")
         folders = [f"{self.path}/{batch.folder}" for batch in batches]
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        self._schema = self._schema or self.spark.read.parquet(folders[-1]).schema
+        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
 
 
 class AppendTable(_BatchedTable):
@@ -102,7 +105,9 @@ class KeyedTable(_BatchedTable):
             change = union_all([change, remove.select(*self.key, F.lit(True).alias(_REMOVED))])
         is_full = len(stored) % self.compact_every == 0
         if is_full and stored:
-            change = self._overlay(self._current(stored), change).where(~F.col(_REMOVED))
+            # The change is read twice here, and computing it may call a model or advance a stream.
+            change = stage(change)
+            change = self._untouched(self._current(stored), change).unionByName(change)
         self._write(Batch(len(stored), is_full, name), change)
 
     def add(self, name: str, amounts: DataFrame) -> None:
@@ -129,7 +134,12 @@ class KeyedTable(_BatchedTable):
         live = self._live(self.batches(before))
         if not live:
             return None
-        rows = null_safe_join(self._scan(live), keys.distinct(), keys.columns, "left_semi")
+        rest = [name for name in self.key if name not in keys.columns]
+        if rest:
+            # Part of a key may have any number of rows.
+            rows = enrich(self._scan(live), keys.distinct(), keys.columns, "left_semi", spread_by=rest)
+        else:
+            rows = null_safe_join(self._scan(live), keys, keys.columns, "left_semi")
         return self._latest(rows, live).where(~F.col(_REMOVED)).drop(_REMOVED)
 
     def with_stored(self, rows: DataFrame, on: Sequence[str], before: str) -> DataFrame:
@@ -148,15 +158,13 @@ class KeyedTable(_BatchedTable):
             rows = rows.withColumn("_newest", newest).where(F.col(_BATCH) == F.col("_newest"))
         return rows.drop(_BATCH, "_newest")
 
-    def _overlay(self, base: DataFrame, change: DataFrame) -> DataFrame:
-        kept = null_safe_join(base, change.select(*self.key).distinct(), self.key, "left_anti")
-        return kept.unionByName(change)
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return null_safe_join(rows, changes.select(*self.key).distinct(), self.key, "left_anti")
 
     def _current(self, batches: list[Batch]) -> DataFrame:
         live = self._live(batches)
         rows, later = self._scan(live[:1]).drop(_BATCH), live[1:]
         if later:
             changes = self._scan(later)
-            kept = null_safe_join(rows, changes.select(*self.key).distinct(), self.key, "left_anti")
-            rows = kept.unionByName(self._latest(changes, later))
+            rows = self._untouched(rows, changes).unionByName(self._latest(changes, later))
         return rows.where(~F.col(_REMOVED))

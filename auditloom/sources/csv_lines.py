@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.functions.cells import null_if_missing, read_as
+from auditloom.functions.cells import matches_whole, null_if_missing, read_as
 from auditloom.functions.columns import any_of, first_case
 
 LOADED, BAD_SHAPE, BAD_VALUE = "loaded", "bad_shape", "bad_value"
@@ -32,24 +32,14 @@ def parse_csv_lines(lines: DataFrame, text: str, fields: Mapping[str, str]) -> D
     ``loaded``.
     """
     terminated = F.concat(F.col(text), F.lit(","))
-    # After the last sound field, the second alternative takes whatever is left as one piece.
-    pieces = F.regexp_extract_all(terminated, F.lit(rf"(?s)\G(?:{_FIELD},|.+(?=,))"), F.lit(0))
-    # A generator computes its input once, however many later expressions use the result.
-    split = lines.withColumn("_pieces", F.explode(F.array(pieces)))
-    sound = (F.size("_pieces") == len(fields)) & terminated.rlike(rf"\A(?:{_FIELD},)*+\z")
-    texts = []
-    for position, name in enumerate(fields):
-        piece = F.get("_pieces", position)
-        texts.append(_unquoted(F.left(piece, F.length(piece) - 1)).alias(name))
-    cut = split.select(*lines.columns, sound.alias("_sound"), F.inline(F.array(F.struct(*texts))))
-
-    given = {name: null_if_missing(name) for name in fields}
+    is_sound = matches_whole(terminated, f"(?:{_FIELD},){{{len(fields)}}}")
+    found = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
+    texts = F.transform(F.transform(F.when(is_sound, found), _unquoted), lambda t: null_if_missing(t))
+
+    given = {name: F.get("_texts", position) for position, name in enumerate(fields)}
     values = {name: read_as(given[name], data_type) for name, data_type in fields.items()}
-    misfit = any_of(given[name].isNotNull() & values[name].isNull() for name in fields)
-    status = first_case((~F.col("_sound"), BAD_SHAPE), (misfit, BAD_VALUE), otherwise=LOADED)
-    is_loaded = F.col("status") == LOADED
-    return cut.withColumn("status", status).select(
-        *lines.columns,
-        "status",
-        *(F.when(is_loaded, value).alias(name) for name, value in values.items()),
-    )
+    misfit = any_of(given[name].isNotNull() & F.col(name).isNull() for name in fields)
+    status = first_case((F.col("_texts").isNull(), BAD_SHAPE), (misfit, BAD_VALUE), otherwise=LOADED)
+    judged = lines.withColumn("_texts", texts).withColumns(values).withColumn("status", status)
+    kept = [F.when(F.col("status") == LOADED, F.col(name)).alias(name) for name in fields]
+    return judged.select(*lines.columns, "status", *kept)

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditloom.functions.columns import quoted
+
 SUCCESS_MARKER = "_SUCCESS"
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -64,18 +70,38 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         .parquet(path, partitionBy=list(partition_by))
     )
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*(stored[f"`{name}`"] for name in rows.columns)) if partition_by else stored
+    return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 
-    They go to a new table in the shared folder, which is removed when the application ends.
-    Unlike an RDD checkpoint it is compressed, can be read by column and has a known size.
+    They go to a new table in the shared folder, which is removed when the application or the
+    enclosing :func:`staging_scope` ends. Unlike an RDD checkpoint it is compressed, can be read by
+    column and has a known size.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/auditloom-stage-{uuid.uuid4().hex}"
     staged = write_table(rows, path, partition_by)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+    _staged_in_scope.get([]).append(path)
     return staged
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stage` makes within the block when it ends.
+
+    For steps that store all their results, so that a long-running job leaves nothing behind.
+    """
+    staged: list[str] = []
+    outer = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for path in staged:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)

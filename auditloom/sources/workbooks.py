@@ -8,12 +8,10 @@ with ``row_no`` -1, which holds its headers or says why it cannot be read.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,7 +20,7 @@ from pyspark.sql.types import StructType
 from auditloom.functions import columns
 from auditloom.functions.cells import null_if_missing, read_as
 from auditloom.operators.frames import constant_table, union_all
-from auditloom.session import built_once
+from auditloom.session import built_once, ship_with_tasks
 from auditloom.sources import xlsx
 from auditloom.sources.sheets import Sheet
 
@@ -45,9 +43,7 @@ _ROW = pa.struct({"row_no": pa.int64(), "cells": pa.list_(_CELL), "problem": pa.
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _WORKBOOK_FILES = {"pathGlobFilter": "*.xlsx", "recursiveFileLookup": "true"}
 
-# The code that runs in tasks travels with them, so executors need not have this package.
-for _module in (columns, xlsx, sys.modules[__name__]):
-    cloudpickle.register_pickle_by_value(_module)
+ship_with_tasks(__name__, columns.__name__, xlsx.__name__)
 
 
 def _name_columns(header_cells: list[xlsx.Cell]) -> dict[int, tuple[str, bool, str | None]]:

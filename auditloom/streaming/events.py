@@ -11,7 +11,7 @@ from auditloom.plans.events.audit import EVENT_DATES, event_suite
 from auditloom.sources.batches import KeyedTable
 from auditloom.sources.sheets import SPORT_EVENTS
 from auditloom.sources.tables import clean_sheet
-from auditloom.streaming.job import StreamingJob
+from auditloom.streaming.job import StreamingJob, advance_state
 
 
 class WeeklyErrorCounts(StreamingJob):
@@ -32,6 +32,9 @@ class WeeklyErrorCounts(StreamingJob):
         )
 
     def store(self, batch: DataFrame, name: str) -> None:
+        if self.summary.has(name):
+            advance_state(batch)
+            return
         self.summary.upsert(name, unfold_tally(batch))
 
 

@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from auditloom.sources.folders import is_complete, output_folder, write_table
+from auditloom.session import default_settings
+from auditloom.sources.folders import is_complete, output_folder, staging_scope, write_table
 
 CATCH_UP_BATCHES = 3
 
@@ -35,19 +38,34 @@ def table_as_stream(spark: SparkSession, path: str, inbox: str, batches: int) ->
     return reader.options(**options).parquet(path)
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch for a block that uses it several times. Lost parts are computed again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
+def advance_state(batch: DataFrame) -> None:
+    """Compute a batch that is stored already, since Spark's state moves on only by computing it."""
+    batch.write.format("noop").mode("append").save()
+
+
 class StreamingJob(ABC):
     """A stream whose progress and tables are kept in one folder. Use the same folder to resume."""
 
     table: str
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, with any state that Spark keeps between batches."""
+        return stream
 
     @abstractmethod
     def store(self, batch: DataFrame, name: str) -> None:
@@ -55,14 +73,15 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start on a stream of ``table``'s rows. With no trigger, it takes what is there and ends."""
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self._take_batch)
-            .start()
-        )
+        with default_settings(stream.sparkSession, self.settings):
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.folder}/progress")
+                .trigger(**(trigger or {"availableNow": True}))
+                .foreachBatch(self._take_batch)
+                .start()
+            )
 
     def catch_up(self, data_dir: str, batches: int = CATCH_UP_BATCHES) -> None:
         """Process whatever of the stored table has not been processed yet, then stop."""
@@ -78,11 +97,5 @@ class StreamingJob(ABC):
             query.stop()
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if self.output_mode == "update":
-                # State advances only when the whole batch is computed, even if it is stored already.
-                batch.write.format("noop").mode("append").save()
+        with staging_scope(self.spark):
             self.store(batch, str(batch_id))
-        finally:
-            batch.unpersist()

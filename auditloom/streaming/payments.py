@@ -10,7 +10,15 @@ from auditloom.plans.payments.audit import PAYMENT_KEY, distinct_payments, payme
 from auditloom.sources.batches import AppendTable
 from auditloom.sources.sheets import VENDOR_PAYMENTS
 from auditloom.sources.tables import clean_sheet
-from auditloom.streaming.job import StreamingJob
+from auditloom.streaming.job import StreamingJob, advance_state
+
+# The state has a line for every payment ever seen, so it is kept on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class NewPayments(StreamingJob):
@@ -23,6 +31,7 @@ class NewPayments(StreamingJob):
 
     table = VENDOR_PAYMENTS.name
     output_mode = "update"
+    settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
@@ -34,6 +43,9 @@ class NewPayments(StreamingJob):
         return distinct_payments(lines, measures=seen)
 
     def store(self, batch: DataFrame, name: str) -> None:
+        if self.report.has(name):
+            advance_state(batch)
+            return
         new = batch.where("first_seen = last_seen").drop("last_seen")
         self.report.append(name, annotate_first(new, payment_suite()))
 

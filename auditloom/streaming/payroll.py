@@ -115,9 +115,6 @@ class PayrollCorrections(StreamingJob):
             lambda: self.counts.add("original", _empty_fields(payroll, before=1, after=1)),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def store(self, batch: DataFrame, name: str) -> None:
         old, new = (rows.where("NOT deleted") for rows in self.payroll.merge(name, batch))
         moves = [_empty_fields(old, before=0, after=-1), _empty_fields(new, before=0, after=1)]

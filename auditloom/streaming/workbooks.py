@@ -24,9 +24,6 @@ class WorkbookInbox(StreamingJob):
         self.history = AppendTable(spark, f"{self.folder}/history")
         self.verdicts = KeyedTable(spark, f"{self.folder}/verdicts", ["file_name"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def store(self, batch: DataFrame, name: str) -> None:
         if not self.history.has(name):
             self.history.append(name, audit_files(stage(open_workbooks(batch))))

@@ -112,7 +112,8 @@ def test_account_types_are_suggested_at_least_as_well_as_by_the_first_word(spark
 
     known = [line for line in suggestions if line.known_type]
     if len(known) >= 1000:
-        by_word = {w: commonest(t) for w, t in grouped((word(r), r["account_type"]) for r in training).items()}
+        seen = grouped((word(row), row["account_type"]) for row in training)
+        by_word = {first: commonest(types) for first, types in seen.items()}
         by_word[None] = overall = commonest([row["account_type"] for row in training])
         baseline = mean(by_word.get(word(rows[line.row_id]), overall) == line.known_type for line in known)
         accuracy = mean(line.suggested_type == line.known_type for line in known)
@@ -137,7 +138,8 @@ def test_lateness_is_predicted_at_least_as_well_as_by_the_vendor_alone(spark, da
 
     known = [line for line in predictions if line.was_late is not None]
     if len(known) >= 1000:
-        settled = [line for line in lines if max(line["invoice_date"], line["payment_date"] or cutoff) < cutoff]
+        paid = [line for line in lines if line["payment_date"]]
+        settled = [line for line in paid if max(line["invoice_date"], line["payment_date"]) < cutoff]
         outcomes = grouped((line["name_1"], was_late(line)) for line in settled)
         shares = {name: mean(late) for name, late in outcomes.items()}
         shares[None] = overall = mean(late for vendor in outcomes.values() for late in vendor)
@@ -150,7 +152,8 @@ def test_lateness_is_predicted_at_least_as_well_as_by_the_vendor_alone(spark, da
 def test_the_stored_lateness_model_predicts_without_the_payment_date(spark, awkward_dir, out):
     predictions = predict_late_payments(spark, awkward_dir, out).drop("was_late")
     lines = with_label(read_sheet(spark, awkward_dir, VENDOR_PAYMENTS)).where("invoice_date >= '2024-07-01'")
-    again = predict(lines.select("row_id", "vendor", "payt"), LatenessModel.load(spark, f"{out}/lateness/model"))
+    model = LatenessModel.load(spark, f"{out}/lateness/model")
+    again = predict(lines.select("row_id", "vendor", "payt"), model)
     assert not predictions.isEmpty()
     assert_same_rows(again.select(*predictions.columns).collect(), predictions.collect())
 
@@ -187,6 +190,7 @@ def test_planted_salary_mistakes_rank_above_high_earners_and_overtime(spark, tab
     failing = paid(3, 7, 500_000) | {"iban": None}
     ordinary = [paid(e, m, pay + 150 * (m % 3)) for e, pay in usual.items() for m in range(1, 7)]
     payroll = sheet_rows("payroll", *planted, failing, *ordinary, paid(98, 7, 6000))
-    ranked = rows_of(payroll_anomaly_scores(spark, tables(payroll=payroll)), "anomaly_rank", "row_id", "basis")
+    scores = payroll_anomaly_scores(spark, tables(payroll=payroll))
+    ranked = rows_of(scores, "anomaly_rank", "row_id", "basis")
     assert [rank for rank, *_ in ranked] == list(range(1, len(payroll)))
     assert sorted(line[1:] for line in ranked[:4]) == list(enumerate(["employee"] * 3 + ["company"]))

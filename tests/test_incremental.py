@@ -48,7 +48,8 @@ def fix(fix_id, row_id, kind="set", column="iban", value="ZZ2", day=1):
 def test_later_runs_of_fixes_never_undo_newer_ones(spark, tables, out):
     payroll = sheet_rows("payroll", {}, {}, {})
     first = [fix(1, 0, value="newest", day=9), fix(2, 1, "delete", None, None), fix(3, 7), fix(4, 0, "SET")]
-    second = [*first, fix(5, 0, value="older"), fix(6, 1, day=20), fix(7, 2, value="n/a"), fix(8, 2, column=None)]
+    second = [*first, fix(5, 0, value="older"), fix(6, 1, day=20)]
+    second += [fix(7, 2, value="n/a"), fix(8, 2, column=None)]
     apply_payroll_fixes(spark, tables(payroll=payroll, payroll_fixes=first + first), out)
     for _ in range(2):
         fixed = apply_payroll_fixes(spark, tables(payroll=payroll, payroll_fixes=second), out)

@@ -47,7 +47,8 @@ def recorded(folder):
 
 def requests_about(spark, errors):
     counts = [(segment, error, 1) for segment, error in enumerate(errors)]
-    return build_prompts(constant_table(spark, counts, "segment int, error string, error_count int"), ["segment"])
+    summary = constant_table(spark, counts, "segment int, error string, error_count int")
+    return build_prompts(summary, ["segment"])
 
 
 def test_only_requests_without_a_response_are_sent_again(spark, calls, out):
@@ -57,7 +58,7 @@ def test_only_requests_without_a_response_are_sent_again(spark, calls, out):
     assert len(recorded(calls)) == 3
 
     second = answer_requests(requests, out, recording(calls))
-    assert all(row.response == row.user_message.upper() and row.call_error is None for row in second.collect())
+    assert all(row.response == row.user_message.upper() and not row.call_error for row in second.collect())
     assert len(recorded(calls)) == 4
     for call in recorded(calls):
         assert call["settings"] == {"temperature": 0.2, "top_p": 0.2, "max_tokens": 2048, "stream": False}

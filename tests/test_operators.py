@@ -100,9 +100,8 @@ def test_running_aggregates_continue_across_slices_within_a_group(strained):
     table = constant_table(strained, rows, "key string, at int, amount bigint")
     expected = []
     for key in {row[0] for row in rows}:
-        own = [row for row in rows if row[0] == key]
-        amounts = [amount for *_, amount in own]
-        expected += zip([at for _, at, _ in own], [0, *accumulate(amounts)], [None, *accumulate(amounts, max)])
+        _, places, amounts = zip(*(row for row in rows if row[0] == key))
+        expected += zip(places, [0, *accumulate(amounts)], [None, *accumulate(amounts, max)])
     for sliced in (ordering.slice_by_sort(table, ["key", "at"]), ordering.slice_by_id(table, "at")):
         assert sliced.select(ordering.SLICE).distinct().count() >= 3
         folds = {"total": F.col("amount")}, {"highest": F.col("amount")}

@@ -31,7 +31,9 @@ def columns_read(plan):
     return [re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
 
-@pytest.mark.parametrize("operator", [validation.annotate_all, validation.annotate_first, validation.row_failures])
+@pytest.mark.parametrize(
+    "operator", [validation.annotate_all, validation.annotate_first, validation.row_failures]
+)
 def test_rules_run_in_the_scan_as_generated_code(spark, sample_dir, plan_of, operator):
     report = operator(read_sheet(spark, sample_dir, TRIAL_BALANCE), ledger_suite())
     steps = plan_of(report, "simple").strip().splitlines()[1:]
@@ -58,7 +60,7 @@ def test_only_workbooks_of_the_subject_are_opened(spark, sample_dir, plan_of):
 
 
 def test_a_draw_is_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
-    assert re.search(r"row_number\(\), 20, Partial", plan_of(jobs()["sample_failure_examples"](spark, sample_dir)))
+    assert "row_number(), 20, Partial" in plan_of(jobs()["sample_failure_examples"](spark, sample_dir))
 
 
 def test_a_large_payroll_broadcasts_only_the_bounded_list_of_busy_employees(strained, sample_dir, plan_of):

@@ -36,8 +36,8 @@ def test_rows_of_many_files_get_their_position_as_id(spark, tmp_path):
         table = pa.table({"value": pa.array(values, pa.int64())})
         pq.write_table(table, tmp_path / f"{name}.parquet", row_group_size=2)
     rows = spark.read.parquet(str(tmp_path))
-    for numbered in (with_row_id(rows), with_row_id(rows, key="value"), with_row_id(rows, order_by=["value"])):
-        assert rows_of(numbered) == [(n, n) for n in range(12)]
+    for source in ({}, {"key": "value"}, {"order_by": ["value"]}):
+        assert rows_of(with_row_id(rows, **source)) == [(n, n) for n in range(12)]
 
 
 def test_a_sheet_is_read_whatever_its_headers_and_stored_types(spark, tmp_path):

@@ -33,7 +33,8 @@ JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
 def test_the_clean_payroll_table_passes_a_second_audit(spark, awkward_dir, out):
     routed = quarantine_payroll_rows(spark, awkward_dir, out)
-    clean, quarantine = (spark.read.parquet(f"{out}/payroll/destination={d}") for d in ("clean", "quarantine"))
+    clean = spark.read.parquet(f"{out}/payroll/destination=clean")
+    quarantine = spark.read.parquet(f"{out}/payroll/destination=quarantine")
     assert set(clean.columns) >= set(TYPES["payroll"])
     assert clean.count() > 0 and PAYROLL_AUDIT.summary(clean).isEmpty()
     assert quarantine.where("size(errors) = 0 OR size(errors) != size(failed_rules)").isEmpty()
@@ -68,7 +69,8 @@ def test_quarantined_lines_keep_their_text(spark, tables, out):
     lines = [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     load_ledger_exports(spark, tables(ledger_exports=lines), out)
     loaded = spark.read.parquet(f"{out}/ledger_lines/destination=loaded")
-    assert rows_of(loaded, "account_name", "debit_balance", "credit_balance") == [('Cash, "petty"', 1.5, None)]
+    values = rows_of(loaded, "account_name", "debit_balance", "credit_balance")
+    assert values == [('Cash, "petty"', 1.5, None)]
     quarantine = spark.read.parquet(f"{out}/ledger_lines/destination=quarantine")
     assert rows_of(quarantine, "line_no", "status", "line_text") == [
         (3, "bad_value", texts[2]),
@@ -100,8 +102,8 @@ def test_players_and_events_are_refused_as_one_to_one(spark, sample_dir):
 
 
 def test_a_rerun_replaces_its_own_period_only_even_by_nothing(spark, tables, out):
-    def ledger(failing_in_february):
-        february = [{"fiscal_period": FEBRUARY, "starting_balance": int(n < failing_in_february)} for n in range(10)]
+    def ledger(failing):
+        february = [{"fiscal_period": FEBRUARY, "starting_balance": int(n < failing)} for n in range(10)]
         return tables(trial_balance=sheet_rows("trial_balance", {}, *february))
 
     def per_period(name):
@@ -157,7 +159,8 @@ def test_learned_rules_apply_later_without_the_history(spark, tables, out):
     amounts = [{"over_time": amount} for amount in (1.9, 2.0, 1998.0, 1998.1, None)]
     later = sheet_rows("payroll", *amounts, {"iban": "ZZ2", "over_time": 50.0})
     arrived = {PAYROLL: read_sheet(spark, tables(payroll=later), PAYROLL)}
-    broken = count_violations(spark.read.parquet(f"{out}/learned_rules"), arrived).where("later_violations > 0")
+    rules = spark.read.parquet(f"{out}/learned_rules")
+    broken = count_violations(rules, arrived).where("later_violations > 0")
     assert rows_of(broken, "column_name", "kind", "later_violations") == [
         ("iban", "allowed", 1),
         ("over_time", "range", 2),

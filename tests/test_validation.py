@@ -60,7 +60,8 @@ def test_table_rules_fail_once_and_without_a_row(spark, suite):
     rows = constant_table(spark, [(0, 1, "DNP"), (1, None, None), (2, None, None)], SCHEMA)
     failures = validation.failure_cases(rows, suite)
     assert rows_of(failures, "row_id", "rule_id") == [(0, "BANK"), (None, "FULL")]
-    assert rows_of(validation.first_failure_per_row(failures.union(failures))) == [(0, 2, "BANK", "no bank", 1)]
+    kept = validation.first_failure_per_row(failures.union(failures))
+    assert rows_of(kept) == [(0, 2, "BANK", "no bank", 1)]
 
 
 def test_a_rule_on_an_absent_column_stops_no_other(spark, suite):

@@ -102,7 +102,8 @@ def handed_in(tmp_path_factory):
             file_id = len(files)
             content = workbook_of(rows, SHEETS[name].columns[::-1])
             files.append(submitted(file_id, content, name, name, (LATE, EARLY)[part]))
-            expected += [(file_id, c["error"], "failed", c["error_count"]) for c in counts if c["suite"] == name]
+            own = [line for line in counts if line["suite"] == name]
+            expected += [(file_id, line["error"], "failed", line["error_count"]) for line in own]
     unfit = workbook_of(sheet_rows("trial_balance", {}), TRIAL_BALANCE.columns[1:])
     lean = workbook_of(sheet_rows("trial_balance", {}), TRIAL_BALANCE.columns[:6])
     files += [
@@ -212,8 +213,8 @@ def test_loads_of_workbooks_may_be_swapped_and_repeated(spark, tables, out):
 def test_files_are_taken_from_a_folder_too(spark, tmp_path):
     folder = tmp_path / "inbox" / "trial_balance"
     folder.mkdir(parents=True)
-    contents = {"a+b 100% é.xlsx": ledger_file({}), "low.xlsx": ledger_file({"company_code": 1}), "nil.xlsx": b""}
-    for name, content in (contents | {"notes.txt": b"not handed in"}).items():
+    contents = {"a+b 100% é.xlsx": ledger_file({}), "low.xlsx": ledger_file({"company_code": 1})}
+    for name, content in (contents | {"nil.xlsx": b"", "notes.txt": b"not handed in"}).items():
         (folder / name).write_bytes(content)
     audited = audit_workbook_folder(spark, str(folder.parent))
     assert rows_of(audited, "status", "error_count") == [("error", 0), ("failed", 1), ("passed", 0)]

@@ -94,7 +94,11 @@ def interval_cover(
     most = keys.agg(F.max("inner_count")).first()[0] or 0
     is_crowded = F.col("inner_count") > max_listed
     crowded = keys.where(is_crowded).select("key")
-    listed = enrich(inner, crowded, ["key"], "left_anti") if most > max_listed else inner
+    listed = inner
+    if most > max_listed:
+        # Both sides are about to be read several times.
+        outer, inner = stage(outer), stage(inner)
+        listed = enrich(inner, crowded, ["key"], "left_anti")
     lists = listed.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     rows = enrich(outer, null_safe_join(keys, lists, ["key"], "left"), ["key"])
 

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import ColumnOrName, all_of, as_column
 from auditloom.operators.frames import union_named
 from auditloom.session import shuffle_partitions
+from auditloom.sources.folders import stage
 
 MAX_BUSY_KEYS = 4096
 ROWS_PER_SALT = 20_000
@@ -27,10 +28,14 @@ ROWS_PER_TILE_SIDE = 1_000
 _SALTS_PER_PARTITION = 4
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def _broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner holds against that limit."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _parts(rows: Column, rows_per_part: int, most: int) -> Column:
@@ -73,10 +78,16 @@ def enrich(
     """Join ``rows`` to ``facts``, which has one row, or a few, per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names columns that
-    differ between the rows of one key. Facts that are small enough for Spark to broadcast need no
-    salt, since ``rows`` is then not shuffled at all.
+    differ between the rows of one key.
+
+    Facts that are small enough for Spark to broadcast need no salt, since ``rows`` is then not
+    shuffled at all. Spark takes an aggregate to be as large as its input, so facts that seem too
+    large are staged first, which shows their true size.
     """
-    if _fits_broadcast(facts):
+    limit = _broadcast_limit(rows.sparkSession)
+    if 0 <= limit < _estimated_bytes(facts):
+        facts = stage(facts)
+    if _estimated_bytes(facts) <= limit:
         return null_safe_join(rows, facts, on, how)
     most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(F.xxhash64(*map(as_column, on)).alias("_key_hash")).agg(

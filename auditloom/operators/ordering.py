@@ -69,29 +69,23 @@ def with_preceding(
     folds = [(name, F.sum, value) for name, value in sums.items()]
     folds += [(name, F.max, value) for name, value in maxima.items()]
     # As a struct, a group with null keys joins like any other and keeps the window's partitioning.
-    group = [_GROUP] if within else []
     rows = sliced.withColumn(_GROUP, F.struct(*within)) if within else sliced
+    piece = [_GROUP, SLICE] if within else [SLICE]
 
     before = (Window.unboundedPreceding, -1)
     order = [as_column(key).asc_nulls_last() for key in order_by]
-    earlier_rows = Window.partitionBy(*group, SLICE).orderBy(*order).rowsBetween(*before)
-    earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(*before)
-
-    totals = rows.groupBy(*group, SLICE).agg(*(fold(v).alias(name) for name, fold, v in folds))
-    carried = totals.select(
-        *group,
-        SLICE,
-        F.struct(*(fold(name).over(earlier_slices).alias(name) for name, fold, _ in folds)).alias(
-            "_carried"
-        ),
-    )
+    earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(*before)
     local = F.struct(*(fold(value).over(earlier_rows).alias(name) for name, fold, value in folds))
-    joined = rows.withColumn("_local", local).join(
-        # Without groups there is one total per slice, however large the table is.
-        carried if within else F.broadcast(carried),
-        [*group, SLICE],
-        "left",
-    )
+
+    # A group has one total per slice at most, however many rows it has. Without groups all slices
+    # belong together, and their few totals are broadcast.
+    together = F.col(_GROUP) if within else F.col(SLICE) >= 0
+    earlier_slices = Window.partitionBy(together).orderBy(SLICE).rowsBetween(*before)
+    carry = F.struct(*(fold(name).over(earlier_slices).alias(name) for name, fold, _ in folds))
+    totals = rows.groupBy(*piece).agg(*(fold(value).alias(name) for name, fold, value in folds))
+    carried = totals.select(*piece, carry.alias("_carried"))
+
+    joined = rows.withColumn("_local", local).join(carried if within else F.broadcast(carried), piece, "left")
     here, earlier = F.col("_local"), F.col("_carried")
     return joined.select(
         *map(as_column, sliced.columns),

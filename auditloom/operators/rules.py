@@ -113,6 +113,11 @@ class Suite:
             raise ValueError(f"Suite {self.name!r} has too many rules for one 64-bit integer")
         return F.when(self.is_blank(rows), 0).otherwise(self._broken_bits)
 
+    def recorded_in(self, bits: str) -> Suite:
+        """The same row rules, answered from a column made by :meth:`broken_bits`."""
+        rules = [replace(rule, expect=F.bit_get(bits, F.lit(n)) == 0) for n, rule in enumerate(self.rules)]
+        return Suite(self.name, rules)
+
     def numbers_in(self, bits: str) -> Column:
         """Turn a column made by :meth:`broken_bits` back into rule numbers."""
         numbers = F.sequence(F.lit(1), F.lit(len(self.rules)))

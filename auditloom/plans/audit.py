@@ -112,12 +112,15 @@ class Audit(ABC):
         folder = f"{output_folder(spark, output_dir)}/{self.name}"
         try:
             stored = [self._read_complete(spark, data_dir, sheet) for sheet in self.needs]
-            inputs = map(clean_sheet, stored, self.needs)
-            report = write_table(self.report(*inputs), f"{folder}/report")
-            summary, outcome = run_concurrently(
+            report, table_failed = run_concurrently(
+                spark, lambda: self._write_report(stored, folder), lambda: self._check_tables(stored, folder)
+            )
+            counts = labelled_counts(self.error_counts(report), self.suite().labels)
+            summary, outcome, _ = run_concurrently(
                 spark,
-                lambda: self._write_summary(report, folder),
-                lambda: self._write_verdict(report, self.table_checks(*stored), folder),
+                lambda: write_table(counts, f"{folder}/summary"),
+                lambda: write_table(self._verdict(report, table_failed), f"{folder}/verdict"),
+                lambda: write_table(self.request(counts), f"{folder}/request"),
             )
             return AuditResult(report, summary, outcome)
         except (InputError, PySparkException, Py4JJavaError) as error:
@@ -126,31 +129,32 @@ class Audit(ABC):
             stored_verdict = write_table(line, f"{folder}/verdict")
             raise AuditError(f"{self.name} could not be evaluated: {reason}", stored_verdict) from error
 
+    def request(self, summary: DataFrame) -> DataFrame:
+        """The model request for a summary; none if there is no error to interpret."""
+        named = summary.withColumn("audit_name", F.lit(self.name))
+        return build_prompts(named, ["audit_name"], self.prompt)
+
     def _read_complete(self, spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
         stored = read_stored_sheet(spark, data_dir, sheet)
         if absent := sorted(set(self.needs[sheet]) - set(stored.columns)):
             raise InputError(f"{sheet.name} has no column {', '.join(absent)}")
         return stored
 
-    def _write_summary(self, report: DataFrame, folder: str) -> DataFrame:
-        counts = labelled_counts(self.error_counts(report), self.suite().labels)
-        summary = write_table(counts, f"{folder}/summary")
-        write_table(self.request(summary), f"{folder}/request")
-        return summary
+    def _write_report(self, stored: Sequence[DataFrame], folder: str) -> DataFrame:
+        return write_table(self.report(*map(clean_sheet, stored, self.needs)), f"{folder}/report")
 
-    def request(self, summary: DataFrame) -> DataFrame:
-        """The model request for a summary; none if there is no error to interpret."""
-        named = summary.withColumn("audit_name", F.lit(self.name))
-        return build_prompts(named, ["audit_name"], self.prompt)
+    def _check_tables(self, stored: Sequence[DataFrame], folder: str) -> bool:
+        """Store the table checks, and tell whether any of them has failed."""
+        checks = self.table_checks(*stored)
+        if checks is None:
+            return False
+        return not write_table(checks, f"{folder}/checks").where(F.col("status") != PASSED).isEmpty()
 
-    def _write_verdict(self, report: DataFrame, checks: DataFrame | None, folder: str) -> DataFrame:
-        table_failed = checks is not None and not (
-            write_table(checks, f"{folder}/checks").where(F.col("status") != PASSED).isEmpty()
-        )
+    def _verdict(self, report: DataFrame, table_failed: bool) -> DataFrame:
         # A unit's first line stands for it, so units are counted without a distinct.
         is_first = F.lit(True) if self.one_error_per_unit else F.zeroifnull("failure_no") == 0
         failed_units = F.count_if(is_first & F.col("rule_no").isNotNull())
-        line = report.agg(
+        return report.agg(
             F.lit(self.name).alias("audit_name"),
             verdict((failed_units > 0) | table_failed).alias("status"),
             F.count_if(is_first).alias("checked_units"),
@@ -158,4 +162,3 @@ class Audit(ABC):
             F.count("*").alias("report_rows"),
             F.lit(None).cast("string").alias("reason"),
         )
-        return write_table(line, f"{folder}/verdict")

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.functions.columns import row_sum
+from auditloom.functions.columns import first_case, row_sum
 from auditloom.operators.joins import enrich
 from auditloom.plans.ledger.audit import ACCOUNT_TYPES, ledger_suite
 from auditloom.plans.loads import is_before
@@ -30,13 +30,16 @@ _PRIOR_ROWS = 1.0
 
 def with_clues(ledger: DataFrame) -> DataFrame:
     """Add ``known_type`` and the two clues, neither of which is ever null."""
-    signs = [F.coalesce(F.signum(name).cast("int").cast("string"), F.lit("?")) for name in BALANCES]
+    signs = [
+        first_case((balance > 0, "+"), (balance < 0, "-"), (balance == 0, "0"), otherwise="?")
+        for balance in map(F.col, BALANCES)
+    ]
     account_type = F.col("account_type")
     return ledger.withColumns(
         {
             "known_type": F.when(account_type.isin(*ACCOUNT_TYPES), account_type),
             "word": F.coalesce(F.regexp_extract("account_name", "^[A-Za-z]*", 0), F.lit("?")),
-            "signs": F.concat_ws(" ", *signs),
+            "signs": F.concat(*signs),
         }
     )
 
@@ -57,13 +60,12 @@ def suggest(rows: DataFrame, model: DataFrame) -> DataFrame:
     overall = model.where("word IS NULL AND signs IS NULL").first()
     totals = overall.counts if overall else [0] * len(_TYPES)
     prior = [(count + 0.5) / (sum(totals) + 0.5 * len(totals)) for count in totals]
-    known = rows.where(F.lit(any(totals)))
-    for clue in _CLUES:
-        counts = model.dropna(subset=clue).select(clue, F.col("counts").alias(f"by_{clue}"))
-        known = enrich(known, counts, [clue])
+    words, signs = (model.dropna(subset=c).select(c, F.col("counts").alias(f"by_{c}")) for c in _CLUES)
+    # Four balances have at most 256 sets of signs; there is no such bound on words.
+    known = enrich(rows.where(F.lit(any(totals))), words, ["word"]).join(F.broadcast(signs), "signs", "left")
 
     by_word, by_signs = (_shares(F.col(f"by_{clue}"), prior) for clue in _CLUES)
-    odds = [word * signs / share for word, signs, share in zip(by_word, by_signs, prior)]
+    odds = [first * second / share for first, second, share in zip(by_word, by_signs, prior)]
     best = F.array_max("odds")
     return known.withColumn("odds", F.array(*odds)).select(
         *rows.columns,

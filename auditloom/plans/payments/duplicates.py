@@ -11,7 +11,6 @@ from auditloom.operators.joins import enrich
 from auditloom.operators.keys import dedupe_rows
 from auditloom.operators.ordering import slice_by_sort, with_preceding
 from auditloom.plans.payments.audit import PAYMENT_DATES, PAYMENT_KEY, with_delay
-from auditloom.sources.folders import stage
 from auditloom.sources.sheets import VENDOR_PAYMENTS
 from auditloom.sources.tables import read_sheet
 
@@ -56,7 +55,7 @@ def _repeated_charges(lines: DataFrame) -> DataFrame:
         F.min("row_id").alias("charge"),
         (F.min("purchase_order") < F.max("purchase_order")).alias("repeated"),
     )
-    repeated = stage(charges.where("repeated").drop("repeated"))
+    repeated = charges.where("repeated").drop("repeated")
     return enrich(usable, repeated, _CHARGE, "inner").select(
         "charge", "row_id", "purchase_order", epoch_micros("invoice_date").alias("invoiced")
     )

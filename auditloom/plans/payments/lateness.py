@@ -18,7 +18,7 @@ from auditloom.functions.text import compact_key, name_form
 from auditloom.operators.joins import enrich
 from auditloom.plans.loads import is_before
 from auditloom.plans.payments.audit import with_days_and_term, with_delay
-from auditloom.sources.folders import output_folder, write_table
+from auditloom.sources.folders import output_folder, stage, write_table
 from auditloom.sources.sheets import VENDOR_PAYMENTS
 from auditloom.sources.tables import read_sheet
 
@@ -27,6 +27,9 @@ TERM_PRIOR_LINES = 10
 VENDOR_PRIOR_LINES = 10
 PAIR_PRIOR_LINES = 20
 
+# All that a prediction depends on.
+_CASE = ["name_1", "payt"]
+
 
 class LatenessModel(NamedTuple):
     """Late shares per term code, shifts per vendor, and counts per vendor and term."""
@@ -41,10 +44,14 @@ class LatenessModel(NamedTuple):
 
 
 def with_label(lines: DataFrame) -> DataFrame:
-    """Add ``was_late``, null if it cannot be told, and ``vendor``, which ignores case and spacing."""
+    """Add ``was_late``, which is null if the delay or the term is not known."""
     timed = with_days_and_term(with_delay(lines))
-    was_late = F.col("payment_delays") > F.col("po_payment_term")
-    return timed.withColumns({"was_late": was_late, "vendor": compact_key(name_form("name_1"))})
+    return timed.withColumn("was_late", F.col("payment_delays") > F.col("po_payment_term"))
+
+
+def _with_vendor(names: DataFrame) -> DataFrame:
+    """Add ``vendor``, under which spellings that differ only in case and spacing learn together."""
+    return names.withColumn("vendor", name_form("name_1")).withColumn("vendor", compact_key("vendor"))
 
 
 def _toward(prior: Column, late: Column, lines: Column, prior_lines: int) -> Column:
@@ -57,12 +64,14 @@ def _overall_share(counts: DataFrame) -> Column:
 
 def train(labelled: DataFrame, folder: str) -> LatenessModel:
     """Learn from the output of :func:`with_label`, store the model and return the stored copy."""
-    pairs = labelled.groupBy("vendor", "payt").agg(
+    counts = [F.sum(name).alias(name) for name in ("lines", "late")]
+    spellings = labelled.groupBy(*_CASE).agg(
         F.count("was_late").alias("lines"), F.count_if("was_late").alias("late")
     )
-    pairs = write_table(pairs.where("lines > 0"), f"{folder}/pairs")
+    pairs = _with_vendor(spellings.where("lines > 0")).groupBy("vendor", "payt").agg(*counts)
+    pairs = write_table(pairs, f"{folder}/pairs")
 
-    totals = pairs.groupBy("payt").agg(F.sum("lines").alias("lines"), F.sum("late").alias("late"))
+    totals = pairs.groupBy("payt").agg(*counts)
     share = _toward(_overall_share(pairs), F.col("late"), F.col("lines"), TERM_PRIOR_LINES)
     terms = write_table(totals.withColumn("term_share", share), f"{folder}/terms")
 
@@ -75,14 +84,20 @@ def train(labelled: DataFrame, folder: str) -> LatenessModel:
 
 
 def predict(lines: DataFrame, model: LatenessModel) -> DataFrame:
-    """Add ``late_probability``; it is null only if the model was trained on nothing."""
-    known = enrich(lines, model.terms.select("payt", "term_share"), ["payt"])
-    known = enrich(enrich(known, model.vendors, ["vendor"]), model.pairs, ["vendor", "payt"])
-    shifted = F.coalesce("term_share", _overall_share(model.terms)) + F.zeroifnull("vendor_shift")
-    bounded = F.when(F.col("shifted") < 0, 0.0).when(F.col("shifted") > 1, 1.0)
-    prior = bounded.otherwise(F.col("shifted"))
+    """Add ``late_probability``; it is null only if the model was trained on nothing.
+
+    It is worked out once per name and term code, so the lines go through a single join.
+    """
+    cases = stage(_with_vendor(lines.select(*_CASE).distinct()))
+    known = enrich(cases, model.terms.select("payt", "term_share"), ["payt"], spread_by=_CASE)
+    known = enrich(known, model.vendors, ["vendor"], spread_by=_CASE)
+    known = enrich(known, model.pairs, ["vendor", "payt"], spread_by=_CASE)
+
+    usual = F.coalesce("term_share", _overall_share(model.terms))
+    shifted = known.withColumn("shifted", usual + F.zeroifnull("vendor_shift"))
+    prior = F.expr("CASE WHEN shifted < 0 THEN 0 WHEN shifted > 1 THEN 1 ELSE shifted END")
     chance = _toward(prior, F.col("late"), F.col("lines"), PAIR_PRIOR_LINES)
-    return known.withColumn("shifted", shifted).select(*lines.columns, chance.alias("late_probability"))
+    return enrich(lines, shifted.select(*_CASE, chance.alias("late_probability")), _CASE)
 
 
 def predict_late_payments(
@@ -100,8 +115,8 @@ def predict_late_payments(
     invoiced_before = is_before("invoice_date", trained_until)
     settled = lines.where(invoiced_before & is_before("payment_date", trained_until))
     model = train(settled, f"{folder}/model")
-    later = lines.where(~invoiced_before).select("row_id", "was_late", "vendor", "payt")
-    predictions = write_table(predict(later, model).drop("vendor", "payt"), f"{folder}/predictions")
+    later = lines.where(~invoiced_before).select("row_id", "was_late", *_CASE)
+    predictions = write_table(predict(later, model).drop(*_CASE), f"{folder}/predictions")
     squared_error = (F.col("late_probability") - F.col("was_late").cast("int")) ** 2
     error = predictions.agg(
         F.count("was_late").alias("labelled_rows"), F.avg(squared_error).alias("mean_squared_error")

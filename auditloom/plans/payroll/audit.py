@@ -87,18 +87,23 @@ def employee_suite() -> Suite:
 
 @built_once
 def payroll_suite() -> Suite:
-    """Both suites, for rows that have been through :func:`with_account_count`."""
-    return row_suite().plus(*employee_suite().rules)
+    """Both suites, for the result of :func:`payroll_units`."""
+    return row_suite().recorded_in("broken_bits").plus(*employee_suite().rules)
 
 
 def accounts_per_employee(payroll: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return distinct_per_key(payroll, "empl_id", "iban", within)
 
 
-def with_account_count(payroll: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``iban_count`` to all rows of the employees who have several accounts."""
+def payroll_units(payroll: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``broken_bits``, and ``iban_count`` if its employee has several accounts.
+
+    The row rules are decided before the join, so a job that wants only the outcome does not carry
+    thirty columns through it.
+    """
+    decided = payroll.withColumn("broken_bits", row_suite().broken_bits(payroll))
     conflicts = conflicting_keys(payroll, "empl_id", "iban", within)
-    return enrich(payroll, conflicts, [*within, "empl_id"])
+    return enrich(decided, conflicts, [*within, "empl_id"])
 
 
 class PayrollAudit(Audit):
@@ -111,7 +116,10 @@ class PayrollAudit(Audit):
         return payroll_suite()
 
     def units(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        return with_account_count(rows, within)
+        return payroll_units(rows, within)
+
+    def findings(self, payroll: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        return super().findings(payroll, within=within).drop("broken_bits")
 
     def report(self, payroll: DataFrame) -> DataFrame:
         totalled = payroll.withColumn("calculated_gross_salary", row_sum(SALARY_COMPONENTS))

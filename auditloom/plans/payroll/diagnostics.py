@@ -9,7 +9,7 @@ from auditloom.functions.columns import first_case, row_sum
 from auditloom.operators.ordering import top_per_group
 from auditloom.operators.profiles import dependencies, shape_counts
 from auditloom.operators.validation import row_failures
-from auditloom.plans.payroll.audit import payroll_suite, row_suite, with_account_count
+from auditloom.plans.payroll.audit import payroll_suite, payroll_units, row_suite
 from auditloom.sources.folders import stage
 from auditloom.sources.sheets import (
     CONTACT_COLUMNS,
@@ -27,8 +27,9 @@ IDENTITY_COLUMNS = ("empl_id", "company_description", *CONTACT_COLUMNS, "date_of
 
 def explain_salary_gaps(payroll: DataFrame) -> DataFrame:
     """For each row whose salary does not reconcile: the ``gap`` and its likeliest ``cause``."""
-    difference = F.col("gross_salary") - row_sum(SALARY_COMPONENTS)
-    failing = payroll.where(row_suite().breaks(payroll)["HR1"]).withColumn("gap", difference)
+    # Exploding keeps the rule out of a filter, which would repeat the cleaning of every column.
+    failing = row_failures(payroll, row_suite().only(["HR1"]), ["row_id", *SALARY_COMPONENTS, "gross_salary"])
+    failing = failing.withColumn("gap", F.col("gross_salary") - row_sum(SALARY_COMPONENTS))
     gap = F.when(F.abs("gap") < float("inf"), F.col("gap"))
     closes_gap = F.transform(F.array(*SALARY_COMPONENTS), lambda part: F.abs(gap + part) < HALF_A_CENT)
     left_out = F.get(F.lit(list(SALARY_COMPONENTS)), F.array_position(closes_gap, True).cast("int") - 1)
@@ -56,7 +57,7 @@ def draw_examples(payroll: DataFrame, per_rule: int, seed: int) -> DataFrame:
     Rows are drawn by a seeded hash of rule and row id, so the draw does not depend on how the
     table is stored or on which tasks are retried.
     """
-    rows = with_account_count(payroll)
+    rows = payroll_units(payroll)
     failures = stage(row_failures(rows, payroll_suite(), ["row_id", "empl_id"]).drop("error"))
     lot = F.xxhash64(F.lit(seed), "rule_no", "row_id")
     drawn = top_per_group(failures, ["rule_id"], [lot, "row_id"], per_rule, "example_no")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.cells import null_if_missing
 from auditloom.functions.columns import first_case, is_true, row_sum
 from auditloom.operators.joins import enrich
-from auditloom.plans.payroll.audit import payroll_suite, with_account_count
+from auditloom.plans.payroll.audit import payroll_suite, payroll_units
 from auditloom.session import run_concurrently
 from auditloom.sources.batches import KeyedTable
 from auditloom.sources.folders import output_folder, stage
@@ -121,14 +121,12 @@ def compare_audits(before: DataFrame, after: DataFrame) -> DataFrame:
     suite = payroll_suite()
 
     def broken(payroll: DataFrame, name: str) -> DataFrame:
-        rows = with_account_count(payroll)
+        rows = payroll_units(payroll)
         return rows.select("row_id", suite.broken_numbers(rows).alias(name))
 
     was, now = (F.coalesce(name, F.array()) for name in ("was", "now"))
-    failing_before = broken(before, "was")
-    either = failing_before.join(broken(after, "now"), "row_id", "full").withColumn(
-        "rule_no", F.explode(F.array_union(was, now))
-    )
+    both = broken(before, "was").join(broken(after, "now"), "row_id", "full")
+    either = both.withColumn("rule_no", F.explode(F.array_union(was, now)))
     outcome = first_case(
         (F.col("now").isNull(), "row_deleted"),
         (~F.array_contains(was, F.col("rule_no")), "introduced"),

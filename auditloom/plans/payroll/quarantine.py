@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.columns import first_case
 from auditloom.operators.validation import validate
-from auditloom.plans.payroll.audit import payroll_suite, with_account_count
+from auditloom.plans.payroll.audit import payroll_suite, payroll_units, row_suite
 from auditloom.session import run_concurrently
 from auditloom.sources.folders import output_folder, write_table
 from auditloom.sources.sheets import PAYROLL
@@ -16,13 +16,12 @@ from auditloom.sources.tables import read_sheet
 
 def route_rows(payroll: DataFrame) -> DataFrame:
     """Add each row's ``failed_rules``, their ``errors`` and its ``destination``."""
-    suite = payroll_suite()
     destination = first_case(
-        (suite.is_blank(payroll), "dropped"),
+        (row_suite().is_blank(payroll), "dropped"),
         (F.size("failures") > 0, "quarantine"),
         otherwise="clean",
     )
-    return validate(with_account_count(payroll), suite).select(
+    return validate(payroll_units(payroll), payroll_suite()).select(
         *payroll.columns,
         F.col("failures.rule_id").alias("failed_rules"),
         F.col("failures.error").alias("errors"),

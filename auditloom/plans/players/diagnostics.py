@@ -9,7 +9,6 @@ from auditloom.functions.cells import PLACEHOLDER
 from auditloom.operators.joins import enrich
 from auditloom.operators.rules import Suite
 from auditloom.plans.players.audit import player_suite
-from auditloom.sources.folders import stage
 from auditloom.sources.sheets import PLAYERS
 from auditloom.sources.tables import read_sheet
 
@@ -77,8 +76,7 @@ def unusual_translations(players: DataFrame) -> DataFrame:
         (F.max("count") / F.sum("count")).alias("support"),
         F.count("*").alias("variants"),
     )
-    # Staging tells Spark the true size, which is tiny beside the table that it comes from.
-    disputed = stage(usual.where("variants > 1").drop("variants"))
+    disputed = usual.where("variants > 1").drop("variants")
     judged = enrich(cells, disputed, ["field", "english"], "inner")
     return judged.where("found_arabic != expected_arabic")
 

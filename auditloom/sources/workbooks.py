@@ -157,28 +157,34 @@ def cells_of(worksheet_rows: DataFrame) -> DataFrame:
     return cells.select(*FILE_COLUMNS, "row_no", "column_no", "header", "cell_kind", "cell_text")
 
 
+def _read_cells(names: list[str], data_type: str) -> Column:
+    """The values of a row's cells in the named columns, all of one type, as an array."""
+
+    def text_under(name: Column) -> Column:
+        return F.get("cell_text", F.array_position("column_name", name).cast("int") - 1)
+
+    def value_of(text: Column) -> Column:
+        return null_if_missing(text) if data_type == "string" else read_as(text, data_type)
+
+    return F.transform(F.transform(F.lit(names), text_under), value_of)
+
+
 @built_once
-def _typed_columns(sheet: Sheet) -> list[Column]:
-    return [
-        (null_if_missing(name) if data_type == "string" else read_as(name, data_type)).alias(name)
-        for name, data_type in sheet.types.items()
-    ]
+def _sheet_columns(sheet: Sheet) -> tuple[list[Column], list[Column]]:
+    """One array per column type, and the columns taken from those; this keeps generated code short."""
+    by_type = {data_type: sheet.columns_of(data_type) for data_type in sheet.types.values()}
+    arrays = [_read_cells(names, data_type).alias(data_type) for data_type, names in by_type.items()]
+    return arrays, [F.col(t)[by_type[t].index(name)].alias(name) for name, t in sheet.types.items()]
 
 
 def as_sheet(worksheet_rows: DataFrame, sheet: Sheet) -> DataFrame:
-    """The rows of the files about one subject: ``file_id``, ``row_no`` and typed business columns.
+    """The rows of the files about one subject: their file, ``row_no`` and typed business columns.
 
     A cell that does not fit its column's type is null, as is a column that the file lacks. A
     row's cells arrive together, so this needs no shuffle.
     """
+    place = [*FILE_COLUMNS, "row_no"]
+    arrays, typed = _sheet_columns(sheet)
     rows = data_rows(worksheet_rows).where(F.col("subject") == sheet.name)
-    flat = rows.select(*FILE_COLUMNS, "row_no", "cells.column_name", "cells.cell_text")
-    texts = flat.selectExpr(
-        *FILE_COLUMNS,
-        "row_no",
-        *(
-            f"get(cell_text, int(array_position(column_name, '{name}')) - 1) AS {name}"
-            for name in sheet.columns
-        ),
-    )
-    return texts.select(*FILE_COLUMNS, "row_no", *_typed_columns(sheet))
+    texts = rows.select(*place, "cells.column_name", "cells.cell_text")
+    return texts.select(*place, *arrays).select(*place, *typed)

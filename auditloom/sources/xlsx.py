@@ -73,7 +73,8 @@ class FirstSheet:
         book_part = _links(self._archive, "")["officeDocument"]
         self._parts = _links(self._archive, book_part)
         book = ElementTree.fromstring(self._archive.read(book_part))
-        self._space = book.tag.removesuffix("workbook")
+        namespace = book.tag.removesuffix("workbook")
+        self._tags = {name: namespace + name for name in ("row", "c", "v", "is", "r", "t")}
         listed = book.findall("{*}sheets/{*}sheet")[0]
         self._sheet = self._parts[[v for k, v in listed.items() if k.endswith("}id")][0]]
         self._strings = [self._text(item) for item in self._find("sharedStrings", "{*}si")]
@@ -85,13 +86,13 @@ class FirstSheet:
 
     def rows(self) -> Iterator[tuple[int, list[Cell]]]:
         """Each row that holds a value: its number, from 1, and its cells."""
-        row_tag, cell_tag, row_number = f"{self._space}row", f"{self._space}c", 0
+        row_tag, row_number = self._tags["row"], 0
         for _, element in ElementTree.iterparse(self._archive.open(self._sheet)):
             if element.tag != row_tag:
                 continue
             row_number = int(element.get("r", row_number + 1))
             cells, column = [], -1
-            for cell in element.findall(cell_tag):
+            for cell in element.findall(self._tags["c"]):
                 address = cell.get("r")
                 column = _column_number(address) if address else column + 1
                 if value := self._value(cell):
@@ -106,15 +107,15 @@ class FirstSheet:
         return ElementTree.fromstring(self._archive.read(self._parts[kind])).findall(path)
 
     def _text(self, item: Element) -> str:
-        runs = [item, *item.findall(f"{self._space}r")]
-        return "".join(run.findtext(f"{self._space}t", "") for run in runs)
+        runs = [item, *item.findall(self._tags["r"])]
+        return "".join([run.findtext(self._tags["t"], "") for run in runs])
 
     def _value(self, cell: Element) -> tuple[str, str] | None:
         stored_as = cell.get("t", "n")
         if stored_as == "inlineStr":
-            item = cell.find(f"{self._space}is")
+            item = cell.find(self._tags["is"])
             return None if item is None else ("text", self._text(item))
-        stored = cell.findtext(f"{self._space}v")
+        stored = cell.findtext(self._tags["v"])
         if stored is not None and stored_as in ("str", "d"):
             return "text", stored
         if not stored:

@@ -14,7 +14,7 @@ from auditloom.plans.ledger.account_types import suggest_account_types
 from auditloom.plans.ledger.audit import ACCOUNT_TYPES, bookkeeping_suite
 from auditloom.plans.ledger.diagnostics import estimate_failure_rates, sampled_failure_rates
 from auditloom.plans.payments.delays import approx_delay_quantiles
-from auditloom.plans.payments.lateness import LatenessModel, predict, predict_late_payments, with_label
+from auditloom.plans.payments.lateness import LatenessModel, predict, predict_late_payments
 from auditloom.plans.payments.trends import approx_distinct_values, combine_sketches
 from auditloom.plans.payroll.anomalies import payroll_anomaly_scores
 from auditloom.plans.payroll.diagnostics import draw_examples, sample_failure_examples
@@ -151,9 +151,9 @@ def test_lateness_is_predicted_at_least_as_well_as_by_the_vendor_alone(spark, da
 
 def test_the_stored_lateness_model_predicts_without_the_payment_date(spark, awkward_dir, out):
     predictions = predict_late_payments(spark, awkward_dir, out).drop("was_late")
-    lines = with_label(read_sheet(spark, awkward_dir, VENDOR_PAYMENTS)).where("invoice_date >= '2024-07-01'")
+    lines = read_sheet(spark, awkward_dir, VENDOR_PAYMENTS).where("invoice_date >= '2024-07-01'")
     model = LatenessModel.load(spark, f"{out}/lateness/model")
-    again = predict(lines.select("row_id", "vendor", "payt"), model)
+    again = predict(lines.select("row_id", "name_1", "payt"), model)
     assert not predictions.isEmpty()
     assert_same_rows(again.select(*predictions.columns).collect(), predictions.collect())
 

@@ -9,7 +9,7 @@ import pytest
 from auditloom.catalog import jobs
 from auditloom.operators import validation
 from auditloom.plans.ledger.audit import ledger_suite
-from auditloom.plans.payroll.audit import with_account_count
+from auditloom.plans.payroll.audit import payroll_units
 from auditloom.sources.sheets import PAYROLL, TRIAL_BALANCE
 from auditloom.sources.tables import read_sheet
 
@@ -64,6 +64,6 @@ def test_a_draw_is_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
 
 
 def test_a_large_payroll_broadcasts_only_the_bounded_list_of_busy_employees(strained, sample_dir, plan_of):
-    steps = plan_of(with_account_count(read_sheet(strained, sample_dir, PAYROLL)), "simple").splitlines()
+    steps = plan_of(payroll_units(read_sheet(strained, sample_dir, PAYROLL)), "simple").splitlines()
     broadcasts = [below for step, below in zip(steps, steps[1:]) if "BroadcastExchange" in step]
     assert broadcasts and all("TakeOrderedAndProject(limit=" in step for step in broadcasts)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditloom.functions.columns import ColumnOrName, all_of, as_column
 from auditloom.operators.frames import union_named
@@ -128,6 +129,9 @@ def lookup_join(
     partitions = shuffle_partitions(left.sparkSession)
     sizes = key_sizes(left, right, *on) if sizes is None else sizes
     key_type = sizes.schema["key"].dataType
+    # Structs with null fields are equal, which makes the join null-safe. With exactly the same type
+    # on both sides, Spark adds no cast and so keeps the partitioning that is chosen below.
+    tile_type = StructType().add("key", key_type).add("row", "integer").add("column", "integer")
     large = sizes.where(F.greatest("left_rows", "right_rows") > ROWS_PER_TILE_SIDE)
     grids = large.groupBy(F.xxhash64("key").alias("_key_hash")).agg(
         _parts(F.sum("left_rows"), ROWS_PER_TILE_SIDE, partitions).alias("_rows"),
@@ -138,8 +142,7 @@ def lookup_join(
     def tiled(side: DataFrame, name: str, row: Column, column: Column) -> DataFrame:
         key = as_column(name).cast(key_type)
         placed = _with_parts(side, [key], busy).withColumns({"_row": row, "_column": column})
-        # Structs with null fields are equal, which makes the join null-safe.
-        tile = F.struct(key.alias("key"), "_row", "_column")
+        tile = F.struct(key, "_row", "_column").cast(tile_type)
         return placed.withColumn("_tile", tile).drop("_row", "_column", "_rows")
 
     left_tiles = tiled(left, left_on, _own_part([left_id], "_rows"), _every_part("_columns"))

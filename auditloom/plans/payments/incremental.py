@@ -12,14 +12,9 @@ from auditloom.operators.keys import dedupe_rows
 from auditloom.operators.summaries import first_error_counts
 from auditloom.operators.validation import annotate_first
 from auditloom.plans.loads import DEFAULT_CUTOFFS, split_into_loads
-from auditloom.plans.payments.audit import (
-    PAYMENT_KEY,
-    distinct_payments,
-    payment_suite,
-    with_days_and_term,
-)
+from auditloom.plans.payments.audit import PAYMENT_KEY, payment_suite, with_days_and_term, with_delay
 from auditloom.sources.batches import KeyedTable
-from auditloom.sources.folders import output_folder, stage
+from auditloom.sources.folders import output_folder, stage, staging_scope
 from auditloom.sources.sheets import VENDOR_PAYMENTS
 from auditloom.sources.tables import read_sheet
 
@@ -40,24 +35,27 @@ class PaymentReport:
         """Take in one load. Repeating it, or resuming it after a stop, changes nothing."""
         if self.counts.has(name):
             return
+        load_no = len(self.payments.batches(before=name))
         if not self.payments.has(name):
-            self.payments.upsert(name, self._merged(name, lines))
-        new = self.payments.changes(name).where(F.col("first_load") == name)
+            with staging_scope(lines.sparkSession):
+                merged = with_days_and_term(self._merged(lines, load_no))
+                self.payments.upsert(name, annotate_first(merged, payment_suite()))
+        new = self.payments.changes(name).where(F.col("first_load_no") == load_no)
         self.counts.add(name, first_error_counts(new))
 
-    def _merged(self, name: str, lines: DataFrame) -> DataFrame:
-        of_load = {"line_count": F.count("*"), "last_loaded_at": F.max("loaded_at")}
-        arrived = stage(distinct_payments(lines, measures=of_load))
-        both = self.payments.with_stored(
-            arrived.withColumn("first_load", F.lit(None).cast("string")), PAYMENT_KEY, name
-        )
-        overall = {
+    def _merged(self, lines: DataFrame, load_no: int) -> DataFrame:
+        """The payments of a load, each together with what is stored about it."""
+        totals = {
             "line_count": F.sum("line_count"),
             "last_loaded_at": F.max("last_loaded_at"),
-            "first_load": F.coalesce(F.max("first_load"), F.lit(name)),
+            "first_load_no": F.min("first_load_no"),
         }
-        merged = with_days_and_term(dedupe_rows(both, PAYMENT_KEY, measures=overall))
-        return annotate_first(merged, payment_suite())
+        of_one_line = dict(zip(totals, (F.lit(1), F.col("loaded_at"), F.lit(load_no))))
+        arrived = dedupe_rows(with_delay(lines).withColumns(of_one_line), PAYMENT_KEY, measures=totals)
+        if load_no == 0:
+            return arrived
+        both = self.payments.with_stored(stage(arrived), PAYMENT_KEY)
+        return dedupe_rows(both, PAYMENT_KEY, measures=totals)
 
 
 def incremental_payment_audit(

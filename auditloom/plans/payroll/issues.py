@@ -65,7 +65,7 @@ class IssueRegister:
         if self.issues.has(name):
             return
         arrived = stage(failing_periods(payroll))
-        self.periods.upsert(name, _per_period(self.periods.with_stored(arrived, _PERIOD, name)))
+        self.periods.upsert(name, _per_period(self.periods.with_stored(arrived, _PERIOD)))
         self.issues.upsert(name, issues_of(self.periods.lookup(arrived.select("empl_id"))))
 
 

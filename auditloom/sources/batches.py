@@ -114,7 +114,7 @@ class KeyedTable(_BatchedTable):
         """Add every column of ``amounts`` outside the key to the stored totals, exactly once."""
         sums = [F.sum(column).alias(column) for column in amounts.columns if column not in self.key]
         amounts = amounts.groupBy(*self.key).agg(*sums)
-        self.upsert(name, self.with_stored(amounts, self.key, name).groupBy(*self.key).agg(*sums))
+        self.upsert(name, self.with_stored(amounts, self.key).groupBy(*self.key).agg(*sums))
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -142,7 +142,7 @@ class KeyedTable(_BatchedTable):
             rows = null_safe_join(self._scan(live), keys, keys.columns, "left_semi")
         return self._latest(rows, live).where(~F.col(_REMOVED)).drop(_REMOVED)
 
-    def with_stored(self, rows: DataFrame, on: Sequence[str], before: str) -> DataFrame:
+    def with_stored(self, rows: DataFrame, on: Sequence[str], before: str | None = None) -> DataFrame:
         """``rows`` plus the stored rows that share their ``on`` columns, ready to be merged."""
         stored = self.lookup(rows.select(*on), before)
         return rows if stored is None else union_all([rows, stored])

@@ -27,6 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to its end."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")

@@ -139,7 +139,8 @@ def _from_csv(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
 
 
 def _from_xlsx(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
-    rows = stage(workbooks.open_workbooks(workbooks.read_workbook_folder(spark, path, sheet.name)))
+    files = workbooks.read_workbook_folder(spark, path, sheet.name)
+    rows = stage(workbooks.open_workbooks(files, own_dates=True))
     has = [F.bool_and(F.array_contains("cells.column_name", name)) for name in sheet.columns]
     problem, *found = workbooks.header_rows(rows).agg(F.min("problem"), *has).first()
     if problem:

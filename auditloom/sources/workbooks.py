@@ -60,9 +60,9 @@ def _name_columns(header_cells: list[xlsx.Cell]) -> dict[int, tuple[str, bool, s
     return named
 
 
-def _worksheet_rows(content: bytes) -> Iterator[tuple]:
+def _worksheet_rows(sheet: xlsx.FirstSheet) -> Iterator[tuple]:
     header_cells, named = [], {}
-    for number, cells in xlsx.FirstSheet(content).rows():
+    for number, cells in sheet.rows():
         if number == 1:
             header_cells, named = cells, _name_columns(cells)
         else:
@@ -70,23 +70,23 @@ def _worksheet_rows(content: bytes) -> Iterator[tuple]:
     yield HEADER_ROW, [cell + named[cell[0]] for cell in header_cells], None
 
 
-def _open_file(content: bytes) -> list[pa.StructArray]:
+def _open_file(content: bytes, own_dates: bool) -> list[pa.StructArray]:
     """All rows of a file, held back until its end so that a damaged one gives none."""
     try:
-        rows = _worksheet_rows(content)
+        rows = _worksheet_rows(xlsx.FirstSheet(content, own_dates))
         chunks = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
         return [pa.array(chunk, _ROW) for chunk in chunks]
     except (*xlsx.UNREADABLE, OverflowError) as error:
         return [pa.array([(HEADER_ROW, [], f"{type(error).__name__}: {error}")], _ROW)]
 
 
-def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_files(batches: Iterator[pa.RecordBatch], own_dates: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = batch.select(FILE_COLUMNS)
         names = [*FILE_COLUMNS, *_ROW.names]
         chunks, owners = [], []
         for position, content in enumerate(batch["file_bytes"]):
-            for chunk in _open_file(content.as_py() or b""):
+            for chunk in _open_file(content.as_py() or b"", own_dates):
                 chunks.append(chunk)
                 owners += [position] * len(chunk)
                 if len(owners) >= _ROWS_PER_BATCH or position == len(batch) - 1:
@@ -95,15 +95,18 @@ def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     chunks, owners = [], []
 
 
-def open_workbooks(files: DataFrame) -> DataFrame:
-    """The worksheet rows of a table of files. Stage or write them if they are used twice."""
+def open_workbooks(files: DataFrame, own_dates: bool = False) -> DataFrame:
+    """The worksheet rows of a table of files. Stage or write them if they are used twice.
+
+    See :class:`auditloom.sources.xlsx.FirstSheet` for ``own_dates``.
+    """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if len(files.inputFiles()) < cores:
         # Opening a file costs far more than moving it.
         files = files.repartition(cores, "file_id")
     described = files.select(*FILE_COLUMNS).schema
     schema = StructType([*described, *from_arrow_schema(pa.schema(_ROW))])
-    return files.select(*FILE_COLUMNS, "file_bytes").mapInArrow(_open_files, schema)
+    return files.select(*FILE_COLUMNS, "file_bytes").mapInArrow(lambda b: _open_files(b, own_dates), schema)
 
 
 def _as_files(found: DataFrame, subject: str | None) -> DataFrame:

@@ -8,10 +8,11 @@ from __future__ import annotations
 import io
 import math
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -32,6 +33,12 @@ UNREADABLE = (
 # The built-in number formats that show a date or a time.
 DATE_FORMATS = range(14, 23)
 
+# The other day from which a workbook may declare that it counts.
+_EPOCH_1904 = date(1904, 1, 1)
+
+# The parts of a custom number format that show nothing of the value: texts, colours and locales.
+_DECORATION = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
+
 # Column number from 0, kind and text.
 Cell = tuple[int, str, str]
 
@@ -46,11 +53,11 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return links
 
 
-def _date_text(serial: str) -> str | None:
+def _date_text(serial: str, epoch: date) -> str | None:
     """A date serial to the nearest second, or ``None`` if no calendar has that day."""
     try:
         seconds = math.floor(float(serial) * 86_400 + 0.5)
-        moment = datetime.combine(SERIAL_EPOCH, time()) + timedelta(seconds=seconds)
+        moment = datetime.combine(epoch, time()) + timedelta(seconds=seconds)
     except (OverflowError, ValueError):
         return None
     return moment.isoformat(" ").removesuffix(" 00:00:00")
@@ -66,9 +73,13 @@ def _column_number(address: str) -> int:
 
 
 class FirstSheet:
-    """The worksheet that a workbook lists first, which need not be the one stored first."""
+    """The worksheet that a workbook lists first, which need not be the one stored first.
 
-    def __init__(self, content: bytes) -> None:
+    A date is a number in a built-in date format, counted from the usual day. With ``own_dates``,
+    the workbook's custom date formats and its choice of the 1904 date system count too.
+    """
+
+    def __init__(self, content: bytes, own_dates: bool = False) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book_part = _links(self._archive, "")["officeDocument"]
         self._parts = _links(self._archive, book_part)
@@ -78,10 +89,15 @@ class FirstSheet:
         listed = book.findall("{*}sheets/{*}sheet")[0]
         self._sheet = self._parts[[v for k, v in listed.items() if k.endswith("}id")][0]]
         self._strings = [self._text(item) for item in self._find("sharedStrings", "{*}si")]
+        self._epoch, date_formats = SERIAL_EPOCH, set(DATE_FORMATS)
+        if own_dates:
+            date_formats.update(self._custom_date_formats())
+            if any(found.get("date1904") in ("1", "true") for found in book.findall("{*}workbookPr")):
+                self._epoch = _EPOCH_1904
         self._date_styles = {
             str(number)
             for number, style in enumerate(self._find("styles", "{*}cellXfs/{*}xf"))
-            if int(style.get("numFmtId", 0)) in DATE_FORMATS
+            if int(style.get("numFmtId", 0)) in date_formats
         }
 
     def rows(self) -> Iterator[tuple[int, list[Cell]]]:
@@ -106,6 +122,11 @@ class FirstSheet:
             return []
         return ElementTree.fromstring(self._archive.read(self._parts[kind])).findall(path)
 
+    def _custom_date_formats(self) -> Iterator[int]:
+        for custom in self._find("styles", "{*}numFmts/{*}numFmt"):
+            if re.search("[dmyhs]", _DECORATION.sub("", custom.attrib["formatCode"]), re.IGNORECASE):
+                yield int(custom.attrib["numFmtId"])
+
     def _text(self, item: Element) -> str:
         runs = [item, *item.findall(self._tags["r"])]
         return "".join([run.findtext(self._tags["t"], "") for run in runs])
@@ -125,6 +146,6 @@ class FirstSheet:
         if stored_as == "e":
             return "error", stored
         if stored_as == "n" and cell.get("s", "0") in self._date_styles:
-            if day := _date_text(stored):
+            if day := _date_text(stored, self._epoch):
                 return "date", day
         return "number", stored

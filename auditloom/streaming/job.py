@@ -15,27 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from auditloom.session import default_settings
-from auditloom.sources.folders import is_complete, output_folder, staging_scope, write_table
+from auditloom.sources.folders import is_complete, is_folder, output_folder, staging_scope, write_table
 
 CATCH_UP_BATCHES = 3
 
 
-def table_as_stream(spark: SparkSession, path: str, inbox: str, batches: int) -> DataFrame:
-    """A stored Parquet table as a stream of about ``batches`` batches.
-
-    A folder of files is read where it lies, and a later run picks up the files added since. A
-    stream cannot read a single file in parts, so such a table is first divided into ``inbox``, once.
-    """
-    table = spark.read.parquet(path)
-    files = table.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{path.rpartition('/')[2]}"):
-        if not is_complete(spark, inbox):
-            write_table(table.repartition(max(batches, spark.sparkContext.defaultParallelism)), inbox)
-        path, files = inbox, spark.read.schema(table.schema).parquet(inbox).inputFiles()
-    reader = spark.readStream.schema(table.schema)
+def folder_as_stream(spark: SparkSession, folder: str, batches: int) -> DataFrame:
+    """The Parquet files of a folder as a stream, those that are there now in about so many batches."""
+    table = spark.read.parquet(folder)
     # Without a longer maxFileAge, Spark ignores files a week older than the newest it has seen.
-    options = {"maxFilesPerTrigger": math.ceil(len(files) / batches), "maxFileAge": "36500d"}
-    return reader.options(**options).parquet(path)
+    options = {"maxFilesPerTrigger": math.ceil(len(table.inputFiles()) / batches), "maxFileAge": "36500d"}
+    return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
 @contextmanager
@@ -62,6 +52,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
+        self._runs_again = output_dir is not None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, with any state that Spark keeps between batches."""
@@ -73,7 +64,10 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start on a stream of ``table``'s rows. With no trigger, it takes what is there and ends."""
-        with default_settings(stream.sparkSession, self.settings):
+        # Spark does not merge the partitions of state, so its default of 200 suits few clusters.
+        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        is_stateful = self.output_mode == "update"
+        with default_settings(stream.sparkSession, {**(cores if is_stateful else {}), **self.settings}):
             return (
                 self.prepare(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -84,9 +78,19 @@ class StreamingJob(ABC):
             )
 
     def catch_up(self, data_dir: str, batches: int = CATCH_UP_BATCHES) -> None:
-        """Process whatever of the stored table has not been processed yet, then stop."""
-        path = f"{data_dir}/{self.table}.parquet"
-        self.drain(table_as_stream(self.spark, path, f"{self.folder}/inbox", batches))
+        """Process whatever of the stored table has not been processed yet, then stop.
+
+        A folder of files is read where it lies, and a later run picks up the files added since. A
+        stream cannot read part of a file, so a table that is a single file is first divided, once.
+        So is a folder of too few files, if no later run will look at it.
+        """
+        path, inbox = f"{data_dir}/{self.table}.parquet", f"{self.folder}/inbox"
+        table = self.spark.read.parquet(path)
+        if is_folder(self.spark, path) and (self._runs_again or len(table.inputFiles()) >= batches):
+            inbox = path
+        elif not is_complete(self.spark, inbox):
+            write_table(table.repartition(max(batches, self.spark.sparkContext.defaultParallelism)), inbox)
+        self.drain(folder_as_stream(self.spark, inbox, batches))
 
     def drain(self, stream: DataFrame) -> None:
         """Process all that a stream has to offer now, then stop."""

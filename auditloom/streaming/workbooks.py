@@ -34,7 +34,7 @@ class WorkbookInbox(StreamingJob):
         )
         latest = F.max(F.struct("loaded_at", "file_id", "status", "error_total"))
         merged = (
-            self.verdicts.with_stored(arrived, ["file_name"], name)
+            self.verdicts.with_stored(arrived, ["file_name"])
             .groupBy("file_name")
             .agg(F.sum("versions").alias("versions"), latest.alias("latest"))
         )

@@ -7,7 +7,8 @@ from pathlib import Path
 
 from auditloom.catalog import jobs
 from auditloom.plans.overview.audits import AUDITS
-from auditloom.streaming.job import table_as_stream
+from auditloom.sources.tables import read_table
+from auditloom.streaming.job import folder_as_stream
 
 ROOT = Path(__file__).parents[1]
 
@@ -17,7 +18,8 @@ def text_of(name):
 
 
 def test_the_examples_in_the_readme_run(spark, sample_dir, out):
-    arriving_rows = table_as_stream(spark, f"{sample_dir}/trial_balance.parquet", f"{out}/inbox", 1)
+    read_table(spark, sample_dir, "trial_balance").write.parquet(f"{out}/inbox")
+    arriving_rows = folder_as_stream(spark, f"{out}/inbox", 1)
     names = {"spark": spark, "data_dir": sample_dir, "output_dir": out, "arriving_rows": arriving_rows}
     for example in re.findall(r"```python\n(.*?)```", text_of("README.md"), re.DOTALL):
         exec(example.replace("1 minute", "1 second"), names)

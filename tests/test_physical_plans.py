@@ -7,7 +7,7 @@ import re
 import pytest
 
 from auditloom.catalog import jobs
-from auditloom.operators import validation
+from auditloom.operators import joins, validation
 from auditloom.plans.ledger.audit import ledger_suite
 from auditloom.plans.payroll.audit import payroll_units
 from auditloom.sources.sheets import PAYROLL, TRIAL_BALANCE
@@ -67,3 +67,10 @@ def test_a_large_payroll_broadcasts_only_the_bounded_list_of_busy_employees(stra
     steps = plan_of(payroll_units(read_sheet(strained, sample_dir, PAYROLL)), "simple").splitlines()
     broadcasts = [below for step, below in zip(steps, steps[1:]) if "BroadcastExchange" in step]
     assert broadcasts and all("TakeOrderedAndProject(limit=" in step for step in broadcasts)
+
+
+def test_tiles_are_joined_where_they_were_placed(strained, plan_of):
+    left, right = (strained.range(9).selectExpr(f"id AS {s}", f"string(id) AS {s}_key") for s in "ab")
+    plan = plan_of(joins.lookup_join(left, right, ("a_key", "b_key"), ("a", "b")), "simple")
+    assert plan.count("Exchange hashpartitioning(_tile") == 2
+    assert "hashpartitioning(cast" not in plan

@@ -18,7 +18,7 @@ from auditloom.sources.sheets import PAYROLL, PLAYERS, SPORT_EVENTS, TRIAL_BALAN
 from auditloom.sources.tables import InputError, load_table, read_sheet, with_row_id, write_report
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import sheet_rows
-from tests.support.xlsx import workbook, workbook_of
+from tests.support.xlsx import Raw, workbook, workbook_of, workbook_parts, zipped
 
 
 def test_missing_values_become_null_and_the_placeholder_stays(spark, tmp_path):
@@ -73,6 +73,21 @@ def test_two_workbooks_are_audited_against_each_other(spark, tmp_path):
     assert [(*pair, error is None) for *pair, error in report] == [(0, 0, 0, True), (1, 1, 0, False)]
 
 
+def test_a_sheet_follows_its_workbooks_own_date_formats_and_date_system(spark, tmp_path):
+    parts = workbook_parts([["Joining Date", "Gross Salary"], [Raw(' s="1"><v>366</v>'), 366]])
+    custom = (
+        '<numFmts><numFmt numFmtId="164" formatCode="[$-409]yyyy\\-mm\\-dd"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0.00 &quot;dirhams&quot;"/></numFmts><cellStyleXfs>'
+    )
+    styles = parts["xl/styles.xml"].replace('"22"', '"164"').replace('"4"', '"165"')
+    parts["xl/styles.xml"] = styles.replace("<cellStyleXfs>", custom)
+    book = parts["xl/workbook.xml"]
+    parts["xl/workbook.xml"] = book.replace("<sheets>", '<workbookPr date1904="1"/><sheets>')
+    (tmp_path / "payroll.xlsx").write_bytes(zipped(parts))
+    payroll = read_sheet(spark, str(tmp_path), PAYROLL)
+    assert rows_of(payroll, "joining_date", "gross_salary") == [("1905-01-01", 366.0)]
+
+
 def test_a_column_that_a_workbook_lacks_is_absent_and_not_empty(spark, tmp_path):
     (tmp_path / "trial_balance.xlsx").write_bytes(workbook([["Company_Code"], [1010]]))
     columns = read_sheet(spark, str(tmp_path), TRIAL_BALANCE).columns

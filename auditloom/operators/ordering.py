@@ -22,6 +22,14 @@ SLICE = "_slice"
 
 _GROUP = "_group"
 _SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 20
+
+
+def _quantiles(places: DataFrame, slices: int) -> list[float]:
+    """Cuts between slices, from a sample whose size depends on their number and not on the table."""
+    fraction = min(1.0, _SAMPLES_PER_SLICE * slices / max(places.count(), 1))
+    shares = F.expr(f"array({', '.join(f'{n / slices}D' for n in range(1, slices))})")
+    return places.sample(fraction, seed=0).agg(F.percentile("place", shares)).first()[0] or [0.0]
 
 
 def slice_by_id(rows: DataFrame, position: str, like: DataFrame | None = None) -> DataFrame:
@@ -31,14 +39,10 @@ def slice_by_id(rows: DataFrame, position: str, like: DataFrame | None = None) -
     balance the work, so pass the source table there when ``rows`` is costly to compute. The rows
     are not copied or moved.
     """
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     place = as_column(position).cast("double")
-    shares = F.expr(f"array({', '.join(f'{n / slices}D' for n in range(1, slices))})")
-    sketch = F.percentile_approx(place, shares, 4 * slices)
-    cuts = (rows if like is None else like).agg(sketch).first()[0] or [0.0]
-    bucketizer = Bucketizer(
-        splits=sorted({-math.inf, *cuts, math.inf}), inputCol="_place", outputCol=SLICE
-    )
+    places = (rows if like is None else like).select(place.alias("place"))
+    cuts = _quantiles(places, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    bucketizer = Bucketizer(splits=sorted({-math.inf, *cuts, math.inf}), inputCol="_place", outputCol=SLICE)
     placed = rows.withColumn("_place", F.coalesce(place, F.lit(math.inf)))
     return bucketizer.transform(placed).drop("_place").withColumn(SLICE, F.col(SLICE).cast("int"))
 

@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import as_column
 from auditloom.functions.text import compact_key
+from auditloom.session import shuffle_partitions
 
+BLOCK_LENGTH = 64
 
-def _with_gap(text: Column, at: Column, width: Column) -> Column:
-    """The text without ``width`` characters after the first ``at``, and where the gap is."""
-    rest = F.concat(F.left(text, at), F.substr(text, at + width + 1))
-    return F.struct(at.alias("at"), compact_key(rest).alias("rest"))
 
+def _blocks(texts: DataFrame, block_length: int) -> DataFrame:
+    """Cut each text into the blocks in which a wildcard can fall, each with all else as ``around``.
 
-def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
+    A wildcard has ``width`` 1 in place of a character and 0 between two; a block has room for it.
+    What lies around a block is digested once, so a very long text is not copied for every pattern.
+    """
+    text, width, start = F.col("text"), F.col("width"), F.col("start")
+    last_place = F.length(text) - width
+    around = F.concat(F.left(text, start), F.substr(text, start + block_length + width))
+    return (
+        texts.withColumn("node", compact_key(text))
+        .withColumn("width", F.explode(F.lit([0, 1])))
+        .where(last_place >= 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_place, F.lit(block_length))))
+        .withColumns({"block": F.substr(text, start + 1, block_length - 1 + width), "around": around})
+        .select("node", "width", "start", "block", compact_key("around").alias("around"))
+    )
+
+
+def one_edit_links(texts: DataFrame, column: str, block_length: int = BLOCK_LENGTH) -> DataFrame:
     """Links that connect all texts differing by one insertion, deletion or substitution.
 
     A text of length n has 2n + 1 patterns: a wildcard in place of each character, and one in each
@@ -23,14 +39,14 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     one text per character of the alphabet. Each is linked to the pattern's lowest text only, which
     connects the same groups as all pairs would. Texts are returned as their :func:`compact_key`.
     """
-    text, step = F.col("text"), F.col("step")
-    distinct = texts.select(as_column(column).alias("text")).distinct()
-    steps = distinct.select(
-        text,
-        compact_key(text).alias("node"),
-        F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("step"),
+    partitions = shuffle_partitions(texts.sparkSession)
+    block, width, at = F.col("block"), F.col("width"), F.col("at")
+    # A fixed number of partitions, since a short list of texts still has a great many patterns.
+    spread = texts.select(as_column(column).alias("text")).repartition(partitions, "text").distinct()
+    patterns = (
+        _blocks(spread, block_length)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(block) - width)))
+        .withColumn("rest", F.concat(F.left(block, at), F.substr(block, at + width + 1)))
     )
-    pattern = _with_gap(text, at=F.shiftright(step, 1), width=step.bitwiseAND(1))
-    patterns = steps.select("node", pattern.alias("pattern")).select("node", "pattern.*")
-    lowest = F.min("node").over(Window.partitionBy("rest", "at"))
+    lowest = F.min("node").over(Window.partitionBy("rest", "at", "start", "around"))
     return patterns.select("node", lowest.alias("other")).where("node != other")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from auditloom.operators.frames import constant_table
 from auditloom.operators.prompts import ASK_FOR_KEY_INSIGHTS, build_prompts
 from auditloom.operators.rules import Suite
-from auditloom.operators.summaries import first_error_counts, labelled_counts
+from auditloom.operators.summaries import count_errors, first_error_counts, labelled_counts
 from auditloom.operators.validation import annotate_all, annotate_first
 from auditloom.operators.verdicts import ERROR, PASSED, rule_status, verdict
 from auditloom.session import run_concurrently
@@ -54,45 +54,37 @@ class AuditResult(NamedTuple):
 
 
 class Audit(ABC):
-    """One subject's audit. A subclass names its inputs and rules, and overrides what differs."""
+    """A suite of rules over some sheets. Its methods take one DataFrame per sheet in ``needs``."""
 
     name: str
+    # The sheets that the audit reads, each with the columns that it cannot do without.
     needs: Mapping[Sheet, Sequence[str]]
     one_error_per_unit = False
     prompt = ASK_FOR_KEY_INSIGHTS
 
     @abstractmethod
     def suite(self) -> Suite:
-        """The rules, over the columns of :meth:`units`."""
-
-    def units(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """What the rules are about. ``within`` divides the table into inputs of their own."""
-        return rows
-
-    def findings(self, *inputs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """Every unit with its errors."""
-        annotate = annotate_first if self.one_error_per_unit else annotate_all
-        return annotate(self.units(*inputs, within=within), self.suite())
+        """The rules."""
 
+    @abstractmethod
     def report(self, *inputs: DataFrame) -> DataFrame:
-        """The findings as they are handed to the owners of the data."""
-        return self.findings(*inputs)
-
-    def error_counts(self, findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The count per message in findings or a report."""
-        return first_error_counts(findings, by)
+        """Every unit with its errors, as it is handed to the owners of the data."""
 
+    @abstractmethod
     def summary(self, *inputs: DataFrame) -> DataFrame:
         """The count per message, by the cheapest way when no report is wanted."""
-        return self.error_counts(self.findings(*inputs))
+
+    @abstractmethod
+    def rule_status(self, *inputs: DataFrame) -> DataFrame:
+        """The verdict on each rule of :meth:`status_suite`, counted on its own."""
 
     def status_suite(self) -> Suite:
         """The rules that get a verdict of their own."""
         return self.suite()
 
-    def rule_status(self, *inputs: DataFrame) -> DataFrame:
-        """The verdict on each rule, counted on its own."""
-        return rule_status(self.units(*inputs), self.status_suite())
+    def error_counts(self, report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The count per message in a report."""
+        return first_error_counts(report, by)
 
     def table_checks(self, *stored: DataFrame) -> DataFrame | None:
         """Lines of ``check, status`` about the inputs as they are stored, if there are any."""
@@ -101,9 +93,6 @@ class Audit(ABC):
     def read(self, spark: SparkSession, data_dir: str) -> list[DataFrame]:
         return [read_sheet(spark, data_dir, sheet) for sheet in self.needs]
 
-    def read_units(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self.units(*self.read(spark, data_dir))
-
     def run(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> AuditResult:
         """Audit the input folder and replace the stored tables.
 
@@ -162,3 +151,30 @@ class Audit(ABC):
             F.count("*").alias("report_rows"),
             F.lit(None).cast("string").alias("reason"),
         )
+
+
+class SheetAudit(Audit):
+    """The audit of a single sheet. A subclass names it and its rules, and overrides what differs."""
+
+    def units(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """What the rules are about. ``within`` divides the table into inputs of their own."""
+        return rows
+
+    def findings(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """Every unit with its errors, before any numbering or choice of columns."""
+        annotate = annotate_first if self.one_error_per_unit else annotate_all
+        return annotate(self.units(rows, within), self.suite())
+
+    def report(self, rows: DataFrame) -> DataFrame:
+        return self.findings(rows)
+
+    def summary(self, rows: DataFrame) -> DataFrame:
+        if self.one_error_per_unit:
+            return self.error_counts(self.findings(rows))
+        return count_errors(self.units(rows), self.suite())
+
+    def rule_status(self, rows: DataFrame) -> DataFrame:
+        return rule_status(self.units(rows), self.status_suite())
+
+    def read_units(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self.units(*self.read(spark, data_dir))

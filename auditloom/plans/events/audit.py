@@ -8,8 +8,8 @@ from auditloom.operators.checks import not_all_null, not_all_sentinel, not_senti
 from auditloom.operators.ordering import sort_failures
 from auditloom.operators.prompts import ASK_FOR_INSIGHTS
 from auditloom.operators.rules import Rule, Suite
-from auditloom.operators.summaries import count_errors, number_summary
-from auditloom.plans.audit import Audit
+from auditloom.operators.summaries import number_summary
+from auditloom.plans.audit import SheetAudit
 from auditloom.session import built_once
 from auditloom.sources.sheets import MEDAL_COLUMNS, SPORT_EVENTS
 
@@ -32,7 +32,7 @@ def event_suite() -> Suite:
     return Suite("events", rules, blank_columns=SPORT_EVENTS.columns)
 
 
-class EventAudit(Audit):
+class EventAudit(SheetAudit):
     """Every event with all its errors."""
 
     name = "audit_events"
@@ -45,9 +45,6 @@ class EventAudit(Audit):
     def report(self, events: DataFrame) -> DataFrame:
         return sort_failures(self.findings(events), like=events)
 
-    def summary(self, events: DataFrame) -> DataFrame:
-        return count_errors(events, self.suite())
-
 
 EVENT_AUDIT = EventAudit()
 

@@ -62,6 +62,12 @@ def answer_requests(
     return joined.drop("request_key")
 
 
+def _outcomes_path(folder: str, client_factory: ClientFactory) -> str:
+    """What a stand-in says is kept apart, so that a later run never takes it for a model's answer."""
+    is_offline = client_factory in (RehearsalClient, LargestErrorsClient)
+    return f"{folder}/outcomes/{client_factory.__name__ if is_offline else 'model'}"
+
+
 def interpret_in_batches(
     spark: SparkSession,
     data_dir: str,
@@ -72,7 +78,7 @@ def interpret_in_batches(
     """Send each company's and vendor's request to a model, resuming where an earlier run stopped."""
     folder = output_folder(spark, output_dir)
     requests = segment_requests(spark, data_dir, folder)
-    answered = answer_requests(requests, f"{folder}/segment_outcomes", client_factory, max_calls)
+    answered = answer_requests(requests, _outcomes_path(folder, client_factory), client_factory, max_calls)
     return answered.select("subject", "segment", *OUTCOME_COLUMNS)
 
 
@@ -86,6 +92,6 @@ def interpret_audit_findings(
     """Send each audit's error counts, never its rows, to a model and store what it writes."""
     folder = output_folder(spark, output_dir)
     requests = audit_requests(spark, data_dir, folder)
-    answered = answer_requests(requests, f"{folder}/audit_outcomes", client_factory, max_calls)
+    answered = answer_requests(requests, _outcomes_path(folder, client_factory), client_factory, max_calls)
     insights = answered.select("audit_name", "user_message", *OUTCOME_COLUMNS)
     return write_table(insights, f"{folder}/audit_insights")

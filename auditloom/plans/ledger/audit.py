@@ -12,7 +12,7 @@ from auditloom.operators.rules import Rule, Suite, TableRule
 from auditloom.operators.summaries import largest_first
 from auditloom.operators.validation import failure_cases
 from auditloom.operators.verdicts import check_contract, not_nullable_rules, rule_status
-from auditloom.plans.audit import Audit
+from auditloom.plans.audit import SheetAudit
 from auditloom.session import built_once
 from auditloom.sources.sheets import TRIAL_BALANCE
 from auditloom.sources.tables import clean_sheet, read_sheet
@@ -75,7 +75,7 @@ def ledger_suite() -> Suite:
     return bookkeeping_suite().plus(*not_nullable_rules(COLUMN_CONTRACT))
 
 
-class LedgerAudit(Audit):
+class LedgerAudit(SheetAudit):
     """Every ledger row with its first error."""
 
     name = "audit_trial_balance"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.dates import month_label, month_start
 from auditloom.operators.frames import constant_table, union_all, union_named
 from auditloom.operators.verdicts import with_status
-from auditloom.plans.audit import VERDICT_SCHEMA, Audit, AuditError
+from auditloom.plans.audit import VERDICT_SCHEMA, Audit, AuditError, SheetAudit
 from auditloom.plans.events.audit import EVENT_AUDIT
 from auditloom.plans.ledger.audit import LEDGER_AUDIT
 from auditloom.plans.payments.audit import PAYMENT_AUDIT
@@ -94,7 +94,7 @@ def suite_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each sheet's pass rate by month of loading, with totals per sheet, month and overall."""
 
-    def monthly(sheet: sheets.Sheet, audit: Audit) -> DataFrame:
+    def monthly(sheet: sheets.Sheet, audit: SheetAudit) -> DataFrame:
         units = audit.units(read_sheet(spark, data_dir, sheet))
         return units.groupBy(month_start("loaded_at").alias("month")).agg(
             F.count("*").alias("checked"),

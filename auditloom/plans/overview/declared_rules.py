@@ -36,7 +36,7 @@ from auditloom.sources.folders import output_folder, write_table
 from auditloom.sources.tables import InputError, read_sheets, read_table
 
 # Declarations become part of the query plan, so their number must stay that of a settings table.
-MAX_DECLARED_RULES = 10_000
+MAX_DECLARED_RULES = 2_000
 
 _FAILURES = "table_name string, row_id bigint, rule_id bigint, message string"
 _TEXT_KINDS = {

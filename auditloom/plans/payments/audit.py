@@ -15,7 +15,7 @@ from auditloom.operators.ordering import number_by_id
 from auditloom.operators.rules import Rule, Suite
 from auditloom.operators.summaries import first_error_counts, labelled_counts, number_summary
 from auditloom.operators.validation import annotate_first
-from auditloom.plans.audit import Audit
+from auditloom.plans.audit import SheetAudit
 from auditloom.session import built_once
 from auditloom.sources.sheets import VENDOR_PAYMENTS
 from auditloom.sources.tables import read_sheet
@@ -92,7 +92,7 @@ def distinct_payments(
     return with_days_and_term(dedupe_rows(timed, [*within, *key], measures=measures))
 
 
-class PaymentAudit(Audit):
+class PaymentAudit(SheetAudit):
     """Every payment with its first error."""
 
     name = "audit_vendor_payments"

@@ -15,7 +15,7 @@ from auditloom.operators.keys import conflicting_keys, distinct_per_key
 from auditloom.operators.rules import Rule, Suite
 from auditloom.operators.summaries import count_errors, labelled_counts
 from auditloom.operators.verdicts import rule_status
-from auditloom.plans.audit import Audit
+from auditloom.plans.audit import SheetAudit
 from auditloom.session import built_once
 from auditloom.sources.folders import stage
 from auditloom.sources.sheets import (
@@ -106,7 +106,7 @@ def payroll_units(payroll: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return enrich(decided, conflicts, [*within, "empl_id"])
 
 
-class PayrollAudit(Audit):
+class PayrollAudit(SheetAudit):
     """Every payroll row with all its errors. The account rule marks all of an employee's rows."""
 
     name = "audit_payroll"
@@ -128,10 +128,10 @@ class PayrollAudit(Audit):
         shown = [name for name in (*employee, *_CHECKED_COLUMNS) if name in totalled.columns]
         return project(self.findings(totalled), [*shown, *failure])
 
-    def error_counts(self, findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def error_counts(self, report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Rows per message, but distinct employees for the account rule."""
         employee = F.when(F.col("rule_id") == ACCOUNT_RULE, F.col("empl_id")).alias("employee")
-        lines = findings.groupBy(*by, "error", employee).count().dropna(subset="error")
+        lines = report.groupBy(*by, "error", employee).count().dropna(subset="error")
         counted = F.when(F.col("employee").isNull(), F.col("count")).otherwise(1)
         return lines.groupBy(*by, "error").agg(F.sum(counted).alias("error_count"))
 

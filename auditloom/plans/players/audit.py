@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auditloom.operators.checks import not_sentinel
 from auditloom.operators.prompts import ASK_FOR_INSIGHTS
 from auditloom.operators.rules import Rule, Suite
-from auditloom.operators.summaries import count_errors
-from auditloom.plans.audit import Audit
+from auditloom.plans.audit import SheetAudit
 from auditloom.session import built_once
 from auditloom.sources.sheets import PLAYERS
 
@@ -47,7 +46,7 @@ def player_suite() -> Suite:
     return Suite("players", rules)
 
 
-class PlayerAudit(Audit):
+class PlayerAudit(SheetAudit):
     """Every registration with all its errors."""
 
     name = "audit_players"
@@ -57,9 +56,6 @@ class PlayerAudit(Audit):
     def suite(self) -> Suite:
         return player_suite()
 
-    def summary(self, players: DataFrame) -> DataFrame:
-        return count_errors(players, self.suite())
-
 
 PLAYER_AUDIT = PlayerAudit()
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from auditloom.operators.frames import union_all
 from auditloom.operators.joins import enrich, null_safe_join
-from auditloom.sources.folders import complete_tables, stage, write_table
+from auditloom.sources.folders import is_complete, names_in, stage, write_table
 
 _BATCH = "batch"
 _REMOVED = "_removed"
@@ -42,15 +43,15 @@ class _BatchedTable:
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
+        self._complete: dict[str, Batch] = {}
 
     def batches(self, before: str | None = None) -> list[Batch]:
         """The complete batches in the order of writing, up to the one named ``before``."""
-        found = []
-        for match in filter(None, map(_FOLDER.fullmatch, complete_tables(self.spark, self.path))):
-            if match[3] == before:
-                break
-            found.append(Batch(int(match[1]), match[2] == "full", match[3]))
-        return found
+        for folder in names_in(self.spark, self.path):
+            match = _FOLDER.fullmatch(folder)
+            if match and folder not in self._complete and is_complete(self.spark, f"{self.path}/{folder}"):
+                self._complete[folder] = Batch(int(match[1]), match[2] == "full", match[3])
+        return list(takewhile(lambda batch: batch.name != before, sorted(self._complete.values())))
 
     def has(self, name: str) -> bool:
         return any(batch.name == name for batch in self.batches())

@@ -37,13 +37,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def complete_tables(spark: SparkSession, folder: str) -> list[str]:
-    """The names, sorted, of the tables in a folder that were written to their end."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name for name in names if is_complete(spark, f"{folder}/{name}"))
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def shared_folder(spark: SparkSession) -> str:

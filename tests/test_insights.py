@@ -81,8 +81,9 @@ def test_a_reply_without_a_choice_is_a_failed_call(spark):
     assert rows_of(answered, "response", "call_error") == [(None, "the reply holds no text")]
 
 
-def test_the_model_sees_counts_and_never_a_row(spark, tables, calls, out):
+def test_the_model_sees_counts_and_never_a_row_also_after_an_offline_run(spark, tables, calls, out):
     payroll = sheet_rows("payroll", {"iban": "ZZ-PRIVATE-1", "phone_number": None}, {"iban": "ZZ-PRIVATE-2"})
+    interpret_audit_findings(spark, tables(payroll=payroll), out)
     interpret_audit_findings(spark, tables(payroll=payroll), out, recording(calls))
     question = (
         "Analyze the data in One employee cannot have more than one account.: 1\n"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from itertools import accumulate, combinations, product
 from random import Random
 
@@ -118,7 +119,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     assert rows_of(found) == groups_of(links)
 
 
-def test_one_edit_links_connect_what_all_pairs_would(spark):
+@pytest.mark.parametrize("block_length", [1, 2, 3, 64])
+def test_one_edit_links_connect_what_all_pairs_would(spark, block_length):
     def one_edit(a, b):
         a, b = sorted((a, b), key=len)
         if len(a) == len(b):
@@ -127,11 +129,19 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 
     words = ["".join(word) for size in (3, 4, 5) for word in product("aé🏅b", repeat=size)]
     texts = [*Random(7).sample(words, 90), "", "a"]
-    links = one_edit_links(constant_table(spark, ([text] for text in texts), "text string"), "text").collect()
+    table = constant_table(spark, ([text] for text in texts), "text string")
+    links = one_edit_links(table, "text", block_length).collect()
     assert all(one_edit(*link) for link in links)
     assert groups_of(links) == groups_of(pair for pair in combinations(texts, 2) if one_edit(*pair))
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    text = "".join(Random(11).choices("abcdefgh", k=30_000))
+    texts = [text, text[:-1], text[:20_000] + "x" + text[20_001:], "x" + text[1:-1] + "xx"]
+    links = one_edit_links(constant_table(spark, ([text] for text in texts), "text string"), "text").collect()
+    assert {node for link in links for node in link} == {sha256(t.encode()).hexdigest() for t in texts[:3]}
+
+
 @pytest.mark.parametrize("max_listed", [0, 20, 1000])
 def test_interval_cover_is_the_same_by_lists_and_by_sorting(spark, max_listed):
     random = Random(8)

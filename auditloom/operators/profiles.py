@@ -82,12 +82,15 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # One more row, all null, keeps the columns of an empty table in the result.
     blank = constant_table(rows.sparkSession, ([name] for name in columns), "column_name string")
     stacked = stack(rows, columns).unionByName(blank, allowMissingColumns=True)
+    # Most cells are words, which their first character rules out before any pattern is tried.
+    numeric = F.col("numeric")
+    stacked = stacked.withColumn("numeric", F.when(F.ascii(value) <= ord("9"), value))
     counts = stacked.groupBy("column_name").agg(
         F.count_if(cells.is_placeholder(value)).alias("placeholders"),
         F.count_if(value != cells.PLACEHOLDER).alias("value_count"),
-        F.count(cells.read_bigint(value)).alias("integer_count"),
-        F.count_if(cells.matches_whole(value, cells.NUMBER_TEXT)).alias("number_count"),
-        F.count(cells.read_timestamp(value)).alias("date_count"),
+        F.count(cells.read_bigint(numeric)).alias("integer_count"),
+        F.count_if(cells.matches_whole(numeric, cells.NUMBER_TEXT)).alias("number_count"),
+        F.count(cells.read_timestamp(numeric)).alias("date_count"),
     )
     values = F.col("value_count")
     inferred = first_case(

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import any_of
+from auditloom.functions.dates import month_start
 from auditloom.operators.joins import enrich, null_safe_join
 from auditloom.operators.validation import validate
 from auditloom.plans.ledger.audit import COLUMN_CONTRACT, ledger_suite
@@ -73,3 +74,23 @@ def publish_ledger_submissions(
     """
     ledger = read_sheet(spark, data_dir, TRIAL_BALANCE)
     return publish(ledger, output_folder(spark, output_dir), period)
+
+
+def submission_gaps(ledger: DataFrame) -> DataFrame:
+    """The runs of months without a submission, from a company's first month to anyone's latest."""
+    months = ledger.select("company_code", month_start(PERIOD).alias("month")).dropna().distinct()
+    next_month = F.lead("month").over(Window.partitionBy("company_code").orderBy("month"))
+    last_missing = F.coalesce(F.add_months("next_month", -1), months.agg(F.max("month")).scalar())
+    gaps = months.withColumn("next_month", next_month).withColumn("last_missing", last_missing)
+    return gaps.where("month < last_missing").select(
+        "company_code",
+        F.add_months("month", 1).alias("first_missing"),
+        "last_missing",
+        F.months_between("last_missing", "month").cast("int").alias("missing_months"),
+        F.col("next_month").isNotNull().alias("resumed"),
+    )
+
+
+def missing_ledger_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months for which a company sent no trial balance, which no rule about rows can see."""
+    return submission_gaps(read_sheet(spark, data_dir, TRIAL_BALANCE))

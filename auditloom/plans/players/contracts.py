@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.cells import read_timestamp
@@ -106,7 +106,7 @@ def numbered_pairs(players: DataFrame, events: DataFrame) -> DataFrame:
 def cover_per_player(players: DataFrame, events: DataFrame) -> DataFrame:
     """For each paired player: how many events there are, and how many the contract misses."""
 
-    def spans(rows: DataFrame, row_id: str, key: str, start: str, end: str, blank: str):
+    def spans(rows: DataFrame, row_id: str, key: str, start: str, end: str, blank: str) -> DataFrame:
         return rows.select(
             F.col(row_id).alias("row_id"),
             F.col(key).alias("key"),
@@ -132,6 +132,13 @@ def cover_per_player(players: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def pair_counts() -> tuple[Column, Column]:
+    """Aggregates over :func:`cover_per_player`: the number of pairs, and of those that fail."""
+    alone = (F.col("event_count") == 0) & ~F.col("player_blank")
+    pairs = sum_or_zero(F.greatest("event_count", F.lit(1)))
+    return pairs, sum_or_zero("uncovered_events") + F.count_if(alone)
+
+
 class ContractAudit(Audit):
     """Every pair of a player and an event of the same category."""
 
@@ -151,11 +158,9 @@ class ContractAudit(Audit):
         return findings.drop("player_blank", "event_blank", "contract_start", "contract_end")
 
     def rule_status(self, players: DataFrame, events: DataFrame) -> DataFrame:
-        alone = (F.col("event_count") == 0) & ~F.col("player_blank")
+        checked, failed = pair_counts()
         counts = cover_per_player(players, events).agg(
-            F.lit(COVER_RULE).alias("rule_id"),
-            sum_or_zero(F.greatest("event_count", F.lit(1))).alias("checked_units"),
-            (sum_or_zero("uncovered_events") + F.count_if(alone)).alias("failed_units"),
+            F.lit(COVER_RULE).alias("rule_id"), checked.alias("checked_units"), failed.alias("failed_units")
         )
         return with_status(counts)
 

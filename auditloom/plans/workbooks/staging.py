@@ -38,7 +38,8 @@ def ingest_workbooks(
     return staged.select("file_id", "row_no", "column_no", "header", "cell_kind", "cell_text")
 
 
-def _latest_versions(files: DataFrame) -> DataFrame:
+def latest_versions(files: DataFrame) -> DataFrame:
+    """Per ``file_name``: the ``file_id`` that was loaded last, and the number of ``versions``."""
     return files.groupBy("file_name").agg(
         F.max(F.struct("loaded_at", "file_id")).file_id.alias("file_id"),
         F.count("*").alias("versions"),
@@ -62,7 +63,7 @@ class CurrentWorkbooks:
         rows = stage(open_workbooks(files))
         readable = header_rows(rows).where("problem IS NULL").select(*FILE_COLUMNS)
         self.files.upsert(name, readable)
-        latest = _latest_versions(self.files.lookup(readable.select("file_name")))
+        latest = latest_versions(self.files.lookup(readable.select("file_name")))
         winners = stage(latest.join(readable, "file_id", "left_semi"))
         winning_rows = enrich(rows, winners.select("file_id"), ["file_id"], "left_semi", ["row_no"])
         self.cells.upsert(name, cells_of(winning_rows), remove=winners)
@@ -74,7 +75,7 @@ class CurrentWorkbooks:
             .groupBy("file_name")
             .agg(F.count_distinct("row_no").alias("staged_rows"), F.count("*").alias("staged_cells"))
         )
-        return _latest_versions(self.files.read()).join(staged, "file_name", "left").fillna(0)
+        return latest_versions(self.files.read()).join(staged, "file_name", "left").fillna(0)
 
 
 def replace_resent_workbooks(

@@ -44,7 +44,7 @@ def evaluate(spark, function, values, data_type="string"):
             {"Z030": 30, "Z120": 20, None: 0, "CASH": None, "Z-5": -5, "7": 7, "Z030 ": 0, "Z  ": None},
         ),
         (text.value_shape, {"Ab-09 é٣\n": "Aa-99 é#\n", "𝟗": "#"}),
-        (text.identifier_form, {"zz 12 é": "ZZ12 é"}),
+        (text.identifier_form, {"zz 12\u00a0é": "ZZ12\u00a0é"}),
         (text.name_form, {" CAFÉ & Co. ٣²": "cafÉco٣"}),
         (
             iban_problem,

@@ -10,8 +10,9 @@ from math import isfinite
 import pytest
 
 from auditloom.plans.workbooks.audit import audit_workbook_folder, workbook_column_contract
+from auditloom.plans.workbooks.contracts import audit_workbook_contracts
 from auditloom.plans.workbooks.staging import CurrentWorkbooks, ingest_workbooks, replace_resent_workbooks
-from auditloom.sources.sheets import SHEETS, TRIAL_BALANCE
+from auditloom.sources.sheets import PLAYERS, SHEETS, SPORT_EVENTS, TRIAL_BALANCE
 from auditloom.sources.tables import read_table
 from auditloom.streaming.workbooks import WorkbookInbox, stream_workbook_inbox
 from tests.support.awkward import awkward_tables
@@ -150,6 +151,32 @@ def test_the_inbox_keeps_the_latest_verdict_and_audits_no_file_twice(spark, hand
     assert_same_rows(stored.select("file_id", "error", "status", "error_count").collect(), history)
 
 
+def test_contracts_are_checked_across_the_current_workbooks(strained, tables):
+    source = awkward_tables(seed=3)
+    players, events = (as_a_worksheet_holds_them(source[s.name][:240], s) for s in (PLAYERS, SPORT_EVENTS))
+    files = [
+        submitted(1, workbook_of(players[:100], PLAYERS.columns), "players", "north", LATE),
+        submitted(2, workbook_of(players[100:], PLAYERS.columns), "players", "south", EARLY),
+        submitted(3, workbook_of([], PLAYERS.columns), "players", "west"),
+        submitted(4, workbook_of(players, PLAYERS.columns), "players", "north", EARLY),
+        submitted(5, workbook_of(players, PLAYERS.columns[1:]), "players", "south", LATE),
+        submitted(6, workbook_of(events[:90], SPORT_EVENTS.columns), "sport_events", "cups", EARLY),
+        submitted(7, workbook_of(events[90:], SPORT_EVENTS.columns), "sport_events", "leagues"),
+        submitted(8, b"", "sport_events", "cups", LATE),
+    ]
+    pairs = twin_rows("player_event_pairs", tables(players=players, sport_events=events))
+
+    def counted(rows):
+        own = [pair["fails"] for pair in pairs if pair["player_row_id"] in {row["row_id"] for row in rows}]
+        return len(own), sum(own), "failed"
+
+    assert rows_of(audit_workbook_contracts(strained, tables(workbooks=files))) == [
+        (1, "north", *counted(players[:100])),
+        (2, "south", *counted(players[100:])),
+        (3, "west", 0, 0, "passed"),
+    ]
+
+
 def test_the_leftmost_header_names_a_column_even_where_its_cell_is_empty(spark, tables):
     headers = [" company code", *(name.title() for name in TRIAL_BALANCE.columns[:6])]
     sound = ["Asset", 0, 0, 0, 0]

@@ -113,6 +113,14 @@ def number_by_id(
     return with_preceding(sliced, order_by, {name: F.lit(1)}).drop(SLICE)
 
 
+def number_rows(rows: DataFrame, name: str = "sno") -> DataFrame:
+    """Number a stored table by its unique ``row_id``. Ids without gaps need no shuffle at all."""
+    first, last, count = rows.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
+    if count and last - first + 1 == count:
+        return rows.withColumn(name, F.col("row_id") - first)
+    return number_by_id(rows, ["row_id"], name=name)
+
+
 def sort_failures(failures: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Number failures by row, then rule, with those of table rules last."""
     return number_by_id(failures, ["row_id", "rule_no"], like)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditloom.operators.checks import at_least, column_complete, equals_value, forbid_when
 from auditloom.operators.frames import nulls_for_missing, union_all
-from auditloom.operators.ordering import number_by_id, sort_failures
+from auditloom.operators.ordering import number_rows, sort_failures
 from auditloom.operators.rules import Rule, Suite, TableRule
 from auditloom.operators.summaries import largest_first
 from auditloom.operators.validation import failure_cases
@@ -86,7 +86,7 @@ class LedgerAudit(SheetAudit):
         return ledger_suite()
 
     def report(self, ledger: DataFrame) -> DataFrame:
-        return self.findings(number_by_id(ledger, ["row_id"]))
+        return self.findings(number_rows(ledger))
 
     def status_suite(self) -> Suite:
         return bookkeeping_suite()

@@ -37,13 +37,14 @@ COVER_MESSAGE = "Player contract dates does not fall within the event period."
 
 PLAYER_CATEGORY, EVENT_CATEGORY = CATEGORIES = ("player_event_category_id", "event_category_id")
 SIGNED, EXPIRES = CONTRACT_DATES = ("player_contract_signing_date", "player_contract_end_date")
+CONTRACT_TERM = ("contract_start", "contract_end")
 PAIR = ("player_row_id", "event_row_id")
 
 
 @built_once
 def cover_suite() -> Suite:
     """The rule about a pair. A player without events fails it; a pair of blank rows does not."""
-    covers = interval_covers(("contract_start", "contract_end"), EVENT_DATES)
+    covers = interval_covers(CONTRACT_TERM, EVENT_DATES)
     blank_pair = F.col("player_blank") & F.coalesce("event_blank", F.lit(True))
     return Suite("contracts", [Rule(COVER_RULE, COVER_MESSAGE, covers | blank_pair)])
 
@@ -58,7 +59,7 @@ def _side(rows: DataFrame, side: str, category: str, business_columns: Sequence[
 
 def player_side(players: DataFrame) -> DataFrame:
     """Players with a category, their contract dates read once and not once per pair."""
-    dates = {"contract_start": read_timestamp(SIGNED), "contract_end": read_timestamp(EXPIRES)}
+    dates = dict(zip(CONTRACT_TERM, map(read_timestamp, CONTRACT_DATES)))
     return _side(players, "player", PLAYER_CATEGORY, PLAYERS.columns).withColumns(dates)
 
 
@@ -66,9 +67,13 @@ def event_side(events: DataFrame) -> DataFrame:
     return _side(events, "event", EVENT_CATEGORY, SPORT_EVENTS.columns)
 
 
-def contract_pairs(players: DataFrame, events: DataFrame) -> DataFrame:
-    """Each player who has a signing date with each event of the category, or once with none."""
-    signed = drop_sentinel_rows(player_side(players), SIGNED)
+def signed_players(players: DataFrame) -> DataFrame:
+    """:func:`player_side` without those whose signing date was not provided."""
+    return drop_sentinel_rows(player_side(players), SIGNED)
+
+
+def contract_pairs(signed: DataFrame, events: DataFrame) -> DataFrame:
+    """Each of the :func:`signed_players` with each event of the category, or once with none."""
     return lookup_join(signed, event_side(events), CATEGORIES, PAIR)
 
 
@@ -115,9 +120,9 @@ def cover_per_player(players: DataFrame, events: DataFrame) -> DataFrame:
             blank,
         )
 
-    signed = drop_sentinel_rows(player_side(players), SIGNED)
+    signed = signed_players(players)
     cover = interval_cover(
-        spans(signed, PAIR[0], PLAYER_CATEGORY, "contract_start", "contract_end", "player_blank"),
+        spans(signed, PAIR[0], PLAYER_CATEGORY, *CONTRACT_TERM, "player_blank"),
         spans(event_side(events), PAIR[1], EVENT_CATEGORY, *EVENT_DATES, "event_blank"),
         per_key={"blank_events": F.count_if("event_blank")},
     )
@@ -155,7 +160,7 @@ class ContractAudit(Audit):
 
     def report(self, players: DataFrame, events: DataFrame) -> DataFrame:
         findings = annotate_first(numbered_pairs(players, events), self.suite())
-        return findings.drop("player_blank", "event_blank", "contract_start", "contract_end")
+        return findings.drop("player_blank", "event_blank", *CONTRACT_TERM)
 
     def rule_status(self, players: DataFrame, events: DataFrame) -> DataFrame:
         checked, failed = pair_counts()

@@ -18,8 +18,8 @@ from auditloom.operators.frames import (
 from auditloom.operators.profiles import infer_types, profile_values, value_counts
 from auditloom.session import map_concurrently
 from auditloom.sources.folders import output_folder, write_table
-from auditloom.sources.sheets import PAYROLL, PLAYERS, SHEETS, SPORT_EVENTS, Sheet
-from auditloom.sources.tables import read_sheet, read_sheets, read_stored_sheet
+from auditloom.sources.sheets import PAYROLL, PLAYERS, SPORT_EVENTS, Sheet
+from auditloom.sources.tables import read_sheet, read_sheets, read_stored_sheet, sheets_in
 
 COLUMN = ["table_name", "column_name"]
 
@@ -71,7 +71,6 @@ def clean_missing_tokens(
     def clean(sheet: Sheet) -> DataFrame:
         stored = read_stored_sheet(spark, data_dir, sheet)
         write_table(nulls_for_missing(stored), f"{folder}/{sheet.name}.parquet")
-        return missing_token_counts(stored)
+        return missing_token_counts(stored).select(F.lit(sheet.name).alias("table_name"), "*")
 
-    changes = map_concurrently(spark, clean, SHEETS.values())
-    return union_named(dict(zip(SHEETS, changes)), "table_name")
+    return union_all(map_concurrently(spark, clean, sheets_in(spark, data_dir)))

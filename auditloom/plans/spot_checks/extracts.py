@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.cells import MISSING_TOKENS, PLACEHOLDER, numeric_suffix
 from auditloom.functions.columns import row_sum
 from auditloom.functions.dates import elapsed_days
-from auditloom.operators.frames import drop_sentinel_rows, project
+from auditloom.operators.frames import project
 from auditloom.operators.joins import lookup_join
 from auditloom.operators.keys import dedupe_rows
 from auditloom.operators.ordering import serial_number
@@ -46,9 +46,8 @@ def payment_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def players_in_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whom the contract check covers: neither category nor signing is a placeholder."""
-    keyed = drop_sentinel_rows(read_sheet(spark, data_dir, PLAYERS), contracts.PLAYER_CATEGORY)
-    signed = drop_sentinel_rows(keyed, contracts.SIGNED)
-    return signed.select("row_id", contracts.PLAYER_CATEGORY, *contracts.CONTRACT_DATES)
+    signed = contracts.signed_players(read_sheet(spark, data_dir, PLAYERS))
+    return signed.select("player_row_id", contracts.PLAYER_CATEGORY, *contracts.CONTRACT_DATES)
 
 
 def calculated_salaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,13 @@ from auditloom.plans.events.audit import EVENT_DATES
 from auditloom.plans.ledger.audit import LOWEST_COMPANY_CODE
 from auditloom.plans.payments.audit import PAYMENT_DATES
 from auditloom.plans.payroll.diagnostics import HALF_A_CENT
-from auditloom.plans.players.contracts import CONTRACT_AUDIT, PAIR, contract_pairs
+from auditloom.plans.players.contracts import (
+    CONTRACT_AUDIT,
+    CONTRACT_TERM,
+    PAIR,
+    contract_pairs,
+    signed_players,
+)
 from auditloom.sources.sheets import (
     MEDAL_COLUMNS,
     PAYROLL,
@@ -118,7 +124,7 @@ def misformatted_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncovered_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dates of each pair whose dates are all known and whose contract falls short."""
-    contract = ("contract_start", "contract_end")
-    pairs = contract_pairs(*CONTRACT_AUDIT.read(spark, data_dir))
-    dated = pairs.select(*PAIR, *contract, *EVENT_DATES).dropna()
-    return dated.where(~checks.interval_covers(contract, EVENT_DATES))
+    players, events = CONTRACT_AUDIT.read(spark, data_dir)
+    pairs = contract_pairs(signed_players(players), events)
+    dated = pairs.select(*PAIR, *CONTRACT_TERM, *EVENT_DATES).dropna()
+    return dated.where(~checks.interval_covers(CONTRACT_TERM, EVENT_DATES))

@@ -7,6 +7,7 @@ An input folder holds each table under its name, as one file or a folder of file
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from auditloom.functions.columns import ColumnOrName, as_column, column_name
 from auditloom.operators.frames import nulls_for_missing, project
 from auditloom.operators.joins import enrich
 from auditloom.operators.ordering import serial_number, slice_by_sort, with_preceding
+from auditloom.session import map_concurrently
 from auditloom.sources import workbooks
 from auditloom.sources.folders import exists, stage, write_table
 from auditloom.sources.sheets import SHEETS, Sheet
@@ -153,16 +155,20 @@ def _from_xlsx(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
 _SHEET_READERS = {"parquet": _from_parquet, "csv": _from_csv, "xlsx": _from_xlsx}
 
 
+def _stored_format(spark: SparkSession, data_dir: str, sheet: Sheet) -> str | None:
+    found = (suffix for suffix in _SHEET_READERS if exists(spark, f"{data_dir}/{sheet.name}.{suffix}"))
+    return next(found, None)
+
+
 def read_stored_sheet(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
     """A sheet with column names and a ``row_id``, but with the values and types it was stored in.
 
     CSV files and workbooks store no column types and get the declared ones.
     """
-    for extension, read in _SHEET_READERS.items():
-        path = f"{data_dir}/{sheet.name}.{extension}"
-        if exists(spark, path):
-            return read(spark, path, sheet)
-    raise InputError(f"{data_dir} has no {sheet.name} table ({', '.join(_SHEET_READERS)})")
+    suffix = _stored_format(spark, data_dir, sheet)
+    if suffix is None:
+        raise InputError(f"{data_dir} has no {sheet.name} table ({', '.join(_SHEET_READERS)})")
+    return _SHEET_READERS[suffix](spark, f"{data_dir}/{sheet.name}.{suffix}", sheet)
 
 
 def clean_sheet(stored: DataFrame, sheet: Sheet) -> DataFrame:
@@ -175,9 +181,18 @@ def read_sheet(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
     return clean_sheet(read_stored_sheet(spark, data_dir, sheet), sheet)
 
 
+def sheets_in(spark: SparkSession, data_dir: str) -> list[Sheet]:
+    """Those of the five sheets that the input folder holds; at least one."""
+    present = [sheet for sheet in SHEETS.values() if _stored_format(spark, data_dir, sheet)]
+    if not present:
+        raise InputError(f"{data_dir} holds none of the tables {', '.join(SHEETS)}")
+    return present
+
+
 def read_sheets(spark: SparkSession, data_dir: str) -> dict[Sheet, DataFrame]:
-    """All five sheets."""
-    return {sheet: read_sheet(spark, data_dir, sheet) for sheet in SHEETS.values()}
+    """Every sheet of the input folder, ready to be audited."""
+    present = sheets_in(spark, data_dir)
+    return dict(zip(present, map_concurrently(spark, partial(read_sheet, spark, data_dir), present)))
 
 
 def write_report(

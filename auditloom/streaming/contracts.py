@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditloom.operators.validation import row_failures
-from auditloom.plans.players.contracts import PAIR, PLAYER_CATEGORY, contract_pairs, cover_suite
+from auditloom.plans.players.contracts import (
+    CONTRACT_TERM,
+    PAIR,
+    PLAYER_CATEGORY,
+    contract_pairs,
+    cover_suite,
+    signed_players,
+)
 from auditloom.sources.batches import AppendTable
+from auditloom.sources.folders import stage
 from auditloom.sources.sheets import PLAYERS, SPORT_EVENTS
 from auditloom.sources.tables import clean_sheet, read_sheet
 from auditloom.streaming.job import StreamingJob
@@ -26,10 +34,11 @@ class UncoveredEvents(StreamingJob):
         self.alerts = AppendTable(spark, f"{self.folder}/alerts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_sheet(stream, PLAYERS)
+        signed = signed_players(clean_sheet(stream, PLAYERS))
+        return signed.select("player_row_id", PLAYER_CATEGORY, *CONTRACT_TERM, "player_blank")
 
     def store(self, batch: DataFrame, name: str) -> None:
-        pairs = contract_pairs(batch, self.events).withColumnRenamed(PLAYER_CATEGORY, "category_id")
+        pairs = contract_pairs(stage(batch), self.events).withColumnRenamed(PLAYER_CATEGORY, "category_id")
         self.alerts.append(name, row_failures(pairs, cover_suite(), [*PAIR, "category_id"]))
 
 

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,24 +18,20 @@ from auditloom.sources.folders import is_complete, is_folder, output_folder, sta
 
 CATCH_UP_BATCHES = 3
 
+# A large backlog takes more batches, so that a stop loses little work.
+MAX_FILES_PER_CORE = 8
+
 
 def folder_as_stream(spark: SparkSession, folder: str, batches: int) -> DataFrame:
     """The Parquet files of a folder as a stream, those that are there now in about so many batches."""
     table = spark.read.parquet(folder)
+    most = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), most)
     # Without a longer maxFileAge, Spark ignores files a week older than the newest it has seen.
-    options = {"maxFilesPerTrigger": math.ceil(len(table.inputFiles()) / batches), "maxFileAge": "36500d"}
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for a block that uses it several times. Lost parts are computed again."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 def advance_state(batch: DataFrame) -> None:
     """Compute a batch that is stored already, since Spark's state moves on only by computing it."""
     batch.write.format("noop").mode("append").save()

@@ -12,7 +12,7 @@ from auditloom.session import run_concurrently
 from auditloom.sources.batches import AppendTable
 from auditloom.sources.sheets import TRIAL_BALANCE
 from auditloom.sources.tables import clean_sheet
-from auditloom.streaming.job import StreamingJob, cached
+from auditloom.streaming.job import StreamingJob
 
 
 class LedgerRouting(StreamingJob):
@@ -31,15 +31,16 @@ class LedgerRouting(StreamingJob):
 
     def store(self, batch: DataFrame, name: str) -> None:
         passes = F.col("rule_no").isNull()
-        with cached(batch):
-            clean = batch.where(passes).drop("rule_no", "rule_id", "error")
-            counts = first_error_counts(batch).withColumn("batch_name", F.lit(name))
-            run_concurrently(
-                self.spark,
-                lambda: self.clean.append(name, clean),
-                lambda: self.quarantine.append(name, batch.where(~passes)),
-                lambda: self.error_counts.append(name, counts),
-            )
+        run_concurrently(
+            self.spark,
+            lambda: self.clean.append(name, batch.where(passes).drop("rule_no", "rule_id", "error")),
+            lambda: self._set_aside(batch.where(~passes), name),
+        )
+
+    def _set_aside(self, failing: DataFrame, name: str) -> None:
+        self.quarantine.append(name, failing)
+        counts = first_error_counts(self.quarantine.read(name))
+        self.error_counts.append(name, counts.withColumn("batch_name", F.lit(name)))
 
 
 def stream_ledger_audit(

@@ -11,7 +11,7 @@ from auditloom.plans.loads import DEFAULT_CUTOFFS, split_into_loads
 from auditloom.plans.payments.incremental import PaymentReport, incremental_payment_audit
 from auditloom.plans.payroll.fixes import FixedPayroll, apply_payroll_fixes
 from auditloom.plans.payroll.issues import IssueRegister, merge_issue_register
-from auditloom.sources.sheets import PAYROLL
+from auditloom.sources.sheets import PAYROLL, VENDOR_PAYMENTS
 from auditloom.sources.tables import read_sheet
 from tests.support.compare import assert_matches_twin, rows_of, twin_rows
 from tests.support.stops import files_under, stopping_at
@@ -31,6 +31,16 @@ def test_the_payment_report_survives_stops_and_repeats_with_its_counts_in_step(s
     assert files_under(out) == stored
 
 
+def test_payments_are_not_counted_again_when_the_report_is_compacted(spark, awkward_dir, out):
+    report = PaymentReport(spark, out)
+    report.payments.compact_every = report.counts.compact_every = 2
+    lines = read_sheet(spark, awkward_dir, VENDOR_PAYMENTS)
+    for name, load in split_into_loads(lines, DEFAULT_CUTOFFS).items():
+        report.merge(name, load)
+    expected = Counter(row["error"] for row in twin_rows("judged_payments", awkward_dir) if row["error"])
+    assert dict(rows_of(report.counts.read())) == expected
+
+
 def test_the_issue_register_survives_a_stop_and_loads_in_another_order(spark, awkward_dir, out):
     loads = split_into_loads(read_sheet(spark, awkward_dir, PAYROLL), DEFAULT_CUTOFFS)
     name, last = loads.popitem()

@@ -96,6 +96,12 @@ def test_numbering_has_no_gaps_whatever_the_ids(strained):
         assert rows_of(numbered, "sno", "row_id") == list(enumerate(ids))
 
 
+@pytest.mark.parametrize("ids", [[], [7], [6, 4, 5], [7, 4, 5], [2**63 - 1, -(2**63)]])
+def test_rows_are_numbered_alike_with_and_without_gaps(spark, ids):
+    rows = constant_table(spark, ([row_id] for row_id in ids), "row_id bigint")
+    assert rows_of(ordering.number_rows(rows), "sno", "row_id") == list(enumerate(sorted(ids)))
+
+
 def test_running_aggregates_continue_across_slices_within_a_group(strained):
     rows = [(key, at, at * 7 % 11) for at, key in enumerate(skewed_keys(400, 5))]
     table = constant_table(strained, rows, "key string, at int, amount bigint")

@@ -104,7 +104,8 @@ def test_an_absent_or_unreadable_input_is_named(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json", "orc"])
 def test_a_report_reads_back_unchanged_and_replaces_the_last_one(strained, out, file_format):
-    texts = [" padded ", 'a "quote", a comma', "back\\", '\\"', "crlf\r\n", "\r", "\x00", "\ufeffx", "#", None]
+    texts = [" padded ", 'a "quote", a comma', "back\\", '\\"', "crlf\r\n", "\r", "\x00"]
+    texts += ["\ufeffx", "#", None]
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [(text, "new", 0.1 + 0.2, moment) for text in [*texts, "ملاحظة" * 20_000]]
     schema = "`SNo.` string, part string, amount double, at timestamp_ntz"

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditloom.operators.frames import constant_table
+from auditloom.session import run_concurrently
 from auditloom.sources import folders
 from auditloom.sources.batches import AppendTable, KeyedTable
 from tests.support.compare import assert_same_rows, rows_of
@@ -41,6 +42,17 @@ def test_staged_rows_are_read_from_the_shared_folder(spark):
     assert all(folders.shared_folder(spark).removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark, out):
+    def is_stored(rows):
+        return all(folders.exists(spark, file) for file in rows.inputFiles())
+
+    earlier = folders.stage(spark.range(1))
+    with folders.staging_scope(spark):
+        (inside,) = run_concurrently(spark, lambda: folders.stage(spark.range(1)))
+        written = folders.write_table(inside, out)
+    assert [is_stored(rows) for rows in (earlier, inside, written)] == [True, False, True]
+
+
 def test_a_batch_counts_once_and_only_when_it_is_complete(spark, out):
     table = AppendTable(spark, out)
     table.append("first", spark.range(2))

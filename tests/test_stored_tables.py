@@ -153,6 +153,16 @@ def test_declared_bounds_are_exact_and_failures_are_stored(spark, tables, out):
     ]
 
 
+def test_a_declared_rule_about_an_absent_sheet_stops_no_other(spark, tables):
+    rules = [
+        {"rule_id": n, "target_table": name, "kind": "present", "target_column": "row_id", "message": "no id"}
+        for n, name in enumerate(["payroll", "players"])
+    ]
+    data_dir = tables(declared_rules=rules)
+    Path(data_dir, "payroll.parquet").unlink()
+    assert rows_of(run_declared_rules(spark, data_dir)) == [(0, "error", None, None), (1, "passed", 0, 0)]
+
+
 def test_learned_rules_apply_later_without_the_history(spark, tables, out):
     history = sheet_rows("payroll", *({"over_time": float(n)} for n in range(1, 2001)))
     learn_column_rules(spark, tables(payroll=history), out)

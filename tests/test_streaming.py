@@ -74,6 +74,8 @@ def test_a_batch_that_was_stored_but_not_acknowledged_still_reaches_the_state(sp
     for _ in range(2):
         report = stream_payment_audit(spark, str(tmp_path), out)
     assert rows_of(report, "row_id") == [(0,), (2,)]
+    assert "RocksDBStateStoreProvider" in Path(out, "progress", "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_an_alert_comes_with_the_second_account_and_a_late_row_revises_it(spark, tmp_path, out):

@@ -1,6 +1,8 @@
 """The built-in expectations. Each returns a Column that is true where the data is fine.
 
-None of them is ever null: every docstring says which way a missing value goes.
+None of them is ever null: every docstring says which way a missing value goes. They expect missing
+values as nulls, the way :func:`auditloom.sources.tables.load_table` gives them; Spark takes a NaN
+that is left in for the largest number.
 """
 
 from __future__ import annotations

@@ -7,6 +7,8 @@ is a minimum per node and a salted join, so no task sees all neighbours of a hub
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether the edges form stars: a node that points to a lower one has no other edge."""
+def _steps_due(edges: DataFrame) -> list[Callable[[DataFrame], DataFrame]]:
+    """None once the edges form stars, and no small-star while no node has two lower neighbours."""
     ends = edges.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
-    nodes = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("degree"))
-    return nodes.where("end = 0 AND degree > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.count_if(F.col("end") == 0).alias("lower"), F.count("*").alias("all"))
+    most_lower = nodes.where("all > 1").agg(F.max("lower")).first()[0]
+    if not most_lower:
+        return []
+    return [_large_star] if most_lower == 1 else [_small_star, _large_star]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -47,8 +52,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     )
     edges = stage(ordered.where("high != low").distinct())
-    while not _is_settled(edges):
-        edges = stage(_large_star(stage(_small_star(edges))))
+    while steps := _steps_due(edges):
+        for step in steps:
+            edges = stage(step(edges))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
     roots = members.select(F.col("root").alias("node"), "root").distinct()
     return members.unionByName(roots)

@@ -26,7 +26,7 @@ MAX_BUSY_KEYS = 4096
 ROWS_PER_SALT = 20_000
 ROWS_PER_TILE_SIDE = 1_000
 
-_SALTS_PER_PARTITION = 4
+_PARTS_PER_PARTITION = 4
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -90,7 +90,7 @@ def enrich(
         facts = stage(facts)
     if _estimated_bytes(facts) <= limit:
         return null_safe_join(rows, facts, on, how)
-    most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    most = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(F.xxhash64(*map(as_column, on)).alias("_key_hash")).agg(
         _parts(F.count("*"), ROWS_PER_SALT, most).alias("_salts")
     )
@@ -127,6 +127,7 @@ def lookup_join(
     """
     (left_on, right_on), (left_id, right_id) = on, ids
     partitions = shuffle_partitions(left.sparkSession)
+    most = _PARTS_PER_PARTITION * partitions
     sizes = key_sizes(left, right, *on) if sizes is None else sizes
     key_type = sizes.schema["key"].dataType
     # Structs with null fields are equal, which makes the join null-safe. With exactly the same type
@@ -134,8 +135,8 @@ def lookup_join(
     tile_type = StructType().add("key", key_type).add("row", "integer").add("column", "integer")
     large = sizes.where(F.greatest("left_rows", "right_rows") > ROWS_PER_TILE_SIDE)
     grids = large.groupBy(F.xxhash64("key").alias("_key_hash")).agg(
-        _parts(F.sum("left_rows"), ROWS_PER_TILE_SIDE, partitions).alias("_rows"),
-        _parts(F.sum("right_rows"), ROWS_PER_TILE_SIDE, partitions).alias("_columns"),
+        _parts(F.sum("left_rows"), ROWS_PER_TILE_SIDE, most).alias("_rows"),
+        _parts(F.sum("right_rows"), ROWS_PER_TILE_SIDE, most).alias("_columns"),
     )
     busy = _busiest(grids, F.col("_rows").cast("bigint") * F.col("_columns"))
 

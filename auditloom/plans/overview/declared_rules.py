@@ -96,13 +96,13 @@ def _evaluate(name: str, rows: DataFrame, declarations: Sequence[Row]) -> tuple[
     scopes = rows.agg(counts.alias("counts")).select(F.inline("counts"))
     if not rules:
         return constant_table(rows.sparkSession, [], _FAILURES), scopes
-    failures = row_failures(rows, Suite(name, rules))
-    return failures.select(
+    failures = row_failures(rows, Suite(name, rules)).select(
         F.lit(name).alias("table_name"),
         "row_id",
         F.col("rule_id").cast("bigint"),
         F.col("error").alias("message"),
-    ), scopes
+    )
+    return failures, scopes
 
 
 def evaluate_declared(

@@ -46,6 +46,12 @@ def all_null(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NULL" for name in names) or "false")
 
 
+def is_among(name: str, texts: Iterable[str]) -> Column:
+    """``isin`` for a long list of texts, in one call to the JVM. In hexadecimal they need no escaping."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{quoted(name)} IN ({literals})")
+
+
 def row_sum(columns: Iterable[ColumnOrName]) -> Column:
     """Add left to right, so that doubles round alike everywhere. One null makes the sum null."""
     return reduce(operator.add, map(as_column, columns))

@@ -25,23 +25,32 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
 
-def _quantiles(places: DataFrame, slices: int) -> list[float]:
-    """Cuts between slices, from a sample whose size depends on their number and not on the table."""
-    fraction = min(1.0, _SAMPLES_PER_SLICE * slices / max(places.count(), 1))
+def _cuts(places: DataFrame, slices: int) -> list[float]:
+    """Where to cut ids into slices of about equal size.
+
+    Ids that fill at least half their range are cut evenly, which leaves no slice more than twice
+    its share. Others are cut at the quantiles of a sample whose size does not depend on the table.
+    """
+    first, last, count = places.agg(F.min("place"), F.max("place"), F.count("place")).first()
+    if not count:
+        return [0.0]
+    if last - first <= 2 * count:
+        return [first + (last - first) * n / slices for n in range(1, slices)]
+    sample = places.sample(min(1.0, _SAMPLES_PER_SLICE * slices / count), seed=0)
     shares = F.expr(f"array({', '.join(f'{n / slices}D' for n in range(1, slices))})")
-    return places.sample(fraction, seed=0).agg(F.percentile("place", shares)).first()[0] or [0.0]
+    return sample.agg(F.percentile("place", shares)).first()[0] or [first]
 
 
 def slice_by_id(rows: DataFrame, position: str, like: DataFrame | None = None) -> DataFrame:
-    """Cut rows into ranges of a numeric column that seldom repeats. Nulls come last.
+    """Cut rows into ranges of an integer id that seldom repeats. Nulls come last.
 
-    The cuts are quantiles of the same column in ``like``, by default ``rows`` itself. They only
+    The cuts are chosen from the same column in ``like``, by default ``rows`` itself. They only
     balance the work, so pass the source table there when ``rows`` is costly to compute. The rows
     are not copied or moved.
     """
     place = as_column(position).cast("double")
     places = (rows if like is None else like).select(place.alias("place"))
-    cuts = _quantiles(places, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    cuts = _cuts(places, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     bucketizer = Bucketizer(splits=sorted({-math.inf, *cuts, math.inf}), inputCol="_place", outputCol=SLICE)
     placed = rows.withColumn("_place", F.coalesce(place, F.lit(math.inf)))
     return bucketizer.transform(placed).drop("_place").withColumn(SLICE, F.col(SLICE).cast("int"))

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import is_among
 from auditloom.operators.frames import union_all, union_named
 from auditloom.operators.ordering import slice_by_sort, with_preceding
 from auditloom.operators.profiles import value_counts
@@ -90,7 +91,7 @@ def violation(rule: Row) -> Column:
         return value.isNull()
     if rule.kind == "range":
         return ~value.between(rule.lower_bound, rule.upper_bound)
-    return ~value.isin(rule.allowed_values)
+    return ~is_among(rule.column_name, rule.allowed_values)
 
 
 def count_violations(rules: DataFrame, tables: Mapping[Sheet, DataFrame]) -> DataFrame:

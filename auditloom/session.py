@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # The JVM only interprets methods longer than this, so a very wide suite is better off in pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One micro-batch can have more stages than the default keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every Column costs more than building a wide suite does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,6 +18,7 @@ EVENT_DATES = ("event_start_date", "event_end_date")
 
 @built_once
 def event_suite() -> Suite:
+    """The rules, each with the message that reports carry. The last two share theirs."""
     rules = [
         Rule("EV1", "Missing event name", not_sentinel("event_name")),
         Rule("EV2", "Missing event category", not_sentinel("event_category")),

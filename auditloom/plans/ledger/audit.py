@@ -35,7 +35,7 @@ COLUMN_CONTRACT = {
 
 @built_once
 def bookkeeping_suite() -> Suite:
-    """The ledger's own rules. Debits are positive and credits negative."""
+    """The ledger's own rules with their messages. Debits are positive and credits negative."""
     debit, credit = F.col("debit_balance") > 0, F.col("credit_balance") < 0
     ending = F.col("ending_balance")
 
@@ -44,11 +44,7 @@ def bookkeeping_suite() -> Suite:
 
     uncleared = "Other system/ control accounts should not have a balance."
     rules = [
-        Rule(
-            "FI1",
-            f"Company code cannot be less than {LOWEST_COMPANY_CODE}",
-            at_least("company_code", LOWEST_COMPANY_CODE),
-        ),
+        Rule("FI1", "Company code cannot be less than 1010", at_least("company_code", LOWEST_COMPANY_CODE)),
         Rule(
             "FI3",
             "Starting balance cannot be less than or greater than 0.",

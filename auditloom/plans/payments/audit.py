@@ -33,6 +33,9 @@ TERM_READINGS = {"as_written": "!=", "exact_day": "==", "late": "<="}
 
 @built_once
 def payment_suite(term_reading: str = "as_written") -> Suite:
+    """The rules, each with its message and chart label, under one of the :data:`TERM_READINGS`."""
+    if term_reading not in TERM_READINGS:
+        raise ValueError(f"Unknown term reading {term_reading!r}; use one of {', '.join(TERM_READINGS)}")
     rules = [
         Rule(
             "PR1",

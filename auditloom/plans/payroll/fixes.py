@@ -78,7 +78,9 @@ class FixedPayroll:
     def merge(self, name: str, fixes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply a batch of fixes. Returns the rows that it touches, before and after."""
         edits = stage(edits_per_row(fixes))
-        before = stage(self.rows.lookup(edits.select("row_id"), before=name))
+        # Clerks mostly correct recent rows, so these bounds spare reading the older ones.
+        bounds = F.col("row_id").between(*edits.agg(F.min("row_id"), F.max("row_id")).first())
+        before = stage(self.rows.lookup(edits.select("row_id"), before=name, bounds=bounds))
         after = apply_edits(before, edits)
         strays = edits.join(before, "row_id", "left_anti")
         run_concurrently(

@@ -4,12 +4,30 @@ WITH cells AS (
     FROM players
 )
 SELECT row_id, rule_no, 'PL' || rule_no AS rule_id,
-    if(rule_no = 1, 'Missing event category ID', 'Missing player ' || [
-        'gender', 'nationality', 'Emirates ID', 'residence', 'date of birth', 'age',
-        'classification (in Arabic)', 'classification (in English)', 'sport (in Arabic)',
-        'sport (in English)', 'team', 'height', 'weight', 'BMI', 'social status', 'position',
-        'contract sign date', 'contract end date', 'contract duration', 'in national squad',
-        'notes (in Arabic)', 'notes (in English)'
-    ][rule_no - 1]) AS error
+    [
+        'Missing event category ID',
+        'Missing player gender',
+        'Missing player nationality',
+        'Missing player Emirates ID',
+        'Missing player residence',
+        'Missing player date of birth',
+        'Missing player age',
+        'Missing player classification (in Arabic)',
+        'Missing player classification (in English)',
+        'Missing player sport (in Arabic)',
+        'Missing player sport (in English)',
+        'Missing player team',
+        'Missing player height',
+        'Missing player weight',
+        'Missing player BMI',
+        'Missing player social status',
+        'Missing player position',
+        'Missing player contract sign date',
+        'Missing player contract end date',
+        'Missing player contract duration',
+        'Missing player in national squad',
+        'Missing player notes (in Arabic)',
+        'Missing player notes (in English)'
+    ][rule_no] AS error
 FROM cells
 WHERE value = 'DNP'

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,21 +126,24 @@ class KeyedTable(_BatchedTable):
         rows = self._scan([batch for batch in self.batches() if batch.name == name])
         return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)
 
-    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame | None:
+    def lookup(
+        self, keys: DataFrame, before: str | None = None, bounds: Column | None = None
+    ) -> DataFrame | None:
         """The rows that match ``keys``, which has some or all of the key columns.
 
-        With ``before``, they are as they stood before that batch, even if it is stored by now,
-        so a repeated step sees what its first attempt saw. ``None`` if nothing is stored yet.
+        With ``before``, they are as they stood before that batch, even if it is stored by now, so a
+        repeated step sees what its first attempt saw. ``bounds`` is a condition that all the keys
+        meet, by which Parquet can skip row groups. ``None`` if nothing is stored yet.
         """
         live = self._live(self.batches(before))
         if not live:
             return None
-        rest = [name for name in self.key if name not in keys.columns]
-        if rest:
+        rows = self._scan(live) if bounds is None else self._scan(live).where(bounds)
+        if rest := [name for name in self.key if name not in keys.columns]:
             # Part of a key may have any number of rows.
-            rows = enrich(self._scan(live), keys.distinct(), keys.columns, "left_semi", spread_by=rest)
+            rows = enrich(rows, keys.distinct(), keys.columns, "left_semi", spread_by=rest)
         else:
-            rows = null_safe_join(self._scan(live), keys, keys.columns, "left_semi")
+            rows = null_safe_join(rows, keys, keys.columns, "left_semi")
         return self._latest(rows, live).where(~F.col(_REMOVED)).drop(_REMOVED)
 
     def with_stored(self, rows: DataFrame, on: Sequence[str], before: str | None = None) -> DataFrame:

@@ -51,7 +51,11 @@ EVENT_AUDIT = EventAudit()
 
 
 def audit_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit event records for completeness and store the report of every row with all its errors."""
+    """Audit event records for completeness and store the report of every row with all its errors.
+
+    One line per row and broken rule; a passing row comes once, with nulls. ``sno`` numbers the lines
+    from 0 by row, then rule.
+    """
     report = EVENT_AUDIT.run(spark, data_dir, output_dir).report
     return report.select("sno", "row_id", "rule_id", "error")
 

@@ -75,7 +75,10 @@ def interpret_in_batches(
     client_factory: ClientFactory = RehearsalClient,
     max_calls: int = MAX_CALLS,
 ) -> DataFrame:
-    """Send each company's and vendor's request to a model, resuming where an earlier run stopped."""
+    """Send each company's and vendor's request to a model, resuming where an earlier run stopped.
+
+    One line per request, with either the model's first choice or the reason why the call failed.
+    """
     folder = output_folder(spark, output_dir)
     requests = segment_requests(spark, data_dir, folder)
     answered = answer_requests(requests, _outcomes_path(folder, client_factory), client_factory, max_calls)
@@ -89,7 +92,11 @@ def interpret_audit_findings(
     client_factory: ClientFactory = LargestErrorsClient,
     max_calls: int = 2,
 ) -> DataFrame:
-    """Send each audit's error counts, never its rows, to a model and store what it writes."""
+    """Send each audit's error counts, never its rows, to a model and store what it writes.
+
+    One line per audit that finds errors. Without a ``client_factory``, a stand-in names the largest
+    ones.
+    """
     folder = output_folder(spark, output_dir)
     requests = audit_requests(spark, data_dir, folder)
     answered = answer_requests(requests, _outcomes_path(folder, client_factory), client_factory, max_calls)

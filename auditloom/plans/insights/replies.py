@@ -57,7 +57,11 @@ def interpretations(replies: DataFrame) -> DataFrame:
 def collect_model_replies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one interpretation per logged request, and the list of requests to send again."""
+    """Store one interpretation per logged request, and the list of requests to send again.
+
+    A reply is usable if it has status 200 and is one JSON object with text in its first choice. The
+    earliest usable one is kept; ``cut_short`` tells that the model ran out of tokens.
+    """
     folder = output_folder(spark, output_dir)
     replies = read_table(spark, data_dir, "model_replies")
     stored = write_table(interpretations(replies), f"{folder}/interpretations")

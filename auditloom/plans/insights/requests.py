@@ -49,6 +49,10 @@ def segment_requests(spark: SparkSession, data_dir: str, folder: str) -> DataFra
 
 
 def segment_prompts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and store one model request per company or vendor, from its error counts alone."""
+    """Build and store one model request per company or vendor, from its error counts alone.
+
+    A segment without errors gets no request. Rows that name no company or vendor form one of their
+    own.
+    """
     requests = segment_requests(spark, data_dir, output_folder(spark, output_dir))
     return requests.select("subject", "segment", "system_message", "user_message")

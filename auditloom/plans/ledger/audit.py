@@ -105,18 +105,27 @@ LEDGER_AUDIT = LedgerAudit()
 def audit_trial_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Audit a trial balance and store the report with one error per row."""
+    """Audit a trial balance and store the report with one error per row.
+
+    One line per row, with its first broken rule or nulls. ``sno`` numbers the rows from 0.
+    """
     report = LEDGER_AUDIT.run(spark, data_dir, output_dir).report
     return report.select("row_id", "sno", "rule_id", "error")
 
 
 def ledger_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank ledger errors by the number of rows that report them, one error per row."""
+    """Rank ledger errors by the number of rows that report them, one error per row.
+
+    The counts add up to the number of failing rows. Table rules belong to no row and are not in them.
+    """
     return largest_first(LEDGER_AUDIT.summary(read_sheet(spark, data_dir, TRIAL_BALANCE)))
 
 
 def ledger_failure_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every ledger failure in row order, then those of the table as a whole."""
+    """List every ledger failure in row order, then those of the table as a whole.
+
+    Unlike the report, it has every rule that a row breaks. A table rule's line has no ``row_id``.
+    """
     ledger = read_sheet(spark, data_dir, TRIAL_BALANCE)
     suite = ledger_suite()
     # Only the two numbers are shuffled; the texts are looked up again afterwards.

@@ -33,7 +33,10 @@ def hidden_failures(rows: DataFrame, suite: Suite) -> DataFrame:
 
 
 def hidden_ledger_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which failures the one-error-per-row report hides, and behind which rule."""
+    """Show which failures the one-error-per-row report hides, and behind which rule.
+
+    A row that breaks three rules counts in two lines.
+    """
     return hidden_failures(read_sheet(spark, data_dir, TRIAL_BALANCE), ledger_suite())
 
 
@@ -63,7 +66,10 @@ def estimate_failure_rates(rows: DataFrame, suite: Suite, fraction: float, seed:
 def sampled_failure_rates(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Estimate each ledger rule's failure rate from a random sample, ahead of the full audit."""
+    """Estimate each ledger rule's failure rate from a random sample, ahead of the full audit.
+
+    Each rule is counted on its own, all on the same sample. The same seed gives the same result.
+    """
     ledger = read_sheet(spark, data_dir, TRIAL_BALANCE)
     return estimate_failure_rates(ledger, bookkeeping_suite(), fraction, seed)
 
@@ -96,6 +102,10 @@ def custom_rule_books_balance(
     rule: TableRule | None = None,
     by: Sequence[str] = ("company_code", "fiscal_period"),
 ) -> DataFrame:
-    """Run a caller's table rule on each company's month; by default, the books must add to zero."""
+    """Run a caller's table rule on each company's month; by default, the books must add to zero.
+
+    ``net_cents`` is the exact sum of the ending balances. If one is missing or absurdly large,
+    ``status`` is ``incomplete`` whatever the rule finds.
+    """
     ledger = read_sheet(spark, data_dir, TRIAL_BALANCE)
     return judge_books(ledger, rule or books_balance_rule(), by).drop("error")

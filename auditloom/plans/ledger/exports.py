@@ -57,6 +57,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the data lines of all exports a stable, gap-free position for failures to point to."""
+    """Give the data lines of all exports a stable, gap-free position for failures to point to.
+
+    Headers and empty lines are left out. ``file_row`` counts from 0 within a file, and ``row_id``
+    across the files in the order of their ids.
+    """
     lines = _below_header(spark, data_dir).where("line_text != ''").select("file_id", "line_no")
     return number_lines(lines).select("file_id", "line_no", "file_row", "row_id")

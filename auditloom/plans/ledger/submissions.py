@@ -1,6 +1,6 @@
 """Publishing a company's monthly trial balance only if its audit is good enough.
 
-Under the output folder, ``decisions``, ``set_aside`` and ``published`` are each divided by period.
+The tables ``decisions``, ``set_aside`` and ``published`` are each divided by period.
 They are written in that order, so readers see nothing until the audit is complete and recorded.
 """
 
@@ -73,7 +73,7 @@ def publish_ledger_submissions(
     With ``period``, only that period is audited again and replaced.
     """
     ledger = read_sheet(spark, data_dir, TRIAL_BALANCE)
-    return publish(ledger, output_folder(spark, output_dir), period)
+    return publish(ledger, f"{output_folder(spark, output_dir)}/submissions", period)
 
 
 def submission_gaps(ledger: DataFrame) -> DataFrame:
@@ -92,5 +92,8 @@ def submission_gaps(ledger: DataFrame) -> DataFrame:
 
 
 def missing_ledger_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months for which a company sent no trial balance, which no rule about rows can see."""
+    """Find the months for which a company sent no trial balance, which no rule about rows can see.
+
+    One line per run of such months. ``resumed`` is false if the company has sent nothing since.
+    """
     return submission_gaps(read_sheet(spark, data_dir, TRIAL_BALANCE))

@@ -92,7 +92,11 @@ def suite_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each sheet's pass rate by month of loading, with totals per sheet, month and overall."""
+    """Show each sheet's pass rate by month of loading, with totals per sheet, month and overall.
+
+    A unit is a row, or a payment after deduplication, and fails if it has any error. Totals have
+    ``all`` as their subject or month.
+    """
 
     def monthly(sheet: sheets.Sheet, audit: SheetAudit) -> DataFrame:
         units = audit.units(read_sheet(spark, data_dir, sheet))

@@ -130,7 +130,10 @@ def evaluate_declared(
 def run_declared_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Evaluate the ``declared_rules`` table on the five sheets; an unusable rule gets ``error``."""
+    """Evaluate the ``declared_rules`` table on the five sheets; an unusable rule gets ``error``.
+
+    One line per rule. ``checked_rows`` counts the rows that meet its condition.
+    """
     tables = {sheet.name: rows for sheet, rows in read_sheets(spark, data_dir).items()}
     path = f"{output_folder(spark, output_dir)}/declared_rule_failures"
     return evaluate_declared(read_table(spark, data_dir, "declared_rules"), tables, path)

@@ -135,7 +135,10 @@ def audit_vendor_payments(
 
 
 def payments_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the payment errors that occur, in rule order, each with its label and its own count."""
+    """List the payment errors that occur, in rule order, each with its label and its own count.
+
+    A payment that breaks several rules counts under the first only.
+    """
     findings = PAYMENT_AUDIT.findings(read_sheet(spark, data_dir, VENDOR_PAYMENTS))
     counts = labelled_counts(first_error_counts(findings, ["rule_no"]), payment_suite().labels)
     return number_summary(counts, ["rule_no"]).select("error", "label", "error_count", "sno")

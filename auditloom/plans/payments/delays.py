@@ -27,7 +27,12 @@ ship_with_tasks(__name__)
 
 
 def payment_term_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each reading of the term rule would flag, per year and term code."""
+    """Count what each reading of the term rule would flag, per year and term code.
+
+    ``as_written`` flags a delay equal to the term, ``exact_day`` any other, and ``late`` a longer
+    one. The last two also flag the payments whose delay or term is unknown, which are
+    ``not_comparable``.
+    """
     payments = PAYMENT_AUDIT.read_units(spark, data_dir)
     flagged = [
         F.count_if(payment_suite(reading).breaks(payments)["PR3"]).alias(f"flagged_{reading}")
@@ -57,7 +62,10 @@ def delay_quantiles(payments: DataFrame, percentiles: Sequence[int] = PERCENTILE
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of the payment delay under each term code."""
+    """Estimate quantiles of the payment delay under each term code.
+
+    The 5th, 50th, 90th and 99th percentile, each a delay that occurs. Unpaid invoices are left out.
+    """
     return delay_quantiles(PAYMENT_AUDIT.read_units(spark, data_dir))
 
 
@@ -97,5 +105,9 @@ def plausible_delays(payments: DataFrame) -> DataFrame:
 
 
 def delay_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the plausible range of delays per term code; wild dates would hide milder ones."""
+    """Find the plausible range of delays per term code; wild dates would hide milder ones.
+
+    Delays more than three standard deviations from the mean are removed until there are none.
+    ``rounds`` counts the passes that removed some; the last four columns describe what is left.
+    """
     return plausible_delays(PAYMENT_AUDIT.read_units(spark, data_dir))

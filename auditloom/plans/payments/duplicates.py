@@ -44,7 +44,12 @@ def merged_groups(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_payment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what deduplication merges: copies, lines of one invoice, or separate invoices."""
+    """Show what deduplication merges: copies, lines of one invoice, or separate invoices.
+
+    One line per payment of several lines. It is ``copies`` if they are all alike,
+    ``separate_invoices`` if they merely share a delay between different dates, and else
+    ``invoice_lines``.
+    """
     return merged_groups(read_sheet(spark, data_dir, VENDOR_PAYMENTS))
 
 
@@ -113,5 +118,9 @@ def earlier_matches(lines: DataFrame, window_hours: int = MATCH_WINDOW_HOURS) ->
 
 
 def suspected_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lines with the same vendor and amount within a week, under another purchase order."""
+    """Find lines with the same vendor and amount within a week, under another purchase order.
+
+    One line per invoice line that has earlier matches. ``nearest_row_id`` is the latest of them, ties
+    to the lowest id. Credit notes are left out.
+    """
     return earlier_matches(read_sheet(spark, data_dir, VENDOR_PAYMENTS))

@@ -64,7 +64,11 @@ def incremental_payment_audit(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
-    """Merge each load of invoice lines into the stored payment report, and return the report."""
+    """Merge each load of invoice lines into the stored payment report, and return the report.
+
+    The loads are the rows that arrived between the ``cutoffs``. The report ends as if all had come at
+    once; ``line_count`` is the number of lines that a payment stands for.
+    """
     report = PaymentReport(spark, output_folder(spark, output_dir))
     lines = read_sheet(spark, data_dir, VENDOR_PAYMENTS)
     for name, load in split_into_loads(lines, cutoffs).items():

@@ -56,7 +56,11 @@ def daily_spikes(rows: DataFrame, suite: Suite) -> DataFrame:
 
 
 def failure_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag load days on which terms or requisitions are absent far more often than before."""
+    """Flag load days on which terms or requisitions are absent far more often than before.
+
+    A spike is at least three failures at more than three times the rate of the 28 days before. Lines
+    count as they were loaded, without deduplication.
+    """
     lines = read_sheet(spark, data_dir, VENDOR_PAYMENTS)
     return daily_spikes(lines, payment_suite().only(["PR1", "PR2"]))
 
@@ -86,7 +90,11 @@ def monthly_drift(rows: DataFrame, columns: Sequence[str], moment: str) -> DataF
 
 
 def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure from month to month how far the mix of terms, vendors and items shifts."""
+    """Measure from month to month how far the mix of terms, vendors and items shifts.
+
+    ``distance`` is the share of lines that would have to change to give the mix of the month before,
+    from 0 to 1. A month that follows an empty one has no line.
+    """
     lines = read_sheet(spark, data_dir, VENDOR_PAYMENTS)
     drift = monthly_drift(lines, DRIFTING_COLUMNS, "invoice_date")
     return drift.withColumnRenamed("month", "invoice_month")
@@ -120,7 +128,10 @@ def combine_sketches(sketches: DataFrame, by: Sequence[str | Column] = ()) -> Da
 def approx_distinct_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a small summary per column and month, and estimate distinct values from those alone."""
+    """Store a small summary per column and month, and estimate distinct values from those alone.
+
+    The lines whose ``load_month`` is ``all`` cover the whole table. The standard error is below 1%.
+    """
     lines = read_sheet(spark, data_dir, VENDOR_PAYMENTS)
     path = f"{output_folder(spark, output_dir)}/distinct_sketches"
     sketches = write_table(monthly_sketches(lines, SKETCHED_COLUMNS), path)

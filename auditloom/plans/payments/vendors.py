@@ -44,7 +44,11 @@ def worst_vendors(findings: DataFrame, limit: int) -> DataFrame:
 
 
 def worst_vendors_per_rule(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Name the vendors with the most failing payments for each year and rule."""
+    """Name the vendors with the most failing payments for each year and rule.
+
+    ``payments`` is the vendor's total for the year, and ``failure_share`` its part of that rule's
+    failures among all named vendors.
+    """
     findings = PAYMENT_AUDIT.findings(read_sheet(spark, data_dir, VENDOR_PAYMENTS))
     return worst_vendors(findings, limit)
 
@@ -72,5 +76,10 @@ def group_spellings(lines: DataFrame) -> DataFrame:
 
 
 def vendor_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of each vendor, which exact comparison keeps apart, under one name."""
+    """Group the spellings of each vendor, which exact comparison keeps apart, under one name.
+
+    One line per name. Spellings belong together if they differ only in ASCII case and punctuation, or
+    by one typing mistake in a long name, also through a chain. The most used is the
+    ``standard_name``.
+    """
     return group_spellings(read_sheet(spark, data_dir, VENDOR_PAYMENTS))

@@ -64,7 +64,12 @@ def account_runs(payroll: DataFrame) -> DataFrame:
 
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date each employee's accounts, to tell a change of bank from a short diversion of pay."""
+    """Date each employee's accounts, to tell a change of bank from a short diversion of pay.
+
+    One line per run of periods with the same account; months without a row do not end a run.
+    ``valid_to`` is the start of the next run, and ``used_before`` marks a return to an earlier
+    account.
+    """
     return account_runs(read_sheet(spark, data_dir, PAYROLL))
 
 
@@ -108,5 +113,9 @@ def link_employees(payroll: DataFrame) -> DataFrame:
 
 
 def linked_employee_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find employee ids that share accounts or identity numbers: duplicate or fictitious staff."""
+    """Find employee ids that share accounts or identity numbers: duplicate or fictitious staff.
+
+    One line per employee in a group of two or more; ``group_id`` is its lowest employee. Spaces and
+    ASCII case are ignored, and a value without a digit links nobody.
+    """
     return link_employees(read_sheet(spark, data_dir, PAYROLL))

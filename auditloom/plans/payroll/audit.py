@@ -150,13 +150,19 @@ PAYROLL_AUDIT = PayrollAudit()
 
 
 def audit_payroll(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit salaries, required fields, date formats and bank accounts, and store the report."""
+    """Audit salaries, required fields, date formats and bank accounts, and store the report.
+
+    One line per row and broken rule; a passing row comes once, with nulls.
+    """
     report = PAYROLL_AUDIT.run(spark, data_dir, output_dir).report
     return report.select("row_id", "rule_id", "empl_id", "calculated_gross_salary", "error")
 
 
 def payroll_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count payroll failures per rule and give each its short chart label."""
+    """Count payroll failures per rule and give each its short chart label.
+
+    One line per rule that is broken. The account rule counts employees, all others rows.
+    """
     suite = payroll_suite()
     counts = PAYROLL_AUDIT.summary(read_sheet(spark, data_dir, PAYROLL))
     number = F.array_position(F.lit([rule.message for rule in suite.rules]), F.col("error"))
@@ -188,5 +194,9 @@ def gate_by_company(payroll: DataFrame) -> DataFrame:
 
 
 def gated_payroll_suites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the two payroll suites per company, the second only where the first has passed."""
+    """Run the two payroll suites per company, the second only where the first has passed.
+
+    One line per company; rows without a company form one of their own. ``failed_employees`` is null
+    where the gate stayed shut. ``outcome`` is ``rows_failed``, ``accounts_failed`` or ``passed``.
+    """
     return gate_by_company(read_sheet(spark, data_dir, PAYROLL))

@@ -76,7 +76,11 @@ def repair_log(payroll: DataFrame) -> DataFrame:
 def repair_payroll_dates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store payroll with repaired dates, and return the stored log of every repair attempted."""
+    """Store payroll with repaired dates, and return the stored log of every repair attempted.
+
+    ``reading`` is ``year_first``, ``day_first``, ``serial`` (a spreadsheet's day number) or
+    ``unreadable``. Only real dates from 1900 on are accepted.
+    """
     payroll = read_sheet(spark, data_dir, PAYROLL)
     folder = output_folder(spark, output_dir)
     _, log = run_concurrently(

@@ -47,7 +47,11 @@ def explain_salary_gaps(payroll: DataFrame) -> DataFrame:
 
 
 def salary_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each failed reconciliation: an absent amount, noise, rounding or a part left out."""
+    """Explain each failed reconciliation: an absent amount, noise, rounding or a part left out.
+
+    ``gap`` is the stored total less the calculated one. Below half a cent it is noise, and below one
+    unit rounding. ``component`` names the first part whose amount would close a larger gap.
+    """
     return explain_salary_gaps(read_sheet(spark, data_dir, PAYROLL))
 
 
@@ -70,15 +74,27 @@ def draw_examples(payroll: DataFrame, per_rule: int, seed: int) -> DataFrame:
 def sample_failure_examples(
     spark: SparkSession, data_dir: str, per_rule: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Draw a few failing rows per payroll rule, for a person to read in place of the report."""
+    """Draw a few failing rows per payroll rule, for a person to read in place of the report.
+
+    Every failing row has the same chance, and the same seed gives the same draw. ``failed_rows`` is
+    the rule's full count.
+    """
     return draw_examples(read_sheet(spark, data_dir, PAYROLL), per_rule, seed)
 
 
 def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the formats in which dates, identity numbers, phones and accounts were really typed."""
+    """List the formats in which dates, identity numbers, phones and accounts were really typed.
+
+    In a shape, ``9``, ``A`` and ``a`` stand for ASCII digits and letters and ``#`` for a digit of
+    another script. ``share`` is out of the column's filled cells.
+    """
     return shape_counts(read_sheet(spark, data_dir, PAYROLL), FORMATTED_COLUMNS)
 
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test "one value per key" for every pair of identity columns, to find rules worth having."""
+    """Test "one value per key" for every pair of identity columns, to find rules worth having.
+
+    ``deviating_rows`` is the fewest rows whose removal would leave each key with one value, so a
+    dependency holds exactly when it is 0.
+    """
     return dependencies(read_sheet(spark, data_dir, PAYROLL), IDENTITY_COLUMNS)

@@ -68,7 +68,7 @@ class FixedPayroll:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.rows = KeyedTable(spark, f"{folder}/payroll", ["row_id"])
+        self.rows = KeyedTable(spark, f"{folder}/fixed_payroll", ["row_id"])
         self.rejected = KeyedTable(spark, f"{folder}/rejected_fixes", ["fix_id"])
 
     def start_from(self, payroll: DataFrame) -> None:
@@ -139,7 +139,12 @@ def compare_audits(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def compare_audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit payroll before and after the corrections: which failures went, and which came?"""
+    """Audit payroll before and after the corrections: which failures went, and which came?
+
+    One line per row and rule broken in either run. ``outcome`` is ``persisting``, ``introduced``,
+    ``resolved`` or ``row_deleted``. A fixed account can change the outcome of the employee's other
+    rows.
+    """
     payroll = read_sheet(spark, data_dir, PAYROLL)
     edits = stage(edits_per_row(read_table(spark, data_dir, FIXES_TABLE)))
     return compare_audits(payroll, apply_edits(unfixed(payroll), edits).where(~F.col("deleted")))

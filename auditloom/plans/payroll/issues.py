@@ -58,8 +58,8 @@ class IssueRegister:
     """The stored register. A load may be repeated, or resumed after a stop, to no ill effect."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.periods = KeyedTable(spark, f"{folder}/periods", _PERIOD)
-        self.issues = KeyedTable(spark, f"{folder}/issues", ["empl_id", "rule_id"])
+        self.periods = KeyedTable(spark, f"{folder}/issue_register/periods", _PERIOD)
+        self.issues = KeyedTable(spark, f"{folder}/issue_register/issues", ["empl_id", "rule_id"])
 
     def merge(self, name: str, payroll: DataFrame) -> None:
         if self.issues.has(name):
@@ -75,7 +75,11 @@ def merge_issue_register(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
 ) -> DataFrame:
-    """Bring the register of payroll issues up to date, load by load, and return it."""
+    """Bring the register of payroll issues up to date, load by load, and return it.
+
+    One line per employee and row rule that ever fails. An issue is closed by the employee's next
+    period after its last failing one. ``reopenings`` counts how often it came back after a pass.
+    """
     register = IssueRegister(spark, output_folder(spark, output_dir))
     for name, load in split_into_loads(read_sheet(spark, data_dir, PAYROLL), cutoffs).items():
         register.merge(name, load)

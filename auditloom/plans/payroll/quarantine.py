@@ -34,11 +34,11 @@ def quarantine_payroll_rows(
 ) -> DataFrame:
     """Split payroll into a clean table and a quarantine that carries each row's failures.
 
-    One write makes both, so they always belong to the same run: under ``<output_dir>/payroll`` they
-    are ``destination=clean`` and ``destination=quarantine``. Blank rows go to ``dropped``.
+    One write makes both, so they always belong to the same run: under ``<output_dir>/routed_payroll``
+    they are ``destination=clean`` and ``destination=quarantine``. Blank rows go to ``dropped``.
     """
     payroll = read_sheet(spark, data_dir, PAYROLL)
-    path = f"{output_folder(spark, output_dir)}/payroll"
+    path = f"{output_folder(spark, output_dir)}/routed_payroll"
     routed = write_table(route_rows(payroll), path, partition_by=["destination"])
     rows_in, rows_out = run_concurrently(spark, payroll.count, routed.count)
     if rows_in != rows_out:

@@ -61,5 +61,8 @@ PLAYER_AUDIT = PlayerAudit()
 
 
 def audit_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit registrations for placeholders and store the report of every row with all its errors."""
+    """Audit registrations for placeholders and store the report of every row with all its errors.
+
+    One line per row and broken rule; a passing row comes once, with nulls.
+    """
     return PLAYER_AUDIT.run(spark, data_dir, output_dir).report.select("row_id", "rule_id", "error")

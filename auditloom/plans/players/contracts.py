@@ -182,12 +182,20 @@ CONTRACT_AUDIT = ContractAudit()
 def audit_player_contracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check that contracts cover their category's events, and store the report of all pairs."""
+    """Check that contracts cover their category's events, and store the report of all pairs.
+
+    One line per pair. ``sno`` numbers the pairs by player, then event, before those of players whose
+    signing date is the placeholder are left out, so it has gaps.
+    """
     return CONTRACT_AUDIT.run(spark, data_dir, output_dir).report.select("sno", *PAIR, "error")
 
 
 def contract_cover_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate the contract check per player: how many events are left uncovered, and why."""
+    """Restate the contract check per player: how many events are left uncovered, and why.
+
+    ``verdict`` is the first that applies of ``no_event``, ``covered``, ``unreadable_contract``,
+    ``uncovered`` (all events are missed) and ``partly_covered``.
+    """
     events, uncovered = F.col("event_count"), F.col("uncovered_events")
     verdict = first_case(
         (events == 0, "no_event"),
@@ -222,7 +230,10 @@ def check_join_cardinality(
 def players_error_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the count of uncovered pairs to the player counts, and store one request for both."""
+    """Append the count of uncovered pairs to the player counts, and store one request for both.
+
+    The ``players`` lines count rows and come first, by message. The ``contracts`` line counts pairs.
+    """
     players, events = CONTRACT_AUDIT.read(spark, data_dir)
     folder = output_folder(spark, output_dir)
     both = {

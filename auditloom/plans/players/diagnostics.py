@@ -53,7 +53,11 @@ def rules_failing_together(rows: DataFrame, suite: Suite) -> DataFrame:
 
 
 def rule_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find player rules that fail together, as they do when a section of a form is skipped."""
+    """Find player rules that fail together, as they do when a section of a form is skipped.
+
+    ``overlap`` is the share of rows breaking either rule that break both. ``lift`` is how many times
+    more often they fail together than they would by chance.
+    """
     return rules_failing_together(read_sheet(spark, data_dir, PLAYERS), player_suite())
 
 
@@ -82,5 +86,9 @@ def unusual_translations(players: DataFrame) -> DataFrame:
 
 
 def translation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find players whose Arabic sport or classification does not go with the English one."""
+    """Find players whose Arabic sport or classification does not go with the English one.
+
+    ``expected_arabic`` is the value that most rows have for the English one, and ``support`` their
+    share. Missing values and placeholders are left out.
+    """
     return unusual_translations(read_sheet(spark, data_dir, PLAYERS))

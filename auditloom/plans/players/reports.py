@@ -45,7 +45,11 @@ def rebuild_report(rows: DataFrame, stored_failures: DataFrame) -> DataFrame:
 def report_from_stored_failures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the players' failures, then build a one-error-per-row report from that table alone."""
+    """Store the players' failures, then build a one-error-per-row report from that table alone.
+
+    One line per player, with the lowest-numbered rule that is stored for it and the count of its
+    rules.
+    """
     players = read_sheet(spark, data_dir, PLAYERS)
     path = f"{output_folder(spark, output_dir)}/player_failures"
     report = rebuild_report(players, write_table(failure_cases(players, player_suite()), path))

@@ -75,5 +75,9 @@ def estimate_weights(players: DataFrame) -> DataFrame:
 
 
 def impute_player_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate absent weights from the height and age of players of the same gender."""
+    """Estimate absent weights from the height and age of players of the same gender.
+
+    The estimate is a least-squares fit over the gender's ``training_rows`` believable rows, and null
+    if those do not determine one.
+    """
     return estimate_weights(read_sheet(spark, data_dir, PLAYERS))

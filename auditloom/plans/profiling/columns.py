@@ -25,7 +25,11 @@ COLUMN = ["table_name", "column_name"]
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every business column: gaps, placeholders, distinct values, extremes, commonest value."""
+    """Profile every business column: gaps, placeholders, distinct values, extremes, commonest value.
+
+    Distinct values are counted exactly. Extremes are given for numbers; length and commonest value
+    for text. None of these takes in missing cells or placeholders.
+    """
     tables = read_sheets(spark, data_dir)
     counts = {sheet.name: value_counts(rows, sheet.columns) for sheet, rows in tables.items()}
     # A count of no cells keeps the columns of an empty table in the result.
@@ -40,7 +44,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_column_types(
     spark: SparkSession, data_dir: str, sheets: Sequence[Sheet] = (PLAYERS, SPORT_EVENTS, PAYROLL)
 ) -> DataFrame:
-    """Infer the real type of each text column, and show where only the placeholder keeps it text."""
+    """Infer the real type of each text column, and show where only the placeholder keeps it text.
+
+    ``inferred_type`` is the narrowest of ``bigint``, ``double``, ``timestamp`` and ``string`` that
+    fits all values but the placeholder. ``strict_type`` does not make that exception.
+    """
     inferred = {
         sheet.name: infer_types(read_sheet(spark, data_dir, sheet), sheet.columns_of("string"))
         for sheet in sheets

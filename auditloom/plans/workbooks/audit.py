@@ -138,6 +138,10 @@ def check_headers(worksheet_rows: DataFrame) -> DataFrame:
 
 
 def workbook_column_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each trial balance workbook's declared columns: present, rightly typed, never empty."""
+    """Check each trial balance workbook's declared columns: present, rightly typed, never empty.
+
+    Six lines per readable file. Headers must match exactly. ``status`` is the first that applies of
+    ``absent``, ``wrong_type``, ``has_missing`` and ``passed``.
+    """
     files = read_workbook_files(spark, data_dir).where(F.col("subject") == TRIAL_BALANCE.name)
     return check_headers(open_workbooks(files))

@@ -34,7 +34,11 @@ def _current_rows(worksheet_rows: DataFrame, sheet: Sheet) -> DataFrame:
 
 
 def audit_workbook_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the contracts in each current players workbook against all current event workbooks."""
+    """Check the contracts in each current players workbook against all current event workbooks.
+
+    A file is current if it is the latest of its name that can be read and has the columns for the
+    check.
+    """
     files = read_workbook_files(spark, data_dir).where(F.col("subject").isin(PLAYERS.name, SPORT_EVENTS.name))
     rows = stage(open_workbooks(files), partition_by=["subject"])
     cover = cover_per_player(_current_rows(rows, PLAYERS), _current_rows(rows, SPORT_EVENTS))

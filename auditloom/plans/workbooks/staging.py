@@ -84,7 +84,11 @@ def replace_resent_workbooks(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = (date(2025, 4, 1),),
 ) -> DataFrame:
-    """Merge each load of workbooks into staging; a newer readable file replaces the older one."""
+    """Merge each load of workbooks into staging; a newer readable file replaces the older one.
+
+    One line per file name, with the version that is staged. An unreadable file replaces nothing; a
+    readable one without rows replaces everything.
+    """
     current = CurrentWorkbooks(spark, output_folder(spark, output_dir))
     for name, load in split_into_loads(read_workbook_files(spark, data_dir), cutoffs).items():
         current.merge(name, load)

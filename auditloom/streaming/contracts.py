@@ -26,6 +26,7 @@ class UncoveredEvents(StreamingJob):
     The join is made per batch, and not on the stream, so that a busy category can be spread.
     """
 
+    name = "stream_contract_cover"
     table = PLAYERS.name
 
     def __init__(self, spark: SparkSession, events: DataFrame, output_dir: str | None = None) -> None:
@@ -45,7 +46,10 @@ class UncoveredEvents(StreamingJob):
 def stream_contract_cover(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check arriving players against the event calendar and return the pairs that are not covered."""
+    """Check arriving players against the event calendar and return the pairs that are not covered.
+
+    A player whose category has no events comes once, with a null ``event_row_id``.
+    """
     job = UncoveredEvents(spark, read_sheet(spark, data_dir, SPORT_EVENTS), output_dir)
     job.catch_up(data_dir)
     return job.alerts.read().select(*PAIR, "category_id")

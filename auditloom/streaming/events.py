@@ -17,6 +17,7 @@ from auditloom.streaming.job import StreamingJob, advance_state
 class WeeklyErrorCounts(StreamingJob):
     """Keeps ``summary`` current. The state is one line of counters per calendar week."""
 
+    name = "stream_weekly_error_counts"
     table = SPORT_EVENTS.name
     output_mode = "update"
 
@@ -41,7 +42,11 @@ class WeeklyErrorCounts(StreamingJob):
 def stream_weekly_error_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count event errors per week as records arrive, and return the stored summary."""
+    """Count event errors per week as records arrive, and return the stored summary.
+
+    An event's week is that of its start, else its end, else its arrival. ``week_rows`` counts all the
+    week's events.
+    """
     job = WeeklyErrorCounts(spark, output_dir)
     job.catch_up(data_dir)
     return job.summary.read().select("week_start", "error", "error_count", "week_rows")

@@ -38,15 +38,16 @@ def advance_state(batch: DataFrame) -> None:
 
 
 class StreamingJob(ABC):
-    """A stream whose progress and tables are kept in one folder. Use the same folder to resume."""
+    """A stream whose progress and tables are in ``<output_dir>/<name>``. Use that folder to resume."""
 
+    name: str
     table: str
     output_mode = "append"
     settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
-        self.folder = output_folder(spark, output_dir)
+        self.folder = f"{output_folder(spark, output_dir)}/{self.name}"
         self._runs_again = output_dir is not None
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from auditloom.streaming.job import StreamingJob
 class LedgerRouting(StreamingJob):
     """Keeps ``clean``, ``quarantine`` and each batch's ``error_counts``. It needs no state."""
 
+    name = "stream_ledger_audit"
     table = TRIAL_BALANCE.name
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:

@@ -30,6 +30,7 @@ class NewPayments(StreamingJob):
     the payment; Spark logs those times, so they are the same when a batch is repeated.
     """
 
+    name = "stream_payment_audit"
     table = VENDOR_PAYMENTS.name
     output_mode = "update"
     settings = _STATE_ON_DISK
@@ -54,7 +55,10 @@ class NewPayments(StreamingJob):
 def stream_payment_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Deduplicate arriving invoice lines across batches and return each payment's first error."""
+    """Deduplicate arriving invoice lines across batches and return each payment's first error.
+
+    A payment is reported under a ``row_id`` from the batch that first brings it.
+    """
     job = NewPayments(spark, output_dir)
     job.catch_up(data_dir)
     return job.report.read().select(*PAYMENT_KEY, "row_id", "rule_id", "error")

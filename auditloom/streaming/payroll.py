@@ -38,6 +38,7 @@ class AccountConflicts(StreamingJob):
     just the employees with a new account or an earlier sighting of one.
     """
 
+    name = "stream_account_conflicts"
     table = PAYROLL.name
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
@@ -71,7 +72,11 @@ class AccountConflicts(StreamingJob):
 def stream_account_conflicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert once arriving payroll rows show a second account, and return all alerts."""
+    """Raise an alert once arriving payroll rows show a second account, and return all alerts.
+
+    The first two accounts are told by ``loaded_at``, whatever order the rows arrive in.
+    ``conflict_at`` is when the second was first loaded.
+    """
     job = AccountConflicts(spark, output_dir)
     job.catch_up(data_dir)
     return job.alerts.read()
@@ -100,6 +105,7 @@ class PayrollCorrections(StreamingJob):
     payroll is not audited again.
     """
 
+    name = "stream_payroll_fixes"
     table = FIXES_TABLE
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
@@ -124,7 +130,10 @@ class PayrollCorrections(StreamingJob):
 def stream_payroll_fixes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply corrections as they arrive, and return each company's empty fields before and after."""
+    """Apply corrections as they arrive, and return each company's empty fields before and after.
+
+    An older fix that arrives late never overrides a newer one or revives a deleted row.
+    """
     job = PayrollCorrections(spark, output_dir)
     job.start_from(read_sheet(spark, data_dir, PAYROLL))
     job.catch_up(data_dir)

@@ -17,6 +17,7 @@ FILES_PER_BATCH = 10_000
 class WorkbookInbox(StreamingJob):
     """Appends every file's error counts to ``history`` and keeps ``verdicts`` current per name."""
 
+    name = "stream_workbook_inbox"
     table = "workbooks"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:

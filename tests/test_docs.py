@@ -31,7 +31,8 @@ def test_the_examples_in_the_readme_run(spark, sample_dir, out):
 
 
 def test_every_job_is_described():
-    assert sorted(re.findall(r"^- \[`(\w+)`\]", text_of("docs/jobs.md"), re.MULTILINE)) == sorted(jobs())
+    described = re.findall(r"^(?:### |- \[)`(\w+)`", text_of("docs/jobs.md"), re.MULTILINE)
+    assert sorted(described) == sorted(jobs())
 
 
 def test_every_rule_is_listed_with_its_message(spark):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from auditloom.catalog import jobs
+from auditloom.cli import job_options
 from auditloom.sql_twins import has_twin
 from tests.support.compare import assert_matches_twin
 
@@ -17,11 +18,17 @@ every_job = pytest.mark.parametrize("name", JOBS)
 
 
 def compare_selected(request, test: str, spark: SparkSession, data_dir: str) -> dict[str, Future]:
-    """Compare the jobs that are selected for a test side by side; alone, each leaves most cores idle."""
+    """Compare the jobs that are selected for a test side by side; alone, each leaves most cores idle.
+
+    Each comparison gives the names that its job has stored in the output folder.
+    """
+    outputs = request.getfixturevalue("tmp_path_factory").mktemp("outputs")
     names = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
 
-    def compare(name: str) -> None:
-        assert_matches_twin(JOBS[name](spark, data_dir), name, data_dir)
+    def compare(name: str) -> list[str]:
+        options = job_options(JOBS[name], [], str(outputs / name))
+        assert_matches_twin(JOBS[name](spark, data_dir, **options), name, data_dir)
+        return [stored.name for stored in outputs.glob(f"{name}/*")]
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, name) for name in reversed(names)}
@@ -52,6 +59,12 @@ def test_on_empty_tables(on_empty, name):
     on_empty[name].result()
 
 
+def test_jobs_can_share_an_output_folder(on_empty):
+    made_of_other_jobs = {"audit_all_subjects", "interpret_in_batches"}
+    stored = [table for name in set(on_empty) - made_of_other_jobs for table in on_empty[name].result()]
+    assert sorted(stored) == sorted(set(stored))
+
+
 @every_job
 def test_on_awkward_tables_with_hot_keys(on_awkward, name):
     on_awkward[name].result()

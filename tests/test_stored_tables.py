@@ -33,8 +33,8 @@ JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
 def test_the_clean_payroll_table_passes_a_second_audit(spark, awkward_dir, out):
     routed = quarantine_payroll_rows(spark, awkward_dir, out)
-    clean = spark.read.parquet(f"{out}/payroll/destination=clean")
-    quarantine = spark.read.parquet(f"{out}/payroll/destination=quarantine")
+    clean = spark.read.parquet(f"{out}/routed_payroll/destination=clean")
+    quarantine = spark.read.parquet(f"{out}/routed_payroll/destination=quarantine")
     assert set(clean.columns) >= set(TYPES["payroll"])
     assert clean.count() > 0 and PAYROLL_AUDIT.summary(clean).isEmpty()
     assert quarantine.where("size(errors) = 0 OR size(errors) != size(failed_rules)").isEmpty()
@@ -107,23 +107,23 @@ def test_a_rerun_replaces_its_own_period_only_even_by_nothing(spark, tables, out
         return tables(trial_balance=sheet_rows("trial_balance", {}, *february))
 
     def per_period(name):
-        return rows_of(spark.read.parquet(f"{out}/{name}").groupBy("fiscal_period").count())
+        return rows_of(spark.read.parquet(f"{out}/submissions/{name}").groupBy("fiscal_period").count())
 
     publish_ledger_submissions(spark, ledger(1), out)
     assert per_period("published") == [(JANUARY, 1), (FEBRUARY, 9)]
     assert per_period("set_aside") == [(FEBRUARY, 1)]
-    january = files_under(f"{out}/published/fiscal_period={JANUARY}")
+    january = files_under(f"{out}/submissions/published/fiscal_period={JANUARY}")
     rerun = publish_ledger_submissions(spark, ledger(2), out, period=FEBRUARY)
     assert rows_of(rerun) == [(1010, FEBRUARY, 10, 2, "held", 0)]
     assert per_period("published") == [(JANUARY, 1)]
     assert per_period("set_aside") == [(FEBRUARY, 10)]
-    assert files_under(f"{out}/published/fiscal_period={JANUARY}") == january
+    assert files_under(f"{out}/submissions/published/fiscal_period={JANUARY}") == january
 
 
 def test_nothing_is_published_before_the_audit_is_recorded(spark, tables, out):
     with stopping_at("set_aside"):
         publish_ledger_submissions(spark, tables(trial_balance=sheet_rows("trial_balance", {})), out)
-    assert not Path(out, "published").exists()
+    assert {table.name for table in Path(out, "submissions").iterdir()} == {"decisions", "set_aside"}
 
 
 def test_callers_supply_their_own_rules_messages_and_groups(spark, tables):

@@ -68,13 +68,14 @@ def test_a_batch_that_was_stored_but_not_acknowledged_still_reaches_the_state(sp
     first, copy, other = sheet_rows("vendor_payments", {}, {}, {"purchase_order": 9})
     deliver(tmp_path, "vendor_payments", "monday", [first])
     stream_payment_audit(spark, str(tmp_path), out)
-    for acknowledgement in Path(out, "progress", "commits").iterdir():
+    progress = Path(out, "stream_payment_audit", "progress")
+    for acknowledgement in (progress / "commits").iterdir():
         acknowledgement.unlink()
     deliver(tmp_path, "vendor_payments", "tuesday", [copy, other])
     for _ in range(2):
         report = stream_payment_audit(spark, str(tmp_path), out)
     assert rows_of(report, "row_id") == [(0,), (2,)]
-    assert "RocksDBStateStoreProvider" in Path(out, "progress", "offsets", "0").read_text()
+    assert "RocksDBStateStoreProvider" in (progress / "offsets" / "0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 

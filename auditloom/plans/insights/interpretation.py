@@ -65,7 +65,7 @@ def answer_requests(
 def _outcomes_path(folder: str, client_factory: ClientFactory) -> str:
     """What a stand-in says is kept apart, so that a later run never takes it for a model's answer."""
     is_offline = client_factory in (RehearsalClient, LargestErrorsClient)
-    return f"{folder}/outcomes/{client_factory.__name__ if is_offline else 'model'}"
+    return f"{folder}/{client_factory.__name__ if is_offline else 'model'}"
 
 
 def interpret_in_batches(
@@ -80,8 +80,8 @@ def interpret_in_batches(
     One line per request, with either the model's first choice or the reason why the call failed.
     """
     folder = output_folder(spark, output_dir)
-    requests = segment_requests(spark, data_dir, folder)
-    answered = answer_requests(requests, _outcomes_path(folder, client_factory), client_factory, max_calls)
+    outcomes = _outcomes_path(f"{folder}/segment_outcomes", client_factory)
+    answered = answer_requests(segment_requests(spark, data_dir, folder), outcomes, client_factory, max_calls)
     return answered.select("subject", "segment", *OUTCOME_COLUMNS)
 
 
@@ -98,7 +98,7 @@ def interpret_audit_findings(
     ones.
     """
     folder = output_folder(spark, output_dir)
-    requests = audit_requests(spark, data_dir, folder)
-    answered = answer_requests(requests, _outcomes_path(folder, client_factory), client_factory, max_calls)
+    outcomes = _outcomes_path(f"{folder}/audit_outcomes", client_factory)
+    answered = answer_requests(audit_requests(spark, data_dir, folder), outcomes, client_factory, max_calls)
     insights = answered.select("audit_name", "user_message", *OUTCOME_COLUMNS)
     return write_table(insights, f"{folder}/audit_insights")

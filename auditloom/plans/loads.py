@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+import re
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -11,20 +12,37 @@ from pyspark.sql import functions as F
 
 DEFAULT_CUTOFFS = (date(2024, 5, 1), date(2024, 10, 1))
 
+_BOUND = r"([0-9-]{10}T[0-9]{6}\.[0-9]{6})"
 
-def is_before(column: str, day: date) -> Column:
-    """True where a timestamp lies before the start of ``day``."""
-    return F.col(column) < F.lit(day).cast("timestamp_ntz")
 
+def is_before(column: str, moment: date) -> Column:
+    """True where a timestamp lies before a moment, or before the start of a day."""
+    return F.col(column) < F.lit(moment.isoformat()).cast("timestamp_ntz")
 
-def split_into_loads(rows: DataFrame, cutoffs: Sequence[date]) -> dict[str, DataFrame]:
-    """The rows by ``loaded_at``: before the first cutoff, between each two, and the rest.
 
-    A load is named after its bounds. Each is a plain filter, which reaches the scan.
+def _name(start: datetime, end: datetime) -> str:
+    return "_".join(bound.isoformat(timespec="microseconds").replace(":", "") for bound in (start, end))
+
+
+def _spans(names: Iterable[str]) -> list[list[datetime]]:
+    matches = filter(None, (re.fullmatch(f"{_BOUND}_{_BOUND}", name) for name in names))
+    return [[datetime.strptime(bound, "%Y-%m-%dT%H%M%S.%f") for bound in match.groups()] for match in matches]
+
+
+def split_into_loads(
+    rows: DataFrame, cutoffs: Sequence[date], begun: Iterable[str] = ()
+) -> dict[str, DataFrame]:
+    """The rows by ``loaded_at``: before the first cutoff, between each two, and up to the latest row.
+
+    A load is named after its bounds, and is a plain filter that reaches the scan. The loads that
+    earlier runs have ``begun`` keep their bounds whatever the cutoffs are now, and rows that have
+    arrived since form new loads. So no row is ever in two.
     """
-    loads = {}
-    for start, end in pairwise([None, *sorted(cutoffs), None]):
-        load = rows.where(~is_before("loaded_at", start)) if start else rows
-        load = load.where(is_before("loaded_at", end)) if end else load
-        loads[f"{start or 'start'}_{end or 'end'}"] = load
-    return loads
+    taken = _spans(begun)
+    arrived_by = (rows.agg(F.max("loaded_at")).first()[0] or datetime.min) + timedelta.resolution
+    wanted = {min(datetime.combine(day, time()), arrived_by) for day in cutoffs} | {arrived_by}
+    free = {bound for bound in wanted if not any(start < bound < end for start, end in taken)}
+    return {
+        _name(start, end): rows.where(~is_before("loaded_at", start) & is_before("loaded_at", end))
+        for start, end in pairwise(sorted(free.union([datetime.min], *taken)))
+    }

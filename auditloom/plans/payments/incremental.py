@@ -71,7 +71,7 @@ def incremental_payment_audit(
     """
     report = PaymentReport(spark, output_folder(spark, output_dir))
     lines = read_sheet(spark, data_dir, VENDOR_PAYMENTS)
-    for name, load in split_into_loads(lines, cutoffs).items():
+    for name, load in split_into_loads(lines, cutoffs, report.payments.names()).items():
         report.merge(name, load)
     return report.payments.read().select(
         "row_id", "payment_delays", "rule_id", "error", "line_count", "last_loaded_at"

@@ -81,6 +81,7 @@ def merge_issue_register(
     period after its last failing one. ``reopenings`` counts how often it came back after a pass.
     """
     register = IssueRegister(spark, output_folder(spark, output_dir))
-    for name, load in split_into_loads(read_sheet(spark, data_dir, PAYROLL), cutoffs).items():
+    payroll = read_sheet(spark, data_dir, PAYROLL)
+    for name, load in split_into_loads(payroll, cutoffs, register.periods.names()).items():
         register.merge(name, load)
     return register.issues.read()

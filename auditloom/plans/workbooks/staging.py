@@ -90,6 +90,7 @@ def replace_resent_workbooks(
     readable one without rows replaces everything.
     """
     current = CurrentWorkbooks(spark, output_folder(spark, output_dir))
-    for name, load in split_into_loads(read_workbook_files(spark, data_dir), cutoffs).items():
+    files = read_workbook_files(spark, data_dir)
+    for name, load in split_into_loads(files, cutoffs, current.files.names()).items():
         current.merge(name, load)
     return current.contents()

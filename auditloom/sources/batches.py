@@ -53,8 +53,11 @@ class _BatchedTable:
                 self._complete[folder] = Batch(int(match[1]), match[2] == "full", match[3])
         return list(takewhile(lambda batch: batch.name != before, sorted(self._complete.values())))
 
+    def names(self) -> list[str]:
+        return [batch.name for batch in self.batches()]
+
     def has(self, name: str) -> bool:
-        return any(batch.name == name for batch in self.batches())
+        return name in self.names()
 
     def _write(self, batch: Batch, rows: DataFrame) -> None:
         if not re.fullmatch(_NAME, batch.name):

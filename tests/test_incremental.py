@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -31,6 +31,16 @@ def test_the_payment_report_survives_stops_and_repeats_with_its_counts_in_step(s
     assert files_under(out) == stored
 
 
+def test_a_later_run_takes_in_what_has_arrived_since_even_with_other_cutoffs(spark, tables, out):
+    arrivals = [datetime(2024, 3, 1), datetime(2024, 6, 1), datetime(2024, 6, 1, 0, 0, 0, 1)]
+    lines = sheet_rows("vendor_payments", *({"loaded_at": moment} for moment in arrivals))
+    with stopping_at("payment_error_counts/batch=0+1-"):
+        incremental_payment_audit(spark, tables(vendor_payments=lines[:2]), out)
+    report = incremental_payment_audit(spark, tables(vendor_payments=lines), out, [date(2024, 5, 15)])
+    assert rows_of(report, "row_id", "line_count", "last_loaded_at") == [(0, 3, arrivals[-1])]
+    assert len(PaymentReport(spark, out).counts.names()) == 3
+
+
 def test_payments_are_not_counted_again_when_the_report_is_compacted(spark, awkward_dir, out):
     report = PaymentReport(spark, out)
     report.payments.compact_every = report.counts.compact_every = 2

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.cells import null_if_missing
 from auditloom.functions.columns import first_case, is_true, row_sum
 from auditloom.operators.joins import enrich
+from auditloom.plans.loads import split_into_loads
 from auditloom.plans.payroll.audit import payroll_suite, payroll_units
 from auditloom.session import run_concurrently
 from auditloom.sources.batches import KeyedTable
@@ -71,9 +72,12 @@ class FixedPayroll:
         self.rows = KeyedTable(spark, f"{folder}/fixed_payroll", ["row_id"])
         self.rejected = KeyedTable(spark, f"{folder}/rejected_fixes", ["fix_id"])
 
-    def start_from(self, payroll: DataFrame) -> None:
-        """Store the copy, unless it is there already."""
-        self.rows.upsert("original", unfixed(payroll))
+    def take_in(self, payroll: DataFrame) -> dict[str, DataFrame]:
+        """Copy the payroll rows that have arrived since the last time. Returns all loads so far."""
+        loads = split_into_loads(payroll, cutoffs=(), begun=self.rows.names())
+        for name in sorted(loads.keys() - self.rows.names()):
+            self.rows.upsert(name, unfixed(loads[name]))
+        return loads
 
     def merge(self, name: str, fixes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply a batch of fixes. Returns the rows that it touches, before and after."""
@@ -83,10 +87,12 @@ class FixedPayroll:
         before = stage(self.rows.lookup(edits.select("row_id"), before=name, bounds=bounds))
         after = apply_edits(before, edits)
         strays = edits.join(before, "row_id", "left_anti")
+        # A fix that once had no row may have one by now.
+        tried_again = self.rejected.lookup(fixes.select("fix_id").distinct())
         run_concurrently(
             self.spark,
             lambda: self.rows.upsert(name, after),
-            lambda: self.rejected.upsert(name, _rejected(fixes, strays)),
+            lambda: self.rejected.upsert(name, _rejected(fixes, strays), remove=tried_again),
         )
         return before, after
 
@@ -109,10 +115,10 @@ def apply_payroll_fixes(
 ) -> DataFrame:
     """Merge the corrections into a stored copy of payroll, and set aside those that cannot apply.
 
-    Run it again with the same ``output_dir`` whenever the table of fixes has grown.
+    Run it again with the same ``output_dir`` whenever payroll or the table of fixes has grown.
     """
     stored = FixedPayroll(spark, output_folder(spark, output_dir))
-    stored.start_from(read_sheet(spark, data_dir, PAYROLL))
+    stored.take_in(read_sheet(spark, data_dir, PAYROLL))
     runs = len(stored.rows.batches()) + len(stored.rejected.batches())
     stored.merge(f"fixes-{runs}", read_table(spark, data_dir, FIXES_TABLE))
     return stored.read().select("row_id", *CONTACT_COLUMNS, "cells_set")

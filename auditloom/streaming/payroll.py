@@ -113,13 +113,11 @@ class PayrollCorrections(StreamingJob):
         self.payroll = FixedPayroll(spark, self.folder)
         self.counts = KeyedTable(spark, f"{self.folder}/counts", ["company_description", "rule_id"])
 
-    def start_from(self, payroll: DataFrame) -> None:
-        """Store the uncorrected payroll and its counts, unless they are there already."""
-        run_concurrently(
-            self.spark,
-            lambda: self.payroll.start_from(payroll),
-            lambda: self.counts.add("original", _empty_fields(payroll, before=1, after=1)),
-        )
+    def take_in(self, payroll: DataFrame) -> None:
+        """Copy and count the payroll rows that have arrived since the last time."""
+        loads = self.payroll.take_in(payroll)
+        for name in sorted(loads.keys() - self.counts.names()):
+            self.counts.add(name, _empty_fields(loads[name], before=1, after=1))
 
     def store(self, batch: DataFrame, name: str) -> None:
         old, new = (rows.where("NOT deleted") for rows in self.payroll.merge(name, batch))
@@ -135,6 +133,6 @@ def stream_payroll_fixes(
     An older fix that arrives late never overrides a newer one or revives a deleted row.
     """
     job = PayrollCorrections(spark, output_dir)
-    job.start_from(read_sheet(spark, data_dir, PAYROLL))
+    job.take_in(read_sheet(spark, data_dir, PAYROLL))
     job.catch_up(data_dir)
     return job.counts.read().where("failed_before > 0 OR failed_after > 0")

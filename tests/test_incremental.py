@@ -83,6 +83,15 @@ def test_later_runs_of_fixes_never_undo_newer_ones(spark, tables, out):
     ]
 
 
+def test_a_fix_applies_once_its_row_has_arrived(spark, tables, out):
+    payroll, fixes = sheet_rows("payroll", {}, {"loaded_at": datetime(2024, 3, 1)}), [fix(1, 1)]
+    apply_payroll_fixes(spark, tables(payroll=payroll[:1], payroll_fixes=fixes), out)
+    assert rows_of(FixedPayroll(spark, out).rejected.read(), "reason") == [("unknown_row",)]
+    fixed = apply_payroll_fixes(spark, tables(payroll=payroll, payroll_fixes=fixes), out)
+    assert rows_of(fixed, "row_id", "iban") == [(0, "ZZ1"), (1, "ZZ2")]
+    assert FixedPayroll(spark, out).rejected.read().isEmpty()
+
+
 @pytest.mark.parametrize("stop", ["payroll/batch=0+1-", "rejected_fixes"])
 def test_fixes_resume_after_a_stop(spark, awkward_dir, out, stop):
     with stopping_at(stop):

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from auditloom import catalog
+from auditloom.operators.inference import ClientFactory
 from auditloom.operators.verdicts import ERROR, FAILED, PASSED
+from auditloom.plans.insights.interpretation import store_insights
 from auditloom.plans.overview.audits import AUDITS, run_audits
 from auditloom.session import build_session
 from auditloom.sources.tables import write_report
@@ -18,6 +20,15 @@ from auditloom.sources.tables import write_report
 # A scheduler can tell bad data from a broken run. Argument errors exit with 2, and crashes with 1.
 EXIT_CODES = {PASSED: 0, FAILED: 3, ERROR: 4}
 
+
+def client_factory(name: str) -> ClientFactory:
+    """The function that ``module:factory`` names."""
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise ValueError(str(error)) from error
+
+
 # How a ``--set`` value is read, by the annotation of the job's parameter.
 _OPTION_READERS = {
     "str": str,
@@ -27,7 +38,7 @@ _OPTION_READERS = {
     "date": date.fromisoformat,
     "Sequence[str]": lambda text: text.split(","),
     "Sequence[date]": lambda text: [date.fromisoformat(day) for day in text.split(",")],
-    "ClientFactory": pkgutil.resolve_name,
+    "ClientFactory": client_factory,
 }
 
 
@@ -42,6 +53,9 @@ def _parser() -> argparse.ArgumentParser:
 
     audit = commands.add_parser("audit", parents=[folders], help="run or resume the audits")
     audit.add_argument("--only", nargs="+", choices=AUDITS, metavar="AUDIT", help=", ".join(AUDITS))
+    audit.add_argument(
+        "--client", type=client_factory, metavar="MODULE:FACTORY", help="ask this model about the findings"
+    )
 
     run = commands.add_parser("run", parents=[folders], help="run one job and store its result")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB", help="a name from the list")
@@ -66,11 +80,31 @@ def job_options(job: catalog.Job, assignments: Sequence[str], output_dir: str) -
             raise ValueError(f"{job.__name__} has no setting {name!r}; it takes {settable}")
         try:
             options[name] = readers[name](text)
-        except (ValueError, KeyError, ImportError, AttributeError) as error:
+        except (ValueError, KeyError) as error:
             raise ValueError(f"cannot use {text!r} as {name}: {error}") from error
     return options
 
 
+def _audit(arguments: argparse.Namespace) -> int:
+    spark = build_session()
+    verdicts = run_audits(spark, arguments.input, arguments.output, arguments.only)
+    verdicts.show(truncate=False)
+    statuses = {verdict.audit_name: verdict.status for verdict in verdicts.take(len(AUDITS))}
+    requests = [f"{arguments.output}/{name}/request" for name, status in statuses.items() if status == FAILED]
+    if arguments.client and requests:
+        insights = store_insights(spark.read.parquet(*requests), arguments.output, arguments.client)
+        for insight in insights.take(len(AUDITS)):
+            print(f"{insight.audit_name}:\n{insight.response or f'No answer: {insight.call_error}'}\n")
+    return max(EXIT_CODES[status] for status in statuses.values())
+
+
+def _run(job: catalog.Job, options: dict[str, object], arguments: argparse.Namespace) -> int:
+    path = f"{arguments.output}/results/{job.__name__}"
+    write_report(job(build_session(), arguments.input, **options), path, arguments.format).show(truncate=60)
+    print(f"The whole result is in {path}")
+    return 0
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     arguments = parser.parse_args(argv)
@@ -78,21 +112,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in catalog.jobs().items():
             print(f"{name}: {catalog.purpose(job)}")
         return 0
-
     if arguments.command == "audit":
-        verdicts = run_audits(build_session(), arguments.input, arguments.output, arguments.only)
-        verdicts.show(truncate=False)
-        return max(EXIT_CODES[verdict.status] for verdict in verdicts.take(len(AUDITS)))
-
+        return _audit(arguments)
     job = catalog.jobs()[arguments.job]
     try:
         options = job_options(job, arguments.set, arguments.output)
     except ValueError as error:
         parser.error(str(error))
-    path = f"{arguments.output}/results/{arguments.job}"
-    write_report(job(build_session(), arguments.input, **options), path, arguments.format).show(truncate=60)
-    print(f"The whole result is in {path}")
-    return 0
+    return _run(job, options, arguments)
 
 
 if __name__ == "__main__":

@@ -85,6 +85,16 @@ def interpret_in_batches(
     return answered.select("subject", "segment", *OUTCOME_COLUMNS)
 
 
+def store_insights(
+    requests: DataFrame, folder: str, client_factory: ClientFactory, max_calls: int = MAX_CALLS
+) -> DataFrame:
+    """Have the audits' stored requests answered, and store each answer beside its question."""
+    outcomes = _outcomes_path(f"{folder}/audit_outcomes", client_factory)
+    answered = answer_requests(requests, outcomes, client_factory, max_calls)
+    insights = answered.select("audit_name", "user_message", *OUTCOME_COLUMNS)
+    return write_table(insights, f"{folder}/audit_insights")
+
+
 def interpret_audit_findings(
     spark: SparkSession,
     data_dir: str,
@@ -98,7 +108,4 @@ def interpret_audit_findings(
     ones.
     """
     folder = output_folder(spark, output_dir)
-    outcomes = _outcomes_path(f"{folder}/audit_outcomes", client_factory)
-    answered = answer_requests(audit_requests(spark, data_dir, folder), outcomes, client_factory, max_calls)
-    insights = answered.select("audit_name", "user_message", *OUTCOME_COLUMNS)
-    return write_table(insights, f"{folder}/audit_insights")
+    return store_insights(audit_requests(spark, data_dir, folder), folder, client_factory, max_calls)

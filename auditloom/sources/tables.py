@@ -116,7 +116,11 @@ def conform(rows: DataFrame, sheet: Sheet) -> DataFrame:
     def converted(name: str, stored: str, declared: str) -> Column:
         if declared == "string":
             return as_typed(name)
-        return read_as(name, declared) if stored == "string" else F.col(name).try_cast(declared)
+        if stored == "string":
+            return read_as(name, declared)
+        value = F.col(name).try_cast(declared)
+        # A cast would cut off a fraction and so make a wrong amount look right.
+        return F.when(value == F.col(name), value) if declared == "bigint" else value
 
     declared = {"row_id": "bigint", **sheet.types, "loaded_at": "timestamp_ntz"}
     changes = {
@@ -142,7 +146,7 @@ def _from_csv(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
 
 def _from_xlsx(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     files = workbooks.read_workbook_folder(spark, path, sheet.name)
-    rows = stage(workbooks.open_workbooks(files, own_dates=True))
+    rows = stage(workbooks.open_workbooks(files, as_meant=True))
     has = [F.bool_and(F.array_contains("cells.column_name", name)) for name in sheet.columns]
     problem, *found = workbooks.header_rows(rows).agg(F.min("problem"), *has).first()
     if problem:

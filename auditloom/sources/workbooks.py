@@ -70,23 +70,23 @@ def _worksheet_rows(sheet: xlsx.FirstSheet) -> Iterator[tuple]:
     yield HEADER_ROW, [cell + named[cell[0]] for cell in header_cells], None
 
 
-def _open_file(content: bytes, own_dates: bool) -> list[pa.StructArray]:
+def _open_file(content: bytes, as_meant: bool) -> list[pa.StructArray]:
     """All rows of a file, held back until its end so that a damaged one gives none."""
     try:
-        rows = _worksheet_rows(xlsx.FirstSheet(content, own_dates))
+        rows = _worksheet_rows(xlsx.FirstSheet(content, as_meant))
         chunks = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
         return [pa.array(chunk, _ROW) for chunk in chunks]
     except (*xlsx.UNREADABLE, OverflowError) as error:
         return [pa.array([(HEADER_ROW, [], f"{type(error).__name__}: {error}")], _ROW)]
 
 
-def _open_files(batches: Iterator[pa.RecordBatch], own_dates: bool) -> Iterator[pa.RecordBatch]:
+def _open_files(batches: Iterator[pa.RecordBatch], as_meant: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = batch.select(FILE_COLUMNS)
         names = [*FILE_COLUMNS, *_ROW.names]
         chunks, owners = [], []
         for position, content in enumerate(batch["file_bytes"]):
-            for chunk in _open_file(content.as_py() or b"", own_dates):
+            for chunk in _open_file(content.as_py() or b"", as_meant):
                 chunks.append(chunk)
                 owners += [position] * len(chunk)
                 if len(owners) >= _ROWS_PER_BATCH or position == len(batch) - 1:
@@ -95,10 +95,10 @@ def _open_files(batches: Iterator[pa.RecordBatch], own_dates: bool) -> Iterator[
                     chunks, owners = [], []
 
 
-def open_workbooks(files: DataFrame, own_dates: bool = False) -> DataFrame:
+def open_workbooks(files: DataFrame, as_meant: bool = False) -> DataFrame:
     """The worksheet rows of a table of files. Stage or write them if they are used twice.
 
-    See :class:`auditloom.sources.xlsx.FirstSheet` for ``own_dates``.
+    See :class:`auditloom.sources.xlsx.FirstSheet` for ``as_meant``.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if len(files.inputFiles()) < cores:
@@ -106,7 +106,9 @@ def open_workbooks(files: DataFrame, own_dates: bool = False) -> DataFrame:
         files = files.repartition(cores, "file_id")
     described = files.select(*FILE_COLUMNS).schema
     schema = StructType([*described, *from_arrow_schema(pa.schema(_ROW))])
-    return files.select(*FILE_COLUMNS, "file_bytes").mapInArrow(lambda b: _open_files(b, own_dates), schema)
+    # With each subject's rows together, a reader of one subject skips the pages of the others.
+    clustered = files.select(*FILE_COLUMNS, "file_bytes").sortWithinPartitions("subject")
+    return clustered.mapInArrow(lambda batches: _open_files(batches, as_meant), schema)
 
 
 def _as_files(found: DataFrame, subject: str | None) -> DataFrame:

@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -63,6 +64,12 @@ def _date_text(serial: str, epoch: date) -> str | None:
     return moment.isoformat(" ").removesuffix(" 00:00:00")
 
 
+def _plain_number(stored: str) -> str:
+    if stored.lstrip("-").isdigit():
+        return stored
+    return format(Decimal(repr(float(stored))), "f").removesuffix(".0")
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
@@ -75,11 +82,12 @@ def _column_number(address: str) -> int:
 class FirstSheet:
     """The worksheet that a workbook lists first, which need not be the one stored first.
 
-    A date is a number in a built-in date format, counted from the usual day. With ``own_dates``,
-    the workbook's custom date formats and its choice of the 1904 date system count too.
+    A number is given as it is stored, and is a date if it has a built-in date format. With
+    ``as_meant``, it is written out without an exponent or idle zeros, and the workbook's custom date
+    formats and its choice of the 1904 date system count too.
     """
 
-    def __init__(self, content: bytes, own_dates: bool = False) -> None:
+    def __init__(self, content: bytes, as_meant: bool = False) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book_part = _links(self._archive, "")["officeDocument"]
         self._parts = _links(self._archive, book_part)
@@ -89,8 +97,9 @@ class FirstSheet:
         listed = book.findall("{*}sheets/{*}sheet")[0]
         self._sheet = self._parts[[v for k, v in listed.items() if k.endswith("}id")][0]]
         self._strings = [self._text(item) for item in self._find("sharedStrings", "{*}si")]
+        self._as_meant = as_meant
         self._epoch, date_formats = SERIAL_EPOCH, set(DATE_FORMATS)
-        if own_dates:
+        if as_meant:
             date_formats.update(self._custom_date_formats())
             if any(found.get("date1904") in ("1", "true") for found in book.findall("{*}workbookPr")):
                 self._epoch = _EPOCH_1904
@@ -148,4 +157,4 @@ class FirstSheet:
         if stored_as == "n" and cell.get("s", "0") in self._date_styles:
             if day := _date_text(stored, self._epoch):
                 return "date", day
-        return "number", stored
+        return "number", _plain_number(stored) if self._as_meant else stored

@@ -117,6 +117,15 @@ def test_the_exit_code_tells_the_verdict(spark, tables, tmp_path, out, row, code
     assert cli.main(["audit", "--input", data_dir, "--output", out, "--only", "audit_players"]) == code
 
 
+def test_one_command_audits_and_asks_about_the_findings(spark, tables, out, capsys):
+    data_dir = tables(players=sheet_rows("players", {"player_age": "DNP"}))
+    command = ["audit", "--input", data_dir, "--output", out, "--only", "audit_players", "audit_events"]
+    client = "auditloom.plans.insights.offline_clients:LargestErrorsClient"
+    assert cli.main([*command, "--client", client]) == 3
+    assert "- Missing player age (1, 100%)" in capsys.readouterr().out
+    assert rows_of(spark.read.parquet(f"{out}/audit_insights"), "audit_name") == [("audit_players",)]
+
+
 def test_the_command_line_runs_any_job_with_its_settings(spark, sample_dir, out, capsys):
     folders = ["--input", sample_dir, "--output", out]
     assert cli.main(["run", "worst_vendors_per_rule", *folders, "--set", "limit=2", "--format", "csv"]) == 0

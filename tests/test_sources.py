@@ -55,6 +55,18 @@ def test_a_sheet_is_read_whatever_its_headers_and_stored_types(spark, tmp_path):
     ]
 
 
+def test_a_fraction_does_not_fit_a_column_of_whole_numbers(spark, tmp_path):
+    pq.write_table(pa.table({"Starting_Balance": [0.0, 0.5]}), tmp_path / "trial_balance.parquet")
+    assert rows_of(read_sheet(spark, str(tmp_path), TRIAL_BALANCE)) == [(0, 0), (None, 1)]
+
+
+def test_a_sheet_takes_numbers_in_any_form_that_a_workbook_stores(spark, tmp_path):
+    rows = [["Company_Code", "Debit_Balance"], [1010.0, Raw("><v>7.0000000000000007E-2</v>")]]
+    (tmp_path / "trial_balance.xlsx").write_bytes(workbook(rows))
+    ledger = read_sheet(spark, str(tmp_path), TRIAL_BALANCE)
+    assert rows_of(ledger, "company_code", "debit_balance") == [(1010, 0.07)]
+
+
 def test_a_csv_sheet_is_audited_like_a_stored_one(spark, tables, tmp_path):
     rows = sheet_rows("payroll", {}, {"iban": 'two\n"lines"'}, {"phone_number": "n/a", "over_time": 5.0})
     with open(tmp_path / "payroll.csv", "w", newline="", encoding="utf-8") as file:

@@ -134,11 +134,12 @@ def test_each_workbook_is_audited_as_an_input_of_its_own(strained, handed_in, ou
 
 def test_the_inbox_keeps_the_latest_verdict_and_audits_no_file_twice(spark, handed_in, out):
     data_dir, history = handed_in
+    inbox = WorkbookInbox(spark, out)
     with stopping_at("verdicts/batch=.*-1$"):
         stream_workbook_inbox(spark, data_dir, out)
-    audited = files_under(f"{out}/history")
+    audited = files_under(inbox.history.path)
     verdicts = stream_workbook_inbox(spark, data_dir, out)
-    assert audited and audited < files_under(f"{out}/history")
+    assert audited and audited < files_under(inbox.history.path)
 
     totals = Counter()
     for file_id, _, _, count in history:
@@ -147,7 +148,7 @@ def test_the_inbox_keeps_the_latest_verdict_and_audits_no_file_twice(spark, hand
     expected += [("twice", 21, 2, "error", 0), ("22.xlsx", 22, 1, "passed", 0)]
     expected += [("23.xlsx", 23, 1, "error", 0), ("24.xlsx", 24, 1, "error", 0)]
     assert_same_rows(verdicts.collect(), expected)
-    stored = WorkbookInbox(spark, out).history.read()
+    stored = inbox.history.read()
     assert_same_rows(stored.select("file_id", "error", "status", "error_count").collect(), history)
 
 

@@ -23,17 +23,23 @@ SLICE = "_slice"
 _GROUP = "_group"
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
+_MAX_CUTS = 2**16
 
+# A window buffers its whole slice, so slices are kept to about two to this power of rows.
+SLICE_BITS = 17
 
-def _cuts(places: DataFrame, slices: int) -> list[float]:
+
+def _cuts(places: DataFrame) -> list[float]:
     """Where to cut ids into slices of about equal size.
 
     Ids that fill at least half their range are cut evenly, which leaves no slice more than twice
-    its share. Others are cut at the quantiles of a sample whose size does not depend on the table.
+    its share. Others are cut at the quantiles of a sample of bounded size.
     """
     first, last, count = places.agg(F.min("place"), F.max("place"), F.count("place")).first()
     if not count:
         return [0.0]
+    per_cluster = _SLICES_PER_PARTITION * shuffle_partitions(places.sparkSession)
+    slices = max(per_cluster, min(count >> SLICE_BITS, _MAX_CUTS))
     if last - first <= 2 * count:
         return [first + (last - first) * n / slices for n in range(1, slices)]
     sample = places.sample(min(1.0, _SAMPLES_PER_SLICE * slices / count), seed=0)
@@ -50,8 +56,8 @@ def slice_by_id(rows: DataFrame, position: str, like: DataFrame | None = None) -
     """
     place = as_column(position).cast("double")
     places = (rows if like is None else like).select(place.alias("place"))
-    cuts = _cuts(places, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    bucketizer = Bucketizer(splits=sorted({-math.inf, *cuts, math.inf}), inputCol="_place", outputCol=SLICE)
+    splits = sorted({-math.inf, *_cuts(places), math.inf})
+    bucketizer = Bucketizer(splits=splits, inputCol="_place", outputCol=SLICE)
     placed = rows.withColumn("_place", F.coalesce(place, F.lit(math.inf)))
     return bucketizer.transform(placed).drop("_place").withColumn(SLICE, F.col(SLICE).cast("int"))
 
@@ -59,11 +65,12 @@ def slice_by_id(rows: DataFrame, position: str, like: DataFrame | None = None) -
 def slice_by_sort(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Cut rows into ranges of any sort key, ascending with nulls last.
 
-    Spark samples its range bounds anew for every job, so the cut is fixed by staging the rows.
+    A slice is a run of consecutive rows of one sorted partition. Spark samples its range bounds anew
+    for every job, so the slices are fixed by staging the rows before anything depends on them.
     """
     order = [as_column(key).asc_nulls_last() for key in order_by]
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stage(ranged.withColumn(SLICE, F.spark_partition_id()))
+    return stage(ranged.withColumn(SLICE, F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)))
 
 
 def with_preceding(
@@ -90,15 +97,14 @@ def with_preceding(
     earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(*before)
     local = F.struct(*(fold(value).over(earlier_rows).alias(name) for name, fold, value in folds))
 
-    # A group has one total per slice at most, however many rows it has. Without groups all slices
-    # belong together, and their few totals are broadcast.
+    # A group has one total per slice at most. Without groups, all slices belong together.
     together = F.col(_GROUP) if within else F.col(SLICE) >= 0
     earlier_slices = Window.partitionBy(together).orderBy(SLICE).rowsBetween(*before)
     carry = F.struct(*(fold(name).over(earlier_slices).alias(name) for name, fold, _ in folds))
     totals = rows.groupBy(*piece).agg(*(fold(value).alias(name) for name, fold, value in folds))
     carried = totals.select(*piece, carry.alias("_carried"))
 
-    joined = rows.withColumn("_local", local).join(carried if within else F.broadcast(carried), piece, "left")
+    joined = rows.withColumn("_local", local).join(carried, piece, "left")
     here, earlier = F.col("_local"), F.col("_carried")
     return joined.select(
         *map(as_column, sliced.columns),

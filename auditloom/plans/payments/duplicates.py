@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import ColumnOrName
 from auditloom.functions.dates import MICROS_PER_HOUR, epoch_micros
 from auditloom.functions.text import compact_key
+from auditloom.operators.frames import union_all
 from auditloom.operators.joins import enrich
 from auditloom.operators.keys import dedupe_rows
 from auditloom.operators.ordering import slice_by_sort, with_preceding
@@ -83,36 +85,45 @@ def _marks(charges: DataFrame, window_micros: int) -> DataFrame:
     )
 
 
-def _signed(flag: str, value: Column) -> Column:
-    return F.when(F.col(flag), value).otherwise(-value)
+def _match_counts(marks: DataFrame, order: list[ColumnOrName]) -> DataFrame:
+    """What each mark adds to its line's ``match_count``.
+
+    The lines before a mark are a running total. A line's matches are the lines between its two
+    marks on the common time line, less those between its two marks on its own order's.
+    """
+    counted = with_preceding(marks, order, {"lines": F.col("is_line").cast("int")})
+    sign = F.when(F.col("is_line") == F.col("own_order"), -1).otherwise(1)
+    return counted.select("row_id", (sign * F.col("lines")).alias("match_count"))
+
+
+def _nearest_matches(marks: DataFrame) -> DataFrame:
+    """Each line's ``nearest_row_id``, which has a meaning only if the line has a match.
+
+    It is the latest earlier line, the leader, unless that has the line's own order. Then it is the
+    runner-up: the best line that has ever lost against a line of another order.
+    """
+    order = ["charge", "at", "row_id"]
+    # Of two lines at the same moment, the one with the lower id has the greater rank.
+    rank = F.struct("charge", "at", F.bitwise_not("row_id").alias("not_id"), "purchase_order")
+    leader = F.col("leader")
+    has_other_order = leader.purchase_order != F.col("purchase_order")
+    led = with_preceding(marks.where("is_line AND NOT own_order"), order, maxima={"leader": rank})
+    ranked = with_preceding(led, order, maxima={"runner_up": F.when(has_other_order, F.least(rank, leader))})
+    nearest = F.when(has_other_order, leader).otherwise(F.col("runner_up"))
+    return ranked.select("row_id", F.bitwise_not(nearest.not_id).alias("nearest_row_id"))
 
 
 def earlier_matches(lines: DataFrame, window_hours: int = MATCH_WINDOW_HOURS) -> DataFrame:
     """For each line: the earlier lines of the same vendor and amount under another order.
 
-    No two lines are ever compared. All marks are sorted once, and the number of lines before each
-    is a running total. A line's matches are the lines between its two marks on the common time
-    line, less those between its two marks on its own order's.
-
-    The nearest match is the latest earlier line, the leader, unless that has the line's own order.
-    Then it is the runner-up: the best line that has lost against one of another order.
+    No pairs are formed. The marks are sorted once, and both answers are running aggregates over them.
     """
     time_line = F.when(F.col("own_order"), F.col("purchase_order"))
-    order = ["own_order", "charge", time_line, "at", "is_line", "row_id"]
+    order = ["charge", time_line, "at", "is_line", "row_id"]
     marks = slice_by_sort(_marks(_repeated_charges(lines), window_hours * MICROS_PER_HOUR), order)
-
-    competes = F.col("is_line") & ~F.col("own_order")
-    rank = F.struct("charge", "at", F.bitwise_not("row_id").alias("not_id"), "purchase_order")
-    line, leader = F.when(competes, rank), F.col("leader")
-    other_order = leader.purchase_order != F.col("purchase_order")
-    led = with_preceding(marks, order, {"lines": F.col("is_line").cast("int")}, {"leader": line})
-    loser = F.when(competes & other_order, F.least(rank, leader))
-    ranked = with_preceding(led, order, maxima={"runner_up": loser})
-
-    nearest = F.when(other_order, leader).otherwise(F.col("runner_up"))
-    matches = ranked.groupBy("row_id").agg(
-        F.sum(-_signed("own_order", _signed("is_line", F.col("lines")))).alias("match_count"),
-        F.max(F.when(competes, F.bitwise_not(nearest.not_id))).alias("nearest_row_id"),
+    parts = union_all([_match_counts(marks, order), _nearest_matches(marks)])
+    matches = parts.groupBy("row_id").agg(
+        F.sum("match_count").alias("match_count"), F.max("nearest_row_id").alias("nearest_row_id")
     )
     return matches.where("match_count > 0")
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from auditloom.operators import joins
+from auditloom.operators import joins, ordering
 from auditloom.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
@@ -42,10 +42,11 @@ def strained_session(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="module")
 def strained(strained_session: SparkSession):
-    """The strained session, with a few dozen rows being enough to make a key busy."""
+    """The strained session, with a few dozen rows being enough to make a key busy or fill a slice."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "ROWS_PER_SALT", 10)
         patch.setattr(joins, "ROWS_PER_TILE_SIDE", 10)
+        patch.setattr(ordering, "SLICE_BITS", 4)
         yield strained_session
 
 

@@ -102,6 +102,12 @@ def test_rows_are_numbered_alike_with_and_without_gaps(spark, ids):
     assert rows_of(ordering.number_rows(rows), "sno", "row_id") == list(enumerate(sorted(ids)))
 
 
+def test_no_slice_is_large_even_if_all_rows_have_the_same_key(strained):
+    sliced = ordering.slice_by_sort(strained.range(500).selectExpr("id div 999 AS key"), ["key"])
+    assert max(size for _, size in sliced.groupBy(ordering.SLICE).count().collect()) == 2**ordering.SLICE_BITS
+    assert rows_of(ordering.serial_number(sliced.select("key"), ["key"]), "sno") == [(n,) for n in range(500)]
+
+
 def test_running_aggregates_continue_across_slices_within_a_group(strained):
     rows = [(key, at, at * 7 % 11) for at, key in enumerate(skewed_keys(400, 5))]
     table = constant_table(strained, rows, "key string, at int, amount bigint")

@@ -42,8 +42,9 @@ def spells_missing(
 @built_once
 def _cleaned(dtypes: tuple[tuple[str, str], ...], tokens: tuple[str, ...]) -> list[Column]:
     def clean(name: str, data_type: str) -> Column:
-        missing = spells_missing(name, data_type, tokens)
-        return as_column(name) if missing is None else F.when(~missing, as_column(name)).alias(name)
+        value, missing = as_column(name), spells_missing(name, data_type, tokens)
+        # "if" generates less code than "when", which counts in a table of forty columns.
+        return value if missing is None else F.call_function("if", missing, F.lit(None), value).alias(name)
 
     return [clean(name, data_type) for name, data_type in dtypes]
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.functions.columns import all_null, any_of, is_true, nth_of, row_sum
+from auditloom.functions.columns import all_null, any_of, is_true, nth_of
 
 
 @dataclass(frozen=True, eq=False)
@@ -115,7 +115,8 @@ class Suite:
 
     def recorded_in(self, bits: str) -> Suite:
         """The same row rules, answered from a column made by :meth:`broken_bits`."""
-        rules = [replace(rule, expect=F.bit_get(bits, F.lit(n)) == 0) for n, rule in enumerate(self.rules)]
+        flags = F.col(bits)
+        rules = [replace(rule, expect=flags.bitwiseAND(1 << n) == 0) for n, rule in enumerate(self.rules)]
         return Suite(self.name, rules)
 
     def numbers_in(self, bits: str) -> Column:
@@ -145,7 +146,7 @@ class Suite:
     @cached_property
     def _broken_bits(self) -> Column:
         bits = (F.shiftleft(rule.broken.cast("bigint"), n) for n, rule in enumerate(self.rules))
-        return row_sum(bits)
+        return reduce(lambda lower, bit: lower.bitwiseOR(bit), bits)
 
     @cached_property
     def _numbers_if_broken(self) -> list[Column]:

@@ -27,11 +27,13 @@ IDENTITY_COLUMNS = ("empl_id", "company_description", *CONTACT_COLUMNS, "date_of
 
 def explain_salary_gaps(payroll: DataFrame) -> DataFrame:
     """For each row whose salary does not reconcile: the ``gap`` and its likeliest ``cause``."""
+    amounts = payroll.withColumns(
+        {"gap": F.col("gross_salary") - row_sum(SALARY_COMPONENTS), "parts": F.array(*SALARY_COMPONENTS)}
+    )
     # Exploding keeps the rule out of a filter, which would repeat the cleaning of every column.
-    failing = row_failures(payroll, row_suite().only(["HR1"]), ["row_id", *SALARY_COMPONENTS, "gross_salary"])
-    failing = failing.withColumn("gap", F.col("gross_salary") - row_sum(SALARY_COMPONENTS))
+    failing = row_failures(amounts, row_suite().only(["HR1"]), ["row_id", "gap", "parts"])
     gap = F.when(F.abs("gap") < float("inf"), F.col("gap"))
-    closes_gap = F.transform(F.array(*SALARY_COMPONENTS), lambda part: F.abs(gap + part) < HALF_A_CENT)
+    closes_gap = F.transform("parts", lambda part: F.abs(gap + part) < HALF_A_CENT)
     left_out = F.get(F.lit(list(SALARY_COMPONENTS)), F.array_position(closes_gap, True).cast("int") - 1)
     sized = failing.select(
         "row_id", gap.alias("gap"), F.when(F.abs(gap) >= 1, left_out).alias("component")

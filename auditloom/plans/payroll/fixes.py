@@ -14,7 +14,7 @@ from auditloom.functions.cells import null_if_missing
 from auditloom.functions.columns import first_case, is_true, row_sum
 from auditloom.operators.joins import enrich
 from auditloom.plans.loads import split_into_loads
-from auditloom.plans.payroll.audit import payroll_suite, payroll_units
+from auditloom.plans.payroll.audit import employee_suite, payroll_suite, payroll_units, row_suite
 from auditloom.session import run_concurrently
 from auditloom.sources.batches import KeyedTable
 from auditloom.sources.folders import output_folder, stage
@@ -130,16 +130,18 @@ def compare_audits(before: DataFrame, after: DataFrame) -> DataFrame:
 
     def broken(payroll: DataFrame, name: str) -> DataFrame:
         rows = payroll_units(payroll)
-        return rows.select("row_id", suite.broken_numbers(rows).alias(name))
+        of_employee = F.shiftleft(employee_suite().broken_bits(rows), len(row_suite().rules))
+        return rows.select("row_id", of_employee.bitwiseOR(F.col("broken_bits")).alias(name))
 
-    was, now = (F.coalesce(name, F.array()) for name in ("was", "now"))
     both = broken(before, "was").join(broken(after, "now"), "row_id", "full")
-    either = both.withColumn("rule_no", F.explode(F.array_union(was, now)))
+    ever = both.withColumn("ever", F.zeroifnull("was").bitwiseOR(F.zeroifnull("now")))
+    either = ever.where("ever != 0").withColumn("rule_no", F.explode(suite.numbers_in("ever")))
+    was_broken, is_broken = (F.bit_get(name, F.col("rule_no") - 1) == 1 for name in ("was", "now"))
     outcome = first_case(
         (F.col("now").isNull(), "row_deleted"),
-        (~F.array_contains(was, F.col("rule_no")), "introduced"),
-        (F.array_contains(now, F.col("rule_no")), "persisting"),
-        otherwise="resolved",
+        (~is_broken, "resolved"),
+        (was_broken, "persisting"),
+        otherwise="introduced",
     )
     return either.select("row_id", suite.names["rule_id"].alias("rule_id"), outcome.alias("outcome"))
 

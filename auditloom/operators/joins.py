@@ -75,11 +75,13 @@ def enrich(
     on: Sequence[str],
     how: str = "left",
     spread_by: Sequence[ColumnOrName] = ("row_id",),
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``facts``, which has one row, or a few, per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``spread_by`` names columns that
-    differ between the rows of one key.
+    differ between the rows of one key. If a column of ``facts`` already tells how many rows each key
+    has, name it as ``counted_in``, which saves a pass over ``rows``.
 
     Facts that are small enough for Spark to broadcast need no salt, since ``rows`` is then not
     shuffled at all. Spark takes an aggregate to be as large as its input, so facts that seem too
@@ -91,8 +93,9 @@ def enrich(
     if _estimated_bytes(facts) <= limit:
         return null_safe_join(rows, facts, on, how)
     most = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*map(as_column, on)).alias("_key_hash")).agg(
-        _parts(F.count("*"), ROWS_PER_SALT, most).alias("_salts")
+    counted, size = (facts, F.sum(counted_in)) if counted_in else (rows, F.count("*"))
+    sizes = counted.groupBy(F.xxhash64(*map(as_column, on)).alias("_key_hash")).agg(
+        _parts(size, ROWS_PER_SALT, most).alias("_salts")
     )
     busy = _busiest(sizes, F.col("_salts"))
     salted = _with_parts(rows, on, busy).withColumn("_salt", _own_part(spread_by, "_salts"))

@@ -117,7 +117,7 @@ def _exchange(neighbours: DataFrame, class_of: np.ndarray, transitions: np.ndarr
         own_classes, own_counts, classes = class_of.copy(), transitions.copy(), len(transitions)
         for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
             unit, side, other, counts = _unpacked(block, len(class_of))
-            firsts = np.flatnonzero(arrays.opens_run(unit))
+            firsts = np.flatnonzero(arrays.opens_run(unit) & (unit > 0))
             for moving, pairs in zip(unit[firsts], map(slice, firsts, [*firsts[1:], None])):
                 # While it moves, the unit is a class of its own, after the others.
                 home, own_classes[moving] = own_classes[moving], classes

@@ -35,6 +35,7 @@ _CONTAINER_TAGS = frozenset("article body center div form main section td".split
 
 _CLASS_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LINK_LIST_SHARE = 0.7
+_HEADLINE_CHARS = 300
 _DECLARED_ARTICLE_WEIGHT = 4
 
 
@@ -82,6 +83,8 @@ def composite_density(block: Block, body: Block) -> float:
 def _is_furniture(block: Block, body: Block) -> bool:
     marks = _FURNITURE_WORDS.intersection(map(str.lower, _CLASS_WORDS.findall(block.names)))
     marks |= _FURNITURE_TAGS & {block.tag}
+    # By the HTML standard, an article within another is a comment on it or the like.
+    marks |= {"comment"} if block.tag == "article" and block.parent.in_article else set()
     if not marks or block.holds_main:
         return False
     # A wrapper such as <div class="with-sidebar"> holds the article, and so may an article's header.
@@ -95,13 +98,20 @@ def _cut_furniture(body: Block) -> None:
 
 
 def _is_headline(block: Block) -> bool:
-    return block.holds_headline and (block.tag in ("h1", "header", "hgroup") or block.tags <= 2)
+    """An ``h1``, or a short wrapper around one that is not the site's name and menu."""
+    is_wrapper = block.chars < _HEADLINE_CHARS and 2 * block.link_chars < block.chars
+    return block.tag == "h1" or (block.holds_headline and is_wrapper)
 
 
 def _has_headline(block: Block) -> bool:
     return block.parent is not None and len(block.children) > 1 and any(map(_is_headline, block.children))
 
 
+def _is_prose(block: Block) -> bool:
+    """Whether a block holds its paragraphs itself. Teasers and comments each have a box of their own."""
+    return 2 * sum(child.chars for child in block.children if child.tag in _CONTAINER_TAGS) <= block.chars
+
+
 def _article_around(core: Block, density: dict[Block, float]) -> list[Block]:
     """The core and the branches that belong with it, in the order of the page."""
     path = [core]
@@ -110,16 +120,18 @@ def _article_around(core: Block, density: dict[Block, float]) -> list[Block]:
     threshold = min(density[block] for block in path)
     parts = [core]
     for inner, outer in zip(path, path[1:]):
-        if inner.tag == "article":
+        if inner.tag == "article" or (_has_headline(inner) and not inner.in_article):
             break
-        declared = outer.in_article or _has_headline(outer)
+        is_titled = _has_headline(outer)
 
         def belongs(branch: Block) -> bool:
-            dense = density.get(branch, -1) >= threshold
+            if outer.in_article or branch.tag == "h1":
+                return True
+            dense = density.get(branch, -1) >= threshold and _is_prose(branch)
             alike = (branch.tag, branch.names) == (inner.tag, inner.names)
-            if declared:
-                return dense or alike or outer.in_article or branch.tag != "div" or _is_headline(branch)
-            return (dense and alike) or branch.tag == "h1"
+            if is_titled:
+                return dense or branch.tag not in _CONTAINER_TAGS or _is_headline(branch) or (alike and _is_prose(branch))
+            return dense and alike
 
         place = outer.children.index(inner)
         before, after = outer.children[:place], outer.children[place + 1 :]
@@ -128,8 +140,8 @@ def _article_around(core: Block, density: dict[Block, float]) -> list[Block]:
 
 
 def _is_link_list(block: Block) -> bool:
-    is_list = block.tag in ("body", "div", "ol", "section", "table", "ul") and not block.holds_headline
-    return is_list and block.links > 1 and block.link_chars > _LINK_LIST_SHARE * block.chars
+    is_box = block.tag in ("body", "div", "ol", "section", "table", "ul") and not block.holds_headline
+    return is_box and block.link_chars > _LINK_LIST_SHARE * block.chars
 
 
 def _lines(part: Block) -> Iterator[str]:

@@ -158,5 +158,5 @@ def likelihood_gains(transitions: np.ndarray, after: np.ndarray, before: np.ndar
         + _growth(transitions[leaders].T, before[leaders]).sum(axis=1)
         + _growth(within + after, before + itself)
         - _growth(within, before)
-        - 2 * _growth(transitions.sum(axis=1), after.sum() + itself)
+        - 2 * _growth(transitions.sum(axis=1) + before, after.sum() + itself)
     )

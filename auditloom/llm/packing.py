@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.llm.arrays import Batches, as_binary, slices
-from auditloom.llm.steps import ids_and_texts, parts_for, store
+from auditloom.llm.steps import ids_and_texts, parts_for, store, store_numbered
 from auditloom.llm.token_ids import BatchEncoder
 from auditloom.operators.frames import constant_table
+from auditloom.operators.joins import enrich
 
 ID_BYTES = 4
 
@@ -113,10 +114,10 @@ def fill_sequences(pieces: DataFrame, pieces_per_worker: int = 50_000, seed: int
     ``pieces`` comes from :func:`cut_into_pieces`. Further columns travel through one shuffle, so drop
     ``ids`` or reduce them to a digest if only the plan is wanted. A class gets as many workers as its
     size needs, and each leaves at most one sequence unfilled. Pieces are dealt and ordered by a seeded
-    hash, so reruns agree. Equal pieces take turns, which keeps copies out of one sequence.
+    hash, so reruns agree. Equal pieces are drawn one by one, so that copies seldom share a sequence.
     """
-    drawn = F.xxhash64(F.lit(seed), *pieces.columns)
-    pieces = store(pieces.select(F.struct("*").alias("piece"), "per_sequence", drawn.alias("draw")))
+    drawn = F.xxhash64(F.lit(seed), *pieces.columns).alias("draw")
+    pieces = store_numbered(pieces.select(F.struct("*").alias("piece"), "per_sequence", drawn), "number")
     crews, workers = [], 0
     # There is one row per class, and so fewer than a sequence has tokens.
     for per_sequence, size in sorted(pieces.groupBy("per_sequence").count().collect()):
@@ -124,14 +125,14 @@ def fill_sequences(pieces: DataFrame, pieces_per_worker: int = 50_000, seed: int
         workers += crews[-1][-1]
     crew = constant_table(pieces.sparkSession, crews, "per_sequence bigint, first bigint, workers bigint")
 
-    copies = pieces.groupBy("piece", "per_sequence", "draw").count()
-    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     dealt = (
-        numbered.withColumn("draw", F.xxhash64("draw", "copy"))
+        _with_copies_apart(pieces, pieces_per_worker)
         .join(F.broadcast(crew), "per_sequence")
         .withColumn("worker", F.col("first") + F.pmod("draw", "workers"))
+        .repartition("worker")
+        .withColumn("copy", F.row_number().over(Window.partitionBy("worker", "draw").orderBy("piece.doc_id")))
     )
-    turn = Window.partitionBy("worker").orderBy("draw", "piece.doc_id", "piece.start")
+    turn = Window.partitionBy("worker").orderBy(F.xxhash64("draw", "copy"))
     ranked = dealt.withColumn("turn", F.row_number().over(turn) - 1)
     binned = ranked.withColumn("bin", F.expr("turn div per_sequence"))
     filled = F.sum("piece.length").over(Window.partitionBy("worker", "bin").orderBy("turn"))
@@ -143,6 +144,18 @@ def fill_sequences(pieces: DataFrame, pieces_per_worker: int = 50_000, seed: int
     return binned.select(placed.alias("piece")).select("piece.*")
 
 
+def _with_copies_apart(pieces: DataFrame, most: int) -> DataFrame:
+    """Draw anew for each copy of a piece that repeats more often than one worker should take."""
+    crowded = store(pieces.groupBy("draw").count().where(F.col("count") > most))
+    if crowded.isEmpty():
+        return pieces
+    copies, others = (
+        enrich(pieces, crowded, ["draw"], how, ["number"], "count").drop("number") for how in ("left_semi", "left_anti")
+    )
+    numbered = copies.groupBy(copies.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return others.unionByName(numbered.withColumn("draw", F.xxhash64("draw", "copy")).select(others.columns))
+
+
 def assemble_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``ids``, padded to ``capacity``, and the ``lengths`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))

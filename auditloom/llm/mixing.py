@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm.apportionment import capped_shares, sainte_lague
 from auditloom.llm.steps import store, stored_step, text_or_empty
-from auditloom.operators.joins import enrich, null_safe_join
+from auditloom.operators.joins import enrich
 from auditloom.operators.ordering import serial_number
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -60,17 +60,15 @@ def mix_sources(
         )
     )
     sources = _source_quotas(sized, weights, share, max_repeats, block_words)
-    sharded = enrich(sized, sources, ["source"], spread_by=["draw"], counted_in="docs").withColumn(
-        "shard", F.pmod("draw", F.ceil(F.col("docs") / docs_per_shard))
-    )
-    quotas = _shard_quotas(sharded)
+    shard = F.struct("source", F.pmod("draw", F.ceil(F.col("docs") / docs_per_shard)).alias("number"))
+    sharded = enrich(sized, sources, ["source"], spread_by=["draw"], counted_in="docs").withColumn("shard", shard)
 
-    line = Window.partitionBy("source", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    line = Window.partitionBy("shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     quota = F.least(F.col("blocks") * block_words, F.col("shard_size") * max_repeats)
     lap = F.greatest("shard_size", F.lit(1))
     last_lap = F.greatest(quota % lap - F.zeroifnull(F.sum("size").over(line)), F.lit(0))
     taken = F.call_function("div", quota, lap) * F.col("size") + F.least(last_lap, "size")
-    mixed = null_safe_join(sharded, quotas, ["source", "shard"], "inner").withColumn("taken", taken)
+    mixed = sharded.join(_shard_quotas(sharded), "shard").withColumn("taken", taken)
 
     row = F.col("row")
     for name in ("size", "source_size", "target", "taken"):
@@ -109,7 +107,7 @@ def _source_quotas(
 def _shard_quotas(sharded: DataFrame) -> DataFrame:
     shards = store(sharded.groupBy("source", "shard", "house_seats").agg(F.sum("size").alias("votes")))
     elected = sainte_lague(shards, "shard", house=["source"])
-    return elected.select("source", "shard", F.col("votes").alias("shard_size"), F.col("seats").alias("blocks"))
+    return elected.select("shard", F.col("votes").alias("shard_size"), F.col("seats").alias("blocks"))
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:

@@ -3,8 +3,8 @@
 Equal strings end their first phrase at the same trigger, so the suffix array falls apart into
 independent shards by trigger; see :mod:`auditloom.llm.phrases`.
 
-1. Hashes of triggers are exchanged, to find those that occur in several documents. Text around any
-   other trigger is unique, and is never sorted.
+1. Hashes of triggers are exchanged, to find those that occur in several different texts. Text around
+   any other trigger is never sorted, and neither is a later copy of a whole text.
 2. The phrases at shared triggers are made distinct, each with the first document that has it. A
    passage that is repeated a million times shrinks to one copy here, mostly before the shuffle.
 3. Each shard sorts its suffixes, and tells each document which of its strings it is the first to have.
@@ -21,9 +21,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import is_true
 from auditloom.llm import arrays
 from auditloom.llm.phrases import Parse, first_seen, parse, trigger_bytes
 from auditloom.llm.steps import ids_and_texts, parts_for, store, stored_step
@@ -36,6 +37,7 @@ HOT_COUNT, HOT_SAMPLE = 8, 128
 MAX_HOT_TRIGGERS = 1 << 20
 
 _GROUPS_PER_PARTITION = 4
+_CONTEXTS = "context binary, head bigint, hot_digest bigint, doc_id bigint"
 _CLEANED = "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, length: bigint>>"
 
 
@@ -55,8 +57,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = ids_and_texts(docs)
     identified = texts.where("doc_id IS NOT NULL")
     hot = _hot_triggers(identified, length)
-    notes = _notes(identified, hot, length)
-    return texts.join(notes, "doc_id", "left").mapInArrow(_cutter(hot, length), _CLEANED)
+    return _beside(texts, _notes(identified, hot, length)).mapInArrow(_cutter(hot, length), _CLEANED)
+
+
+def _beside(texts: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each text with the notes on its document, and whether it ``is_copy`` of an earlier text."""
+    is_copy = F.isnotnull("doc_id") & ~is_true(F.array_contains("originals", F.xxhash64("text")))
+    return texts.join(notes, "doc_id", "left").withColumn("is_copy", is_copy).drop("originals")
 
 
 def _parsed(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, Parse]]:
@@ -84,42 +91,59 @@ def _groups(rows: DataFrame, amount: int | None, per_group: int) -> int:
 
 @stored_step
 def _notes(texts: DataFrame, hot: np.ndarray, length: int) -> DataFrame:
-    """Per document: its shared ``triggers``, and for the ``digests`` of contexts the strings it has ``first``."""
-    shared = store(_shared_triggers(texts, hot, length))
-    found = texts.join(shared, "doc_id", "left").mapInArrow(
-        _context_lister(hot, length), "context binary, head bigint, digest bigint, hot boolean, doc_id bigint"
-    )
-    contexts = store(found.groupBy("digest", "context", "head", "hot").agg(F.min("doc_id").alias("doc_id")))
-    claims = _sort_shards(contexts.where("NOT hot"), length).union(_spread_hot(contexts.where("hot"), length))
+    """:func:`_originals`, and for the ``digests`` of a document's contexts the strings that it has ``first``."""
+    originals = _originals(texts, hot, length)
+    found = _beside(texts, originals).mapInArrow(_context_lister(hot, length), _CONTEXTS)
+    contexts = store(found.groupBy("context", "head", "hot_digest").agg(F.min("doc_id").alias("doc_id")))
+    is_hot = F.isnotnull("hot_digest")
+    claims = _sort_shards(contexts.where(~is_hot), length).union(_spread_hot(contexts.where(is_hot), length))
     gathered = claims.groupBy("doc_id").agg(F.collect_list(F.struct("digests", "first")).alias("claims"))
     lists = [F.flatten(f"claims.{name}").alias(name) for name in ("digests", "first")]
-    return shared.join(gathered.select("doc_id", *lists), "doc_id", "full")
+    return originals.join(gathered.select("doc_id", *lists), "doc_id", "left")
+
+
+@stored_step
+def _originals(texts: DataFrame, hot: np.ndarray, length: int) -> DataFrame:
+    """Per document: hashes of its ``originals``, the texts that it is the first to have, and their shared ``triggers``."""
+    alike = [F.sha2("text", 256), F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size")]
+    counted = texts.groupBy(*alike).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    firsts = store(counted.select("doc_id", "text_hash", F.expr("size * copies").alias("size")))
+    buckets = _groups(texts, firsts.agg(F.sum("size")).first()[0], TEXT_PER_BUCKET)
+    return (
+        firsts.join(_shared_triggers(texts, hot, length, buckets), "text_hash", "left")
+        .groupBy("doc_id")
+        .agg(F.collect_list("text_hash").alias("originals"), _joined_lists("triggers"))
+    )
+
+
+def _joined_lists(name: str) -> Column:
+    return F.flatten(F.collect_list(name)).alias(name)
 
 
-def _shared_triggers(texts: DataFrame, hot: np.ndarray, length: int) -> DataFrame:
-    """Per document, the ``triggers`` that another one has too. Hot ones are taken to be shared anyway."""
-    buckets = _groups(texts, texts.agg(F.sum(F.octet_length("text"))).first()[0], TEXT_PER_BUCKET)
+def _shared_triggers(texts: DataFrame, hot: np.ndarray, length: int, buckets: int) -> DataFrame:
+    """Per ``text_hash``, the ``triggers`` that another text has too. Hot ones are taken to be shared anyway."""
 
     def deal(batches: arrays.Batches) -> arrays.Batches:
         for batch in arrays.slices(batches):
             for _, found in _parsed(batch, length):
                 cold = ~_among(found.trigger, hot)
-                trigger, doc_id = found.trigger[cold], batch["doc_id"].to_numpy()[found.row[cold]]
+                trigger, holder = found.trigger[cold], batch["text_hash"].to_numpy()[found.row[cold]]
                 bucket = (trigger % buckets).astype(np.min_scalar_type(buckets))
-                yield _lists_by("bucket", bucket, triggers=trigger.view(np.int64), doc_ids=doc_id)
+                yield _lists_by("bucket", bucket, triggers=trigger.view(np.int64), holders=holder)
 
     def find_shared(bucket: pa.Table) -> pa.Table:
-        trigger, doc_id = (pc.list_flatten(bucket[name]).to_numpy() for name in ("triggers", "doc_ids"))
+        trigger, holder = (pc.list_flatten(bucket[name]).to_numpy() for name in ("triggers", "holders"))
         order = np.argsort(trigger)
-        trigger, doc_id = trigger[order], doc_id[order]
-        opens, is_new = arrays.opens_run(trigger), arrays.opens_run(trigger, doc_id)
+        trigger, holder = trigger[order], holder[order]
+        opens, is_new = arrays.opens_run(trigger), arrays.opens_run(trigger, holder)
         run = np.cumsum(opens) - 1
         shared = is_new & (np.bincount(run[is_new]) > 1)[run]
-        return pa.table(_lists_by("doc_id", doc_id[shared], triggers=trigger[shared]))
+        return pa.table(_lists_by("text_hash", holder[shared], triggers=trigger[shared]))
 
-    dealt = texts.mapInArrow(deal, "bucket bigint, triggers array<bigint>, doc_ids array<bigint>")
-    shared = dealt.groupBy("bucket").applyInArrow(find_shared, "doc_id bigint, triggers array<bigint>")
-    return shared.groupBy("doc_id").agg(F.flatten(F.collect_list("triggers")).alias("triggers"))
+    hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
+    dealt = hashed.mapInArrow(deal, "bucket bigint, triggers array<bigint>, holders array<bigint>")
+    shared = dealt.groupBy("bucket").applyInArrow(find_shared, "text_hash bigint, triggers array<bigint>")
+    return shared.groupBy("text_hash").agg(_joined_lists("triggers"))
 
 
 def _lists_by(name: str, key: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -146,10 +170,10 @@ def _place_in_row(lists: pa.Array, row: np.ndarray, hashes: np.ndarray) -> np.nd
 
 
 def _at_shared_triggers(batch: pa.RecordBatch, hot: np.ndarray, length: int) -> Iterator[tuple[int, Parse]]:
-    has_id = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+    is_original = pc.and_not(batch["doc_id"].is_valid(), batch["is_copy"]).to_numpy(zero_copy_only=False)
     for base, found in _parsed(batch, length):
         listed = _place_in_row(batch["triggers"], found.row, found.trigger) >= 0
-        yield base, found.only(has_id[found.row] & (listed | _among(found.trigger, hot)))
+        yield base, found.only(is_original[found.row] & (listed | _among(found.trigger, hot)))
 
 
 def _context_lister(hot: np.ndarray, length: int):
@@ -160,8 +184,7 @@ def _context_lister(hot: np.ndarray, length: int):
                     {
                         "context": arrays.as_binary(found.data[arrays.ranges(found.start, found.size)], found.size),
                         "head": found.head,
-                        "digest": found.digests().view(np.int64),
-                        "hot": _among(found.trigger, hot),
+                        "hot_digest": pa.array(found.digests().view(np.int64), mask=~_among(found.trigger, hot)),
                         "doc_id": batch["doc_id"].take(found.row),
                     }
                 )
@@ -171,14 +194,16 @@ def _context_lister(hot: np.ndarray, length: int):
 
 def _sort_shards(contexts: DataFrame, length: int) -> DataFrame:
     def sort(shard: pa.Table) -> pa.Table:
-        head, digest, doc_id = (shard[name].to_numpy() for name in ("head", "digest", "doc_id"))
-        first = first_seen(shard["context"].combine_chunks(), head, doc_id, length)
+        own, doc_id = shard["context"].combine_chunks(), shard["doc_id"].to_numpy()
+        first = first_seen(own, shard["head"].to_numpy(), doc_id, length)
+        data, offsets = arrays.flat_bytes(own)
+        digest = arrays.hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
         some = first != 0
         return pa.table(_lists_by("doc_id", doc_id[some], digests=digest[some], first=first[some]))
 
     trigger = F.substring("context", F.col("head").cast("int") + 1, trigger_bytes(length))
     shard = F.pmod(F.xxhash64(trigger), F.lit(_groups(contexts, contexts.count(), CONTEXTS_PER_SHARD)))
-    shards = contexts.drop("hot").withColumn("shard", shard).groupBy("shard")
+    shards = contexts.drop("hot_digest").withColumn("shard", shard).groupBy("shard")
     return shards.applyInArrow(sort, "doc_id bigint, digests array<bigint>, first array<bigint>")
 
 
@@ -188,11 +213,11 @@ def _spread_hot(contexts: DataFrame, length: int) -> DataFrame:
     strings = contexts.withColumn("offset", offsets).select(
         F.substring("context", F.col("offset") + 1, length).alias("string"),
         "doc_id",
-        F.struct("digest", F.expr("shiftleft(1L, offset)").alias("bit")).alias("claim"),
+        F.struct("hot_digest", F.expr("shiftleft(1L, offset)").alias("bit")).alias("claim"),
     )
     per_document = strings.groupBy("string", "doc_id").agg(F.collect_list("claim").alias("claims"))
     earliest = per_document.groupBy("string").agg(F.min(F.struct("doc_id", "claims")).alias("earliest"))
-    return earliest.select("earliest.doc_id", "earliest.claims.digest", "earliest.claims.bit")
+    return earliest.select("earliest.doc_id", "earliest.claims.hot_digest", "earliest.claims.bit")
 
 
 def _cutter(hot: np.ndarray, length: int):
@@ -219,8 +244,10 @@ def _cutter(hot: np.ndarray, length: int):
                 step = min(reach, length - reach)
                 covered[step:] |= covered[:-step].copy()
                 reach += step
+            sizes = np.diff(offsets)
+            covered |= np.repeat(batch["is_copy"].to_numpy(zero_copy_only=False) & (sizes >= length), sizes)
             starts, lengths, spans = arrays.runs_within(covered, offsets)
-            row, sizes = np.repeat(np.arange(batch.num_rows), spans), np.diff(offsets)
+            row = np.repeat(np.arange(batch.num_rows), spans)
             removed = pa.StructArray.from_arrays([starts - offsets[row], lengths], ["start", "length"])
             lost = np.bincount(row, lengths, batch.num_rows).astype(np.int64)
             yield pa.record_batch(

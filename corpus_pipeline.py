@@ -11,6 +11,8 @@ unless a stage says otherwise, and an empty table gives an empty one.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from auditloom.llm.lines import dedup_lines
 from auditloom.llm.minhash import drop_near_duplicates
 from auditloom.llm.mixing import mix_sources, take_mix
 from auditloom.llm.packing import cut_into_pieces, fill_sequences
-from auditloom.llm.steps import store
+from auditloom.llm.steps import stored_step
 from auditloom.llm.toxicity import train_toxicity
 from auditloom.sources.tables import read_table
 
@@ -72,5 +74,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        docs = store(apply_stage(spark, docs, sf_dir))
+        docs = stored_step(partial(apply_stage, spark))(docs, sf_dir)
     return docs

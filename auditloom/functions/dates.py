@@ -55,3 +55,8 @@ def month_label(moment: ColumnOrName) -> Column:
 def week_start(moment: ColumnOrName) -> Column:
     """The Monday on or before the moment."""
     return F.trunc(as_column(moment).cast("date"), "week")
+
+
+def is_before(column: ColumnOrName, moment: date) -> Column:
+    """True where a timestamp lies before a moment, or before the start of a day."""
+    return as_column(column) < F.lit(moment.isoformat()).cast("timestamp_ntz")

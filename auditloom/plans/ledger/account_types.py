@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import first_case, row_sum
+from auditloom.functions.dates import is_before
 from auditloom.operators.joins import enrich
 from auditloom.plans.ledger.audit import ACCOUNT_TYPES, ledger_suite
-from auditloom.plans.loads import is_before
 from auditloom.sources.folders import output_folder, write_table
 from auditloom.sources.sheets import TRIAL_BALANCE
 from auditloom.sources.tables import read_sheet

@@ -28,6 +28,11 @@ def _below_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORTS_TABLE).where("line_no != 1")
 
 
+def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines below the headers, each with its ``status`` and typed fields."""
+    return parse_csv_lines(_below_header(spark, data_dir), "line_text", EXPORT_FIELDS)
+
+
 def load_ledger_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -36,7 +41,7 @@ def load_ledger_exports(
     One pass writes both: under ``<output_dir>/ledger_lines`` they are ``destination=loaded`` and
     ``destination=quarantine``.
     """
-    parsed = parse_csv_lines(_below_header(spark, data_dir), "line_text", EXPORT_FIELDS)
+    parsed = parsed_exports(spark, data_dir)
     is_loaded = F.col("status") == LOADED
     routed = parsed.withColumns(
         {

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from auditloom.operators.keys import dedupe_rows
 from auditloom.operators.summaries import first_error_counts
 from auditloom.operators.validation import annotate_first
-from auditloom.plans.loads import DEFAULT_CUTOFFS, split_into_loads
-from auditloom.plans.payments.audit import PAYMENT_KEY, payment_suite, with_days_and_term, with_delay
+from auditloom.plans.payments.audit import (
+    PAYMENT_DATES,
+    PAYMENT_FIELDS,
+    PAYMENT_KEY,
+    payment_suite,
+    with_days_and_term,
+    with_delay,
+)
 from auditloom.sources.batches import KeyedTable
 from auditloom.sources.folders import output_folder, stage, staging_scope
+from auditloom.sources.intake import DEFAULT_CUTOFFS, Intake
 from auditloom.sources.sheets import VENDOR_PAYMENTS
-from auditloom.sources.tables import read_sheet
+from auditloom.sources.tables import arriving_sheet
 
 
 class PaymentReport:
@@ -28,6 +35,7 @@ class PaymentReport:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.intake = Intake(spark, f"{folder}/payment_intake")
         self.payments = KeyedTable(spark, f"{folder}/payment_report", PAYMENT_KEY)
         self.counts = KeyedTable(spark, f"{folder}/payment_error_counts", ["error"])
 
@@ -35,7 +43,7 @@ class PaymentReport:
         """Take in one load. Repeating it, or resuming it after a stop, changes nothing."""
         if self.counts.has(name):
             return
-        load_no = len(self.payments.batches(before=name))
+        load_no = self.payments.number_of(name)
         if not self.payments.has(name):
             with staging_scope(lines.sparkSession):
                 merged = with_days_and_term(self._merged(lines, load_no))
@@ -66,13 +74,12 @@ def incremental_payment_audit(
 ) -> DataFrame:
     """Merge each load of invoice lines into the stored payment report, and return the report.
 
-    The loads are the rows that arrived between the ``cutoffs``. The report ends as if all had come at
-    once; ``line_count`` is the number of lines that a payment stands for.
+    The loads are the lines that no earlier run has taken in, divided at the ``cutoffs``. The report
+    ends as if all had come at once; ``line_count`` is the number of lines that a payment stands for.
     """
     report = PaymentReport(spark, output_folder(spark, output_dir))
-    lines = read_sheet(spark, data_dir, VENDOR_PAYMENTS)
-    for name, load in split_into_loads(lines, cutoffs, report.payments.names()).items():
-        report.merge(name, load)
+    lines = arriving_sheet(spark, data_dir, VENDOR_PAYMENTS).select(*PAYMENT_FIELDS, *PAYMENT_DATES)
+    report.intake.take_in(lines, report.merge, cutoffs)
     return report.payments.read().select(
         "row_id", "payment_delays", "rule_id", "error", "line_count", "last_loaded_at"
     )

@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditloom.functions.dates import is_before
 from auditloom.functions.text import compact_key, name_form
 from auditloom.operators.joins import enrich
-from auditloom.plans.loads import is_before
 from auditloom.plans.payments.audit import with_days_and_term, with_delay
 from auditloom.sources.folders import output_folder, stage, write_table
 from auditloom.sources.sheets import VENDOR_PAYMENTS

@@ -1,7 +1,7 @@
 """Applying the clerks' corrections to payroll.
 
 Fixes arrive at least once and in any order. So each corrected cell remembers the fix that set it,
-and a deleted row stays behind with a mark. Merging is then a maximum per cell: an older fix never
+and a deleted row leaves its id and a mark. Merging is then a maximum per cell: an older fix never
 undoes a newer one, and applying a fix again changes nothing.
 """
 
@@ -11,18 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.cells import null_if_missing
-from auditloom.functions.columns import first_case, is_true, row_sum
+from auditloom.functions.columns import any_of, first_case, is_true, row_sum
 from auditloom.operators.joins import enrich
-from auditloom.plans.loads import split_into_loads
 from auditloom.plans.payroll.audit import employee_suite, payroll_suite, payroll_units, row_suite
-from auditloom.session import run_concurrently
 from auditloom.sources.batches import KeyedTable
 from auditloom.sources.folders import output_folder, stage
+from auditloom.sources.intake import Intake
 from auditloom.sources.sheets import CONTACT_COLUMNS, PAYROLL
-from auditloom.sources.tables import read_sheet, read_table
+from auditloom.sources.tables import arriving_sheet, arriving_table, read_sheet, read_table
 
 FIXES_TABLE = "payroll_fixes"
 
+_ID_RANGES = 16
 _FIX = "struct<fixed_at: timestamp_ntz, fix_id: bigint, new_value: string>"
 
 
@@ -64,36 +64,43 @@ def apply_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
     return rows.join(edits, "row_id", "left").withColumns(changes).select(*rows.columns)
 
 
+def _erased(rows: DataFrame) -> DataFrame:
+    """Nothing personal is stored of a deleted row."""
+    personal = [name for name in rows.columns if name not in ("row_id", "deleted")]
+    return rows.withColumns({name: F.when(~F.col("deleted"), F.col(name)) for name in personal})
+
+
 class FixedPayroll:
-    """A stored copy of payroll that takes corrections, beside the fixes that could not apply."""
+    """A stored copy of payroll that takes corrections, beside the fixes that could not apply.
+
+    A fix that comes before its row waits among those, and applies when the row arrives.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+        self.intake = Intake(spark, f"{folder}/fixed_payroll_intake")
         self.rows = KeyedTable(spark, f"{folder}/fixed_payroll", ["row_id"])
         self.rejected = KeyedTable(spark, f"{folder}/rejected_fixes", ["fix_id"])
 
-    def take_in(self, payroll: DataFrame) -> dict[str, DataFrame]:
-        """Copy the payroll rows that have arrived since the last time. Returns all loads so far."""
-        loads = split_into_loads(payroll, cutoffs=(), begun=self.rows.names())
-        for name in sorted(loads.keys() - self.rows.names()):
-            self.rows.upsert(name, unfixed(loads[name]))
-        return loads
+    def add_rows(self, name: str, payroll: DataFrame) -> DataFrame:
+        """Store new payroll rows, and return them as they are stored."""
+        rows = unfixed(payroll)
+        if self.rejected.batches(before=name):
+            strays = self.rejected.read(before=name).where(F.col("reason") == "unknown_row")
+            waiting = stage(strays.join(payroll, "row_id", "left_semi").select(strays.columns))
+            self.rejected.upsert(name, waiting.limit(0), remove=waiting)
+            rows = _erased(apply_edits(rows, edits_per_row(waiting)))
+        self.rows.upsert(name, rows)
+        return rows
 
     def merge(self, name: str, fixes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply a batch of fixes. Returns the rows that it touches, before and after."""
+        name = f"fixes-{name}"
         edits = stage(edits_per_row(fixes))
-        # Clerks mostly correct recent rows, so these bounds spare reading the older ones.
-        bounds = F.col("row_id").between(*edits.agg(F.min("row_id"), F.max("row_id")).first())
-        before = stage(self.rows.lookup(edits.select("row_id"), before=name, bounds=bounds))
-        after = apply_edits(before, edits)
-        strays = edits.join(before, "row_id", "left_anti")
-        # A fix that once had no row may have one by now.
-        tried_again = self.rejected.lookup(fixes.select("fix_id").distinct())
-        run_concurrently(
-            self.spark,
-            lambda: self.rows.upsert(name, after),
-            lambda: self.rejected.upsert(name, _rejected(fixes, strays), remove=tried_again),
-        )
+        before = stage(self.rows.lookup(edits.select("row_id"), before=name, bounds=_around_rows_of(edits)))
+        after = _erased(apply_edits(before, edits))
+        # In this order, a fix is found by its row even if that arrives between a stop and the repeat.
+        self.rejected.upsert(name, rejected_fixes(fixes, edits.join(before, "row_id", "left_anti")))
+        self.rows.upsert(name, after)
         return before, after
 
     def read(self) -> DataFrame:
@@ -104,7 +111,16 @@ class FixedPayroll:
         return remaining.withColumn("cells_set", cells_set).drop(*stamps, "deleted")
 
 
-def _rejected(fixes: DataFrame, strays: DataFrame) -> DataFrame:
+def _around_rows_of(edits: DataFrame) -> Column:
+    """A few ranges of ids that hold all edited rows, by which Parquet skips the row groups between."""
+    first, last = (bound or 0 for bound in edits.agg(F.min("row_id"), F.max("row_id")).first())
+    part = F.floor(F.col("row_id") / ((last - first) // _ID_RANGES + 1))
+    ranges = edits.groupBy(part).agg(F.min("row_id"), F.max("row_id")).collect()
+    return any_of([F.lit(False), *(F.col("row_id").between(low, high) for _, low, high in ranges)])
+
+
+def rejected_fixes(fixes: DataFrame, strays: DataFrame) -> DataFrame:
+    """The fixes that are ill formed or whose ``row_id`` is among ``strays``, each with the ``reason``."""
     unknown = strays.select("row_id", F.lit("unknown_row").alias("reason"))
     judged = enrich(fixes.distinct(), unknown, ["row_id"], spread_by=["fix_id"])
     return judged.withColumn("reason", F.coalesce(_flaw(), "reason")).dropna(subset="reason")
@@ -117,10 +133,11 @@ def apply_payroll_fixes(
 
     Run it again with the same ``output_dir`` whenever payroll or the table of fixes has grown.
     """
-    stored = FixedPayroll(spark, output_folder(spark, output_dir))
-    stored.take_in(read_sheet(spark, data_dir, PAYROLL))
-    runs = len(stored.rows.batches()) + len(stored.rejected.batches())
-    stored.merge(f"fixes-{runs}", read_table(spark, data_dir, FIXES_TABLE))
+    folder = output_folder(spark, output_dir)
+    stored = FixedPayroll(spark, folder)
+    stored.intake.take_in(arriving_sheet(spark, data_dir, PAYROLL), stored.add_rows)
+    fixes = arriving_table(spark, data_dir, FIXES_TABLE, "fix_id")
+    Intake(spark, f"{folder}/fixes_intake").take_in(fixes, stored.merge)
     return stored.read().select("row_id", *CONTACT_COLUMNS, "cells_set")
 
 

@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditloom.plans.loads import DEFAULT_CUTOFFS, split_into_loads
 from auditloom.plans.payroll.audit import row_suite
 from auditloom.sources.batches import KeyedTable
 from auditloom.sources.folders import output_folder, stage
+from auditloom.sources.intake import DEFAULT_CUTOFFS, Intake
 from auditloom.sources.sheets import PAYROLL
-from auditloom.sources.tables import read_sheet
+from auditloom.sources.tables import arriving_sheet
 
 _PERIOD = ["empl_id", "pay_period"]
 
@@ -58,6 +58,7 @@ class IssueRegister:
     """The stored register. A load may be repeated, or resumed after a stop, to no ill effect."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.intake = Intake(spark, f"{folder}/issue_register/intake")
         self.periods = KeyedTable(spark, f"{folder}/issue_register/periods", _PERIOD)
         self.issues = KeyedTable(spark, f"{folder}/issue_register/issues", ["empl_id", "rule_id"])
 
@@ -81,7 +82,5 @@ def merge_issue_register(
     period after its last failing one. ``reopenings`` counts how often it came back after a pass.
     """
     register = IssueRegister(spark, output_folder(spark, output_dir))
-    payroll = read_sheet(spark, data_dir, PAYROLL)
-    for name, load in split_into_loads(payroll, cutoffs, register.periods.names()).items():
-        register.merge(name, load)
+    register.intake.take_in(arriving_sheet(spark, data_dir, PAYROLL), register.merge, cutoffs)
     return register.issues.read()

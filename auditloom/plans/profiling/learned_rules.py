@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import is_among
+from auditloom.functions.dates import is_before
 from auditloom.operators.frames import union_all, union_named
 from auditloom.operators.ordering import slice_by_sort, with_preceding
 from auditloom.operators.profiles import value_counts
-from auditloom.plans.loads import is_before
 from auditloom.plans.profiling.columns import COLUMN
 from auditloom.session import map_concurrently
 from auditloom.sources.folders import output_folder, stage, write_table

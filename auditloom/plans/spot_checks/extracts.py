@@ -16,6 +16,7 @@ from auditloom.plans.payments.audit import PAYMENT_DATES
 from auditloom.plans.payroll.audit import accounts_per_employee
 from auditloom.plans.payroll.fixes import FIXES_TABLE
 from auditloom.plans.players import contracts
+from auditloom.sources.inputs import table_path
 from auditloom.sources.sheets import (
     PAYROLL,
     PLAYERS,
@@ -29,7 +30,7 @@ from auditloom.sources.tables import load_table, read_sheet, read_table, with_ro
 
 def events_without_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events for use downstream, with the placeholder as null like any other missing value."""
-    path = f"{data_dir}/{SPORT_EVENTS.name}.parquet"
+    path = table_path(spark, data_dir, SPORT_EVENTS.name, ["parquet"])
     return load_table(spark, path, missing_tokens=(*MISSING_TOKENS, PLACEHOLDER))
 
 

@@ -95,7 +95,7 @@ def audit_workbook_folder(
     list of files that could not be audited.
     """
     folder = output_folder(spark, output_dir)
-    rows = stage(open_workbooks(read_workbook_files(spark, data_dir)))
+    rows = stage(open_workbooks(read_workbook_files(spark, data_dir), plain_numbers=True))
     write_table(with_obstacles(rows).dropna(subset="reason"), f"{folder}/unaudited_workbooks")
     outcomes = audit_files(
         rows, lambda sheet, report: write_table(report, f"{folder}/workbook_reports/{sheet.name}")

@@ -40,7 +40,7 @@ def audit_workbook_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     check.
     """
     files = read_workbook_files(spark, data_dir).where(F.col("subject").isin(PLAYERS.name, SPORT_EVENTS.name))
-    rows = stage(open_workbooks(files), partition_by=["subject"])
+    rows = stage(open_workbooks(files, plain_numbers=True), partition_by=["subject"])
     cover = cover_per_player(_current_rows(rows, PLAYERS), _current_rows(rows, SPORT_EVENTS))
     checked, failed = pair_counts()
     counts = cover.groupBy("player_row_id.file_id").agg(

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.operators.joins import enrich
-from auditloom.plans.loads import split_into_loads
 from auditloom.session import run_concurrently
 from auditloom.sources.batches import KeyedTable
 from auditloom.sources.folders import output_folder, stage, write_table
+from auditloom.sources.intake import Intake
 from auditloom.sources.sheets import SHEETS
-from auditloom.sources.tables import read_workbook_files
+from auditloom.sources.tables import arriving_workbooks, read_workbook_files
 from auditloom.sources.workbooks import FILE_COLUMNS, cells_of, header_rows, open_workbooks
 
 
@@ -54,6 +54,7 @@ class CurrentWorkbooks:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.intake = Intake(spark, f"{folder}/workbook_intake")
         self.files = KeyedTable(spark, f"{folder}/readable_workbooks", ["file_name", "file_id"])
         self.cells = KeyedTable(spark, f"{folder}/current_workbook_cells", ["file_name"])
 
@@ -90,7 +91,5 @@ def replace_resent_workbooks(
     readable one without rows replaces everything.
     """
     current = CurrentWorkbooks(spark, output_folder(spark, output_dir))
-    files = read_workbook_files(spark, data_dir)
-    for name, load in split_into_loads(files, cutoffs, current.files.names()).items():
-        current.merge(name, load)
+    current.intake.take_in(arriving_workbooks(spark, data_dir), current.merge, cutoffs)
     return current.contents()

@@ -2,7 +2,8 @@
 
 Each load, or micro-batch, is a folder of its own that counts only once it is complete. Storing a
 batch under a name that is already there does nothing, so any step may be repeated. Nothing that
-is complete is ever changed or removed. One job at a time may write to a table.
+is complete is ever changed or removed here, but :meth:`KeyedTable.superseded` tells what may be.
+One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from auditloom.operators.frames import union_all
 from auditloom.operators.joins import enrich, null_safe_join
-from auditloom.sources.folders import is_complete, names_in, stage, write_table
+from auditloom.sources.folders import is_complete, names_in, stage, stored_bytes, write_table
 
 _BATCH = "batch"
 _REMOVED = "_removed"
@@ -47,7 +48,9 @@ class _BatchedTable:
 
     def batches(self, before: str | None = None) -> list[Batch]:
         """The complete batches in the order of writing, up to the one named ``before``."""
-        for folder in names_in(self.spark, self.path):
+        folders = names_in(self.spark, self.path)
+        self._complete = {folder: self._complete[folder] for folder in folders if folder in self._complete}
+        for folder in folders:
             match = _FOLDER.fullmatch(folder)
             if match and folder not in self._complete and is_complete(self.spark, f"{self.path}/{folder}"):
                 self._complete[folder] = Batch(int(match[1]), match[2] == "full", match[3])
@@ -59,6 +62,12 @@ class _BatchedTable:
     def has(self, name: str) -> bool:
         return name in self.names()
 
+    def number_of(self, name: str | None = None) -> int:
+        """The number of a stored batch, or else the one that the next batch will get."""
+        stored = self.batches()
+        following = stored[-1].number + 1 if stored else 0
+        return next((batch.number for batch in stored if batch.name == name), following)
+
     def _write(self, batch: Batch, rows: DataFrame) -> None:
         if not re.fullmatch(_NAME, batch.name):
             raise ValueError(f"A batch name must match {_NAME}: {batch.name!r}")
@@ -76,9 +85,8 @@ class AppendTable(_BatchedTable):
     """A table to which each batch adds rows, exactly once."""
 
     def append(self, name: str, rows: DataFrame) -> None:
-        stored = self.batches()
-        if all(batch.name != name for batch in stored):
-            self._write(Batch(len(stored), False, name), rows)
+        if not self.has(name):
+            self._write(Batch(self.number_of(), False, name), rows)
 
     def read(self, name: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
@@ -89,7 +97,8 @@ class KeyedTable(_BatchedTable):
     """A table in which each batch replaces all rows of the keys that it names.
 
     A batch stores only its own keys, so writing costs what the change does and not what the table
-    does. Every ``compact_every``-th batch stores the whole table, which bounds the work of readers.
+    does. Once the changes take half as much room as the last full copy, and at most every
+    ``compact_every``-th time, a batch stores the whole table again, which bounds the work of readers.
     """
 
     def __init__(
@@ -107,12 +116,12 @@ class KeyedTable(_BatchedTable):
         change = rows.withColumn(_REMOVED, F.lit(False))
         if remove is not None:
             change = union_all([change, remove.select(*self.key, F.lit(True).alias(_REMOVED))])
-        is_full = len(stored) % self.compact_every == 0
+        is_full = not stored or self._is_due(self._live(stored))
         if is_full and stored:
             # The change is read twice here, and computing it may call a model or advance a stream.
             change = stage(change)
             change = self._untouched(self._current(stored), change).unionByName(change)
-        self._write(Batch(len(stored), is_full, name), change)
+        self._write(Batch(self.number_of(), is_full, name), change)
 
     def add(self, name: str, amounts: DataFrame) -> None:
         """Add every column of ``amounts`` outside the key to the stored totals, exactly once."""
@@ -120,9 +129,14 @@ class KeyedTable(_BatchedTable):
         amounts = amounts.groupBy(*self.key).agg(*sums)
         self.upsert(name, self.with_stored(amounts, self.key).groupBy(*self.key).agg(*sums))
 
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self._current(self.batches()).drop(_REMOVED)
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch."""
+        return self._current(self.batches(before)).drop(_REMOVED)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither readers nor a repeat of the last batch need; they may be deleted."""
+        settled = self.batches()[:-1]
+        return [f"{self.path}/{batch.folder}" for batch in settled[: -len(self._live(settled))]]
 
     def changes(self, name: str) -> DataFrame:
         """The rows that one batch stored; all rows, if that batch was a full one."""
@@ -154,6 +168,12 @@ class KeyedTable(_BatchedTable):
         stored = self.lookup(rows.select(*on), before)
         return rows if stored is None else union_all([rows, stored])
 
+    def _is_due(self, live: Sequence[Batch]) -> bool:
+        if len(live) % self.compact_every:
+            return False
+        whole, *changes = (stored_bytes(self.spark, f"{self.path}/{batch.folder}") for batch in live)
+        return 2 * sum(changes) >= whole
+
     @staticmethod
     def _live(batches: list[Batch]) -> list[Batch]:
         last_full = max((n for n, batch in enumerate(batches) if batch.is_full), default=0)

@@ -24,6 +24,13 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def split_fields(text: str) -> Column:
+    """The fields of a line, unquoted; null unless all its quotes are sound."""
+    terminated = F.concat(F.col(text), F.lit(","))
+    found = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
+    return F.transform(F.when(matches_whole(terminated, f"(?:{_FIELD},)++"), found), _unquoted)
+
+
 def parse_csv_lines(lines: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
     """Add a ``status`` and one typed column per entry of ``fields`` (name to SQL type).
 
@@ -31,10 +38,8 @@ def parse_csv_lines(lines: DataFrame, text: str, fields: Mapping[str, str]) -> D
     ``bad_value`` if one of them is neither missing nor of its type. Values are null unless it is
     ``loaded``.
     """
-    terminated = F.concat(F.col(text), F.lit(","))
-    is_sound = matches_whole(terminated, f"(?:{_FIELD},){{{len(fields)}}}")
-    found = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
-    texts = F.transform(F.transform(F.when(is_sound, found), _unquoted), lambda t: null_if_missing(t))
+    shaped = F.get(F.filter(F.array(split_fields(text)), lambda found: F.size(found) == len(fields)), 0)
+    texts = F.transform(shaped, lambda field: null_if_missing(field))
 
     given = {name: F.get("_texts", position) for position, name in enumerate(fields)}
     values = {name: read_as(given[name], data_type) for name, data_type in fields.items()}

@@ -9,10 +9,12 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditloom.functions.columns import quoted
 
 SUCCESS_MARKER = "_SUCCESS"
+FILE_STATE = ["file_path", "file_size", "file_modification_time"]
 
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
@@ -45,6 +47,39 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files a DataFrame reads. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The ``file_path``, as a URI, ``file_size`` and ``file_modification_time`` of all files under a path.
+
+    No file is opened. A scan passes over files of no bytes, so those are taken from Spark's own
+    listing, which is spread over tasks; their time is given as the epoch.
+    """
+    found = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
+    jvm = spark._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
+    spread = spark._jsc.parallelize(jvm.scala.collection.JavaConverters.seqAsJavaList(names))
+    uris = spark._jsparkSession.createDataset(spread.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(uris.toDF(), spark).select(F.regexp_replace("value", ":///", ":/").alias("file_path"))
+    scanned = found.select(*(f"_metadata.{name}" for name in FILE_STATE))
+    return (
+        scanned.unionByName(listed, allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(
+            F.zeroifnull(F.max("file_size")).alias("file_size"),
+            F.coalesce(F.max("file_modification_time"), F.timestamp_seconds(F.lit(0))).alias(FILE_STATE[2]),
+        )
+    )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -77,20 +112,30 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once and cut their lineage, in a way that survives the loss of executors.
+def empty_table(spark: SparkSession, path: str) -> None:
+    """Replace the table at ``path``, if there is one, by one with the same columns and no rows."""
+    if is_complete(spark, path):
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in spark.read.parquet(path).schema]
+        write_table(spark.range(0).select(columns), path)
 
-    They go to a new table in the shared folder, which is removed when the application or the
-    enclosing :func:`staging_scope` ends. Unlike an RDD checkpoint it is compressed, can be read by
-    column and has a known size.
-    """
-    spark = rows.sparkSession
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder in the shared one that goes when the application or the enclosing :func:`staging_scope` ends."""
     path = f"{shared_folder(spark)}/auditloom-stage-{uuid.uuid4().hex}"
-    staged = write_table(rows, path, partition_by)
     file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     _staged_in_scope.get([]).append(path)
-    return staged
+    return path
+
+
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once and cut their lineage, in a way that survives the loss of executors.
+
+    They go to a table in a :func:`scratch_folder`. Unlike an RDD checkpoint it is compressed, can be
+    read by column and has a known size.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 @contextmanager

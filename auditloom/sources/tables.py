@@ -1,8 +1,4 @@
-"""Finding and reading input tables, and writing reports.
-
-An input folder holds each table under its name, as one file or a folder of files:
-``payroll.parquet``, ``payroll.csv`` or ``payroll.xlsx``.
-"""
+"""Reading input tables, and writing reports. See :mod:`auditloom.sources.inputs` for where tables are."""
 
 from __future__ import annotations
 
@@ -19,7 +15,9 @@ from auditloom.operators.joins import enrich
 from auditloom.operators.ordering import serial_number, slice_by_sort, with_preceding
 from auditloom.session import map_concurrently
 from auditloom.sources import workbooks
-from auditloom.sources.folders import exists, stage, write_table
+from auditloom.sources.folders import list_files, stage, write_table
+from auditloom.sources.inputs import InputError, Inputs, find_table, format_of, table_path
+from auditloom.sources.intake import Arrivals, in_files
 from auditloom.sources.sheets import SHEETS, Sheet
 
 _MICROSECONDS = {
@@ -45,9 +43,8 @@ _LOSSLESS = {
 
 _INPUT_CSV = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
 
-
-class InputError(ValueError):
-    """An input is absent, cannot be read or lacks a column that the job needs."""
+# Where a row of a CSV file or a workbook came from. The first row below the header is number 0.
+ORIGIN_COLUMNS = ("file_name", "row_no")
 
 
 def load_table(
@@ -60,21 +57,53 @@ def load_table(
 
     CSV files have a header line and give text columns.
     """
+    return nulls_for_missing(_as_stored(spark, path, file_format), missing_tokens)
+
+
+def _as_stored(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     options = _INPUT_CSV if file_format == "csv" else {}
-    stored = spark.read.format(file_format).options(**options).load(path)
-    return nulls_for_missing(stored, missing_tokens)
+    return spark.read.format(file_format).options(**options).load(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of the input folder, exactly as it is stored."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(spark, data_dir, name, ["parquet"]))
+
+
+def arriving_table(spark: SparkSession, data_dir: str, name: str, id_column: str) -> Arrivals:
+    """A Parquet or CSV table for a job that follows it over time, which takes a stored id."""
+    path = table_path(spark, data_dir, name, ["parquet", "csv"])
+    # Listed first, so that no file can be recorded without having been read.
+    files = list_files(spark, path)
+    stored = _as_stored(spark, path, format_of(spark, path))
+    if id_column not in map(column_name, stored.columns):
+        raise InputError(f"{name} has no column {id_column}, by which to tell new rows from known ones")
+    return Arrivals(files, lambda paths: _with_column_names(in_files(stored, paths)), id_column)
+
+
+def arriving_sheet(spark: SparkSession, data_dir: str, sheet: Sheet) -> Arrivals:
+    return arriving_table(spark, data_dir, sheet.name, "row_id").transform(partial(clean_sheet, sheet=sheet))
+
+
+def _workbook_folder(spark: SparkSession, data_dir: str | Inputs) -> str | None:
+    """The folder of xlsx files that stands in for the ``workbooks`` table, if one does."""
+    if path := find_table(spark, data_dir, "workbooks", ["parquet"]):
+        return path if format_of(spark, path) == "xlsx" else None
+    return data_dir.folder if isinstance(data_dir, Inputs) else data_dir
 
 
 def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submitted workbooks: the ``workbooks`` table, or else the xlsx files in the folder."""
-    if exists(spark, f"{data_dir}/workbooks.parquet"):
-        return read_table(spark, data_dir, "workbooks")
-    return workbooks.read_workbook_folder(spark, data_dir)
+    if folder := _workbook_folder(spark, data_dir):
+        return workbooks.read_workbook_folder(spark, folder)
+    return read_table(spark, data_dir, "workbooks")
+
+
+def arriving_workbooks(spark: SparkSession, data_dir: str) -> Arrivals:
+    """:func:`read_workbook_files` for a job that follows them over time."""
+    if folder := _workbook_folder(spark, data_dir):
+        return workbooks.workbook_folder(spark, folder)
+    return arriving_table(spark, data_dir, "workbooks", "file_id")
 
 
 def with_row_id(
@@ -99,6 +128,26 @@ def with_row_id(
     return numbered.select(*map(as_column, rows.columns), row_id.alias("row_id"))
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``row_no``, from 0, to rows that are read straight from text files.
+
+    Text tells Spark no line numbers. But one task reads each stretch of a file, in order, so a count
+    within the task and the sizes of the earlier stretches give them.
+    """
+    stretch = ["file_name", "_stretch"]
+    place = {
+        "file_name": F.col("_metadata.file_path"),
+        "_stretch": F.col("_metadata.file_block_start"),
+        "_count": F.monotonically_increasing_id(),
+    }
+    placed = stage(rows.withColumns(place))
+    stretches = placed.groupBy(*stretch).agg(F.min("_count").alias("_first"), F.count("*").alias("rows"))
+    starts = with_preceding(slice_by_sort(stretches, stretch), stretch, {"_before": F.col("rows")}, within=["file_name"])
+    numbered = enrich(placed, stage(starts.select(*stretch, "_first", "_before")), stretch, spread_by=["_count"])
+    row_no = F.col("_before") + F.col("_count") - F.col("_first")
+    return numbered.withColumn("row_no", row_no).drop("_stretch", "_count", "_first", "_before")
+
+
 def _with_column_names(rows: DataFrame) -> DataFrame:
     """Name columns after their headers. Of headers that give the same name, the leftmost wins."""
     headers: dict[str, str] = {}
@@ -139,14 +188,13 @@ def _from_parquet(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
 
 
 def _from_csv(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
-    rows = conform(_with_column_names(load_table(spark, path, "csv", missing_tokens=())), sheet)
-    # CSV files tell Spark no line numbers, so rows without an id are numbered by their content.
-    return rows if "row_id" in rows.columns else with_row_id(rows, order_by=rows.columns)
+    rows = conform(_with_column_names(with_origin(_as_stored(spark, path, "csv"))), sheet)
+    return rows if "row_id" in rows.columns else with_row_id(rows, order_by=ORIGIN_COLUMNS)
 
 
 def _from_xlsx(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     files = workbooks.read_workbook_folder(spark, path, sheet.name)
-    rows = stage(workbooks.open_workbooks(files, as_meant=True))
+    rows = stage(workbooks.open_workbooks(files, plain_numbers=True))
     has = [F.bool_and(F.array_contains("cells.column_name", name)) for name in sheet.columns]
     problem, *found = workbooks.header_rows(rows).agg(F.min("problem"), *has).first()
     if problem:
@@ -159,20 +207,14 @@ def _from_xlsx(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
 _SHEET_READERS = {"parquet": _from_parquet, "csv": _from_csv, "xlsx": _from_xlsx}
 
 
-def _stored_format(spark: SparkSession, data_dir: str, sheet: Sheet) -> str | None:
-    found = (suffix for suffix in _SHEET_READERS if exists(spark, f"{data_dir}/{sheet.name}.{suffix}"))
-    return next(found, None)
-
-
 def read_stored_sheet(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
     """A sheet with column names and a ``row_id``, but with the values and types it was stored in.
 
-    CSV files and workbooks store no column types and get the declared ones.
+    CSV files and workbooks store no column types and get the declared ones. Their rows also get the
+    :data:`ORIGIN_COLUMNS`, and are numbered in that order.
     """
-    suffix = _stored_format(spark, data_dir, sheet)
-    if suffix is None:
-        raise InputError(f"{data_dir} has no {sheet.name} table ({', '.join(_SHEET_READERS)})")
-    return _SHEET_READERS[suffix](spark, f"{data_dir}/{sheet.name}.{suffix}", sheet)
+    path = table_path(spark, data_dir, sheet.name)
+    return _SHEET_READERS[format_of(spark, path)](spark, path, sheet)
 
 
 def clean_sheet(stored: DataFrame, sheet: Sheet) -> DataFrame:
@@ -187,7 +229,7 @@ def read_sheet(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
 
 def sheets_in(spark: SparkSession, data_dir: str) -> list[Sheet]:
     """Those of the five sheets that the input folder holds; at least one."""
-    present = [sheet for sheet in SHEETS.values() if _stored_format(spark, data_dir, sheet)]
+    present = [sheet for sheet in SHEETS.values() if find_table(spark, data_dir, sheet.name)]
     if not present:
         raise InputError(f"{data_dir} holds none of the tables {', '.join(SHEETS)}")
     return present

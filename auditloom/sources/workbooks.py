@@ -8,7 +8,7 @@ with ``row_no`` -1, which holds its headers or says why it cannot be read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -19,9 +19,11 @@ from pyspark.sql.types import StructType
 
 from auditloom.functions import columns
 from auditloom.functions.cells import null_if_missing, read_as
-from auditloom.operators.frames import constant_table, union_all
+from auditloom.operators.frames import union_all
 from auditloom.session import built_once, ship_with_tasks
 from auditloom.sources import xlsx
+from auditloom.sources.folders import file_count, list_files
+from auditloom.sources.intake import Arrivals, in_files
 from auditloom.sources.sheets import Sheet
 
 FILE_COLUMNS = ("file_id", "file_name", "subject", "loaded_at")
@@ -40,8 +42,8 @@ _CELL = pa.struct(
     }
 )
 _ROW = pa.struct({"row_no": pa.int64(), "cells": pa.list_(_CELL), "problem": pa.string()})
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_WORKBOOK_FILES = {"pathGlobFilter": "*.xlsx", "recursiveFileLookup": "true"}
+_WORKBOOK_NAMES = "*.[xX][lL][sS][xX]"
+_WORKBOOK_FILES = {"pathGlobFilter": _WORKBOOK_NAMES, "recursiveFileLookup": "true"}
 
 ship_with_tasks(__name__, columns.__name__, xlsx.__name__)
 
@@ -70,23 +72,26 @@ def _worksheet_rows(sheet: xlsx.FirstSheet) -> Iterator[tuple]:
     yield HEADER_ROW, [cell + named[cell[0]] for cell in header_cells], None
 
 
-def _open_file(content: bytes, as_meant: bool) -> list[pa.StructArray]:
-    """All rows of a file, held back until its end so that a damaged one gives none."""
+def _open_file(content: bytes, plain_numbers: bool) -> list[pa.StructArray]:
+    """All rows of a file, held back until its end so that a damaged one gives none.
+
+    Each compression method fails in a way of its own, so any error marks the file as unreadable.
+    """
     try:
-        rows = _worksheet_rows(xlsx.FirstSheet(content, as_meant))
+        rows = _worksheet_rows(xlsx.FirstSheet(content, plain_numbers))
         chunks = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
         return [pa.array(chunk, _ROW) for chunk in chunks]
-    except (*xlsx.UNREADABLE, OverflowError) as error:
+    except Exception as error:
         return [pa.array([(HEADER_ROW, [], f"{type(error).__name__}: {error}")], _ROW)]
 
 
-def _open_files(batches: Iterator[pa.RecordBatch], as_meant: bool) -> Iterator[pa.RecordBatch]:
+def _open_files(batches: Iterator[pa.RecordBatch], plain_numbers: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = batch.select(FILE_COLUMNS)
         names = [*FILE_COLUMNS, *_ROW.names]
         chunks, owners = [], []
         for position, content in enumerate(batch["file_bytes"]):
-            for chunk in _open_file(content.as_py() or b"", as_meant):
+            for chunk in _open_file(content.as_py() or b"", plain_numbers):
                 chunks.append(chunk)
                 owners += [position] * len(chunk)
                 if len(owners) >= _ROWS_PER_BATCH or position == len(batch) - 1:
@@ -95,26 +100,26 @@ def _open_files(batches: Iterator[pa.RecordBatch], as_meant: bool) -> Iterator[p
                     chunks, owners = [], []
 
 
-def open_workbooks(files: DataFrame, as_meant: bool = False) -> DataFrame:
+def open_workbooks(files: DataFrame, plain_numbers: bool = False) -> DataFrame:
     """The worksheet rows of a table of files. Stage or write them if they are used twice.
 
-    See :class:`auditloom.sources.xlsx.FirstSheet` for ``as_meant``.
+    See :class:`auditloom.sources.xlsx.FirstSheet` for ``plain_numbers``.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
+    if file_count(files) < cores:
         # Opening a file costs far more than moving it.
         files = files.repartition(cores, "file_id")
     described = files.select(*FILE_COLUMNS).schema
     schema = StructType([*described, *from_arrow_schema(pa.schema(_ROW))])
     # With each subject's rows together, a reader of one subject skips the pages of the others.
     clustered = files.select(*FILE_COLUMNS, "file_bytes").sortWithinPartitions("subject")
-    return clustered.mapInArrow(lambda batches: _open_files(batches, as_meant), schema)
+    return clustered.mapInArrow(lambda batches: _open_files(batches, plain_numbers), schema)
 
 
 def _as_files(found: DataFrame, subject: str | None) -> DataFrame:
     parts = F.split("path", "/")
     return found.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.xxhash64("path", "length", "modificationTime").alias("file_id"),
         F.substring_index("path", "/", -2).alias("file_name"),
         (F.lit(subject) if subject else F.element_at(parts, -2)).alias("subject"),
         F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"),
@@ -122,29 +127,31 @@ def _as_files(found: DataFrame, subject: str | None) -> DataFrame:
     )
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, subject: str | None = None) -> DataFrame:
+def workbook_folder(spark: SparkSession, folder: str, subject: str | None = None) -> Arrivals:
     """The xlsx files under a folder, laid out as ``[<any folders>/]<subject>/<name>.xlsx``.
 
     ``file_name`` is the last two parts of the path, so a file that is sent again in another
-    delivery folder keeps its name. ``file_id`` is a hash of the path and the time of last change.
+    delivery folder keeps its name. ``file_id`` is a hash of the path, size and time of last change.
     """
+    listed = list_files(spark, folder, _WORKBOOK_NAMES)
     found = spark.read.format("binaryFile").options(**_WORKBOOK_FILES).load(folder)
-    # A scan skips files of no bytes, but they were handed in too and must be reported.
-    listed = constant_table(spark, ([uri] for uri in found.inputFiles()), "uri string")
-    unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    empty = listed.select(
-        F.regexp_replace(unescaped, ":///", ":/").alias("path"),
-        F.timestamp_seconds(F.lit(0)).alias("modificationTime"),
-        F.lit(b"").alias("content"),
-    ).join(found.select("path"), "path", "left_anti")
-    return _as_files(union_all([found, empty]), subject)
-
-
-def watch_workbook_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files of :func:`read_workbook_folder` as a stream, except those of no bytes."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    found = reader.options(**_WORKBOOK_FILES, maxFilesPerTrigger=files_per_batch).load(folder)
-    return _as_files(found, None)
+
+    def read(paths: Sequence[str] | None) -> DataFrame:
+        # A scan skips files of no bytes, but they were handed in too and must be reported.
+        chosen = listed if paths is None else listed.where(columns.is_among("file_path", paths))
+        empty = chosen.where("file_size = 0").select(
+            F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+            F.col("file_modification_time").alias("modificationTime"),
+            F.lit(b"").alias("content"),
+        )
+        return _as_files(union_all([in_files(found, paths), empty]), subject)
+
+    return Arrivals(listed, read, "file_id")
+
+
+def read_workbook_folder(spark: SparkSession, folder: str, subject: str | None = None) -> DataFrame:
+    """All files of :func:`workbook_folder`."""
+    return workbook_folder(spark, folder, subject).read(None)
 
 
 def header_rows(worksheet_rows: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ import math
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
@@ -19,18 +18,6 @@ from xml.etree.ElementTree import Element
 
 from auditloom.functions.dates import SERIAL_EPOCH
 
-# What reading raises when the bytes are not a complete workbook.
-UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
 # The built-in number formats that show a date or a time.
 DATE_FORMATS = range(14, 23)
 
@@ -40,6 +27,8 @@ _EPOCH_1904 = date(1904, 1, 1)
 # The parts of a custom number format that show nothing of the value: texts, colours and locales.
 _DECORATION = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 
+_STORED_NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?")
+
 # Column number from 0, kind and text.
 Cell = tuple[int, str, str]
 
@@ -65,9 +54,11 @@ def _date_text(serial: str, epoch: date) -> str | None:
 
 
 def _plain_number(stored: str) -> str:
-    if stored.lstrip("-").isdigit():
+    """The same number without an exponent, and without a point if it is whole."""
+    if not _STORED_NUMBER.fullmatch(stored):
         return stored
-    return format(Decimal(repr(float(stored))), "f").removesuffix(".0")
+    number = Decimal(stored)
+    return format(number.to_integral_value() if number == number.to_integral_value() else number, "f")
 
 
 def _column_number(address: str) -> int:
@@ -82,12 +73,11 @@ def _column_number(address: str) -> int:
 class FirstSheet:
     """The worksheet that a workbook lists first, which need not be the one stored first.
 
-    A number is given as it is stored, and is a date if it has a built-in date format. With
-    ``as_meant``, it is written out without an exponent or idle zeros, and the workbook's custom date
-    formats and its choice of the 1904 date system count too.
+    A number is a date if it has a built-in or custom date format. Any other is given as it is stored,
+    or with ``plain_numbers`` as a clerk would type it.
     """
 
-    def __init__(self, content: bytes, as_meant: bool = False) -> None:
+    def __init__(self, content: bytes, plain_numbers: bool = False) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book_part = _links(self._archive, "")["officeDocument"]
         self._parts = _links(self._archive, book_part)
@@ -97,12 +87,10 @@ class FirstSheet:
         listed = book.findall("{*}sheets/{*}sheet")[0]
         self._sheet = self._parts[[v for k, v in listed.items() if k.endswith("}id")][0]]
         self._strings = [self._text(item) for item in self._find("sharedStrings", "{*}si")]
-        self._as_meant = as_meant
-        self._epoch, date_formats = SERIAL_EPOCH, set(DATE_FORMATS)
-        if as_meant:
-            date_formats.update(self._custom_date_formats())
-            if any(found.get("date1904") in ("1", "true") for found in book.findall("{*}workbookPr")):
-                self._epoch = _EPOCH_1904
+        self._plain_numbers = plain_numbers
+        from_1904 = any(found.get("date1904") in ("1", "true") for found in book.findall("{*}workbookPr"))
+        self._epoch = _EPOCH_1904 if from_1904 else SERIAL_EPOCH
+        date_formats = {*DATE_FORMATS, *self._custom_date_formats()}
         self._date_styles = {
             str(number)
             for number, style in enumerate(self._find("styles", "{*}cellXfs/{*}xf"))
@@ -157,4 +145,4 @@ class FirstSheet:
         if stored_as == "n" and cell.get("s", "0") in self._date_styles:
             if day := _date_text(stored, self._epoch):
                 return "date", day
-        return "number", _plain_number(stored) if self._as_meant else stored
+        return "number", _plain_number(stored) if self._plain_numbers else stored

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditloom.operators.frames import fingerprint
 from auditloom.operators.validation import row_failures
 from auditloom.plans.players.contracts import (
     CONTRACT_TERM,
@@ -16,7 +17,7 @@ from auditloom.plans.players.contracts import (
 from auditloom.sources.batches import AppendTable
 from auditloom.sources.folders import stage
 from auditloom.sources.sheets import PLAYERS, SPORT_EVENTS
-from auditloom.sources.tables import clean_sheet, read_sheet
+from auditloom.sources.tables import arriving_sheet, clean_sheet, read_sheet
 from auditloom.streaming.job import StreamingJob
 
 
@@ -24,14 +25,16 @@ class UncoveredEvents(StreamingJob):
     """Appends to ``alerts`` every pair of a new player and an event that the contract misses.
 
     The join is made per batch, and not on the stream, so that a busy category can be spread.
+    An alert holds for one calendar only, so each version of the calendar has a folder of its own,
+    in which all players are checked anew.
     """
 
     name = "stream_contract_cover"
-    table = PLAYERS.name
 
     def __init__(self, spark: SparkSession, events: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.events = events
+        self.folder += f"/calendar-{fingerprint(events)[:16]}"
         self.alerts = AppendTable(spark, f"{self.folder}/alerts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -51,5 +54,5 @@ def stream_contract_cover(
     A player whose category has no events comes once, with a null ``event_row_id``.
     """
     job = UncoveredEvents(spark, read_sheet(spark, data_dir, SPORT_EVENTS), output_dir)
-    job.catch_up(data_dir)
+    job.catch_up(arriving_sheet(spark, data_dir, PLAYERS))
     return job.alerts.read().select(*PAIR, "category_id")

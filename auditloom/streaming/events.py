@@ -10,7 +10,7 @@ from auditloom.operators.summaries import error_tally, unfold_tally
 from auditloom.plans.events.audit import EVENT_DATES, event_suite
 from auditloom.sources.batches import KeyedTable
 from auditloom.sources.sheets import SPORT_EVENTS
-from auditloom.sources.tables import clean_sheet
+from auditloom.sources.tables import arriving_sheet, clean_sheet
 from auditloom.streaming.job import StreamingJob, advance_state
 
 
@@ -18,7 +18,6 @@ class WeeklyErrorCounts(StreamingJob):
     """Keeps ``summary`` current. The state is one line of counters per calendar week."""
 
     name = "stream_weekly_error_counts"
-    table = SPORT_EVENTS.name
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
@@ -48,5 +47,5 @@ def stream_weekly_error_counts(
     week's events.
     """
     job = WeeklyErrorCounts(spark, output_dir)
-    job.catch_up(data_dir)
+    job.catch_up(arriving_sheet(spark, data_dir, SPORT_EVENTS))
     return job.summary.read().select("week_start", "error", "error_count", "week_rows")

@@ -14,21 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from auditloom.session import default_settings
-from auditloom.sources.folders import is_complete, is_folder, output_folder, staging_scope, write_table
+from auditloom.sources.batches import AppendTable
+from auditloom.sources.folders import file_count, output_folder, staging_scope
+from auditloom.sources.intake import Arrivals, Intake
 
 CATCH_UP_BATCHES = 3
 
 # A large backlog takes more batches, so that a stop loses little work.
 MAX_FILES_PER_CORE = 8
 
+# A cluster may start with a single executor, and state can never be divided anew.
+MIN_STATE_PARTITIONS_ON_CLUSTER = 200
 
-def folder_as_stream(spark: SparkSession, folder: str, batches: int) -> DataFrame:
-    """The Parquet files of a folder as a stream, those that are there now in about so many batches."""
-    table = spark.read.parquet(folder)
+# For state that has a line for every key ever seen, and so must not be on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def folder_as_stream(spark: SparkSession, folder: str, batches: int = CATCH_UP_BATCHES) -> DataFrame:
+    """The Parquet files under a folder as a stream, those that are there now in about so many batches."""
+    table = spark.read.option("recursiveFileLookup", True).parquet(folder)
     most = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), most)
+    files_per_batch = min(math.ceil(file_count(table) / batches), most)
     # Without a longer maxFileAge, Spark ignores files a week older than the newest it has seen.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
     return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
@@ -38,17 +52,22 @@ def advance_state(batch: DataFrame) -> None:
 
 
 class StreamingJob(ABC):
-    """A stream whose progress and tables are in ``<output_dir>/<name>``. Use that folder to resume."""
+    """A stream whose progress and tables are in ``<output_dir>/<name>``. Use that folder to resume.
+
+    State is divided once, at the first start, into ``spark.sql.shuffle.partitions`` parts. Where the
+    session does not set that, ``state_partitions`` counts.
+    """
 
     name: str
-    table: str
     output_mode = "append"
     settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = f"{output_folder(spark, output_dir)}/{self.name}"
-        self._runs_again = output_dir is not None
+        context = spark.sparkContext
+        least = 1 if context.master.startswith("local") else MIN_STATE_PARTITIONS_ON_CLUSTER
+        self.state_partitions = max(context.defaultParallelism, least)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, with any state that Spark keeps between batches."""
@@ -59,11 +78,10 @@ class StreamingJob(ABC):
         """Store one prepared batch. It may be called again with the same batch and name."""
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start on a stream of ``table``'s rows. With no trigger, it takes what is there and ends."""
-        # Spark does not merge the partitions of state, so its default of 200 suits few clusters.
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        """Start on a stream of rows. With no trigger, it takes what is there and ends."""
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
         is_stateful = self.output_mode == "update"
-        with default_settings(stream.sparkSession, {**(cores if is_stateful else {}), **self.settings}):
+        with default_settings(stream.sparkSession, {**(partitions if is_stateful else {}), **self.settings}):
             return (
                 self.prepare(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -73,20 +91,21 @@ class StreamingJob(ABC):
                 .start()
             )
 
-    def catch_up(self, data_dir: str, batches: int = CATCH_UP_BATCHES) -> None:
-        """Process whatever of the stored table has not been processed yet, then stop.
+    def catch_up(self, arrivals: Arrivals, batches: int = CATCH_UP_BATCHES) -> None:
+        """Process the rows of a stored table that have not been processed yet, then stop.
 
-        A folder of files is read where it lies, and a later run picks up the files added since. A
-        stream cannot read part of a file, so a table that is a single file is first divided, once.
-        So is a folder of too few files, if no later run will look at it.
+        A file stream misses a file that has grown, and doubles the rows of a table that was written
+        anew. So the new rows are first put into an inbox, whose files never change. A folder that
+        only ever gains files needs no inbox: pass :func:`folder_as_stream` to :meth:`drain`.
         """
-        path, inbox = f"{data_dir}/{self.table}.parquet", f"{self.folder}/inbox"
-        table = self.spark.read.parquet(path)
-        if is_folder(self.spark, path) and (self._runs_again or len(table.inputFiles()) >= batches):
-            inbox = path
-        elif not is_complete(self.spark, inbox):
-            write_table(table.repartition(max(batches, self.spark.sparkContext.defaultParallelism)), inbox)
-        self.drain(folder_as_stream(self.spark, inbox, batches))
+        inbox = AppendTable(self.spark, f"{self.folder}/inbox")
+        least_files = max(batches, self.spark.sparkContext.defaultParallelism)
+
+        def deliver(name: str, rows: DataFrame) -> None:
+            inbox.append(name, rows.repartition(least_files) if file_count(rows) < least_files else rows)
+
+        Intake(self.spark, f"{self.folder}/intake").take_in(arrivals, deliver)
+        self.drain(folder_as_stream(self.spark, inbox.path, batches))
 
     def drain(self, stream: DataFrame) -> None:
         """Process all that a stream has to offer now, then stop."""

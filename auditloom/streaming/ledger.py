@@ -11,7 +11,7 @@ from auditloom.plans.ledger.audit import LEDGER_AUDIT
 from auditloom.session import run_concurrently
 from auditloom.sources.batches import AppendTable
 from auditloom.sources.sheets import TRIAL_BALANCE
-from auditloom.sources.tables import clean_sheet
+from auditloom.sources.tables import arriving_sheet, clean_sheet
 from auditloom.streaming.job import StreamingJob
 
 
@@ -19,7 +19,6 @@ class LedgerRouting(StreamingJob):
     """Keeps ``clean``, ``quarantine`` and each batch's ``error_counts``. It needs no state."""
 
     name = "stream_ledger_audit"
-    table = TRIAL_BALANCE.name
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
@@ -49,6 +48,6 @@ def stream_ledger_audit(
 ) -> DataFrame:
     """Validate ledger rows batch by batch and return where each one went, with its first error."""
     job = LedgerRouting(spark, output_dir)
-    job.catch_up(data_dir)
+    job.catch_up(arriving_sheet(spark, data_dir, TRIAL_BALANCE))
     routed = {"clean": job.clean.read(), "quarantine": job.quarantine.read()}
     return union_named(routed, "destination").select("row_id", "destination", "rule_id", "error")

@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.operators.validation import annotate_first
-from auditloom.plans.payments.audit import PAYMENT_KEY, distinct_payments, payment_suite
+from auditloom.plans.payments.audit import (
+    PAYMENT_DATES,
+    PAYMENT_FIELDS,
+    PAYMENT_KEY,
+    distinct_payments,
+    payment_suite,
+)
 from auditloom.sources.batches import AppendTable
 from auditloom.sources.sheets import VENDOR_PAYMENTS
-from auditloom.sources.tables import clean_sheet
-from auditloom.streaming.job import StreamingJob, advance_state
-
-# The state has a line for every payment ever seen, so it is kept on disk and not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from auditloom.sources.tables import arriving_sheet, clean_sheet
+from auditloom.streaming.job import STATE_ON_DISK, StreamingJob, advance_state
 
 
 class NewPayments(StreamingJob):
@@ -31,9 +28,8 @@ class NewPayments(StreamingJob):
     """
 
     name = "stream_payment_audit"
-    table = VENDOR_PAYMENTS.name
     output_mode = "update"
-    settings = _STATE_ON_DISK
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
@@ -60,5 +56,5 @@ def stream_payment_audit(
     A payment is reported under a ``row_id`` from the batch that first brings it.
     """
     job = NewPayments(spark, output_dir)
-    job.catch_up(data_dir)
+    job.catch_up(arriving_sheet(spark, data_dir, VENDOR_PAYMENTS).select(*PAYMENT_FIELDS, *PAYMENT_DATES))
     return job.report.read().select(*PAYMENT_KEY, "row_id", "rule_id", "error")

@@ -11,63 +11,88 @@ from auditloom.operators.rules import Suite
 from auditloom.operators.validation import row_failures
 from auditloom.plans.payroll.audit import row_suite
 from auditloom.plans.payroll.fixes import FIXES_TABLE, FixedPayroll
-from auditloom.session import built_once, run_concurrently
-from auditloom.sources.batches import KeyedTable
+from auditloom.session import built_once
+from auditloom.sources.batches import AppendTable, KeyedTable
 from auditloom.sources.folders import stage
 from auditloom.sources.sheets import PAYROLL
-from auditloom.sources.tables import clean_sheet, read_sheet
-from auditloom.streaming.job import StreamingJob
-
-
-def account_alerts(accounts: DataFrame) -> DataFrame:
-    """One alert per employee who has several of the ``(empl_id, iban, first_seen)`` lines."""
-    counts = accounts.groupBy("empl_id").agg(F.count("*").alias("iban_count"))
-    earliest = top_per_group(accounts, ["empl_id"], ["first_seen", "iban"], 2, "place")
-    first_two = earliest.groupBy("empl_id").agg(
-        F.min_by("iban", "place").alias("first_iban"),
-        F.max_by("iban", "place").alias("second_iban"),
-        F.max("first_seen").alias("conflict_at"),
-    )
-    return counts.where("iban_count > 1").join(first_two, "empl_id")
+from auditloom.sources.tables import arriving_sheet, arriving_table, clean_sheet
+from auditloom.streaming.job import STATE_ON_DISK, StreamingJob, advance_state, folder_as_stream
 
 
-class AccountConflicts(StreamingJob):
-    """Keeps ``alerts`` current, and remembers in ``accounts`` when each account was first loaded.
+class AccountNews(StreamingJob):
+    """Appends to ``news`` what each batch adds to the knowledge of an employee's accounts.
 
-    Most rows only confirm a known account. Those are dropped early, and alerts are recomputed for
-    just the employees with a new account or an earlier sighting of one.
+    The state has a line per account. Most rows only confirm one, and yield nothing. Else the employee
+    gets a line with the number of new accounts, and the two earliest of those that are new or now
+    known to be older.
     """
 
     name = "stream_account_conflicts"
-    table = PAYROLL.name
+    output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.accounts = KeyedTable(spark, f"{self.folder}/accounts", ["empl_id", "iban"])
-        self.alerts = KeyedTable(spark, f"{self.folder}/alerts", ["empl_id"])
+        self.news = AppendTable(spark, f"{self.folder}/news")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_sheet(stream, PAYROLL).select("empl_id", "iban", "loaded_at").dropna()
-
-    def store(self, batch: DataFrame, name: str) -> None:
-        sightings = batch.withColumn("first_seen", F.lit(None).cast("timestamp_ntz"))
-        known, arrived = F.min("first_seen"), F.min("loaded_at")
-        merged = stage(
-            self.accounts.with_stored(sightings, ["empl_id"], name)
+        rows = clean_sheet(stream, PAYROLL).select("empl_id", "iban", "loaded_at").dropna()
+        return (
+            rows.withColumn("batch_time", F.current_timestamp())
             .groupBy("empl_id", "iban")
             .agg(
-                F.least(known, arrived).alias("first_seen"),
-                (known.isNull() | (arrived < known)).alias("is_news"),
+                F.min(F.struct("loaded_at", "batch_time")).alias("earliest"),
+                F.min("batch_time").alias("first_batch"),
+                F.max("batch_time").alias("this_batch"),
             )
         )
-        news = merged.where("is_news").drop("is_news")
-        alerts = account_alerts(merged).join(news.select("empl_id").distinct(), "empl_id", "left_semi")
-        run_concurrently(
-            self.spark,
-            lambda: self.accounts.upsert(name, news),
-            lambda: self.alerts.upsert(name, alerts),
+
+    def store(self, batch: DataFrame, name: str) -> None:
+        if self.news.has(name):
+            advance_state(batch)
+            return
+        changed = stage(batch.where("earliest.batch_time = this_batch"))
+        counts = changed.groupBy("empl_id").agg(F.expr("count_if(first_batch = this_batch)").alias("added"))
+        first_two = top_per_group(changed, ["empl_id"], ["earliest.loaded_at", "iban"], 2, "place")
+        sightings = F.collect_list(F.struct("earliest.loaded_at", "iban")).alias("sightings")
+        self.news.append(name, counts.join(first_two.groupBy("empl_id").agg(sightings), "empl_id"))
+
+
+class AccountAlerts(StreamingJob):
+    """Follows the table of :class:`AccountNews`, and keeps ``alerts`` current for those it names.
+
+    Run it after that job has ended, when the table holds no half-written batch.
+    """
+
+    name = "alerting"
+    output_mode = "update"
+    settings = STATE_ON_DISK
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
+        super().__init__(spark, output_dir)
+        self.alerts = KeyedTable(spark, f"{self.folder}/alerts", ["empl_id"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        employees = stream.groupBy("empl_id").agg(
+            F.sum("added").alias("iban_count"),
+            F.sort_array(F.flatten(F.collect_list("sightings"))).alias("sightings"),
+        )
+        first = F.get("sightings", 0)
+        second = F.get(F.filter("sightings", lambda sighting: sighting.iban != first.iban), 0)
+        return employees.where("iban_count > 1").select(
+            "empl_id",
+            "iban_count",
+            first.iban.alias("first_iban"),
+            second.iban.alias("second_iban"),
+            second.loaded_at.alias("conflict_at"),
         )
 
+    def store(self, batch: DataFrame, name: str) -> None:
+        if self.alerts.has(name):
+            advance_state(batch)
+            return
+        self.alerts.upsert(name, batch)
+
 
 def stream_account_conflicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -77,9 +102,11 @@ def stream_account_conflicts(
     The first two accounts are told by ``loaded_at``, whatever order the rows arrive in.
     ``conflict_at`` is when the second was first loaded.
     """
-    job = AccountConflicts(spark, output_dir)
-    job.catch_up(data_dir)
-    return job.alerts.read()
+    accounts = AccountNews(spark, output_dir)
+    accounts.catch_up(arriving_sheet(spark, data_dir, PAYROLL).select("empl_id", "iban"))
+    alerting = AccountAlerts(spark, accounts.folder)
+    alerting.drain(folder_as_stream(spark, accounts.news.path))
+    return alerting.alerts.read()
 
 
 @built_once
@@ -106,18 +133,17 @@ class PayrollCorrections(StreamingJob):
     """
 
     name = "stream_payroll_fixes"
-    table = FIXES_TABLE
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.payroll = FixedPayroll(spark, self.folder)
         self.counts = KeyedTable(spark, f"{self.folder}/counts", ["company_description", "rule_id"])
 
-    def take_in(self, payroll: DataFrame) -> None:
-        """Copy and count the payroll rows that have arrived since the last time."""
-        loads = self.payroll.take_in(payroll)
-        for name in sorted(loads.keys() - self.counts.names()):
-            self.counts.add(name, _empty_fields(loads[name], before=1, after=1))
+    def add_rows(self, name: str, payroll: DataFrame) -> None:
+        """Copy and count new payroll rows, with the fixes that were waiting for them."""
+        fixed = self.payroll.add_rows(name, payroll).where("NOT deleted")
+        moves = [_empty_fields(payroll, before=1, after=0), _empty_fields(fixed, before=0, after=1)]
+        self.counts.add(name, union_all(moves))
 
     def store(self, batch: DataFrame, name: str) -> None:
         old, new = (rows.where("NOT deleted") for rows in self.payroll.merge(name, batch))
@@ -133,6 +159,6 @@ def stream_payroll_fixes(
     An older fix that arrives late never overrides a newer one or revives a deleted row.
     """
     job = PayrollCorrections(spark, output_dir)
-    job.take_in(read_sheet(spark, data_dir, PAYROLL))
-    job.catch_up(data_dir)
+    job.payroll.intake.take_in(arriving_sheet(spark, data_dir, PAYROLL), job.add_rows)
+    job.catch_up(arriving_table(spark, data_dir, FIXES_TABLE, "fix_id"))
     return job.counts.read().where("failed_before > 0 OR failed_after > 0")

@@ -7,39 +7,53 @@ from pyspark.sql import functions as F
 
 from auditloom.plans.workbooks.audit import audit_files
 from auditloom.sources.batches import AppendTable, KeyedTable
-from auditloom.sources.folders import exists, stage
-from auditloom.sources.workbooks import open_workbooks, watch_workbook_folder
-from auditloom.streaming.job import StreamingJob
-
-FILES_PER_BATCH = 10_000
+from auditloom.sources.folders import stage
+from auditloom.sources.tables import arriving_workbooks
+from auditloom.sources.workbooks import open_workbooks
+from auditloom.streaming.job import STATE_ON_DISK, StreamingJob, advance_state, folder_as_stream
 
 
 class WorkbookInbox(StreamingJob):
-    """Appends every file's error counts to ``history`` and keeps ``verdicts`` current per name."""
+    """Appends every file's error counts to ``history``, and one line for the file to ``outcomes``."""
 
     name = "stream_workbook_inbox"
-    table = "workbooks"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.history = AppendTable(spark, f"{self.folder}/history")
-        self.verdicts = KeyedTable(spark, f"{self.folder}/verdicts", ["file_name"])
+        self.outcomes = AppendTable(spark, f"{self.folder}/outcomes")
 
     def store(self, batch: DataFrame, name: str) -> None:
         if not self.history.has(name):
-            self.history.append(name, audit_files(stage(open_workbooks(batch))))
-        arrived = (
-            self.history.read(name)
-            .groupBy("file_name", "loaded_at", "file_id", "status")
-            .agg(F.sum("error_count").alias("error_total"), F.lit(1).alias("versions"))
-        )
+            self.history.append(name, audit_files(stage(open_workbooks(batch, plain_numbers=True))))
+        files = self.history.read(name).groupBy("file_name", "loaded_at", "file_id", "status")
+        self.outcomes.append(name, files.agg(F.sum("error_count").alias("error_total")))
+
+
+class LatestVerdicts(StreamingJob):
+    """Follows the ``outcomes`` of a :class:`WorkbookInbox`, and keeps ``verdicts`` current per name.
+
+    Run it after the inbox has ended, when that table holds no half-written batch.
+    """
+
+    name = "latest"
+    output_mode = "update"
+    settings = STATE_ON_DISK
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
+        super().__init__(spark, output_dir)
+        self.verdicts = KeyedTable(spark, f"{self.folder}/verdicts", ["file_name"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
         latest = F.max(F.struct("loaded_at", "file_id", "status", "error_total"))
-        merged = (
-            self.verdicts.with_stored(arrived, ["file_name"])
-            .groupBy("file_name")
-            .agg(F.sum("versions").alias("versions"), latest.alias("latest"))
-        )
-        self.verdicts.upsert(name, merged.select("file_name", "versions", "latest.*"))
+        names = stream.groupBy("file_name").agg(F.count("*").alias("versions"), latest.alias("latest"))
+        return names.select("file_name", "versions", "latest.*")
+
+    def store(self, batch: DataFrame, name: str) -> None:
+        if self.verdicts.has(name):
+            advance_state(batch)
+            return
+        self.verdicts.upsert(name, batch)
 
 
 def stream_workbook_inbox(
@@ -47,11 +61,11 @@ def stream_workbook_inbox(
 ) -> DataFrame:
     """Audit the workbooks that are new since the last run, and return the verdict on every name.
 
-    They come from the ``workbooks`` table of ``data_dir``, or else from the xlsx files in it.
+    They come from the ``workbooks`` table of ``data_dir``, or else from the xlsx files in it. There
+    every file counts, however old, also if it is empty or was written over an earlier one.
     """
-    job = WorkbookInbox(spark, output_dir)
-    if exists(spark, f"{data_dir}/{job.table}.parquet"):
-        job.catch_up(data_dir)
-    else:
-        job.drain(watch_workbook_folder(spark, data_dir, FILES_PER_BATCH))
-    return job.verdicts.read().select("file_name", "file_id", "versions", "status", "error_total")
+    inbox = WorkbookInbox(spark, output_dir)
+    inbox.catch_up(arriving_workbooks(spark, data_dir))
+    latest = LatestVerdicts(spark, inbox.folder)
+    latest.drain(folder_as_stream(spark, inbox.outcomes.path))
+    return latest.verdicts.read().select("file_name", "file_id", "versions", "status", "error_total")

@@ -87,9 +87,9 @@ def workbook_parts(rows: list[list], shared_strings: bool = True) -> dict[str, s
     }
 
 
-def zipped(parts: dict[str, str]) -> bytes:
+def zipped(parts: dict[str, str], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", method) as archive:
         for name, part in parts.items():
             archive.writestr(name, part)
     return content.getvalue()

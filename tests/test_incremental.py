@@ -7,12 +7,13 @@ from datetime import date, datetime
 
 import pytest
 
-from auditloom.plans.loads import DEFAULT_CUTOFFS, split_into_loads
 from auditloom.plans.payments.incremental import PaymentReport, incremental_payment_audit
 from auditloom.plans.payroll.fixes import FixedPayroll, apply_payroll_fixes
 from auditloom.plans.payroll.issues import IssueRegister, merge_issue_register
+from auditloom.sources.inputs import InputError
+from auditloom.sources.intake import DEFAULT_CUTOFFS, load_number
 from auditloom.sources.sheets import PAYROLL, VENDOR_PAYMENTS
-from auditloom.sources.tables import read_sheet
+from auditloom.sources.tables import arriving_sheet, read_sheet
 from tests.support.compare import assert_matches_twin, rows_of, twin_rows
 from tests.support.stops import files_under, stopping_at
 from tests.support.tables import TYPES, sheet_rows
@@ -41,20 +42,26 @@ def test_a_later_run_takes_in_what_has_arrived_since_even_with_other_cutoffs(spa
     assert len(PaymentReport(spark, out).counts.names()) == 3
 
 
+def test_a_stopped_load_is_not_given_up_in_silence(spark, tables, out):
+    lines = sheet_rows("vendor_payments", {}, {})
+    with stopping_at("payment_report"):
+        incremental_payment_audit(spark, tables(vendor_payments=lines), out)
+    with pytest.raises(InputError, match="no longer has"):
+        incremental_payment_audit(spark, tables(vendor_payments=lines[:1]), out)
+
+
 def test_payments_are_not_counted_again_when_the_report_is_compacted(spark, awkward_dir, out):
     report = PaymentReport(spark, out)
     report.payments.compact_every = report.counts.compact_every = 2
-    lines = read_sheet(spark, awkward_dir, VENDOR_PAYMENTS)
-    for name, load in split_into_loads(lines, DEFAULT_CUTOFFS).items():
-        report.merge(name, load)
+    report.intake.take_in(arriving_sheet(spark, awkward_dir, VENDOR_PAYMENTS), report.merge, DEFAULT_CUTOFFS)
+    assert report.payments.batches()[-1].is_full
     expected = Counter(row["error"] for row in twin_rows("judged_payments", awkward_dir) if row["error"])
     assert dict(rows_of(report.counts.read())) == expected
 
 
 def test_the_issue_register_survives_a_stop_and_loads_in_another_order(spark, awkward_dir, out):
-    loads = split_into_loads(read_sheet(spark, awkward_dir, PAYROLL), DEFAULT_CUTOFFS)
-    name, last = loads.popitem()
-    IssueRegister(spark, out).merge(name, last)
+    last = read_sheet(spark, awkward_dir, PAYROLL).where(load_number(DEFAULT_CUTOFFS) == 2)
+    IssueRegister(spark, out).merge("early", last)
     with stopping_at("issues/batch=0+1-"):
         merge_issue_register(spark, awkward_dir, out)
     assert_matches_twin(merge_issue_register(spark, awkward_dir, out), "merge_issue_register", awkward_dir)
@@ -76,6 +83,10 @@ def test_later_runs_of_fixes_never_undo_newer_ones(spark, tables, out):
         assert rows_of(fixed, "row_id", "iban", "cells_set") == [(0, "newest", 1), (2, None, 1)]
     stored = FixedPayroll(spark, out)
     assert stored.read().columns == [*TYPES["payroll"], "cells_set"]
+    assert {name for name, value in stored.rows.read().where("deleted").first().asDict().items() if value} == {
+        "row_id",
+        "deleted",
+    }
     assert rows_of(stored.rejected.read(), "fix_id", "reason") == [
         (3, "unknown_row"),
         (4, "unknown_kind"),

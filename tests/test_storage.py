@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -83,6 +84,27 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, out):
     assert_same_rows(earlier.collect(), [(k, n) for k in (None, "a", "b") for n in before.get(k, [])])
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, out):
+    table = KeyedTable(spark, out, ["id"], compact_every=2)
+    table.upsert("all", spark.range(50_000))
+    for name in "ab":
+        table.upsert(name, spark.range(1))
+    assert [batch.is_full for batch in table.batches()] == [True, False, False]
+
+
+def test_superseded_batches_can_be_deleted(spark, out):
+    table = KeyedTable(spark, out, ["key"], compact_every=2)
+    one = constant_table(spark, [("a", 1)], SCHEMA)
+    for name in "abcd":
+        table.add(name, one)
+    assert len(table.superseded()) == 2
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    for name in "de":
+        KeyedTable(spark, out, ["key"]).add(name, one)
+    assert rows_of(table.read()) == [("a", 5)]
+
+
 def test_amounts_are_added_exactly_once(spark, out):
     table = KeyedTable(spark, out, ["key"])
     for name in ("first", "second", "first", "second"):

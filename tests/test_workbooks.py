@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import os
+import zipfile
 from collections import Counter
 from datetime import date, datetime
 from math import isfinite
@@ -22,12 +24,19 @@ from tests.support.tables import sheet_rows, write_tables
 from tests.support.xlsx import Raw, submitted, workbook, workbook_of, workbook_parts, zipped
 
 EARLY, LATE = datetime(2025, 3, 1), datetime(2025, 5, 1)
+ZIP_METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
 
 
 def ledger_file(*changes):
     return workbook_of(sheet_rows("trial_balance", *changes), TRIAL_BALANCE.columns)
 
 
+def scratched(archive, part, depth):
+    local_header = 30 + len(part)
+    start = zipfile.ZipFile(io.BytesIO(archive)).getinfo(part).header_offset + local_header + depth
+    return archive[:start] + b"\xff" * 16 + archive[start + 16 :]
+
+
 def damaged_files():
     """Deliberately corrupted for the test."""
     parts = workbook_parts([["A"], *([n] for n in range(5000))])
@@ -40,6 +49,7 @@ def damaged_files():
         zipped({name: part for name, part in parts.items() if name != sheet}),
         zipped(parts | {sheet: parts[sheet][:-30]}),
         workbook([["A"], [Raw(' t="s"><v>99</v>')]]),
+        *(scratched(zipped(parts, method), sheet, depth) for method in ZIP_METHODS for depth in (4, 9, 200, 3000)),
     ]
 
 
@@ -135,7 +145,7 @@ def test_each_workbook_is_audited_as_an_input_of_its_own(strained, handed_in, ou
 def test_the_inbox_keeps_the_latest_verdict_and_audits_no_file_twice(spark, handed_in, out):
     data_dir, history = handed_in
     inbox = WorkbookInbox(spark, out)
-    with stopping_at("verdicts/batch=.*-1$"):
+    with stopping_at("outcomes/batch=.*-1$"):
         stream_workbook_inbox(spark, data_dir, out)
     audited = files_under(inbox.history.path)
     verdicts = stream_workbook_inbox(spark, data_dir, out)
@@ -181,7 +191,8 @@ def test_contracts_are_checked_across_the_current_workbooks(strained, tables):
 def test_the_leftmost_header_names_a_column_even_where_its_cell_is_empty(spark, tables):
     headers = [" company code", *(name.title() for name in TRIAL_BALANCE.columns[:6])]
     sound = ["Asset", 0, 0, 0, 0]
-    rows = [headers, [None, 1010, *sound], ["1010", 5, *sound], [1010.0, 1010, *sound]]
+    rows = [headers, [None, 1010, *sound], ["1010", 5, *sound], [1010.5, 1010, *sound]]
+    rows += [[1010.0, 5, *sound], [Raw("><v>1.01E+3</v>"), 5, *sound]]
     audited = audit_workbook_folder(spark, tables(workbooks=[submitted(1, workbook(rows))]))
     assert rows_of(audited) == [(1, "Company code cannot be less than 1010", "failed", 2)]
 
@@ -256,3 +267,18 @@ def test_a_watched_folder_takes_a_file_that_is_sent_again(spark, tmp_path, out):
         os.utime(file, (day * 86_400, day * 86_400))
         verdicts = stream_workbook_inbox(spark, str(tmp_path / "inbox"), out)
     assert rows_of(verdicts.drop("file_id")) == [("trial_balance/club.xlsx", 2, "passed", 0)]
+
+
+def test_a_watched_folder_takes_old_empty_and_overwritten_files(spark, tmp_path, out):
+    folder = tmp_path / "inbox" / "trial_balance"
+    folder.mkdir(parents=True)
+    (folder / "new one.xlsx").write_bytes(ledger_file({}))
+    stream_workbook_inbox(spark, str(folder.parent), out)
+    for name, content in {"old": ledger_file({}), "nil": b"", "new one": ledger_file({"company_code": 1})}.items():
+        (folder / f"{name}.xlsx").write_bytes(content)
+    os.utime(folder / "old.xlsx", (86_400, 86_400))
+    assert rows_of(stream_workbook_inbox(spark, str(folder.parent), out).drop("file_id")) == [
+        ("trial_balance/new one.xlsx", 2, "failed", 1),
+        ("trial_balance/nil.xlsx", 1, "error", 0),
+        ("trial_balance/old.xlsx", 1, "passed", 0),
+    ]

@@ -15,6 +15,7 @@ from auditloom.operators.verdicts import ERROR, FAILED, PASSED
 from auditloom.plans.insights.interpretation import store_insights
 from auditloom.plans.overview.audits import AUDITS, run_audits
 from auditloom.session import build_session
+from auditloom.sources.inputs import Inputs
 from auditloom.sources.tables import write_report
 
 # A scheduler can tell bad data from a broken run. Argument errors exit with 2, and crashes with 1.
@@ -29,6 +30,11 @@ def client_factory(name: str) -> ClientFactory:
         raise ValueError(str(error)) from error
 
 
+def named_path(assignment: str) -> tuple[str, str]:
+    name, path = assignment.split("=", 1)
+    return name, path
+
+
 # How a ``--set`` value is read, by the annotation of the job's parameter.
 _OPTION_READERS = {
     "str": str,
@@ -38,6 +44,7 @@ _OPTION_READERS = {
     "date": date.fromisoformat,
     "Sequence[str]": lambda text: text.split(","),
     "Sequence[date]": lambda text: [date.fromisoformat(day) for day in text.split(",")],
+    "Mapping[str, str]": lambda text: dict(map(named_path, text.split(","))),
     "ClientFactory": client_factory,
 }
 
@@ -48,15 +55,20 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
 
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--input", required=True, help="the folder that holds the input tables")
+    paths = {"action": "append", "default": [], "type": named_path}
+    folders.add_argument("--input", help="the folder that holds the input tables under their names")
+    folders.add_argument("--table", **paths, metavar="NAME=PATH", help="an input table that lies elsewhere")
     folders.add_argument("--output", required=True, help="the folder for all that is stored")
 
-    audit = commands.add_parser("audit", parents=[folders], help="run or resume the audits")
+    audit = commands.add_parser("audit", parents=[folders], help="audit whatever has changed")
+    audit.add_argument("--report", **paths, metavar="AUDIT=PATH", help="where to store an audit's report")
     audit.add_argument("--only", nargs="+", choices=AUDITS, metavar="AUDIT", help=", ".join(AUDITS))
     audit.add_argument(
         "--client", type=client_factory, metavar="MODULE:FACTORY", help="ask this model about the findings"
     )
 
+    audit.add_argument("--model", help="the model's name, which is passed to the client")
+
     run = commands.add_parser("run", parents=[folders], help="run one job and store its result")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB", help="a name from the list")
     run.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
@@ -87,12 +99,13 @@ def job_options(job: catalog.Job, assignments: Sequence[str], output_dir: str) -
 
 def _audit(arguments: argparse.Namespace) -> int:
     spark = build_session()
-    verdicts = run_audits(spark, arguments.input, arguments.output, arguments.only)
+    verdicts = run_audits(spark, arguments.input, arguments.output, arguments.only, dict(arguments.report))
     verdicts.show(truncate=False)
     statuses = {verdict.audit_name: verdict.status for verdict in verdicts.take(len(AUDITS))}
     requests = [f"{arguments.output}/{name}/request" for name, status in statuses.items() if status == FAILED]
     if arguments.client and requests:
-        insights = store_insights(spark.read.parquet(*requests), arguments.output, arguments.client)
+        asked = spark.read.parquet(*requests)
+        insights = store_insights(asked, arguments.output, arguments.client, model=arguments.model)
         for insight in insights.take(len(AUDITS)):
             print(f"{insight.audit_name}:\n{insight.response or f'No answer: {insight.call_error}'}\n")
     return max(EXIT_CODES[status] for status in statuses.values())
@@ -112,6 +125,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in catalog.jobs().items():
             print(f"{name}: {catalog.purpose(job)}")
         return 0
+    if not arguments.input and not arguments.table:
+        parser.error("give --input, --table or both")
+    arguments.input = Inputs(arguments.input, dict(arguments.table))
     if arguments.command == "audit":
         return _audit(arguments)
     job = catalog.jobs()[arguments.job]

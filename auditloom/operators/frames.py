@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -71,6 +72,14 @@ def stack(
     return rows.unpivot(list(keep), [as_column(name) for name in columns], "column_name", "value")
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of a table's columns and of all its rows, in whatever order and files they are."""
+    # Spark's hash passes over nulls, and so could not tell which column a value is in.
+    cells = [part for column in map(as_column, rows.columns) for part in (column.isNull(), column)]
+    totals = rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(38)"))).first()
+    return hashlib.sha256(repr((rows.dtypes, *totals)).encode()).hexdigest()
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows known in advance, as part of the plan, so that no Python worker is started."""
     fields = StructType.fromDDL(schema)

@@ -7,12 +7,15 @@ An audit writes these tables under ``<output_dir>/<audit name>``:
 - ``request``: the language-model request built from the summary alone
 - ``checks``: findings about the table as a whole, if the audit makes any
 - ``verdict``: one line, ``passed``, ``failed`` or ``error`` (could not be evaluated)
+
+With the verdict ``error``, the other tables are emptied, so that no earlier finding stands beside it.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -27,15 +30,22 @@ from auditloom.operators.summaries import count_errors, first_error_counts, labe
 from auditloom.operators.validation import annotate_all, annotate_first
 from auditloom.operators.verdicts import ERROR, PASSED, rule_status, verdict
 from auditloom.session import run_concurrently
-from auditloom.sources.folders import output_folder, write_table
+from auditloom.sources.folders import empty_table, output_folder, write_table
+from auditloom.sources.inputs import InputError
 from auditloom.sources.sheets import Sheet
-from auditloom.sources.tables import InputError, clean_sheet, read_sheet, read_stored_sheet
+from auditloom.sources.tables import clean_sheet, read_sheet, read_stored_sheet
 
 VERDICT_SCHEMA = (
     "audit_name string, status string, checked_units bigint, failed_units bigint, "
     "report_rows bigint, reason string"
 )
 
+# A run of several audits keeps this table beside each one's own, to tell that they are complete.
+FINISHED = "finished"
+
+# What reading or judging a bad input raises.
+UNUSABLE_INPUT = (InputError, PySparkException, Py4JJavaError)
+
 
 class AuditError(RuntimeError):
     """An audit could not be evaluated. ``verdict`` is the stored line that says why."""
@@ -99,10 +109,19 @@ class Audit(ABC):
         If that is not possible, the verdict records why and :class:`AuditError` is raised.
         """
         folder = f"{output_folder(spark, output_dir)}/{self.name}"
+        return self.run_on(spark, partial(read_stored_sheet, spark, data_dir), folder, f"{folder}/report")
+
+    def run_on(
+        self, spark: SparkSession, read: Callable[[Sheet], DataFrame], folder: str, report_path: str
+    ) -> AuditResult:
+        """:meth:`run` on the stored sheets that ``read`` gives, with the report at a path of its own."""
+        empty_table(spark, f"{folder}/{FINISHED}")
         try:
-            stored = [self._read_complete(spark, data_dir, sheet) for sheet in self.needs]
+            stored = [self._complete(read(sheet), sheet) for sheet in self.needs]
             report, table_failed = run_concurrently(
-                spark, lambda: self._write_report(stored, folder), lambda: self._check_tables(stored, folder)
+                spark,
+                lambda: write_table(self.report(*map(clean_sheet, stored, self.needs)), report_path),
+                lambda: self._check_tables(stored, folder),
             )
             counts = labelled_counts(self.error_counts(report), self.suite().labels)
             summary, outcome, _ = run_concurrently(
@@ -112,7 +131,9 @@ class Audit(ABC):
                 lambda: write_table(self.request(counts), f"{folder}/request"),
             )
             return AuditResult(report, summary, outcome)
-        except (InputError, PySparkException, Py4JJavaError) as error:
+        except UNUSABLE_INPUT as error:
+            for stale in (report_path, *(f"{folder}/{name}" for name in ("summary", "request", "checks"))):
+                empty_table(spark, stale)
             reason = " ".join(str(error).splitlines()[:2])
             line = constant_table(spark, [(self.name, ERROR, None, None, None, reason)], VERDICT_SCHEMA)
             stored_verdict = write_table(line, f"{folder}/verdict")
@@ -123,15 +144,11 @@ class Audit(ABC):
         named = summary.withColumn("audit_name", F.lit(self.name))
         return build_prompts(named, ["audit_name"], self.prompt)
 
-    def _read_complete(self, spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
-        stored = read_stored_sheet(spark, data_dir, sheet)
+    def _complete(self, stored: DataFrame, sheet: Sheet) -> DataFrame:
         if absent := sorted(set(self.needs[sheet]) - set(stored.columns)):
             raise InputError(f"{sheet.name} has no column {', '.join(absent)}")
         return stored
 
-    def _write_report(self, stored: Sequence[DataFrame], folder: str) -> DataFrame:
-        return write_table(self.report(*map(clean_sheet, stored, self.needs)), f"{folder}/report")
-
     def _check_tables(self, stored: Sequence[DataFrame], folder: str) -> bool:
         """Store the table checks, and tell whether any of them has failed."""
         checks = self.table_checks(*stored)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.dates import month_label, month_start
-from auditloom.operators.frames import constant_table, union_all, union_named
-from auditloom.operators.verdicts import with_status
-from auditloom.plans.audit import VERDICT_SCHEMA, Audit, AuditError, SheetAudit
+from auditloom.operators.frames import constant_table, fingerprint, union_all, union_named
+from auditloom.operators.verdicts import ERROR, with_status
+from auditloom.plans.audit import FINISHED, UNUSABLE_INPUT, VERDICT_SCHEMA, Audit, AuditError, SheetAudit
 from auditloom.plans.events.audit import EVENT_AUDIT
 from auditloom.plans.ledger.audit import LEDGER_AUDIT
 from auditloom.plans.payments.audit import PAYMENT_AUDIT
@@ -21,7 +22,8 @@ from auditloom.plans.players.contracts import CONTRACT_AUDIT
 from auditloom.session import map_concurrently
 from auditloom.sources import sheets
 from auditloom.sources.folders import is_complete, output_folder, write_table
-from auditloom.sources.tables import InputError, read_sheet
+from auditloom.sources.inputs import InputError, Inputs
+from auditloom.sources.tables import read_sheet, read_stored_sheet
 
 # The audit that judges each sheet on its own.
 SHEET_AUDITS = {
@@ -34,6 +36,8 @@ SHEET_AUDITS = {
 
 AUDITS = {audit.name: audit for audit in (*SHEET_AUDITS.values(), CONTRACT_AUDIT)}
 
+_UNREADABLE = "unreadable"
+
 
 def _chosen(names: Sequence[str] | None) -> list[Audit]:
     names = list(dict.fromkeys(names or AUDITS))
@@ -43,25 +47,46 @@ def _chosen(names: Sequence[str] | None) -> list[Audit]:
 
 
 def run_audits(
-    spark: SparkSession, data_dir: str, output_dir: str, names: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str | Inputs,
+    output_dir: str,
+    names: Sequence[str] | None = None,
+    report_paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run audits side by side and return their verdicts, with the ``reason`` for any error.
+    """Bring the audits in an output folder up to date, side by side, and return their verdicts.
 
-    An output folder belongs to one run. An audit is recorded under ``finished`` there once all its
-    tables are stored. Starting again skips those and redoes the rest from the beginning, including
-    any that could not be evaluated.
+    Once an audit's tables are all stored, it is recorded with a fingerprint of every row that it has
+    read. While that still matches, the audit is ``reused`` and its tables are left untouched. So the
+    same call resumes a stopped run and audits corrected data again. An audit that could not be
+    evaluated has a ``reason`` and is always tried again. ``report_paths`` may place reports elsewhere.
     """
+    audits, read = _chosen(names), cache(partial(read_stored_sheet, spark, data_dir))
 
-    def run_or_resume(audit: Audit) -> DataFrame:
-        record = f"{output_dir}/finished/{audit.name}"
-        if is_complete(spark, record):
-            return spark.read.schema(VERDICT_SCHEMA).parquet(record)
+    def state_of(sheet: sheets.Sheet) -> str:
+        try:
+            return f"{sheet.name}: {fingerprint(read(sheet))}"
+        except UNUSABLE_INPUT:
+            return f"{sheet.name}: {_UNREADABLE}"
+
+    needed = list(dict.fromkeys(sheet for audit in audits for sheet in audit.needs))
+    states = dict(zip(needed, map_concurrently(spark, state_of, needed)))
+
+    def bring_up_to_date(audit: Audit) -> tuple:
+        folder = f"{output_dir}/{audit.name}"
+        record, report = f"{folder}/{FINISHED}", (report_paths or {}).get(audit.name, f"{folder}/report")
+        basis = {"inputs": ", ".join(states[sheet] for sheet in audit.needs), "report_path": report}
+        if _UNREADABLE not in basis["inputs"] and is_complete(spark, record) and is_complete(spark, report):
+            for *verdict, inputs, report_path in spark.read.parquet(record).where(F.col("status") != ERROR).take(1):
+                if [inputs, report_path] == list(basis.values()):
+                    return *verdict, True
         try:
-            return write_table(audit.run(spark, data_dir, output_dir).verdict, record)
+            verdict = audit.run_on(spark, read, folder, report).verdict
         except AuditError as error:
-            return error.verdict
+            verdict = error.verdict
+        write_table(verdict.withColumns({name: F.lit(value) for name, value in basis.items()}), record)
+        return *verdict.first(), False
 
-    return union_all(map_concurrently(spark, run_or_resume, _chosen(names)))
+    return constant_table(spark, map_concurrently(spark, bring_up_to_date, audits), f"{VERDICT_SCHEMA}, reused boolean")
 
 
 def audit_all_subjects(
@@ -70,8 +95,8 @@ def audit_all_subjects(
     output_dir: str | None = None,
     names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Run all audits, or the named ones, resuming an earlier run into the same ``output_dir``."""
-    return run_audits(spark, data_dir, output_folder(spark, output_dir), names).drop("reason")
+    """Run all audits, or the named ones, except those that ``output_dir`` holds for the same input."""
+    return run_audits(spark, data_dir, output_folder(spark, output_dir), names).drop("reason", "reused")
 
 
 def suite_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from auditloom.operators.validation import annotate_first
 from auditloom.plans.audit import SheetAudit
 from auditloom.session import built_once
 from auditloom.sources.sheets import VENDOR_PAYMENTS
-from auditloom.sources.tables import read_sheet
+from auditloom.sources.tables import ORIGIN_COLUMNS, read_sheet
 
 PAYMENT_FIELDS = ("purchase_requisition", "purchase_order", "name_1", "payt", "payment_year")
 PAYMENT_DATES = ("invoice_date", "payment_date")
@@ -60,43 +60,38 @@ def payment_suite(term_reading: str = "as_written") -> Suite:
 
 
 @built_once
-def _derived() -> dict[str, tuple[set[str], Column]]:
-    """Each derived column with the columns that it is made of."""
-    return {
-        "delay_micros": (set(PAYMENT_DATES), elapsed_micros(*PAYMENT_DATES)),
-        "payment_delays": ({"delay_micros"}, whole_days("delay_micros")),
-        "po_payment_term": ({"payt"}, numeric_suffix("payt")),
-    }
+def _delay() -> Column:
+    return elapsed_micros(*PAYMENT_DATES)
 
 
-def _derive(rows: DataFrame, *names: str) -> DataFrame:
-    """Add derived columns. One whose source is absent is left out, which fails only its own rule."""
-    present = set(rows.columns)
-    wanted = {name: _derived()[name] for name in names}
-    return rows.withColumns({n: value for n, (needs, value) in wanted.items() if needs <= present})
+@built_once
+def _days_and_term() -> dict[str, Column]:
+    return {"payment_delays": whole_days("delay_micros"), "po_payment_term": numeric_suffix("payt")}
 
 
 def with_delay(lines: DataFrame) -> DataFrame:
     """Add ``delay_micros``, the exact time from invoice to payment."""
-    return _derive(lines, "delay_micros")
+    return lines.withColumn("delay_micros", _delay())
 
 
 def with_days_and_term(rows: DataFrame) -> DataFrame:
     """Add ``payment_delays``, in whole days, and ``po_payment_term``, from the end of the code."""
-    return _derive(rows, "payment_delays", "po_payment_term")
+    return rows.withColumns(_days_and_term())
 
 
 def distinct_payments(
     lines: DataFrame, within: Sequence[str] = (), measures: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """One row per payment, under the lowest ``row_id`` of its lines, with its delay and term."""
-    timed = with_delay(lines)
-    key = [name for name in PAYMENT_KEY if name in timed.columns]
-    return with_days_and_term(dedupe_rows(timed, [*within, *key], measures=measures))
+    return with_days_and_term(dedupe_rows(with_delay(lines), [*within, *PAYMENT_KEY], measures=measures))
+
+
+def _of_first_line(lines: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    return {name: F.min_by(name, "row_id") for name in columns if name in lines.columns}
 
 
 class PaymentAudit(SheetAudit):
-    """Every payment with its first error."""
+    """Every payment with its first error. Without its whole key there are no payments to judge."""
 
     name = "audit_vendor_payments"
     needs = {VENDOR_PAYMENTS: (*PAYMENT_FIELDS, *PAYMENT_DATES)}
@@ -109,12 +104,11 @@ class PaymentAudit(SheetAudit):
         return payment_suite(self.term_reading)
 
     def units(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        arrival = {"loaded_at": F.min_by("loaded_at", "row_id")} if "loaded_at" in rows.columns else {}
-        return distinct_payments(rows, within, arrival)
+        return distinct_payments(rows, within, _of_first_line(rows, ["loaded_at"]))
 
     def report(self, lines: DataFrame) -> DataFrame:
-        numbered = number_by_id(distinct_payments(lines), ["row_id"], like=lines)
-        return annotate_first(numbered, self.suite())
+        payments = distinct_payments(lines, measures=_of_first_line(lines, ORIGIN_COLUMNS))
+        return annotate_first(number_by_id(payments, ["row_id"], like=lines), self.suite())
 
 
 PAYMENT_AUDIT = PaymentAudit()

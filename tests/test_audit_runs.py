@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,10 +14,11 @@ from auditloom.plans.audit import AuditError
 from auditloom.plans.events.audit import audit_events
 from auditloom.plans.ledger.audit import LEDGER_AUDIT
 from auditloom.plans.overview.audits import AUDITS, audit_all_subjects, run_audits, suite_status
-from auditloom.sources.sheets import SHEETS
+from auditloom.sources.sheets import PAYROLL, SHEETS, VENDOR_PAYMENTS
 from tests.support.compare import rows_of
 from tests.support.stops import files_under, stopping_at
 from tests.support.tables import BLANK, TYPES, arrow_table, sheet_rows
+from tests.support.xlsx import workbook_of
 
 
 def sound_tables():
@@ -81,7 +83,7 @@ def test_a_run_goes_on_past_bad_inputs_and_retries_them_next_time(spark, tables,
     assert rows_of(run_audits(spark, tables(**sound_tables()), out, names), "status") == [("passed",)] * 3
 
 
-@pytest.mark.parametrize("stop", ["audit_payroll/report", "finished/audit_payroll"])
+@pytest.mark.parametrize("stop", ["audit_payroll/report", "audit_payroll/finished"])
 def test_a_stopped_run_resumes_without_repeating_finished_audits(spark, tables, out, stop):
     data_dir = tables(**sound_tables() | {"payroll": sheet_rows("payroll", {}, {"iban": None})})
     names = ["audit_players", "audit_payroll"]
@@ -96,6 +98,47 @@ def test_a_stopped_run_resumes_without_repeating_finished_audits(spark, tables,
     assert spark.read.parquet(f"{out}/audit_payroll/report").count() == 2
 
 
+def test_changed_input_is_audited_again_and_an_error_leaves_no_earlier_findings(spark, tables, out):
+    def run(**rows):
+        data_dir = tables(**sound_tables() | rows)
+        return rows_of(run_audits(spark, data_dir, out, ["audit_events", "audit_players"]), "audit_name", "status", "reused")
+
+    run(players=sheet_rows("players", {"player_age": None, "player_dob": "DNP"}))
+    untouched = files_under(f"{out}/audit_events")
+    # The same values, ids and times as before, but in other columns.
+    assert run(players=sheet_rows("players", {"player_age": "DNP", "player_dob": None})) == [
+        ("audit_events", "passed", True),
+        ("audit_players", "failed", False),
+    ]
+    assert rows_of(spark.read.parquet(f"{out}/audit_players/summary"), "error") == [("Missing player age",)]
+    assert run(players=sound_tables()["players"].drop_columns("player_age"))[1] == ("audit_players", "error", False)
+    assert all(spark.read.parquet(f"{out}/audit_players/{name}").isEmpty() for name in ("report", "summary", "request"))
+    assert files_under(f"{out}/audit_events") == untouched
+
+
+def test_a_single_audit_in_between_is_not_taken_for_the_recorded_one(spark, tables, out):
+    sound = tables(**sound_tables())
+    audit_all_subjects(spark, sound, out, ["audit_events"])
+    audit_events(spark, tables(), out)
+    assert rows_of(run_audits(spark, sound, out, ["audit_events"]), "checked_units", "reused") == [(1, False)]
+
+
+def test_each_table_and_report_may_have_a_path_of_its_own(spark, tmp_path, out):
+    rows = sheet_rows("payroll", {"empl_id": 9}, {"iban": None}, {"empl_id": 0})
+    lines = [PAYROLL.columns, *([row[name] for name in PAYROLL.columns] for row in rows)]
+    with open(tmp_path / "HR 2024.CSV", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows(lines)
+    payments = workbook_of(sheet_rows("vendor_payments", {}, BLANK, {"payt": None}), VENDOR_PAYMENTS.columns)
+    (tmp_path / "bills").mkdir()
+    (tmp_path / "bills" / "june.xlsx").write_bytes(payments)
+    command = ["audit", "--output", out, "--only", "audit_payroll", "audit_vendor_payments"]
+    command += ["--table", f"payroll={tmp_path}/HR 2024.CSV", "--table", f"vendor_payments={tmp_path}/bills"]
+    assert cli.main([*command, "--report", f"audit_payroll={tmp_path}/findings"]) == 3
+    reports = (f"{tmp_path}/findings", f"{out}/audit_vendor_payments/report")
+    failures = [spark.read.parquet(report).dropna(subset="error").first() for report in reports]
+    assert [(Path(row.file_name).name, row.row_no) for row in failures] == [("HR%202024.CSV", 1), ("june.xlsx", 2)]
+
+
 def test_only_the_rules_whose_columns_are_absent_have_status_error(spark, tables):
     absent = {
         "sport_events": ["event_end_date"],
@@ -106,7 +149,7 @@ def test_only_the_rules_whose_columns_are_absent_have_status_error(spark, tables
     }
     data_dir = tables(**{name: table.drop_columns(absent[name]) for name, table in sound_tables().items()})
     statuses = dict(rows_of(suite_status(spark, data_dir), "rule_id", "status"))
-    errors = {"EV7", "CT1", "HR1", "HR6", "HR10", "PL15", "FI1", "FI2", "PR3"}
+    errors = {"EV7", "CT1", "HR1", "HR6", "HR10", "PL15", "FI1", "FI2", "PR1", "PR2", "PR3"}
     assert len(statuses) == 57
     assert statuses == {rule_id: "error" if rule_id in errors else "passed" for rule_id in statuses}
 

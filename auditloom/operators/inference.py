@@ -29,20 +29,25 @@ class ModelClient(Protocol):
 ClientFactory = Callable[[], ModelClient]
 
 
-def _call(client: ModelClient, request: dict) -> tuple[str | None, str | None]:
+def _call(client: ModelClient, request: dict, model: str | None) -> tuple[str | None, str | None]:
     messages = [
         {"role": role, "content": request[f"{role}_message"]} for role in ("system", "user")
     ]
+    settings = {name: request[name] for name in SETTING_COLUMNS} | ({"model": model} if model else {})
     try:
-        first = next(iter(client(messages, **{n: request[n] for n in SETTING_COLUMNS})), None)
+        first = next(iter(client(messages, **settings)), None)
     except Exception as error:
         return None, str(error) or type(error).__name__
     return (first, None) if isinstance(first, str) else (None, "the reply holds no text")
 
 
-def interpret(requests: DataFrame, client_factory: ClientFactory, max_calls: int) -> DataFrame:
+def interpret(
+    requests: DataFrame, client_factory: ClientFactory, max_calls: int, model: str | None = None
+) -> DataFrame:
     """Add ``response``, the first choice, or ``call_error``. A failed call stops no other.
 
+    A ``model`` is passed to the client beside the settings.
+
     There are ``max_calls`` tasks, each with one client that makes one call at a time. Every action
     on the result calls the model again, so write it once and read what was written.
     """
@@ -51,7 +56,7 @@ def interpret(requests: DataFrame, client_factory: ClientFactory, max_calls: int
         client = None
         for batch in batches:
             client = client or client_factory()
-            outcomes = [_call(client, row) for row in batch.select(REQUEST_COLUMNS).to_pylist()]
+            outcomes = [_call(client, row, model) for row in batch.select(REQUEST_COLUMNS).to_pylist()]
             for position, name in enumerate(OUTCOME_COLUMNS):
                 values = [outcome[position] for outcome in outcomes]
                 batch = batch.append_column(name, pa.array(values, pa.string()))

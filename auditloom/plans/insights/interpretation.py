@@ -1,13 +1,15 @@
 """Getting the model's answers, and keeping them so that nothing is asked twice.
 
-A request is known by the digest of its messages and settings. Equal requests share one call, and a
-new run sends only those that have no stored response, which includes the calls that failed.
+A request is known by the digest of its model, messages and settings. Equal requests share one call,
+and a new run sends only those that have no stored response, which includes the calls that failed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,19 @@ MAX_CALLS = 8
 CALLS_PER_WAVE = 50_000
 
 
+def answerer(client_factory: ClientFactory, model: str | None = None) -> str:
+    """The name under which answers are kept: the ``model``, or else that of the client's factory.
+
+    Factories that have no name of their own, such as closures, are told apart by what they are made of.
+    """
+    if model:
+        return model
+    name = getattr(client_factory, "__qualname__", "<object>")
+    if "<" in name or hasattr(client_factory, "__self__"):
+        return f"unnamed client {hashlib.sha256(cloudpickle.dumps(client_factory)).hexdigest()[:16]}"
+    return f"{client_factory.__module__}:{name}"
+
+
 def _unanswered(requests: DataFrame, outcomes: KeyedTable) -> DataFrame:
     distinct = requests.select("request_key", *REQUEST_COLUMNS).distinct()
     if not outcomes.batches():
@@ -42,56 +57,56 @@ def answer_requests(
     client_factory: ClientFactory,
     max_calls: int = MAX_CALLS,
     calls_per_wave: int = CALLS_PER_WAVE,
+    model: str | None = None,
 ) -> DataFrame:
-    """Add ``response`` or ``call_error`` to stored requests, with at most ``max_calls`` at a time.
+    """Add ``model``, and ``response`` or ``call_error``, to stored requests, with at most ``max_calls`` at a time.
 
-    The outcomes are kept at ``outcomes_path``; use one path per model.
+    The outcomes are kept at ``outcomes_path``, which several models may share.
     """
     outcomes = KeyedTable(requests.sparkSession, outcomes_path, ["request_key"])
-    keyed = requests.withColumn("request_key", F.sha2(F.to_json(F.struct(*REQUEST_COLUMNS)), 256))
+    named = requests.withColumn("model", F.lit(answerer(client_factory, model)))
+    keyed = named.withColumn("request_key", F.sha2(F.to_json(F.struct("model", *REQUEST_COLUMNS)), 256))
     pending = stage(_unanswered(keyed, outcomes))
     waves = max(1, math.ceil(pending.count() / calls_per_wave))
     pending = pending.withColumn("wave", F.pmod(F.xxhash64("request_key"), F.lit(waves)))
     if waves > 1:
         pending = stage(pending.repartition("wave"), partition_by=["wave"])
     for wave in range(waves):
-        answered = interpret(pending.where(F.col("wave") == wave), client_factory, max_calls)
+        answered = interpret(pending.where(F.col("wave") == wave), client_factory, max_calls, model)
         name = f"wave-{len(outcomes.batches())}"
         outcomes.upsert(name, answered.select("request_key", *OUTCOME_COLUMNS))
     joined = enrich(keyed, outcomes.read(), ["request_key"], spread_by=requests.columns)
     return joined.drop("request_key")
 
 
-def _outcomes_path(folder: str, client_factory: ClientFactory) -> str:
-    """What a stand-in says is kept apart, so that a later run never takes it for a model's answer."""
-    is_offline = client_factory in (RehearsalClient, LargestErrorsClient)
-    return f"{folder}/{client_factory.__name__ if is_offline else 'model'}"
-
-
 def interpret_in_batches(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     client_factory: ClientFactory = RehearsalClient,
     max_calls: int = MAX_CALLS,
+    model: str | None = None,
 ) -> DataFrame:
     """Send each company's and vendor's request to a model, resuming where an earlier run stopped.
 
     One line per request, with either the model's first choice or the reason why the call failed.
     """
     folder = output_folder(spark, output_dir)
-    outcomes = _outcomes_path(f"{folder}/segment_outcomes", client_factory)
-    answered = answer_requests(segment_requests(spark, data_dir, folder), outcomes, client_factory, max_calls)
+    requests = segment_requests(spark, data_dir, folder)
+    answered = answer_requests(requests, f"{folder}/segment_outcomes", client_factory, max_calls, model=model)
     return answered.select("subject", "segment", *OUTCOME_COLUMNS)
 
 
 def store_insights(
-    requests: DataFrame, folder: str, client_factory: ClientFactory, max_calls: int = MAX_CALLS
+    requests: DataFrame,
+    folder: str,
+    client_factory: ClientFactory,
+    max_calls: int = MAX_CALLS,
+    model: str | None = None,
 ) -> DataFrame:
-    """Have the audits' stored requests answered, and store each answer beside its question."""
-    outcomes = _outcomes_path(f"{folder}/audit_outcomes", client_factory)
-    answered = answer_requests(requests, outcomes, client_factory, max_calls)
-    insights = answered.select("audit_name", "user_message", *OUTCOME_COLUMNS)
+    """Have the audits' stored requests answered, and store each answer with its question and model."""
+    answered = answer_requests(requests, f"{folder}/audit_outcomes", client_factory, max_calls, model=model)
+    insights = answered.select("audit_name", "model", "user_message", *OUTCOME_COLUMNS)
     return write_table(insights, f"{folder}/audit_insights")
 
 
@@ -101,6 +116,7 @@ def interpret_audit_findings(
     output_dir: str | None = None,
     client_factory: ClientFactory = LargestErrorsClient,
     max_calls: int = 2,
+    model: str | None = None,
 ) -> DataFrame:
     """Send each audit's error counts, never its rows, to a model and store what it writes.
 
@@ -108,4 +124,4 @@ def interpret_audit_findings(
     ones.
     """
     folder = output_folder(spark, output_dir)
-    return store_insights(audit_requests(spark, data_dir, folder), folder, client_factory, max_calls)
+    return store_insights(audit_requests(spark, data_dir, folder), folder, client_factory, max_calls, model)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditloom.session import default_settings
 from auditloom.sources.folders import output_folder, write_table
 from auditloom.sources.tables import read_table
 
+# JSON allows an object to repeat a key, but Spark's parser does so only when asked. The last one counts.
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def _first_choices(replies: DataFrame) -> DataFrame:
     """Add ``choice``: the first choice of a successful reply whose body is exactly one JSON value.
@@ -29,7 +33,7 @@ def _text_at(path: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def interpretations(replies: DataFrame) -> DataFrame:
+def _interpretations(replies: DataFrame) -> DataFrame:
     """One line per request, with its earliest usable reply, or status ``retry`` if it has none."""
     read = _first_choices(replies).withColumns(
         {
@@ -64,7 +68,8 @@ def collect_model_replies(
     """
     folder = output_folder(spark, output_dir)
     replies = read_table(spark, data_dir, "model_replies")
-    stored = write_table(interpretations(replies), f"{folder}/interpretations")
+    with default_settings(spark, _REPEATED_KEYS):
+        stored = write_table(_interpretations(replies), f"{folder}/interpretations")
     unanswered = stored.where("status = 'retry'").select("request_id", "subject", "attempts")
     write_table(unanswered, f"{folder}/requests_to_resend")
     return stored.drop("subject")

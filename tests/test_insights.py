@@ -53,14 +53,15 @@ def requests_about(spark, errors):
 
 def test_only_requests_without_a_response_are_sent_again(spark, calls, out):
     requests = requests_about(spark, ["same", "same", "slow", "other"])
-    first = answer_requests(requests, out, recording(calls, refuse="slow"))
+    first = answer_requests(requests, out, recording(calls, refuse="slow"), model="m")
     assert rows_of(first, "segment", "call_error") == [(0, None), (1, None), (2, "TimeoutError"), (3, None)]
     assert len(recorded(calls)) == 3
 
-    second = answer_requests(requests, out, recording(calls))
+    second = answer_requests(requests, out, recording(calls), model="m")
     assert all(row.response == row.user_message.upper() and not row.call_error for row in second.collect())
     assert len(recorded(calls)) == 4
     for call in recorded(calls):
+        assert call["settings"].pop("model") == "m"
         assert call["settings"] == {"temperature": 0.2, "top_p": 0.2, "max_tokens": 2048, "stream": False}
         assert call["messages"][0] == {"role": "system", "content": "You are an experienced data analyst."}
 
@@ -91,7 +92,24 @@ def test_the_model_sees_counts_and_never_a_row_also_after_an_offline_run(spark,
     )
     assert [call["messages"][1]["content"] for call in recorded(calls)] == [question]
     stored = spark.read.parquet(f"{out}/audit_insights")
-    assert rows_of(stored) == [("audit_payroll", question, question.upper(), None)]
+    assert rows_of(stored.drop("model")) == [("audit_payroll", question, question.upper(), None)]
+
+
+def test_no_client_or_model_is_given_the_answers_of_another(spark, out):
+    def saying(word):
+        return lambda: lambda messages, **settings: [f"{word} {settings.get('model')}"]
+
+    requests = requests_about(spark, ["error"])
+    asked = [(saying("a"), None), (saying("b"), None), (saying("a"), "small"), (saying("a"), "large"), (saying("b"), "large")]
+    answers = [answer_requests(requests, out, factory, model=model).first() for factory, model in asked]
+    assert [row.response for row in answers] == ["a None", "b None", "a small", "a large", "a large"]
+    assert answers[-1].model == "large"
+
+
+def test_a_reply_may_repeat_a_key_but_not_go_on_after_its_end(spark, tables):
+    body = '{"choices": [{"message": {"content": "text"}}], "usage": {"n": 1, "n": 2}}'
+    replies = [{"reply_id": n, "request_id": n, "http_status": 200, "reply_body": body + rest} for n, rest in enumerate(["", "{}"])]
+    assert rows_of(collect_model_replies(spark, tables(model_replies=replies)), "request_id", "response") == [(0, "text"), (1, None)]
 
 
 def test_without_a_model_every_audit_gets_a_plain_reading(spark, sample_dir):

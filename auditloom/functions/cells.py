@@ -83,6 +83,12 @@ def read_double(text: ColumnOrName) -> Column:
     return _read(text, NUMBER_TEXT, "double")
 
 
+def as_number(column: ColumnOrName) -> Column:
+    """A column of any type as a double: a number as it is, and text only if :func:`read_double` takes it."""
+    value = as_column(column)
+    return F.when(F.typeof(value) == "string", read_double(value)).otherwise(value.cast("string").try_cast("double"))
+
+
 def read_day(text: ColumnOrName) -> Column:
     """A real date written ``YYYY-MM-DD`` without a time, else null."""
     return _read(text, DAY_TEXT, "date")

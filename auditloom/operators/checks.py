@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.cells import (
     PLACEHOLDER,
+    as_number,
     as_typed,
     is_placeholder,
     matches_whole,
-    read_double,
 )
 from auditloom.functions.columns import ColumnOrName, all_of, any_of, as_column, is_true, row_sum
 from auditloom.functions.text import digit_shape
@@ -79,7 +79,7 @@ def one_of(column: ColumnOrName, values: Iterable) -> Column:
 
 def sum_not_zero(columns: Iterable[ColumnOrName]) -> Column:
     """Counts, stored as numbers or text, do not add to 0. A null or non-number passes."""
-    return ~is_true(row_sum(map(read_double, columns)) == 0)
+    return ~is_true(row_sum(map(as_number, columns)) == 0)
 
 
 def reconciles(parts: Iterable[ColumnOrName], total: ColumnOrName, tolerance: float = 0) -> Column:

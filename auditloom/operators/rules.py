@@ -108,7 +108,10 @@ class Suite:
         return F.when(self.is_blank(rows), F.array()).otherwise(self._broken_numbers)
 
     def broken_bits(self, rows: DataFrame) -> Column:
-        """The same as one integer, rule 1 in the lowest bit, for cheap grouping and merging."""
+        """The same as one integer, rule 1 in the lowest bit, for cheap grouping and merging.
+
+        That suits a fixed suite of up to 63 rules. Code for any suite uses :meth:`broken_numbers`.
+        """
         if len(self.rules) > 63:
             raise ValueError(f"Suite {self.name!r} has too many rules for one 64-bit integer")
         return F.when(self.is_blank(rows), 0).otherwise(self._broken_bits)

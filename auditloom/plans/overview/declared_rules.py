@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from decimal import Decimal
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,11 @@ from auditloom.operators.rules import Rule, Suite
 from auditloom.operators.validation import row_failures
 from auditloom.operators.verdicts import verdict
 from auditloom.session import map_concurrently
-from auditloom.sources.folders import output_folder, write_table
-from auditloom.sources.tables import InputError, read_sheets, read_table
+from auditloom.sources.folders import output_folder, stage, write_table
+from auditloom.sources.tables import read_sheets, read_table
 
-# Declarations become part of the query plan, so their number must stay that of a settings table.
-MAX_DECLARED_RULES = 2_000
+# Declarations become part of the query plan, so very many are evaluated in several passes.
+RULES_PER_PASS = 250
 
 _FAILURES = "table_name string, row_id bigint, rule_id bigint, message string"
 _TEXT_KINDS = {
@@ -105,19 +106,29 @@ def _evaluate(name: str, rows: DataFrame, declarations: Sequence[Row]) -> tuple[
     return failures, scopes
 
 
+def _passes(declared: DataFrame) -> Iterator[list[Row]]:
+    """The declarations in at least one portion, those about one table together."""
+    waiting = declared.orderBy("target_table", "rule_id").toLocalIterator()
+    yield list(islice(waiting, RULES_PER_PASS))
+    while portion := list(islice(waiting, RULES_PER_PASS)):
+        yield portion
+
+
 def evaluate_declared(
     declared: DataFrame, tables: Mapping[str, DataFrame], failures_path: str
 ) -> DataFrame:
-    """Store the failures of all declared rules, one pass per table, and return each rule's status."""
-    declarations = declared.take(MAX_DECLARED_RULES + 1)
-    if len(declarations) > MAX_DECLARED_RULES:
-        raise InputError(f"More than {MAX_DECLARED_RULES} rules are declared; run them in parts")
-    results = map_concurrently(
-        declared.sparkSession, lambda name: _evaluate(name, tables[name], declarations), tables
-    )
-    failures, scopes = map(union_all, zip(*results))
-    failed = write_table(failures, failures_path).groupBy("rule_id").count()
-    counts = union_all([declared.select("rule_id"), scopes, failed]).groupBy("rule_id")
+    """Store the failures of all declared rules, and return each rule's status."""
+    spark, scopes = declared.sparkSession, []
+    for portion in _passes(declared):
+        results = map_concurrently(spark, lambda name: _evaluate(name, tables[name], portion), tables)
+        failures, checked = map(union_all, zip(*results))
+        if scopes:
+            failures.write.mode("append").parquet(failures_path)
+        else:
+            write_table(failures, failures_path)
+        scopes.append(stage(checked))
+    failed = spark.read.schema(_FAILURES).parquet(failures_path).groupBy("rule_id").count()
+    counts = union_all([declared.select("rule_id"), *scopes, failed]).groupBy("rule_id")
     checked_rows = F.max("checked_rows")
     failed_rows = F.when(checked_rows.isNotNull(), F.zeroifnull(F.max("count")))
     return counts.agg(

@@ -22,8 +22,8 @@ def rules_failing_together(rows: DataFrame, suite: Suite) -> DataFrame:
     distinct sets are taken apart. An extra rule 0, which every row breaks, makes the number of
     rows and each rule's own count entries of the same matrix.
     """
-    patterns = rows.groupBy(suite.broken_bits(rows).alias("bits")).count()
-    numbers = F.array_prepend(suite.numbers_in("bits"), 0)
+    patterns = rows.groupBy(suite.broken_numbers(rows).alias("broken")).count()
+    numbers = F.array_prepend("broken", 0)
     entries = (
         patterns.withColumn("a", F.explode(numbers))
         .withColumn("b", F.explode(F.filter(numbers, lambda b: b >= F.col("a"))))

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auditloom.functions.columns import ColumnOrName, all_of, as_column
-from auditloom.operators.frames import union_named
+from auditloom.operators.frames import union_all, union_named
 from auditloom.session import shuffle_partitions
 from auditloom.sources.folders import stage
 
@@ -88,12 +88,14 @@ def enrich(
     large are staged first, which shows their true size.
     """
     limit = _broadcast_limit(rows.sparkSession)
-    if 0 <= limit < _estimated_bytes(facts):
+    if (counted_in or limit >= 0) and limit < _estimated_bytes(facts):
         facts = stage(facts)
     if _estimated_bytes(facts) <= limit:
         return null_safe_join(rows, facts, on, how)
     most = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counted, size = (facts, F.sum(counted_in)) if counted_in else (rows, F.count("*"))
+    counted, size = rows, F.count("*")
+    if counted_in:
+        counted, size = facts.where(F.col(counted_in) > ROWS_PER_SALT), F.sum(counted_in)
     sizes = counted.groupBy(F.xxhash64(*map(as_column, on)).alias("_key_hash")).agg(
         _parts(size, ROWS_PER_SALT, most).alias("_salts")
     )
@@ -120,6 +122,7 @@ def lookup_join(
     on: tuple[str, str],
     ids: tuple[str, str],
     sizes: DataFrame | None = None,
+    left_extras: DataFrame | None = None,
 ) -> DataFrame:
     """A many-to-many left join: every left row with each partner, or once with nulls.
 
@@ -127,6 +130,9 @@ def lookup_join(
     pairs of a busy key are cut into a grid of tiles, by the left id one way and the right id the
     other, so the output is spread evenly whichever side is large. Pass the result of
     :func:`key_sizes` as ``sizes`` if it is already at hand.
+
+    ``left_extras`` has the left key and id, and further columns for the left rows. They meet their
+    rows in the tiles, which spares wide rows the shuffle of another join.
     """
     (left_on, right_on), (left_id, right_id) = on, ids
     partitions = shuffle_partitions(left.sparkSession)
@@ -149,12 +155,18 @@ def lookup_join(
         tile = F.struct(key, "_row", "_column").cast(tile_type)
         return placed.withColumn("_tile", tile).drop("_row", "_column", "_rows")
 
+    if left_extras is not None:
+        extras = [name for name in left_extras.columns if name not in left.columns]
+        left = union_all([left.withColumn("_is_row", F.lit(True)), left_extras])
     left_tiles = tiled(left, left_on, _own_part([left_id], "_rows"), _every_part("_columns"))
     right_tiles = tiled(right, right_on, _every_part("_rows"), _own_part([right_id], "_columns"))
     # A fixed number of partitions: a small input can still give a very large output.
-    pairs = left_tiles.repartition(partitions, "_tile").join(
-        right_tiles.drop("_columns").withColumn("_matched", F.lit(True)), "_tile", "left"
-    )
+    left_tiles = left_tiles.repartition(partitions, "_tile")
+    if left_extras is not None:
+        same_row = Window.partitionBy("_tile", as_column(left_id))
+        completed = left_tiles.withColumns({name: F.max(name).over(same_row) for name in extras})
+        left_tiles = completed.where("_is_row").drop("_is_row")
+    pairs = left_tiles.join(right_tiles.drop("_columns").withColumn("_matched", F.lit(True)), "_tile", "left")
     # A key that was cut into several columns has partners, even if one of its tiles has none.
     real = F.col("_matched") | (F.coalesce("_columns", F.lit(1)) == 1)
     return pairs.where(real).drop("_tile", "_columns", "_matched")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from auditloom.functions.columns import as_column, first_case
 from auditloom.operators.joins import enrich, key_sizes
 
+KEY_ROWS = "_key_rows"
+
 # The sides of a join on which each relation allows no key twice.
 _UNIQUE_SIDES = {
     "one_to_one": ("left", "right"),
@@ -49,15 +51,18 @@ def distinct_per_key(
 def conflicting_keys(
     rows: DataFrame, key: str, value: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The keys that have more than one value, with ``<value>_count``."""
-    return distinct_per_key(rows, key, value, within).where(as_column(f"{value}_count") > 1)
+    """The keys that have more than one value, with ``<value>_count`` and their number of rows."""
+    groups = [as_column(name) for name in (*within, key)]
+    values = rows.where(as_column(key).isNotNull()).groupBy(*groups, as_column(value)).agg(F.count("*").alias(KEY_ROWS))
+    keys = values.groupBy(*groups).agg(F.count(as_column(value)).alias(f"{value}_count"), F.sum(KEY_ROWS).alias(KEY_ROWS))
+    return keys.where(as_column(f"{value}_count") > 1)
 
 
 def single_value_per_key(
     rows: DataFrame, key: str, value: str, row_id: str = "row_id"
 ) -> DataFrame:
     """All rows of the keys that break the rule "one value per key", with ``<value>_count``."""
-    return enrich(rows, conflicting_keys(rows, key, value), [key], "inner", [row_id])
+    return enrich(rows, conflicting_keys(rows, key, value), [key], "inner", [row_id], KEY_ROWS).drop(KEY_ROWS)
 
 
 def key_cardinality(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:

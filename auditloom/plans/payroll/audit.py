@@ -11,7 +11,7 @@ from auditloom.functions.columns import first_case, row_sum
 from auditloom.operators.checks import ISO_DATE_SHAPE, at_most, matches_format, not_null, reconciles
 from auditloom.operators.frames import project
 from auditloom.operators.joins import enrich, null_safe_join
-from auditloom.operators.keys import conflicting_keys, distinct_per_key
+from auditloom.operators.keys import KEY_ROWS, conflicting_keys, distinct_per_key
 from auditloom.operators.rules import Rule, Suite
 from auditloom.operators.summaries import count_errors, labelled_counts
 from auditloom.operators.verdicts import rule_status
@@ -24,7 +24,7 @@ from auditloom.sources.sheets import (
     PAYROLL_DATE_COLUMNS,
     SALARY_COMPONENTS,
 )
-from auditloom.sources.tables import read_sheet
+from auditloom.sources.tables import ORIGIN_COLUMNS, read_sheet
 
 ACCOUNT_RULE = "HR10"
 
@@ -103,7 +103,7 @@ def payroll_units(payroll: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """
     decided = payroll.withColumn("broken_bits", row_suite().broken_bits(payroll))
     conflicts = conflicting_keys(payroll, "empl_id", "iban", within)
-    return enrich(decided, conflicts, [*within, "empl_id"])
+    return enrich(decided, conflicts, [*within, "empl_id"], counted_in=KEY_ROWS).drop(KEY_ROWS)
 
 
 class PayrollAudit(SheetAudit):
@@ -123,7 +123,7 @@ class PayrollAudit(SheetAudit):
 
     def report(self, payroll: DataFrame) -> DataFrame:
         totalled = payroll.withColumn("calculated_gross_salary", row_sum(SALARY_COMPONENTS))
-        employee = ("row_id", "empl_id", "company_description", "calculated_gross_salary")
+        employee = ("row_id", *ORIGIN_COLUMNS, "empl_id", "company_description", "calculated_gross_salary")
         failure = ("failure_no", "rule_no", "rule_id", "error")
         shown = [name for name in (*employee, *_CHECKED_COLUMNS) if name in totalled.columns]
         return project(self.findings(totalled), [*shown, *failure])

@@ -90,21 +90,15 @@ def numbered_pairs(players: DataFrame, events: DataFrame) -> DataFrame:
         lambda: slice_by_id(players.select("player_row_id", PLAYER_CATEGORY), "player_row_id"),
         lambda: slice_by_id(events, "event_row_id"),
     )
-    sized = enrich(
-        player_slices.withColumnRenamed(PLAYER_CATEGORY, "key"),
-        sizes,
-        ["key"],
-        spread_by=["player_row_id"],
-    )
-    own_pairs = F.greatest("right_rows", F.lit(1))
-    starts = with_preceding(sized, ["player_row_id"], {"_start": own_pairs})
+    keyed = player_slices.withColumnRenamed(PLAYER_CATEGORY, "key")
+    sized = enrich(keyed, sizes, ["key"], spread_by=["player_row_id"], counted_in="left_rows")
+    starts = with_preceding(sized, ["player_row_id"], {"_start": F.greatest("right_rows", F.lit(1))})
     places = with_preceding(
         event_slices, ["event_row_id"], {"_place": F.lit(1)}, within=[EVENT_CATEGORY]
     )
-    signed = drop_sentinel_rows(players, SIGNED).join(
-        starts.select("player_row_id", "_start"), "player_row_id", "left"
-    )
-    pairs = lookup_join(signed, places.drop(SLICE), CATEGORIES, PAIR, sizes)
+    starts = starts.select("player_row_id", F.col("key").alias(PLAYER_CATEGORY), "_start")
+    signed = drop_sentinel_rows(players, SIGNED)
+    pairs = lookup_join(signed, places.drop(SLICE), CATEGORIES, PAIR, sizes, left_extras=starts)
     return pairs.withColumn("sno", F.col("_start") + F.zeroifnull("_place")).drop("_start", "_place")
 
 

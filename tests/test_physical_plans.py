@@ -10,6 +10,7 @@ from auditloom.catalog import jobs
 from auditloom.operators import joins, validation
 from auditloom.plans.ledger.audit import ledger_suite
 from auditloom.plans.payroll.audit import payroll_units
+from auditloom.plans.players.contracts import CONTRACT_AUDIT
 from auditloom.sources.sheets import PAYROLL, TRIAL_BALANCE
 from auditloom.sources.tables import read_sheet
 
@@ -69,6 +70,19 @@ def test_a_large_payroll_broadcasts_only_the_bounded_list_of_busy_employees(stra
     assert broadcasts and all("TakeOrderedAndProject(limit=" in step for step in broadcasts)
 
 
+def test_a_large_payroll_is_read_once_more_after_its_accounts_are_counted(strained, sample_dir, plan_of):
+    plan = plan_of(payroll_units(read_sheet(strained, sample_dir, PAYROLL)))
+    assert plan.count("/payroll.parquet") == 1
+
+
+def test_wide_player_rows_are_read_and_shuffled_once(strained, sample_dir, plan_of):
+    plan = plan_of(CONTRACT_AUDIT.report(*CONTRACT_AUDIT.read(strained, sample_dir)))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    assert sum("player_gender" in columns for columns in shuffled) == 1
+    assert sum("player_gender" in columns for columns in columns_read(plan)) == 1
+    assert plan.count("/players.parquet") == 3
+
+
 def test_tiles_are_joined_where_they_were_placed(strained, plan_of):
     left, right = (strained.range(9).selectExpr(f"id AS {s}", f"string(id) AS {s}_key") for s in "ab")
     plan = plan_of(joins.lookup_join(left, right, ("a_key", "b_key"), ("a", "b")), "simple")

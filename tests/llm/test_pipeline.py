@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
+from auditloom import llm
 from auditloom.llm.steps import store
 from auditloom.operators.frames import constant_table
 from tests.llm.brute_force import words_of
@@ -48,3 +51,10 @@ def test_empty_tables_give_no_sequences(spark, out):
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS}.items():
         constant_table(spark, [], schema).write.parquet(f"{out}/{name}.parquet")
     assert corpus_pipeline.run(spark, out).count() == 0
+
+
+def test_the_examples_in_the_readme_run(spark, sample_dir, out):
+    readme = Path(llm.__file__).with_name("README.md").read_text(encoding="utf-8")
+    for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
+        exec(example, {"spark": spark, "data_dir": sample_dir, "output_dir": out})
+    assert spark.read.parquet(f"{out}/sequences").count() > 100

@@ -64,6 +64,15 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def lists_by(name: str, key: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row of lists per key, which Spark moves far more cheaply than a row per element."""
+    order = np.argsort(key, kind="stable")
+    firsts = np.flatnonzero(opens_run(key[order]))
+    sizes = np.diff(firsts, append=len(key))
+    lists = {column: as_lists(values[order], sizes) for column, values in columns.items()}
+    return pa.record_batch({name: key[order[firsts]].astype(np.int64), **lists})
+
+
 def as_binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets_of(lengths).astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import arrays
 from auditloom.llm.pruned_graph import build_graph, on_sphere, search_graph
-from auditloom.llm.steps import parts_for, stored_step
+from auditloom.llm.steps import evenly_grouped, parts_for, stored_step
 from auditloom.llm.vectors import (
     best_hits,
     dealt_into,
@@ -26,7 +26,6 @@ from auditloom.llm.vectors import (
     search_shards,
     usable_vectors,
 )
-from auditloom.session import shuffle_partitions
 
 _INDEX = "shard bigint, node bigint, vec_ids array<bigint>, embedding array<double>, neighbours array<int>"
 _QUERIES_SCORED_AT_ONCE = 128
@@ -63,8 +62,7 @@ def build_index(
             }
         )
 
-    sharded = corpus.withColumn("shard", shard).repartition(shuffle_partitions(corpus.sparkSession), "shard")
-    return sharded.groupBy("shard").applyInArrow(build, _INDEX)
+    return evenly_grouped(corpus.withColumn("shard", shard), "shard").applyInArrow(build, _INDEX)
 
 
 @stored_step

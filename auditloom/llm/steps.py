@@ -7,10 +7,10 @@ from collections.abc import Callable
 from contextvars import copy_context
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from auditloom.session import default_settings
+from auditloom.session import default_settings, shuffle_partitions
 from auditloom.sources.folders import stage, staging_scope
 
 # Every step stores its result, so nothing reads its shuffle files again.
@@ -21,6 +21,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
+def readable_text(name: str = "text") -> Column:
+    """:func:`text_or_empty` for code that decodes it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(name)).alias(name)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash. A null text is empty."""
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
@@ -42,12 +47,26 @@ def parts_for(amount: int | None, per_part: int) -> int:
     return max(1, math.ceil((amount or 0) / per_part))
 
 
+def evenly_grouped(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a number from 0, dealing the groups to the tasks in turn. Hashing few keys is uneven."""
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Stage rows in the shared folder, and free the shuffle files that it took to compute them."""
     with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return stage(rows)
 
 
+def as_hash_table(keys: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for a join with the texts.
+
+    Each task hashes its part of it. So the texts need not be sorted, and it is never broadcast.
+    """
+    return keys.hint("shuffle_hash")
+
+
 def store_numbered(rows: DataFrame, name: str) -> DataFrame:
     """Store rows with a unique number each. Once written, no retried task can change it."""
     return store(rows.withColumn(name, F.monotonically_increasing_id()))

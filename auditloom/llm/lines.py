@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import all_of
-from auditloom.llm.steps import document_key, store, store_numbered, stored_step
+from auditloom.llm.steps import as_hash_table, document_key, store, store_numbered, stored_step
 from auditloom.operators.frames import union_all
 from auditloom.operators.joins import enrich
 
@@ -43,7 +43,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     texts = rows.select("doc", F.col("row.text").cast("string").alias("text"))
-    joined = rows.join(_kept_lines(texts, max_edits), "doc", "left")
+    joined = rows.join(as_hash_table(_kept_lines(texts, max_edits)), "doc", "left")
     kept = F.coalesce("kept", F.array())
 
     def rebuilt(lines: Column) -> Column:
@@ -167,7 +167,7 @@ def _with_text(firsts: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["place"]["number"]]))
 
     found = F.transform(F.array(F.split("text", "\n")), picked)[0]
-    return texts.join(store(wanted), "doc").select(F.inline(found)).distinct()
+    return texts.join(as_hash_table(store(wanted)), "doc").select(F.inline(found)).distinct()
 
 
 @stored_step

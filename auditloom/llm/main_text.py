@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm.page_tree import Block, parse_blocks
-from auditloom.llm.steps import text_or_empty
+from auditloom.llm.steps import readable_text
 
 # Elements, ARIA roles and words of class names by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -30,10 +30,13 @@ _FURNITURE_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Elements that can hold a whole article, unlike a paragraph, a list or a quotation.
 _CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 
 _CLASS_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as "has-sidebar" or "tag-social" say nothing about what an element is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _LINK_LIST_SHARE = 0.7
 _HEADLINE_CHARS = 300
 _DECLARED_ARTICLE_WEIGHT = 4
@@ -52,7 +55,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     def extract(markup: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py()) for page in markup], pa.string())
 
-    return pages.withColumn("text", extract(text_or_empty(html)))
+    return pages.withColumn("text", extract(readable_text(html)))
 
 
 def main_text(html: str) -> str:
@@ -81,15 +84,17 @@ def composite_density(block: Block, body: Block) -> float:
 
 
 def _is_furniture(block: Block, body: Block) -> bool:
-    marks = _FURNITURE_WORDS.intersection(map(str.lower, _CLASS_WORDS.findall(block.names)))
+    words = set(map(str.lower, _CLASS_WORDS.findall(_MODIFIER.sub("", block.names))))
+    marks = _FURNITURE_WORDS & words
     marks |= _FURNITURE_TAGS & {block.tag}
     # By the HTML standard, an article within another is a comment on it or the like.
     marks |= {"comment"} if block.tag == "article" and block.parent.in_article else set()
     if not marks or block.holds_main:
         return False
-    # A wrapper such as <div class="with-sidebar"> holds the article, and so may an article's header.
+    # A wrapper such as <div class="sidebar-layout"> holds the article, and so may an article's header.
     wraps = 2 * block.chars > body.chars and block.tag in _CONTAINER_TAGS
-    return not (block.holds_headline and (wraps or (marks == {"header"} and block.in_article)))
+    heads_article = marks == {"header"} and (block.in_article or bool(_ARTICLE_WORDS & words))
+    return not (block.holds_headline and (wraps or heads_article))
 
 
 def _cut_furniture(body: Block) -> None:
@@ -130,7 +135,8 @@ def _article_around(core: Block, density: dict[Block, float]) -> list[Block]:
             dense = density.get(branch, -1) >= threshold and _is_prose(branch)
             alike = (branch.tag, branch.names) == (inner.tag, inner.names)
             if is_titled:
-                return dense or branch.tag not in _CONTAINER_TAGS or _is_headline(branch) or (alike and _is_prose(branch))
+                is_paragraph = branch.tag not in _CONTAINER_TAGS or _is_headline(branch)
+                return is_paragraph or dense or (alike and _is_prose(branch))
             return dense and alike
 
         place = outer.children.index(inner)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.llm.arrays import Batches, as_binary, slices
-from auditloom.llm.steps import ids_and_texts, parts_for, store, store_numbered
+from auditloom.llm.steps import ids_and_texts, parts_for, readable_text, store, store_numbered
 from auditloom.llm.token_ids import BatchEncoder
 from auditloom.operators.frames import constant_table
 from auditloom.operators.joins import enrich
@@ -105,7 +105,7 @@ def cut_into_pieces(
                 }
             )
 
-    return ids_and_texts(docs).mapInArrow(tokenise, _PIECES)
+    return ids_and_texts(docs).withColumn("text", readable_text()).mapInArrow(tokenise, _PIECES)
 
 
 def fill_sequences(pieces: DataFrame, pieces_per_worker: int = 50_000, seed: int = 0) -> DataFrame:

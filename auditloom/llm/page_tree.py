@@ -26,6 +26,8 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
+# Python refuses to convert a very long run of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -136,6 +138,6 @@ class _TreeBuilder(HTMLParser):
 def parse_blocks(html: str) -> Block:
     """The body of a page, with character references decoded and invisible parts left out."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     return builder.body

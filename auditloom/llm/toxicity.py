@@ -14,6 +14,7 @@ frequent, and would fill both with the same function words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm import arrays
-from auditloom.llm.steps import ids_and_texts, store, text_or_empty
+from auditloom.llm.steps import ids_and_texts, readable_text, store
 from auditloom.operators.ordering import top_per_group
 from auditloom.sources.folders import staging_scope
 
@@ -33,6 +34,7 @@ WINDOW_WORDS = 32
 THRESHOLDS = (1 / 256, 1 / 128, 1 / 64, 1 / 32, 1 / 16, 1 / 8)
 
 _FOLDS = 4
+_CELLS = [f"fold_{fold}_class_{toxic}" for fold in range(_FOLDS) for toxic in (0, 1)]
 # Zstandard stores a block as it is unless it shrinks by some bytes. Zeros after each window see to that.
 _PADDING_WORDS = 4
 _FEWEST_DOCUMENTS = 2
@@ -63,7 +65,7 @@ class ToxicityModel:
             return pa.array(_logistic(self.intercept + self.slope * evidence))
 
         # Else Spark would compress everything again for each filter on the score.
-        return docs.withColumn("score", probability.asNondeterministic()(text_or_empty()))
+        return docs.withColumn("score", probability.asNondeterministic()(readable_text()))
 
 
 def train_toxicity(
@@ -105,7 +107,7 @@ def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.hash_spans(data, starts, lengths), words
 
 
-def _coded_slices(texts: pa.Array):
+def _coded_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return (_word_codes(part["text"]) for part in arrays.slices([pa.record_batch({"text": texts})]))
 
 
@@ -122,7 +124,7 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
         return pa.array(np.array(least, np.uint64).view(np.int64))
 
     example = F.struct("doc_id", "text")
-    sketched = labelled.withColumn("sketch", sketch("text"))
+    sketched = labelled.withColumn("text", readable_text()).withColumn("sketch", sketch("text"))
     per_id = sketched.groupBy("doc_id", "toxic").agg(F.min(F.struct("sketch", "text")).alias("one"))
     groups = per_id.select("doc_id", "toxic", "one.*").groupBy("sketch", "toxic")
     examples = groups.agg(F.min(example)["text"].alias("text"))
@@ -141,9 +143,6 @@ def _count_documents(batches: arrays.Batches) -> arrays.Batches:
         yield pa.record_batch({"code": distinct.view(np.int64), **dict(per_cell)})
 
 
-_CELLS = [f"fold_{fold}_class_{toxic}" for fold in range(_FOLDS) for toxic in (0, 1)]
-
-
 def _train_dictionaries(examples: DataFrame, size: int, contrast: float) -> list[Dictionaries]:
     """The dictionaries learned without each fold in turn, and last those learned from all."""
     sizes = {(fold, toxic): n for fold, toxic, n in examples.groupBy("fold", "toxic").count().collect()}

@@ -107,10 +107,10 @@ def top_k(vectors: dict[int, np.ndarray], query_ids: list[int], k: int) -> list[
 
 
 def capped_targets(sizes: dict, weights: dict, whole: float, repeats: int = 3) -> dict:
-    targets = {}
+    targets, caps = {}, {source: repeats * size for source, size in sizes.items()}
     while sharing := [source for source in sizes if source not in targets]:
         rate = (whole - sum(targets.values())) / (sum(weights[source] for source in sharing) or 1)
-        over = {source: repeats * sizes[source] for source in sharing if rate * weights[source] > repeats * sizes[source]}
+        over = {source: caps[source] for source in sharing if rate * weights[source] > caps[source]}
         targets |= over or {source: rate * weights[source] for source in sharing}
     return targets
 

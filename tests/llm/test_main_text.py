@@ -21,6 +21,9 @@ STORY_TEXT = f"The headline\n{FIRST}\nShort.\nSee this. {SECOND}"
 LINKS = "<ul>" + "<li><a href=x>Another page</a>" * 6 + "</ul>"
 REMARKS = f"<div><div><a href=x>reader</a></div><p>{prose(9, 25)}</p></div>" * 4
 
+FRAGMENTS = [*"<p> </p> <div> </div> </a> <td> <tr> <li> <![ <!-- < & x <br> <h1>".split(), "<a href>"]
+FRAGMENTS += ["&#" + "9" * 5000]
+
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
     f"<aside>{THIRD}</aside></main><footer>{THIRD}</footer>",
@@ -45,8 +48,15 @@ def test_an_article_in_several_parts_is_joined_by_the_threshold():
     assert main_text(f"<div>{LINKS}</div><div>{parts}</div>") == "\n".join([FIRST, SECOND, THIRD, FIRST])
 
 
+def test_class_names_that_only_look_like_furniture_cut_nothing():
+    title = '<div class="entry-header"><h1>Title</h1></div>'
+    page = f'<div>{title}<div class="text has-ads tag-social"><p>{FIRST}<p>{SECOND}</div></div>'
+    assert main_text(page) == "\n".join(["Title", FIRST, SECOND])
+
+
 def test_references_white_space_and_blocks():
-    page = "<article><header><h1> A &amp;\n B </h1></header>loose<p>un<b>brok</b>en &lt;p&gt; &#233;<br>next<li>one<li>two"
+    page = "<article><header><h1> A &amp;\n B </h1></header>loose"
+    page += "<p>un<b>brok</b>en &lt;p&gt; &#233;<br>next<li>one<li>two"
     assert main_text(page) == "A & B\nloose\nunbroken <p> é\nnext\none\ntwo"
 
 
@@ -57,7 +67,7 @@ def test_density_follows_the_formula():
     assert composite_density(body.children[0], body) == pytest.approx(expected)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a\thref> </a> <td> <tr> <li> <![ <!-- < & x <br> <h1>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_broken_markup_raises(pieces):
     assert all(line == line.strip() != "" for line in main_text("".join(pieces)).splitlines())
 

@@ -6,7 +6,10 @@ from pathlib import Path
 
 import corpus_pipeline
 from auditloom import llm
+from auditloom.llm.main_text import extract_main_text
+from auditloom.llm.packing import cut_into_pieces
 from auditloom.llm.steps import store
+from auditloom.llm.toxicity import train_toxicity
 from auditloom.operators.frames import constant_table
 from tests.llm.brute_force import words_of
 from tests.llm.samples import odd_docs, reworded, table
@@ -25,7 +28,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, out):
         (1004, reworded(ordinary(1002), 0, 1)),
     ]
     odd = [(doc_id and 2000 + doc_id % 100, text) for doc_id, text in odd_docs()]
-    rows = [(doc_id, text, None, [None, "a", "b"][n % 3], None) for n, (doc_id, text) in enumerate(labelled + planted + odd)]
+    rows = [(*doc, None, [None, "a", "b"][n % 3], None) for n, doc in enumerate(labelled + planted + odd)]
     constant_table(spark, labels, LABELS).write.parquet(f"{out}/labels.parquet")
 
     after = {}
@@ -47,6 +50,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, out):
     assert starts == Counter(row.doc_id for row in after["mixing"])
 
 
+def test_bytes_that_are_not_utf8_stop_no_operator_that_decodes_text(spark):
+    # Deliberately corrupted for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62E2') AS text, 1 AS toxic")
+    assert extract_main_text(docs, "text").first().text == "a\ufffdb\ufffd"
+    assert train_toxicity(docs, docs).score(docs).select("score").first().score > 0
+    assert cut_into_pieces(docs).first().doc_tokens > 1
+
+
 def test_empty_tables_give_no_sequences(spark, out):
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS}.items():
         constant_table(spark, [], schema).write.parquet(f"{out}/{name}.parquet")

@@ -53,8 +53,12 @@ def conflicting_keys(
 ) -> DataFrame:
     """The keys that have more than one value, with ``<value>_count`` and their number of rows."""
     groups = [as_column(name) for name in (*within, key)]
-    values = rows.where(as_column(key).isNotNull()).groupBy(*groups, as_column(value)).agg(F.count("*").alias(KEY_ROWS))
-    keys = values.groupBy(*groups).agg(F.count(as_column(value)).alias(f"{value}_count"), F.sum(KEY_ROWS).alias(KEY_ROWS))
+    values = rows.where(as_column(key).isNotNull()).groupBy(*groups, as_column(value))
+    keys = (
+        values.agg(F.count("*").alias(KEY_ROWS))
+        .groupBy(*groups)
+        .agg(F.count(as_column(value)).alias(f"{value}_count"), F.sum(KEY_ROWS).alias(KEY_ROWS))
+    )
     return keys.where(as_column(f"{value}_count") > 1)
 
 

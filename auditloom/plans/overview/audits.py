@@ -21,7 +21,7 @@ from auditloom.plans.players.audit import PLAYER_AUDIT
 from auditloom.plans.players.contracts import CONTRACT_AUDIT
 from auditloom.session import map_concurrently
 from auditloom.sources import sheets
-from auditloom.sources.folders import is_complete, output_folder, write_table
+from auditloom.sources.folders import is_complete, names_in, output_folder, write_table
 from auditloom.sources.inputs import InputError, Inputs
 from auditloom.sources.tables import read_sheet, read_stored_sheet
 
@@ -46,6 +46,13 @@ def _chosen(names: Sequence[str] | None) -> list[Audit]:
     return [AUDITS[name] for name in names]
 
 
+def _require_report_folder(spark: SparkSession, path: str) -> None:
+    """A report replaces its whole folder, so that must hold nothing but an earlier report."""
+    foreign = [name for name in names_in(spark, path) if not name.startswith(("part-", "_SUCCESS", "_temporary"))]
+    if foreign or (is_complete(spark, path) and "rule_id" not in spark.read.parquet(path).columns):
+        raise ValueError(f"{path} holds something other than a report, which would be lost")
+
+
 def run_audits(
     spark: SparkSession,
     data_dir: str | Inputs,
@@ -61,6 +68,8 @@ def run_audits(
     evaluated has a ``reason`` and is always tried again. ``report_paths`` may place reports elsewhere.
     """
     audits, read = _chosen(names), cache(partial(read_stored_sheet, spark, data_dir))
+    for path in (report_paths or {}).values():
+        _require_report_folder(spark, path)
 
     def state_of(sheet: sheets.Sheet) -> str:
         try:

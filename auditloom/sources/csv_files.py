@@ -39,6 +39,7 @@ def open_csv_files(spark: SparkSession, path: str, subject: str) -> DataFrame:
         F.when(~fits, BAD_SHAPE).alias("problem"),
     )
     empty = list_files(spark, path, _CSV_NAMES).where("file_size = 0")
-    empty = empty.select(F.col("file_path").alias("file_name"), F.lit(HEADER_ROW).alias("row_no"), F.lit("empty").alias("problem"))
-    described = {"file_id": F.xxhash64("file_name"), "subject": F.lit(subject), "loaded_at": F.lit(None).cast("timestamp_ntz")}
-    return union_all([rows, empty]).withColumns(described)
+    empty = empty.selectExpr("file_path AS file_name", f"{HEADER_ROW} AS row_no", "'empty' AS problem")
+    return union_all([rows, empty]).withColumns(
+        {"file_id": F.xxhash64("file_name"), "subject": F.lit(subject), "loaded_at": F.lit(None).cast("timestamp_ntz")}
+    )

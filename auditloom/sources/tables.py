@@ -142,7 +142,8 @@ def with_origin(rows: DataFrame) -> DataFrame:
     }
     placed = stage(rows.withColumns(place))
     stretches = placed.groupBy(*stretch).agg(F.min("_count").alias("_first"), F.count("*").alias("rows"))
-    starts = with_preceding(slice_by_sort(stretches, stretch), stretch, {"_before": F.col("rows")}, within=["file_name"])
+    in_order = slice_by_sort(stretches, stretch)
+    starts = with_preceding(in_order, stretch, {"_before": F.col("rows")}, within=["file_name"])
     numbered = enrich(placed, stage(starts.select(*stretch, "_first", "_before")), stretch, spread_by=["_count"])
     row_no = F.col("_before") + F.col("_count") - F.col("_first")
     return numbered.withColumn("row_no", row_no).drop("_stretch", "_count", "_first", "_before")

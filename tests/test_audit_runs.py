@@ -101,7 +101,8 @@ def test_a_stopped_run_resumes_without_repeating_finished_audits(spark, tables,
 def test_changed_input_is_audited_again_and_an_error_leaves_no_earlier_findings(spark, tables, out):
     def run(**rows):
         data_dir = tables(**sound_tables() | rows)
-        return rows_of(run_audits(spark, data_dir, out, ["audit_events", "audit_players"]), "audit_name", "status", "reused")
+        verdicts = run_audits(spark, data_dir, out, ["audit_events", "audit_players"])
+        return rows_of(verdicts, "audit_name", "status", "reused")
 
     run(players=sheet_rows("players", {"player_age": None, "player_dob": "DNP"}))
     untouched = files_under(f"{out}/audit_events")
@@ -139,6 +140,12 @@ def test_each_table_and_report_may_have_a_path_of_its_own(spark, tmp_path, out):
     assert [(Path(row.file_name).name, row.row_no) for row in failures] == [("HR%202024.CSV", 1), ("june.xlsx", 2)]
 
 
+def test_a_report_never_replaces_other_files(spark, tables, out):
+    data_dir = tables(**sound_tables())
+    with pytest.raises(ValueError, match="would be lost"):
+        run_audits(spark, data_dir, out, report_paths={"audit_events": data_dir})
+
+
 def test_only_the_rules_whose_columns_are_absent_have_status_error(spark, tables):
     absent = {
         "sport_events": ["event_end_date"],

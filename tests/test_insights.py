@@ -100,16 +100,18 @@ def test_no_client_or_model_is_given_the_answers_of_another(spark, out):
         return lambda: lambda messages, **settings: [f"{word} {settings.get('model')}"]
 
     requests = requests_about(spark, ["error"])
-    asked = [(saying("a"), None), (saying("b"), None), (saying("a"), "small"), (saying("a"), "large"), (saying("b"), "large")]
-    answers = [answer_requests(requests, out, factory, model=model).first() for factory, model in asked]
+    asked = [("a", None), ("b", None), ("a", "small"), ("a", "large"), ("b", "large")]
+    answers = [answer_requests(requests, out, saying(word), model=model).first() for word, model in asked]
     assert [row.response for row in answers] == ["a None", "b None", "a small", "a large", "a large"]
     assert answers[-1].model == "large"
 
 
 def test_a_reply_may_repeat_a_key_but_not_go_on_after_its_end(spark, tables):
     body = '{"choices": [{"message": {"content": "text"}}], "usage": {"n": 1, "n": 2}}'
-    replies = [{"reply_id": n, "request_id": n, "http_status": 200, "reply_body": body + rest} for n, rest in enumerate(["", "{}"])]
-    assert rows_of(collect_model_replies(spark, tables(model_replies=replies)), "request_id", "response") == [(0, "text"), (1, None)]
+    bodies = enumerate([body, body + "{}"])
+    replies = [{"reply_id": n, "request_id": n, "http_status": 200, "reply_body": text} for n, text in bodies]
+    collected = collect_model_replies(spark, tables(model_replies=replies))
+    assert rows_of(collected, "request_id", "response") == [(0, "text"), (1, None)]
 
 
 def test_without_a_model_every_audit_gets_a_plain_reading(spark, sample_dir):

@@ -62,7 +62,7 @@ def test_rows_that_turn_up_late_in_the_same_file_are_taken_in(reruns, name):
 def test_a_table_that_is_written_anew_doubles_no_row(spark, tmp_path, out):
     rows = sheet_rows("trial_balance", {}, {}, {})
     for count in (2, 3):
-        ledger = spark.read.parquet(write_tables(tmp_path / "source", trial_balance=rows[:count]) + "/trial_balance.parquet")
+        ledger = spark.createDataFrame(arrow_table("trial_balance", rows[:count]))
         ledger.write.parquet(str(tmp_path / "trial_balance.parquet"), mode="overwrite")
         routed = jobs()["stream_ledger_audit"](spark, str(tmp_path), out)
     assert rows_of(routed, "row_id") == [(0,), (1,), (2,)]

@@ -55,7 +55,8 @@ def test_files_may_lie_anywhere_under_any_name(spark, tmp_path, out):
     header = "Ending_Balance,Company Code,account_type,Starting_Balance,Debit_Balance,Credit_Balance"
     books = tmp_path / "books"
     books.mkdir()
-    (books / "q1.csv").write_text(f'{header}\n\n0,1010,"Asset",0,0,-1\n0,1010\n' + "0,1010,Asset,0,0,0\n" * 500 + "0,7,Asset,0,0,0\n")
+    lines = [header, "", '0,1010,"Asset",0,0,-1', "0,1010", *["0,1010,Asset,0,0,0"] * 500, "0,7,Asset,0,0,0"]
+    (books / "q1.csv").write_text("\n".join(lines))
     (books / "nothing.csv").write_text("")
     (books / "q2.xlsx").write_bytes(file_of("trial_balance", {"starting_balance": 5}))
     (tmp_path / "HR.xlsx").write_bytes(file_of("payroll", {"iban": None}))
@@ -106,6 +107,6 @@ def test_every_payroll_row_has_one_outcome_and_what_is_published_passes(spark, t
     assert set(published.columns) == set(TYPES["payroll"])
     assert rows_of(published, "row_id", "joining_date") == [(row_id, "2020-01-31") for row_id in (3, 4, 7)]
     assert PAYROLL_AUDIT.summary(published).isEmpty()
-    assert [(row_id, len(reasons)) for row_id, reasons in rows_of(held, "row_id", "reasons")] == [(0, 1), (6, 1), (8, 1), (9, 1)]
+    assert rows_of(held.selectExpr("row_id", "size(reasons)")) == [(0, 1), (6, 1), (8, 1), (9, 1)]
     assert rows_of(invalid, "fix_id", "reason") == [(3, "unknown_row")]
     assert rows_of(unreadable) == [(6, "joining_date", "soon")]

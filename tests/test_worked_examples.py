@@ -92,7 +92,8 @@ def failure_rate_spikes() -> Example:
 
 def value_drift() -> Example:
     rows = [(START, "A"), (day(31) - TICK, None), (day(31), "N/A"), *[(day(32), "a")] * 3, (day(95), "A"), (None, "A")]
-    return Example(sheet("vendor_payments", "invoice_date payt", *rows), [("payt", FEB, 0.75, 1, 1)], "column_name = 'payt'")
+    tables = sheet("vendor_payments", "invoice_date payt", *rows)
+    return Example(tables, [("payt", FEB, 0.75, 1, 1)], "column_name = 'payt'")
 
 
 def discover_dependencies() -> Example:
@@ -130,7 +131,8 @@ def players_error_summary() -> Example:
 
 
 def contract_cover_by_player() -> Example:
-    rows = [("C1", "2024-02-01", "2024-03-01"), ("C1", "2024-02-01 00:00:01", "2024-03-01"), ("C1", "2020-01-01", "2021-01-01")]
+    rows = [("C1", "2024-02-01", "2024-03-01"), ("C1", "2024-02-01 00:00:01", "2024-03-01")]
+    rows += [("C1", "2020-01-01", "2021-01-01")]
     rows += [("C1", "1/1/2024", "2025-01-01"), ("c1", "x", "x"), ("C1", "DNP", "x"), ("DNP", "x", "x")]
     return Example(
         sheet("players", CONTRACT, *rows) | TWO_EVENTS,
@@ -255,7 +257,8 @@ def vendor_name_groups() -> Example:
     chain, alone = ["Abcd-efgh", "abcdefgx", "abcdefgxy"], ["abcdefg", "abcdefx", "!", "?"]
     return Example(
         sheet("vendor_payments", "name_1", *((name,) for name in [*chain, *chain[1:], *alone, "N/A"])),
-        [(name, count, "abcdefgx", 3) for name, count in zip(chain, (1, 2, 2))] + [(name, 1, name, 1) for name in alone],
+        [(name, count, "abcdefgx", 3) for name, count in zip(chain, (1, 2, 2))]
+        + [(name, 1, name, 1) for name in alone],
     )
 
 
@@ -271,7 +274,8 @@ def placeholder_lookalikes() -> Example:
     values = ["DNP", "d.n.p.", "d.n.p.", "N/A", " ", "none", "nonesuch"]
     found = [("d.n.p.", "placeholder", 2, 1), (" ", "missing", 1, 4), ("none", "missing", 1, 5)]
     return Example(
-        sheet("players", "player_team", *((value,) for value in values)), [("players", "player_team", *line) for line in found]
+        sheet("players", "player_team", *((value,) for value in values)),
+        [("players", "player_team", *line) for line in found],
     )
 
 

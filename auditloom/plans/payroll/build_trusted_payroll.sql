@@ -15,12 +15,14 @@ WITH versions AS (
     UNION
     SELECT row_id FROM versions WHERE superseded_by IS NULL
     QUALIFY empl_id IS NULL OR pay_period IS NULL OR count(DISTINCT iban) OVER (PARTITION BY empl_id) > 1
+), outcomes AS (
+    SELECT row_id,
+        CASE WHEN row_id NOT IN (SELECT row_id FROM versions) THEN 'deleted'
+            WHEN superseded_by IS NOT NULL THEN 'superseded'
+            WHEN row_id IN (FROM held) THEN 'held'
+            ELSE 'published' END AS outcome,
+        superseded_by
+    FROM payroll LEFT JOIN versions USING (row_id)
 )
-SELECT row_id,
-    CASE WHEN row_id NOT IN (SELECT row_id FROM versions) THEN 'deleted'
-        WHEN superseded_by IS NOT NULL THEN 'superseded'
-        WHEN row_id IN (FROM held) THEN 'held'
-        ELSE 'published' END AS outcome,
-    superseded_by,
-    outcome = 'published' AND row_id IN (SELECT row_id FROM payroll_failures) AS rescued
-FROM payroll LEFT JOIN versions USING (row_id)
+SELECT *, outcome = 'published' AND row_id IN (SELECT row_id FROM payroll_failures) AS rescued
+FROM outcomes

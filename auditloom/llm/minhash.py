@@ -3,7 +3,7 @@
 1. Documents with the same set of shingles become one node, however many they are.
 2. Nodes that agree on a band share a bucket. Each is compared with the bucket's most central
    member only, on full sets, so a bucket of n nodes costs n comparisons and not n squared.
-3. A bucket whose members are still in several groups may hide further links. Its members go through
+3. A bucket whose other members are still in several groups may hide further links. They go through
    an exact prefix filter, which looks only for pairs between groups.
 
 No bucket is capped, no link is taken on trust, and groups are found by distributed connected components.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import arrays
 from auditloom.llm.shingles import band_keys, min_max_signatures, shingle_sets
-from auditloom.llm.steps import document_key, ids_and_texts, store, store_numbered, stored_step
+from auditloom.llm.steps import as_hash_table, document_key, ids_and_texts, store, store_numbered, stored_step
 from auditloom.operators.components import connected_components
 from auditloom.operators.joins import enrich
 from auditloom.operators.ordering import top_per_group
@@ -68,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     leaders = _grouped(ids_and_texts(docs), similarity).where("doc = leader.doc")
     leaders = store(leaders.groupBy("doc").agg(F.count("*").alias("rows")))
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-    kept = rows.join(leaders, "doc", "left_semi")
+    kept = rows.join(as_hash_table(leaders), "doc", "left_semi")
     if not leaders.where("rows > 1").isEmpty():
         kept = top_per_group(kept, ["doc"], [F.xxhash64(F.to_json("row"))], 1, "place")
     return kept.select("row.*")
@@ -126,11 +126,12 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     """The ``root`` of every ``node`` that has a link."""
     members = _bucket_members(nodes)
     candidates = nodes.join(members, "node", "left_semi").select("node", "first.doc")
-    sets = _full_sets(texts.join(store(candidates), "doc"), similarity.shingle_words)
-    links = _confirmed(_pairs_with_centres(members), sets, similarity.percent)
+    sets = _full_sets(texts.join(as_hash_table(store(candidates)), "doc"), similarity.shingle_words)
+    spokes = _around_centres(members)
+    links = _confirmed(spokes.select("node", "other").distinct(), sets, similarity.percent)
     components = store(connected_components(links))
 
-    placed = store(_with_root(members, components))
+    placed = store(_with_root(spokes.where("size > 2").select("bucket", "node"), components))
     buckets = placed.groupBy("bucket").agg(
         F.count("*").alias("size"), (F.min("root") < F.max("root")).alias("is_open")
     )
@@ -162,13 +163,17 @@ def _full_sets(texts: DataFrame, width: int) -> DataFrame:
     return store(distinct.mapInArrow(shingle, "node bigint, shingles array<bigint>"))
 
 
-def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """A bucket's centre is the member with the fullest buckets, which is the one most like the rest."""
+@stored_step
+def _around_centres(members: DataFrame) -> DataFrame:
+    """The members of each bucket but its centre, with that as ``other``.
+
+    The centre is the member with the fullest buckets, which is the one most like the rest.
+    """
     company = F.sum("size").over(Window.partitionBy("node"))
     ranked = members.select("bucket", "size", F.struct(company.alias("company"), "node").alias("standing"))
     centres = ranked.groupBy("bucket", "size").agg(F.max("standing")["node"].alias("other"))
     paired = enrich(members.drop("size"), centres, ["bucket"], "inner", ["node"], counted_in="size")
-    return paired.where("node != other").select("node", "other").distinct()
+    return paired.where("node != other")
 
 
 @stored_step

@@ -36,7 +36,7 @@ class PaymentReport:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.intake = Intake(spark, f"{folder}/payment_intake")
-        self.payments = KeyedTable(spark, f"{folder}/payment_report", PAYMENT_KEY)
+        self.payments = KeyedTable(spark, f"{folder}/payment_report", PAYMENT_KEY, sorted_by="purchase_order")
         self.counts = KeyedTable(spark, f"{folder}/payment_error_counts", ["error"])
 
     def merge(self, name: str, lines: DataFrame) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.cells import null_if_missing
-from auditloom.functions.columns import any_of, first_case, is_true, row_sum
+from auditloom.functions.columns import first_case, is_true, row_sum
 from auditloom.operators.joins import enrich
 from auditloom.plans.payroll.audit import employee_suite, payroll_suite, payroll_units, row_suite
 from auditloom.sources.batches import KeyedTable
@@ -22,7 +22,6 @@ from auditloom.sources.tables import arriving_sheet, arriving_table, read_sheet,
 
 FIXES_TABLE = "payroll_fixes"
 
-_ID_RANGES = 16
 _FIX = "struct<fixed_at: timestamp_ntz, fix_id: bigint, new_value: string>"
 
 
@@ -78,7 +77,7 @@ class FixedPayroll:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.intake = Intake(spark, f"{folder}/fixed_payroll_intake")
-        self.rows = KeyedTable(spark, f"{folder}/fixed_payroll", ["row_id"])
+        self.rows = KeyedTable(spark, f"{folder}/fixed_payroll", ["row_id"], sorted_by="row_id")
         self.rejected = KeyedTable(spark, f"{folder}/rejected_fixes", ["fix_id"])
 
     def add_rows(self, name: str, payroll: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ class FixedPayroll:
         """Apply a batch of fixes. Returns the rows that it touches, before and after."""
         name = f"fixes-{name}"
         edits = stage(edits_per_row(fixes))
-        before = stage(self.rows.lookup(edits.select("row_id"), before=name, bounds=_around_rows_of(edits)))
+        before = stage(self.rows.lookup(edits.select("row_id"), before=name))
         after = _erased(apply_edits(before, edits))
         # In this order, a fix is found by its row even if that arrives between a stop and the repeat.
         self.rejected.upsert(name, rejected_fixes(fixes, edits.join(before, "row_id", "left_anti")))
@@ -111,14 +110,6 @@ class FixedPayroll:
         return remaining.withColumn("cells_set", cells_set).drop(*stamps, "deleted")
 
 
-def _around_rows_of(edits: DataFrame) -> Column:
-    """A few ranges of ids that hold all edited rows, by which Parquet skips the row groups between."""
-    first, last = (bound or 0 for bound in edits.agg(F.min("row_id"), F.max("row_id")).first())
-    part = F.floor(F.col("row_id") / ((last - first) // _ID_RANGES + 1))
-    ranges = edits.groupBy(part).agg(F.min("row_id"), F.max("row_id")).collect()
-    return any_of([F.lit(False), *(F.col("row_id").between(low, high) for _, low, high in ranges)])
-
-
 def rejected_fixes(fixes: DataFrame, strays: DataFrame) -> DataFrame:
     """The fixes that are ill formed or whose ``row_id`` is among ``strays``, each with the ``reason``."""
     unknown = strays.select("row_id", F.lit("unknown_row").alias("reason"))

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from auditloom.functions.columns import any_of
 from auditloom.operators.frames import union_all
 from auditloom.operators.joins import enrich, null_safe_join
 from auditloom.sources.folders import is_complete, names_in, stage, stored_bytes, write_table
 
+_LOOKUP_RANGES = 16
 _BATCH = "batch"
 _REMOVED = "_removed"
 _NAME = r"[A-Za-z0-9_.-]+"
@@ -93,20 +95,34 @@ class AppendTable(_BatchedTable):
         return self._scan([b for b in self.batches() if name in (None, b.name)]).drop(_BATCH)
 
 
+def _ranges_around(keys: DataFrame, name: str) -> Column:
+    """A condition of a few ranges that every value of an integer column meets, null included."""
+    value = F.col(name)
+    first, last = (bound or 0 for bound in keys.agg(F.min(value), F.max(value)).first())
+    part = F.floor(value / ((last - first) // _LOOKUP_RANGES + 1))
+    ranges = keys.groupBy(part).agg(F.min(value), F.max(value)).collect()
+    within = (value.isNull() if low is None else value.between(low, high) for _, low, high in ranges)
+    return any_of([F.lit(False), *within])
+
+
 class KeyedTable(_BatchedTable):
     """A table in which each batch replaces all rows of the keys that it names.
 
     A batch stores only its own keys, so writing costs what the change does and not what the table
     does. Once the changes take half as much room as the last full copy, and at most every
     ``compact_every``-th time, a batch stores the whole table again, which bounds the work of readers.
+
+    ``sorted_by`` may name an integer key column whose values tend to arrive together. Files are then
+    sorted by it, and a lookup skips the row groups and pages that lie away from its keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = 16
+        self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int = 16, sorted_by: str | None = None
     ) -> None:
         super().__init__(spark, path)
         self.key = list(key)
         self.compact_every = compact_every
+        self.sorted_by = sorted_by
 
     def upsert(self, name: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Replace the rows of the keys in ``rows`` and in ``remove`` by ``rows``, all or nothing."""
@@ -121,6 +137,8 @@ class KeyedTable(_BatchedTable):
             # The change is read twice here, and computing it may call a model or advance a stream.
             change = stage(change)
             change = self._untouched(self._current(stored), change).unionByName(change)
+        if self.sorted_by:
+            change = change.sortWithinPartitions(self.sorted_by)
         self._write(Batch(self.number_of(), is_full, name), change)
 
     def add(self, name: str, amounts: DataFrame) -> None:
@@ -143,19 +161,18 @@ class KeyedTable(_BatchedTable):
         rows = self._scan([batch for batch in self.batches() if batch.name == name])
         return rows.where(~F.col(_REMOVED)).drop(_BATCH, _REMOVED)
 
-    def lookup(
-        self, keys: DataFrame, before: str | None = None, bounds: Column | None = None
-    ) -> DataFrame | None:
+    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame | None:
         """The rows that match ``keys``, which has some or all of the key columns.
 
         With ``before``, they are as they stood before that batch, even if it is stored by now, so a
-        repeated step sees what its first attempt saw. ``bounds`` is a condition that all the keys
-        meet, by which Parquet can skip row groups. ``None`` if nothing is stored yet.
+        repeated step sees what its first attempt saw. ``None`` if nothing is stored yet.
         """
         live = self._live(self.batches(before))
         if not live:
             return None
-        rows = self._scan(live) if bounds is None else self._scan(live).where(bounds)
+        rows = self._scan(live)
+        if self.sorted_by in keys.columns:
+            rows = rows.where(_ranges_around(keys, self.sorted_by))
         if rest := [name for name in self.key if name not in keys.columns]:
             # Part of a key may have any number of rows.
             rows = enrich(rows, keys.distinct(), keys.columns, "left_semi", spread_by=rest)

@@ -92,6 +92,15 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, out):
     assert [batch.is_full for batch in table.batches()] == [True, False, False]
 
 
+def test_a_lookup_asks_the_scan_for_the_ranges_of_its_keys_only(spark, out, capsys):
+    table = KeyedTable(spark, out, ["id"], sorted_by="id")
+    keys = constant_table(spark, [[None], [3], [5], [990]], "id bigint")
+    table.upsert("all", spark.range(1000).union(keys.where("id IS NULL")))
+    assert rows_of(table.lookup(keys)) == rows_of(keys)
+    table.lookup(keys).explain("formatted")
+    assert "And(GreaterThanOrEqual(id,3),LessThanOrEqual(id,5))" in capsys.readouterr().out
+
+
 def test_superseded_batches_can_be_deleted(spark, out):
     table = KeyedTable(spark, out, ["key"], compact_every=2)
     one = constant_table(spark, [("a", 1)], SCHEMA)

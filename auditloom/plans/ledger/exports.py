@@ -24,13 +24,13 @@ EXPORT_FIELDS = {
 }
 
 
-def _below_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, EXPORTS_TABLE).where("line_no != 1")
+def _below_header(exports: DataFrame) -> DataFrame:
+    return exports.where("line_no != 1")
 
 
-def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_exports(exports: DataFrame) -> DataFrame:
     """The lines below the headers, each with its ``status`` and typed fields."""
-    return parse_csv_lines(_below_header(spark, data_dir), "line_text", EXPORT_FIELDS)
+    return parse_csv_lines(_below_header(exports), "line_text", EXPORT_FIELDS)
 
 
 def load_ledger_exports(
@@ -41,7 +41,7 @@ def load_ledger_exports(
     One pass writes both: under ``<output_dir>/ledger_lines`` they are ``destination=loaded`` and
     ``destination=quarantine``.
     """
-    parsed = parsed_exports(spark, data_dir)
+    parsed = parsed_exports(read_table(spark, data_dir, EXPORTS_TABLE))
     is_loaded = F.col("status") == LOADED
     routed = parsed.withColumns(
         {
@@ -67,5 +67,6 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     Headers and empty lines are left out. ``file_row`` counts from 0 within a file, and ``row_id``
     across the files in the order of their ids.
     """
-    lines = _below_header(spark, data_dir).where("line_text != ''").select("file_id", "line_no")
+    exports = read_table(spark, data_dir, EXPORTS_TABLE)
+    lines = _below_header(exports).where("line_text != ''").select("file_id", "line_no")
     return number_lines(lines).select("file_id", "line_no", "file_row", "row_id")

@@ -24,7 +24,7 @@ from auditloom.sources.csv_lines import LOADED
 from auditloom.sources.folders import output_folder, stage, write_table
 from auditloom.sources.inputs import find_table
 from auditloom.sources.sheets import TRIAL_BALANCE, Sheet
-from auditloom.sources.tables import read_workbook_files
+from auditloom.sources.tables import read_table, read_workbook_files
 from auditloom.sources.workbooks import as_sheet, data_rows, header_rows, open_workbooks, read_workbook_folder
 
 # The line of the first row below a header.
@@ -64,7 +64,8 @@ def current_workbooks(files: DataFrame) -> Submissions:
 
 
 def _stored_exports(spark: SparkSession, data_dir: str) -> Submissions:
-    lines = stage(parsed_exports(spark, data_dir).drop("line_text")).withColumn("file_name", F.lit(None).cast("string"))
+    parsed = parsed_exports(read_table(spark, data_dir, EXPORTS_TABLE))
+    lines = stage(parsed.drop("line_text")).withColumn("file_name", F.lit(None).cast("string"))
     line, is_loaded = _place("csv", F.col("line_no")).alias("row_id"), F.col("status") == LOADED
     rejected = lines.where(~is_loaded).select(line, F.col("status").alias("reason"))
     return Submissions({TRIAL_BALANCE: lines.where(is_loaded).select(line, *EXPORT_FIELDS)}, rejected)

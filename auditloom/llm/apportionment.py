@@ -38,13 +38,8 @@ def sainte_lague(parties: DataFrame, party: str, house: Sequence[str] = ()) -> D
     its share of n/2 seats fewer, and cannot get more than by rounding its share of n/2 seats more.
     Only the seats between, a few per party, are ranked.
     """
-    rows = parties.select(
-        F.struct("*").alias("row"),
-        F.struct(F.lit(0), *house).alias("house"),
-        F.col(party).alias("party"),
-        "votes",
-        "house_seats",
-    )
+    keys = [F.struct(F.lit(0), *house).alias("house"), F.col(party).alias("party")]
+    rows = store(parties.select(F.struct("*").alias("row"), *keys, "votes", "house_seats"))
     totals = rows.groupBy("house").agg(F.sum("votes").alias("all_votes"), F.count("*").alias("parties"))
     share = F.zeroifnull(F.try_divide("votes", "all_votes"))
 

@@ -64,7 +64,9 @@ def mix_sources(
     sharded = enrich(sized, sources, ["source"], spread_by=["draw"], counted_in="docs").withColumn("shard", shard)
 
     line = Window.partitionBy("shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    quota = F.least(F.col("blocks") * block_words, F.col("shard_size") * max_repeats)
+    # A source at its cap gives all it may, even if that is no whole number of blocks.
+    apportioned = F.when(F.col("target") < F.col("source_size") * max_repeats, F.col("blocks") * block_words)
+    quota = F.least(apportioned, F.col("shard_size") * max_repeats)
     lap = F.greatest("shard_size", F.lit(1))
     last_lap = F.greatest(quota % lap - F.zeroifnull(F.sum("size").over(line)), F.lit(0))
     taken = F.call_function("div", quota, lap) * F.col("size") + F.least(last_lap, "size")
@@ -105,7 +107,7 @@ def _source_quotas(
 
 @stored_step
 def _shard_quotas(sharded: DataFrame) -> DataFrame:
-    shards = store(sharded.groupBy("source", "shard", "house_seats").agg(F.sum("size").alias("votes")))
+    shards = sharded.groupBy("source", "shard", "house_seats").agg(F.sum("size").alias("votes"))
     elected = sainte_lague(shards, "shard", house=["source"])
     return elected.select("shard", F.col("votes").alias("shard_size"), F.col("seats").alias("blocks"))
 

@@ -30,7 +30,7 @@ def test_odd_rows_a_hot_source_and_caps(strained):
     names = [None, "", "Z", "a", "é", "￿", "😀"]
     docs = [(doc_id, text, names[n % 7]) for n, (doc_id, text) in enumerate(odd_docs())]
     docs += [(100 + n, prose(n, 1 + n % 90), "hot" if n % 3 else names[n % 5]) for n in range(900)]
-    docs += [(2000, None, "wordless")]
+    docs += [(2000, None, "wordless"), (2001, "two words", "tiny")]
     sizes = Counter()
     for _, text, source in docs:
         sizes[source] += len(brute_force.words_of(text))
@@ -46,7 +46,7 @@ def test_odd_rows_a_hot_source_and_caps(strained):
         assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
-    assert taken == pytest.approx(targets, abs=16, rel=0.002)
+    assert taken == pytest.approx(targets, abs=16, rel=0.002) and taken["tiny"] == 6
     for row in take_mix(mixed).collect():
         assert any(text.startswith(row.text) for doc_id, text, _ in docs if text and doc_id == row.doc_id)
         written[row.source] += len(brute_force.words_of(row.text))

@@ -27,7 +27,7 @@ from auditloom.llm.word_classes import cluster_units, summed_over_tasks
 
 DISCOUNT = 0.6
 
-_TEXT_PER_SLICE = 8 << 20
+_TEXT_PER_SLICE = 4 << 20
 _ENDING_BYTES = 4
 _LONGEST_SHIPPED_WORD = 48
 _PARTIAL_SCORES = """doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double,
@@ -117,7 +117,8 @@ def train_class_model(
             distinct, word, lengths = _words(batch["text"])
             yield np.insert(frequent.look_up(distinct)[0][word], arrays.offsets_of(lengths), 0)
 
-    class_of, transitions = cluster_units(texts, to_units, frequent.units, classes, sweeps)
+    words = lexicon.agg(F.sum("n")).first()[0] or 0
+    class_of, transitions = cluster_units(texts, to_units, words, frequent.units, classes, sweeps)
 
     def count_by_class(batch: pa.RecordBatch) -> np.ndarray:
         return np.bincount(class_of[frequent.look_up(batch["word"])[0]], minlength=classes)

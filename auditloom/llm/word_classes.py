@@ -4,6 +4,8 @@ Each word is taken out of its class and put into the one where the likelihood ga
 Liermann and Ney, "Algorithms for Bigram and Trigram Word Clustering", 1998). As in Uszkoreit and
 Brants, "Distributed Word Clustering for Large Scale Class-Based Language Modeling" (2008), tasks do
 that side by side for a part of the words, after which the counts between classes are made anew.
+The few words that are heavy enough to change a class by themselves would undo each other's moves
+that way, so they move one after another. No result depends on how the corpus is partitioned.
 
 Words are numbered units here. Unit 0 is the boundary between texts, and alone in class 0.
 """
@@ -18,35 +20,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm import arrays
-from auditloom.llm.steps import store
+from auditloom.llm.steps import evenly_grouped, parts_for, store
 from auditloom.sources.folders import staging_scope
 
-_NEIGHBOURS = "block bigint, pairs array<bigint>, counts array<bigint>"
+ToUnits = Callable[[arrays.Batches], Iterator[np.ndarray]]
+
+_NEIGHBOURS = "unit bigint, neighbours array<int>, counts array<bigint>, size bigint"
+_TOKENS_COUNTED_AT_ONCE = 1 << 22
 _UNITS_PER_BLOCK = 32
+_TABLES_MERGED_AT_ONCE = 512
 _PARTS = 2
+# A unit is heavy if it has more than this share of an average class, so there are few.
+_HEAVY_SHARE = 1 / 8
 
 
 def cluster_units(
     texts: DataFrame,
-    to_units: Callable[[arrays.Batches], Iterator[np.ndarray]],
+    to_units: ToUnits,
+    tokens: int,
     units: int,
     classes: int,
     sweeps: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of every unit, and how often each class follows each other.
 
-    ``to_units`` turns batches of ``texts`` into streams of units that start and end with a boundary.
-    The corpus is read once. After that the work is on a table of at most ``units`` squared counts,
-    and what comes back from it is one class per unit and one count per pair of classes.
+    ``to_units`` turns batches of ``texts`` into streams of units that start and end with a boundary,
+    about ``tokens`` in all. The corpus is read once. After that the work is on a table of at most
+    ``units`` squared counts, and what comes back is one class per unit and one count per pair of classes.
     """
     class_of = np.concatenate(([0], 1 + np.arange(units - 1) % (classes - 1)))
     with staging_scope(texts.sparkSession):
-        neighbours = _neighbours(texts, to_units, units)
+        neighbours = _neighbours(texts, to_units, tokens, units)
         transitions = _transitions(neighbours, class_of, classes)
-        for turn in range(sweeps * _PARTS):
-            movable = neighbours.where(F.col("block") % _PARTS == turn % _PARTS)
-            class_of = _exchange(movable, class_of, transitions)
-            transitions = _transitions(neighbours, class_of, classes)
+        movable, is_heavy = neighbours.where("unit > 0"), F.col("size") > _HEAVY_SHARE * transitions.sum() / classes
+        heavy = movable.where(is_heavy).coalesce(1).sortWithinPartitions("unit")
+        light = [movable.where(~is_heavy & (F.col("unit") % _PARTS == part)) for part in range(_PARTS)]
+        for turn in [heavy, *light] * sweeps:
+            moved = _exchange(turn, class_of, transitions, in_turn=turn is heavy)
+            if (moved != class_of).any():
+                class_of, transitions = moved, _transitions(neighbours, moved, classes)
     return class_of, transitions
 
 
@@ -61,72 +73,88 @@ def summed_over_tasks(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndar
     return np.bincount(sums["cell"].to_numpy(), sums["n"].to_numpy(), size).astype(float)
 
 
-def _neighbours(
-    texts: DataFrame, to_units: Callable[[arrays.Batches], Iterator[np.ndarray]], units: int
-) -> DataFrame:
-    """One row per block of units, with how often each has each other unit after it and before it."""
-    blocks = -(-units // _UNITS_PER_BLOCK)
+def _bigram_counts(streams: Iterator[np.ndarray], units: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of units, as one number each, and their counts in a few million tokens at a time."""
+    waiting = []
+    for stream in streams:
+        waiting.append((stream[:-1] * units + stream[1:]).astype(np.min_scalar_type(units**2)))
+        if sum(map(len, waiting)) >= _TOKENS_COUNTED_AT_ONCE:
+            yield np.unique(np.concatenate(waiting), return_counts=True)
+            waiting = []
+    if waiting:
+        yield np.unique(np.concatenate(waiting), return_counts=True)
+
+
+def _neighbours(texts: DataFrame, to_units: ToUnits, tokens: int, units: int) -> DataFrame:
+    """Per ``unit``, its ``neighbours`` and their ``counts``: 2n for unit n after it, and 2n + 1 before it."""
+    blocks, sides = -(-units // _UNITS_PER_BLOCK), 2 * units
 
     def count(batches: arrays.Batches) -> arrays.Batches:
-        for stream in to_units(batches):
-            bigrams, counts = np.unique(stream[:-1] * units + stream[1:], return_counts=True)
-            left, right = np.divmod(bigrams, units)
-            pairs = np.concatenate((2 * left * units + right, (2 * right + 1) * units + left))
-            block = (np.concatenate((left, right)) % blocks).astype(np.min_scalar_type(blocks))
-            order, sizes = np.argsort(block, kind="stable"), np.bincount(block, minlength=blocks)
-            yield pa.record_batch(
-                {
-                    "block": np.arange(blocks),
-                    "pairs": arrays.as_lists(pairs[order], sizes),
-                    "counts": arrays.as_lists(np.tile(counts, 2)[order], sizes),
-                }
-            )
+        for bigrams, counts in _bigram_counts(to_units(batches), units):
+            left, right = (part.astype(np.int32) for part in np.divmod(bigrams, units))
+            for unit, neighbour in ((left, 2 * right), (right, 2 * left + 1)):
+                block = (unit % blocks).astype(np.min_scalar_type(blocks))
+                cells = unit // blocks * sides + neighbour
+                yield arrays.lists_by("block", block, cells=cells, counts=counts.astype(np.int32))
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = counts = np.zeros(0, np.int64)
+        total = np.zeros(_UNITS_PER_BLOCK * sides, np.int64)
         for batch in batches:
-            pairs, place = np.unique(np.append(pairs, batch["pairs"].flatten()), return_inverse=True)
-            counts = np.bincount(place, np.append(counts, batch["counts"].flatten())).astype(np.int64)
-        lists = {"pairs": arrays.as_lists(pairs, [len(pairs)]), "counts": arrays.as_lists(counts, [len(pairs)])}
-        yield pa.record_batch({"block": [key[0].as_py()], **lists})
+            np.add.at(total, batch["cells"].flatten(), batch["counts"].flatten().cast(pa.int64()))
+        cells = np.flatnonzero(total).astype(np.int32)
+        yield arrays.lists_by("block", np.full(len(cells), key[0].as_py()), cells=cells, counts=total[cells])
+
+    def per_unit(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (merged,) = merge(key, batches)
+        place, neighbour = np.divmod(merged["cells"].flatten().to_numpy(), sides)
+        counts = merged["counts"].flatten().to_numpy()
+        rows = arrays.lists_by("unit", place * blocks + key[0].as_py(), neighbours=neighbour, counts=counts)
+        yield rows.append_column("size", np.add.reduceat(counts, np.flatnonzero(arrays.opens_run(place))))
 
-    counted = texts.mapInArrow(count, _NEIGHBOURS).where(F.size("pairs") > 0)
-    tasks = min(blocks, texts.sparkSession.sparkContext.defaultParallelism)
-    return store(counted.repartition(tasks, "block").groupBy("block").applyInArrow(merge, _NEIGHBOURS))
+    counted = texts.mapInArrow(count, "block bigint, cells array<int>, counts array<int>")
+    # There are only so many blocks, so the tables of a large corpus are merged in several steps.
+    tables = parts_for(tokens, _TOKENS_COUNTED_AT_ONCE)
+    while (tables := parts_for(tables, _TABLES_MERGED_AT_ONCE)) > 1:
+        salted = counted.withColumn("salt", F.spark_partition_id() % tables).groupBy("block", "salt")
+        counted = salted.applyInArrow(merge, "block bigint, cells array<int>, counts array<bigint>")
+    return store(evenly_grouped(counted, "block").applyInArrow(per_unit, _NEIGHBOURS))
 
 
-def _unpacked(batch: pa.RecordBatch, units: int) -> tuple[np.ndarray, ...]:
-    """Unit, side (0 for what follows it), other unit and count of every pair."""
-    unit_and_side, other = np.divmod(batch["pairs"].flatten().to_numpy(), units)
-    return unit_and_side >> 1, unit_and_side & 1, other, batch["counts"].flatten().to_numpy()
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    return zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("unit", "neighbours", "counts")))
+
+
+def _by_class(neighbours: np.ndarray, counts: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class comes after a unit, and how often before it."""
+    return np.bincount(2 * class_of[neighbours >> 1] + (neighbours & 1), counts, 2 * classes).reshape(-1, 2).T
 
 
 def _transitions(neighbours: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros(classes**2)
-        for row in range(batch.num_rows):
-            unit, side, other, counts = _unpacked(batch.slice(row, 1), len(class_of))
-            total += np.bincount(class_of[unit] * classes + class_of[other], counts * (1 - side), classes**2)
-        return total
+        total = np.zeros((classes, classes))
+        for unit, *counted in _rows(batch):
+            total[class_of[unit]] += _by_class(*counted, class_of, classes)[0]
+        return total.ravel()
 
     return summed_over_tasks(neighbours, count, classes**2).reshape(classes, classes)
 
 
-def _exchange(neighbours: DataFrame, class_of: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def _exchange(neighbours: DataFrame, class_of: np.ndarray, transitions: np.ndarray, in_turn: bool) -> np.ndarray:
+    """Move each unit to its best class: ``in_turn``, or each as if no other moved."""
+
     def move(batches: arrays.Batches) -> arrays.Batches:
         own_classes, own_counts, classes = class_of.copy(), transitions.copy(), len(transitions)
-        for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            unit, side, other, counts = _unpacked(block, len(class_of))
-            firsts = np.flatnonzero(arrays.opens_run(unit) & (unit > 0))
-            for moving, pairs in zip(unit[firsts], map(slice, firsts, [*firsts[1:], None])):
+        for batch in batches:
+            chosen = np.zeros(batch.num_rows, np.int64)
+            for row, (unit, *counted) in enumerate(_rows(batch)):
                 # While it moves, the unit is a class of its own, after the others.
-                home, own_classes[moving] = own_classes[moving], classes
-                cells = 2 * own_classes[other[pairs]] + side[pairs]
-                after, before = np.bincount(cells, counts[pairs], 2 * classes + 2).reshape(-1, 2).T
+                home, own_classes[unit] = own_classes[unit], classes
+                after, before = _by_class(*counted, own_classes, classes + 1)
                 _shift(own_counts, home, -after, -before)
-                own_classes[moving] = 1 + np.argmax(likelihood_gains(own_counts, after, before)[1:])
-                _shift(own_counts, own_classes[moving], after, before)
-            yield pa.record_batch({"unit": unit[firsts], "class": own_classes[unit[firsts]]})
+                chosen[row] = 1 + np.argmax(likelihood_gains(own_counts, after, before)[1:])
+                own_classes[unit] = chosen[row] if in_turn else home
+                _shift(own_counts, own_classes[unit], after, before)
+            yield pa.record_batch({"unit": batch["unit"], "class": chosen})
 
     moves = neighbours.mapInArrow(move, "unit bigint, class bigint").toArrow()
     moved = class_of.copy()

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from auditloom.llm import jobs
+from auditloom.llm import jobs, word_classes
 from auditloom.llm.class_lm import DISCOUNT, score_texts, train_class_model
 from auditloom.llm.word_classes import likelihood_gains
 from tests.llm import brute_force
@@ -43,6 +43,14 @@ def test_no_class_mixes_parts_of_speech(grammar):
     assert np.flatnonzero(grammar.class_of_unit == 0).tolist() == [0]
 
 
+def test_classes_depend_neither_on_partitions_nor_on_the_steps_of_merging(strained, grammar, monkeypatch):
+    monkeypatch.setattr(word_classes, "_TOKENS_COUNTED_AT_ONCE", 500)
+    monkeypatch.setattr(word_classes, "_TABLES_MERGED_AT_ONCE", 2)
+    docs = table(strained, [(n, sentences(n)) for n in range(60)]).repartition(5)
+    again = train_class_model(docs, classes=9, own_units=64, ending_units=64)
+    assert (again.class_of_unit == grammar.class_of_unit).all() and (again.transitions == grammar.transitions).all()
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_yardstick(spark, grammar):
     text = sentences(1000)
     scores = score_texts(table(spark, [(1, text), (2, " ".join(reversed(text.split())))]), grammar)

@@ -2,8 +2,8 @@
 
 As in Brown et al., "Class-Based n-gram Models of Natural Language" (1992), a word's probability is
 that of its class after the previous word's class, times that of the word within its class.
-Transitions are smoothed by Witten-Bell interpolation. Emissions are discounted, and what that
-frees in a class is the probability of an unknown word there.
+Transitions are smoothed by Witten-Bell interpolation. Emissions add one to every count and
+leave one for an unknown word in each class, so an unseen word is the least likely of its class.
 
 Every word keeps its own exact count, in a table that is as large as the vocabulary. For clustering,
 the most frequent words stand for themselves. The others have too few neighbours to go by, so those
@@ -25,13 +25,10 @@ from auditloom.llm import arrays
 from auditloom.llm.steps import ids_and_texts, store, store_numbered, stored_step
 from auditloom.llm.word_classes import cluster_units, summed_over_tasks
 
-DISCOUNT = 0.6
-
 _TEXT_PER_SLICE = 4 << 20
 _ENDING_BYTES = 4
 _LONGEST_SHIPPED_WORD = 48
-_PARTIAL_SCORES = """doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double,
-    rare_words array<string>, rare_classes array<int>"""
+_PARTIAL = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_steps double, rare array<string>"
 
 
 @dataclass(frozen=True)
@@ -84,11 +81,9 @@ class ClassBigramModel:
         kinds = np.maximum((self.transitions > 0).sum(axis=1, keepdims=True), 1)
         return (self.transitions + kinds * overall) / (self.transitions.sum(axis=1, keepdims=True) + kinds)
 
-    def class_masses(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per class: what a word's discounted count is divided by, and what an unknown word counts as."""
-        whole = self.transitions.sum(axis=0) + 1
-        whole[0] = 1
-        return whole, DISCOUNT * self.words_per_class + 1
+    def class_totals(self) -> np.ndarray:
+        """Per class, what a word's count plus one is divided by to give its probability there."""
+        return self.transitions.sum(axis=0) + self.words_per_class + 1
 
 
 def train_class_model(
@@ -136,33 +131,25 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     row is scored by itself, also if its id is null or it repeats. Other columns are ignored.
 
     Frequent words are settled where the text is read. Only the rare ones are joined to the lexicon,
-    and none of those can have been a hot key in training.
+    in a join that adaptive execution can split if an unknown or very long word turns out to be hot.
     """
-    partial = store_numbered(ids_and_texts(docs).mapInArrow(_partial_scorer(model), _PARTIAL_SCORES), "row")
-    rare = partial.select("row", F.inline(F.arrays_zip("rare_words", "rare_classes"))).toDF("row", "word", "class")
-    as_unknown = F.lit(model.class_masses()[1].tolist())[F.col("class")]
+    partial = store_numbered(ids_and_texts(docs).mapInArrow(_partial_scorer(model), _PARTIAL), "row")
     rest = (
-        rare.join(model.lexicon, "word", "left")
+        partial.select("row", F.explode("rare").alias("word"))
+        .join(model.lexicon, "word")
         .groupBy("row")
-        .agg(
-            F.count("n").alias("more_n_known"),
-            F.sum(F.log10(F.col("n") + 1)).alias("more_log_counts"),
-            F.sum(F.log10(F.coalesce(F.col("n") - DISCOUNT, as_unknown))).alias("more_score"),
-        )
+        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"))
     )
-    sums = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in ("n_known", "log_counts", "score")}
+    log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
+    score = log_counts + F.col("log_steps")
     add_one_total = float(np.log10(model.tokens + model.distinct_tokens + 1))
-    return (
-        partial.join(rest, "row", "left")
-        .withColumns(sums)
-        .select(
-            "doc_id",
-            "n_tokens",
-            "n_known",
-            "score",
-            F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
-            (F.col("log_counts") - F.col("n_tokens") * add_one_total).alias("unigram_score"),
-        )
+    return partial.join(rest, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        score.alias("score"),
+        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        (log_counts - F.col("n_tokens") * add_one_total).alias("unigram_score"),
     )
 
 
@@ -184,7 +171,7 @@ def _count_words(batches: arrays.Batches) -> arrays.Batches:
 def _partial_scorer(model: ClassBigramModel):
     """Scores all but the counts of rare words, and lists those."""
     frequent, class_of, ends = model.frequent, model.class_of_unit, model.texts
-    log_step = np.log10(model.transition_probabilities() / model.class_masses()[0])
+    log_step = np.log10(model.transition_probabilities() / model.class_totals())
 
     def score(batches: arrays.Batches) -> arrays.Batches:
         for batch in arrays.slices(batches, _TEXT_PER_SLICE):
@@ -195,16 +182,14 @@ def _partial_scorer(model: ClassBigramModel):
             steps = np.bincount(np.repeat(rows, lengths + 1), log_step[stream[:-1], stream[1:]])
             row, is_rare = np.repeat(rows, lengths), (count == 0)[word]
             n_rare = np.bincount(row[is_rare], minlength=len(rows))
-            emitted = np.log10(np.where(count > 0, count - DISCOUNT, 1))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": lengths + 1,
                     "n_known": lengths - n_rare + (ends > 0),
                     "log_counts": np.bincount(row, np.log10(count + 1)[word], len(rows)) + np.log10(ends + 1),
-                    "score": steps + np.bincount(row, emitted[word], len(rows)),
-                    "rare_words": arrays.as_lists(distinct.take(word[is_rare]), n_rare),
-                    "rare_classes": arrays.as_lists(classes[is_rare].astype(np.int32), n_rare),
+                    "log_steps": steps,
+                    "rare": arrays.as_lists(distinct.take(word[is_rare]), n_rare),
                 }
             )
 

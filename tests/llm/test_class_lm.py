@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 
 from auditloom.llm import jobs, word_classes
-from auditloom.llm.class_lm import DISCOUNT, score_texts, train_class_model
+from auditloom.llm.class_lm import score_texts, train_class_model
 from auditloom.llm.word_classes import likelihood_gains
 from tests.llm import brute_force
-from tests.llm.samples import odd_docs, table
+from tests.llm.samples import odd_docs, prose, table
 from tests.support.compare import assert_matches_twin, assert_same_rows
 
 PARTS_OF_SPEECH = [[f"{kind}{n}" for n in range(6)] for kind in ("article", "adjective", "noun", "verb")]
@@ -32,8 +32,7 @@ def grammar(spark):
 
 def word_probability(model, counts: Counter, previous: int, word: str) -> tuple[int, float]:
     own = model.class_of_unit[model.frequent.look_up(pa.array([word]))[0][0]]
-    whole, unknown = model.class_masses()
-    emission = (counts[word] - DISCOUNT if counts[word] else unknown[own]) / whole[own]
+    emission = (counts[word] + 1) / model.class_totals()[own]
     return own, model.transition_probabilities()[previous, own] * emission
 
 
@@ -60,12 +59,17 @@ def test_word_order_matters_to_the_model_but_not_to_the_yardstick(spark, grammar
     assert ordered.perplexity == pytest.approx(6, rel=0.15)
 
 
+def test_unknown_words_are_more_perplexing_than_known_ones(spark, grammar):
+    scores = score_texts(table(spark, [(1, sentences(1000)), (2, prose(0, 48))]), grammar)
+    known, unknown = scores.orderBy("doc_id").collect()
+    assert unknown.perplexity > 10 * known.perplexity
+
+
 def test_probabilities_add_up_to_one_after_every_class(grammar):
     counts = Counter(dict(grammar.lexicon.collect()))
-    whole, unknown = grammar.class_masses()
     for previous, steps in enumerate(grammar.transition_probabilities()):
         known = sum(word_probability(grammar, counts, previous, word)[1] for word in counts)
-        assert known + steps[0] + (steps * unknown / whole)[1:].sum() == pytest.approx(1)
+        assert known + steps[0] + (steps / grammar.class_totals())[1:].sum() == pytest.approx(1)
 
 
 def test_the_gain_of_a_move_is_the_change_in_likelihood():

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.columns import is_true
 from auditloom.llm import arrays
 from auditloom.llm.phrases import Parse, first_seen, parse, trigger_bytes
-from auditloom.llm.steps import ids_and_texts, parts_for, store, stored_step
+from auditloom.llm.steps import evenly_grouped, ids_and_texts, parts_for, store, stored_step
 from auditloom.session import shuffle_partitions
 
 TEXT_PER_BUCKET = 8 << 20
@@ -36,8 +36,8 @@ CONTEXTS_PER_SHARD = 100_000
 HOT_COUNT, HOT_SAMPLE = 8, 128
 MAX_HOT_TRIGGERS = 1 << 20
 
-_GROUPS_PER_PARTITION = 4
 _CONTEXTS = "context binary, head bigint, hot_digest bigint, doc_id bigint"
+_CLAIMS = "doc_id bigint, digests array<bigint>, first array<bigint>"
 _CLEANED = "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, length: bigint>>"
 
 
@@ -86,7 +86,9 @@ def _hot_triggers(texts: DataFrame, length: int) -> np.ndarray:
 
 
 def _groups(rows: DataFrame, amount: int | None, per_group: int) -> int:
-    return max(parts_for(amount, per_group), _GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    """Enough groups for that amount, and equally many for every task."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return tasks * parts_for(amount, per_group * tasks)
 
 
 @stored_step
@@ -95,8 +97,15 @@ def _notes(texts: DataFrame, hot: np.ndarray, length: int) -> DataFrame:
     originals = _originals(texts, hot, length)
     found = _beside(texts, originals).mapInArrow(_context_lister(hot, length), _CONTEXTS)
     contexts = store(found.groupBy("context", "head", "hot_digest").agg(F.min("doc_id").alias("doc_id")))
-    is_hot = F.isnotnull("hot_digest")
-    claims = _sort_shards(contexts.where(~is_hot), length).union(_spread_hot(contexts.where(is_hot), length))
+    closing = F.substring("context", F.col("head").cast("int") + 1, trigger_bytes(length))
+    contexts = contexts.withColumn("trigger", F.xxhash64(closing))
+    # These are among the hot triggers, which bounds what is broadcast.
+    sizes = contexts.where("hot_digest IS NOT NULL").groupBy("trigger").count()
+    crowded = F.broadcast(store(sizes.where(F.col("count") > CONTEXTS_PER_SHARD)))
+    shards = _groups(contexts, contexts.count(), CONTEXTS_PER_SHARD)
+    claims = _sort_shards(contexts.join(crowded, "trigger", "left_anti"), shards, length)
+    if not crowded.isEmpty():
+        claims = claims.union(_spread_crowded(contexts.join(crowded, "trigger", "left_semi"), length))
     gathered = claims.groupBy("doc_id").agg(F.collect_list(F.struct("digests", "first")).alias("claims"))
     lists = [F.flatten(f"claims.{name}").alias(name) for name in ("digests", "first")]
     return originals.join(gathered.select("doc_id", *lists), "doc_id", "left")
@@ -104,7 +113,7 @@ def _notes(texts: DataFrame, hot: np.ndarray, length: int) -> DataFrame:
 
 @stored_step
 def _originals(texts: DataFrame, hot: np.ndarray, length: int) -> DataFrame:
-    """Per document: hashes of its ``originals``, the texts that it is the first to have, and their shared ``triggers``."""
+    """Per document: the texts that it is the first to have, hashed as ``originals``, and their ``triggers``."""
     alike = [F.sha2("text", 256), F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size")]
     counted = texts.groupBy(*alike).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     firsts = store(counted.select("doc_id", "text_hash", F.expr("size * copies").alias("size")))
@@ -129,7 +138,7 @@ def _shared_triggers(texts: DataFrame, hot: np.ndarray, length: int, buckets: in
                 cold = ~_among(found.trigger, hot)
                 trigger, holder = found.trigger[cold], batch["text_hash"].to_numpy()[found.row[cold]]
                 bucket = (trigger % buckets).astype(np.min_scalar_type(buckets))
-                yield _lists_by("bucket", bucket, triggers=trigger.view(np.int64), holders=holder)
+                yield arrays.lists_by("bucket", bucket, triggers=trigger.view(np.int64), holders=holder)
 
     def find_shared(bucket: pa.Table) -> pa.Table:
         trigger, holder = (pc.list_flatten(bucket[name]).to_numpy() for name in ("triggers", "holders"))
@@ -138,23 +147,17 @@ def _shared_triggers(texts: DataFrame, hot: np.ndarray, length: int, buckets: in
         opens, is_new = arrays.opens_run(trigger), arrays.opens_run(trigger, holder)
         run = np.cumsum(opens) - 1
         shared = is_new & (np.bincount(run[is_new]) > 1)[run]
-        return pa.table(_lists_by("text_hash", holder[shared], triggers=trigger[shared]))
+        trigger, holder = trigger[shared], holder[shared]
+        # Copies of a text would else lengthen its list.
+        once = np.unique(arrays.scramble(holder.view(np.uint64)) ^ trigger.view(np.uint64), return_index=True)[1]
+        return pa.table(arrays.lists_by("text_hash", holder[once], triggers=trigger[once]))
 
     hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
     dealt = hashed.mapInArrow(deal, "bucket bigint, triggers array<bigint>, holders array<bigint>")
-    shared = dealt.groupBy("bucket").applyInArrow(find_shared, "text_hash bigint, triggers array<bigint>")
+    shared = evenly_grouped(dealt, "bucket").applyInArrow(find_shared, "text_hash bigint, triggers array<bigint>")
     return shared.groupBy("text_hash").agg(_joined_lists("triggers"))
 
 
-def _lists_by(name: str, key: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row of lists per key, which Spark moves far more cheaply than a row per element."""
-    order = np.argsort(key, kind="stable")
-    firsts = np.flatnonzero(arrays.opens_run(key[order]))
-    sizes = np.diff(firsts, append=len(key))
-    lists = {column: arrays.as_lists(values[order], sizes) for column, values in columns.items()}
-    return pa.record_batch({name: key[order[firsts]].astype(np.int64), **lists})
-
-
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(values), bool)
@@ -192,23 +195,21 @@ def _context_lister(hot: np.ndarray, length: int):
     return list_contexts
 
 
-def _sort_shards(contexts: DataFrame, length: int) -> DataFrame:
+def _sort_shards(contexts: DataFrame, shards: int, length: int) -> DataFrame:
     def sort(shard: pa.Table) -> pa.Table:
         own, doc_id = shard["context"].combine_chunks(), shard["doc_id"].to_numpy()
         first = first_seen(own, shard["head"].to_numpy(), doc_id, length)
         data, offsets = arrays.flat_bytes(own)
         digest = arrays.hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
         some = first != 0
-        return pa.table(_lists_by("doc_id", doc_id[some], digests=digest[some], first=first[some]))
+        return pa.table(arrays.lists_by("doc_id", doc_id[some], digests=digest[some], first=first[some]))
 
-    trigger = F.substring("context", F.col("head").cast("int") + 1, trigger_bytes(length))
-    shard = F.pmod(F.xxhash64(trigger), F.lit(_groups(contexts, contexts.count(), CONTEXTS_PER_SHARD)))
-    shards = contexts.drop("hot_digest").withColumn("shard", shard).groupBy("shard")
-    return shards.applyInArrow(sort, "doc_id bigint, digests array<bigint>, first array<bigint>")
+    sharded = contexts.select("context", "head", "doc_id", F.pmod("trigger", F.lit(shards)).alias("shard"))
+    return evenly_grouped(sharded, "shard").applyInArrow(sort, _CLAIMS)
 
 
-def _spread_hot(contexts: DataFrame, length: int) -> DataFrame:
-    """A hot trigger can have more contexts than a shard holds, so Spark groups its strings one by one."""
+def _spread_crowded(contexts: DataFrame, length: int) -> DataFrame:
+    """For a trigger with more contexts than a shard holds, Spark groups the strings one by one."""
     offsets = F.explode(F.sequence(F.lit(0), F.length("context") - length))
     strings = contexts.withColumn("offset", offsets).select(
         F.substring("context", F.col("offset") + 1, length).alias("string"),

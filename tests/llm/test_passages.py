@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from auditloom.llm import arrays, jobs, passages
 from auditloom.llm.phrases import first_seen, parse, trigger_bytes
+from auditloom.llm.steps import evenly_grouped
 from tests.llm import brute_force
 from tests.llm.samples import odd_docs, prose, table
 from tests.support.compare import assert_same_rows
@@ -65,11 +66,17 @@ def test_odd_rows_and_the_least_length(strained):
 @pytest.mark.parametrize("length", [16, 128])
 def test_hot_triggers_take_their_own_way_to_the_same_result(spark, monkeypatch, length):
     monkeypatch.setattr(passages, "HOT_SAMPLE", 1)
+    monkeypatch.setattr(passages, "CONTEXTS_PER_SHARD", 12)
     chance, passage = random.Random(0), prose(0, 50)
     docs = [(n, f"{prose(n, 9, 3)}{passage[chance.randrange(90) :]}{prose(-n, 30, 2)}") for n in range(60)]
     assert_as_brute_force(spark, [*docs, (60, "a" * 500), (61, "a" * 300), (None, passage)], length)
 
 
+def test_shards_are_dealt_in_a_single_shuffle(spark, capsys):
+    evenly_grouped(spark.range(9), "id").applyInArrow(lambda rows: rows, "id int").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_as_brute_force(spark, [])
 

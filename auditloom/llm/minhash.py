@@ -136,7 +136,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         F.count("*").alias("size"), (F.min("root") < F.max("root")).alias("is_open")
     )
     unsettled = enrich(placed, buckets.where("is_open"), ["bucket"], "left_semi", ["node"], "size")
-    unsettled = store(sets.join(unsettled.select("node", "root").distinct(), "node"))
+    unsettled = store(sets.join(as_hash_table(unsettled.select("node", "root").distinct()), "node"))
     if unsettled.isEmpty():
         return components
     further = _confirmed(_pairs_between_groups(unsettled, similarity.percent), unsettled, similarity.percent)
@@ -155,12 +155,20 @@ def _full_sets(texts: DataFrame, width: int) -> DataFrame:
     """Shingle the candidates again: keeping the sets of all documents would take more room than their text."""
 
     def shingle(batches: arrays.Batches) -> arrays.Batches:
-        for batch in arrays.slices(batches):
+        for batch in arrays.slices(_without_repeats(batches)):
             shingles, sizes = shingle_sets(batch["text"], width)
             yield pa.record_batch({"node": batch["node"], "shingles": arrays.as_lists(shingles.view(np.int64), sizes)})
 
-    distinct = texts.select("node", "text").distinct()
-    return store(distinct.mapInArrow(shingle, "node bigint, shingles array<bigint>"))
+    return store(texts.select("node", "text").mapInArrow(shingle, "node bigint, shingles array<bigint>"))
+
+
+def _without_repeats(batches: arrays.Batches) -> arrays.Batches:
+    """Repeated rows meet in one task of the join. Should it be split, a set that comes twice does no harm."""
+    seen = np.zeros(0, np.int64)
+    for batch in batches:
+        nodes, rows = np.unique(batch["node"], return_index=True)
+        yield batch.take(rows[~np.isin(nodes, seen)])
+        seen = np.union1d(seen, nodes)
 
 
 @stored_step
@@ -180,9 +188,9 @@ def _around_centres(members: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full sets are similar enough."""
     pairs = store(pairs)
-    wanted = pairs.groupBy("other").agg(F.count("*").alias("pairs"))
+    wanted = as_hash_table(pairs.groupBy("other").agg(F.count("*").alias("pairs")))
     others = sets.select(F.col("node").alias("other"), F.col("shingles").alias("others")).join(wanted, "other")
-    own = pairs.join(sets.select("node", "shingles"), "node")
+    own = sets.select("node", "shingles").join(as_hash_table(pairs), "node")
     both = enrich(own, others, ["other"], "inner", ["node"], counted_in="pairs")
     common = F.size(F.array_intersect("shingles", "others")).cast("bigint")
     together = F.size("shingles").cast("bigint") + F.size("others")

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from auditloom.session import default_settings, shuffle_partitions
 from auditloom.sources.folders import stage, staging_scope
 
-# Every step stores its result, so nothing reads its shuffle files again.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Every step stores its result, so nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time, and larger batches only take memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -55,14 +59,14 @@ def evenly_grouped(rows: DataFrame, number: str) -> GroupedData:
 
 def store(rows: DataFrame) -> DataFrame:
     """Stage rows in the shared folder, and free the shuffle files that it took to compute them."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return stage(rows)
 
 
 def as_hash_table(keys: DataFrame) -> DataFrame:
-    """Mark a narrow table that grows with the corpus for a join with the texts.
+    """Mark a narrow table that grows with the corpus for a join with texts or other wide rows.
 
-    Each task hashes its part of it. So the texts need not be sorted, and it is never broadcast.
+    Each task hashes its part of it. So the wide rows need not be sorted, and it is never broadcast.
     """
     return keys.hint("shuffle_hash")
 

@@ -37,7 +37,7 @@ HOT_COUNT, HOT_SAMPLE = 8, 128
 MAX_HOT_TRIGGERS = 1 << 20
 
 _CONTEXTS = "context binary, head bigint, hot_digest bigint, doc_id bigint"
-_CLAIMS = "doc_id bigint, digests array<bigint>, first array<bigint>"
+_CLAIMS = "doc_id bigint, digest bigint, first bigint"
 _CLEANED = "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, length: bigint>>"
 
 
@@ -106,9 +106,8 @@ def _notes(texts: DataFrame, hot: np.ndarray, length: int) -> DataFrame:
     claims = _sort_shards(contexts.join(crowded, "trigger", "left_anti"), shards, length)
     if not crowded.isEmpty():
         claims = claims.union(_spread_crowded(contexts.join(crowded, "trigger", "left_semi"), length))
-    gathered = claims.groupBy("doc_id").agg(F.collect_list(F.struct("digests", "first")).alias("claims"))
-    lists = [F.flatten(f"claims.{name}").alias(name) for name in ("digests", "first")]
-    return originals.join(gathered.select("doc_id", *lists), "doc_id", "left")
+    gathered = _gathered(claims, "doc_id", F.struct("digest", "first"))
+    return originals.join(gathered.selectExpr("doc_id", "list.digest AS digests", "list.first"), "doc_id", "left")
 
 
 @stored_step
@@ -121,16 +120,17 @@ def _originals(texts: DataFrame, hot: np.ndarray, length: int) -> DataFrame:
     return (
         firsts.join(_shared_triggers(texts, hot, length, buckets), "text_hash", "left")
         .groupBy("doc_id")
-        .agg(F.collect_list("text_hash").alias("originals"), _joined_lists("triggers"))
+        .agg(F.collect_list("text_hash").alias("originals"), F.flatten(F.collect_list("list")).alias("triggers"))
     )
 
 
-def _joined_lists(name: str) -> Column:
-    return F.flatten(F.collect_list(name)).alias(name)
+def _gathered(rows: DataFrame, document: str, value: Column) -> DataFrame:
+    """A ``list`` per document. Its values come from all over, so gathering before the shuffle gains nothing."""
+    return rows.repartition(document).groupBy(document).agg(F.collect_list(value).alias("list"))
 
 
 def _shared_triggers(texts: DataFrame, hot: np.ndarray, length: int, buckets: int) -> DataFrame:
-    """Per ``text_hash``, the ``triggers`` that another text has too. Hot ones are taken to be shared anyway."""
+    """Per ``text_hash``, a ``list`` of the triggers that another text has too. Hot ones count as shared anyway."""
 
     def deal(batches: arrays.Batches) -> arrays.Batches:
         for batch in arrays.slices(batches):
@@ -150,12 +150,12 @@ def _shared_triggers(texts: DataFrame, hot: np.ndarray, length: int, buckets: in
         trigger, holder = trigger[shared], holder[shared]
         # Copies of a text would else lengthen its list.
         once = np.unique(arrays.scramble(holder.view(np.uint64)) ^ trigger.view(np.uint64), return_index=True)[1]
-        return pa.table(arrays.lists_by("text_hash", holder[once], triggers=trigger[once]))
+        return pa.table({"text_hash": holder[once], "trigger": trigger[once]})
 
     hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
     dealt = hashed.mapInArrow(deal, "bucket bigint, triggers array<bigint>, holders array<bigint>")
-    shared = evenly_grouped(dealt, "bucket").applyInArrow(find_shared, "text_hash bigint, triggers array<bigint>")
-    return shared.groupBy("text_hash").agg(_joined_lists("triggers"))
+    shared = evenly_grouped(dealt, "bucket").applyInArrow(find_shared, "text_hash bigint, trigger bigint")
+    return _gathered(shared, "text_hash", F.col("trigger"))
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -202,7 +202,7 @@ def _sort_shards(contexts: DataFrame, shards: int, length: int) -> DataFrame:
         data, offsets = arrays.flat_bytes(own)
         digest = arrays.hash_spans(data, offsets[:-1], np.diff(offsets)).view(np.int64)
         some = first != 0
-        return pa.table(arrays.lists_by("doc_id", doc_id[some], digests=digest[some], first=first[some]))
+        return pa.table({"doc_id": doc_id[some], "digest": digest[some], "first": first[some]})
 
     sharded = contexts.select("context", "head", "doc_id", F.pmod("trigger", F.lit(shards)).alias("shard"))
     return evenly_grouped(sharded, "shard").applyInArrow(sort, _CLAIMS)
@@ -218,7 +218,7 @@ def _spread_crowded(contexts: DataFrame, length: int) -> DataFrame:
     )
     per_document = strings.groupBy("string", "doc_id").agg(F.collect_list("claim").alias("claims"))
     earliest = per_document.groupBy("string").agg(F.min(F.struct("doc_id", "claims")).alias("earliest"))
-    return earliest.select("earliest.doc_id", "earliest.claims.hot_digest", "earliest.claims.bit")
+    return earliest.select("earliest.doc_id", F.inline("earliest.claims"))
 
 
 def _cutter(hot: np.ndarray, length: int):

@@ -4,12 +4,14 @@ The bound is from Ram and Gray, "Maximum Inner-Product Search Using Cone Trees"
 ball scores more than its centre does, plus its radius times the query's length. Each query takes
 the child with the higher bound first, and skips a ball that cannot beat its k-th score so far.
 
-Shards share that score. A query first searches one shard, and takes the k-th score from there to
-all others, which then prune from the start and return only what could still be among the best.
+Shards share that score. They are searched in waves of growing size, and each query takes its k-th
+score from all earlier waves into the next. Those shards prune from the start and return only what
+could still be among the best, so a query's hits grow with the number of waves and not of shards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,17 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm.steps import parts_for, store, stored_step
-from auditloom.llm.vectors import (
-    best_hits,
-    dealt_into,
-    each_of,
-    matrices,
-    one_per_id,
-    search_shards,
-    usable_vectors,
-)
+from auditloom.llm.vectors import best_hits, dealt_into, each_of, matrices, one_per_id, search_shards, usable_vectors
 
 LEAF_POINTS = 256
+# Each wave multiplies the shards searched so far by this.
+WAVE_GROWTH = 8
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 # Bounds are computed in floating point, and widened by this share of their terms.
@@ -58,18 +54,27 @@ def exact_top_k(
     corpus, queries = (one_per_id(_quantised(rows, scale)) for rows in (corpus, queries))
     shards, blocks = parts_for(corpus.count(), vectors_per_shard), parts_for(queries.count(), queries_per_block)
     sharded = corpus.withColumn("shard", dealt_into(shards, "shard"))
-    search = partial(search_shards, sharded, blocks=blocks, search=partial(_search, k), score_type="int64")
-
-    home = dealt_into(shards, "home")
-    at_home = search(queries.withColumns({"shard": home, "floor": F.lit(None).cast("bigint")}))
-    if shards == 1:
-        return best_hits(at_home, k)
-    at_home = store(at_home)
-    floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(
-        F.when(F.count("*") == k, F.min("score")).alias("floor")
-    )
-    abroad = queries.join(floors, "vec_id", "left").withColumn("shard", each_of(shards))
-    return best_hits(at_home.union(search(abroad.where(F.col("shard") != home))), k)
+
+    def search(wave: range, asking: DataFrame) -> DataFrame:
+        own = sharded.where(F.col("shard").between(wave[0], wave[-1]))
+        addressed = asking.withColumn("shard", each_of(wave))
+        return search_shards(own, addressed, blocks, partial(_search, k), "int64")
+
+    first, *later = waves(shards)
+    best = best_hits(search(first, queries.withColumn("floor", F.lit(None).cast("bigint"))), k)
+    for wave in later:
+        best = store(best)
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        best = best_hits(best.drop("rank").union(search(wave, queries.join(floors, "vec_id", "left"))), k)
+    return best
+
+
+def waves(shards: int) -> Iterator[range]:
+    """The shards of each wave. They are random parts of the corpus, so any is as good a start as another."""
+    start, stop = 0, 1
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * WAVE_GROWTH
 
 
 def _quantised(rows: DataFrame, scale: float) -> DataFrame:

@@ -77,7 +77,7 @@ def search_index(
     """
     queries = _directed_vectors(queries)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    addressed = queries.withColumn("shard", each_of(shards))
+    addressed = queries.withColumn("shard", each_of(range(shards)))
     blocks = parts_for(queries.count(), queries_per_block)
     hits = search_shards(index, addressed, blocks, partial(_search, k, max(beam, k + 1)), "double")
     return best_hits(hits, k)

@@ -34,8 +34,8 @@ def dealt_into(parts: int, purpose: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "vec_id"), F.lit(parts))
 
 
-def each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1)))
+def each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]).cast("bigint"), F.lit(parts[-1])))
 
 
 def search_shards(shards: DataFrame, queries: DataFrame, blocks: int, search: Search, score_type: str) -> DataFrame:
@@ -53,7 +53,7 @@ def search_shards(shards: DataFrame, queries: DataFrame, blocks: int, search: Se
 
     # The number of tasks is fixed, as few bytes can mean much work.
     tasks = shuffle_partitions(shards.sparkSession)
-    left = shards.withColumn("block", each_of(blocks)).repartition(tasks, "shard", "block")
+    left = shards.withColumn("block", each_of(range(blocks))).repartition(tasks, "shard", "block")
     right = queries.withColumn("block", dealt_into(blocks, "block")).repartition(tasks, "shard", "block")
     schema = f"query_id bigint, vec_id bigint, score {'bigint' if score_type == 'int64' else score_type}"
     return left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(meet, schema)

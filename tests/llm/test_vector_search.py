@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from auditloom.llm import jobs
-from auditloom.llm.ball_tree import BranchAndBound, build_tree, exact_top_k
+from auditloom.llm.ball_tree import BranchAndBound, build_tree, exact_top_k, waves
 from auditloom.llm.graph_index import build_index, search_index
 from auditloom.llm.pruned_graph import on_sphere, robust_prune
 from tests.llm import brute_force
@@ -43,6 +43,20 @@ def test_ball_trees_match_brute_force_across_shards_and_blocks(strained):
     assert rows_of(found) == brute_force.top_k(whole, range(0, 3000, 20), 20)
 
 
+@pytest.mark.parametrize(("shards", "count"), [(1, 1), (2, 2), (8, 2), (9, 3), (100_000, 7)])
+def test_a_few_waves_hold_every_shard_once(shards, count):
+    assert len(list(waves(shards))) == count
+    assert [shard for wave in waves(shards) for shard in wave] == list(range(shards))
+
+
+def test_ties_with_the_shared_score_survive_later_waves(spark):
+    # The first shard has fewer than twenty vectors, and so no score to share.
+    matrix = np.random.default_rng(0).integers(-2, 3, size=(800, 2)).astype(float)
+    corpus = vector_table(spark, matrix)
+    found = exact_top_k(corpus, corpus.where("vec_id % 20 = 0"), vectors_per_shard=10)
+    assert rows_of(found) == brute_force.top_k(dict(enumerate(64 * matrix.astype(int))), range(0, 800, 20), 20)
+
+
 def test_bounds_and_a_shared_score_spare_most_products():
     points = np.floor(np.random.default_rng(0).normal(size=(20_000, 3)) * 1000)
     tree, asking = build_tree(points, np.arange(len(points))), np.arange(50)

@@ -23,7 +23,7 @@ from auditloom.llm import arrays
 from auditloom.llm.shingles import band_keys, min_max_signatures, shingle_sets
 from auditloom.llm.steps import as_hash_table, document_key, ids_and_texts, store, store_numbered, stored_step
 from auditloom.operators.components import connected_components
-from auditloom.operators.joins import enrich
+from auditloom.operators.joins import enrich, lookup_join
 from auditloom.operators.ordering import top_per_group
 
 _SIGNED = """doc_id bigint, doc struct<id: bigint, text_hash: bigint>, n_shingles bigint, digest binary,
@@ -202,7 +202,8 @@ def _pairs_between_groups(sets: DataFrame, percent: int) -> DataFrame:
 
     Shingles are ordered from rare to common. Two sets overlap by no more than either has left from
     their first common shingle on (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). So documents that merely share a common passage form no pairs.
+    Duplicate Detection", 2008). So documents that merely share a common passage form no pairs. The
+    pairs under a shingle that a large group holds are cut into tiles, which are spread over the tasks.
     """
     held = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(
@@ -225,12 +226,10 @@ def _pairs_between_groups(sets: DataFrame, percent: int) -> DataFrame:
     )
     hopeful = per_shingle.where("least_size <= most_reach")
     entries = enrich(prefixes, hopeful, ["shingle"], "inner", ["node"], counted_in="holders")
-    entries = store(entries.where("reach >= least_size AND size <= most_reach"))
+    entries = entries.where("reach >= least_size AND size <= most_reach")
+    entries = store(entries.select(*prefixes.columns, "largest_group"))
     # Members of a shingle's largest group are never paired among themselves.
-    outsiders = entries.where("root != largest_group").alias("a")
-    fits = F.expr(
-        """a.shingle = b.shingle AND (b.root = b.largest_group OR a.root < b.root)
-        AND a.size <= b.reach AND b.size <= a.reach"""
-    )
-    pairs = entries.alias("b").join(outsiders, fits)
-    return pairs.select(F.col("b.node"), F.col("a.node").alias("other")).distinct()
+    outsiders = entries.where("root != largest_group").select([F.col(c).alias(f"other_{c}") for c in prefixes.columns])
+    pairs = lookup_join(outsiders, entries, ("other_shingle", "shingle"), ("other_node", "node"))
+    fits = "(root = largest_group OR other_root < root) AND other_size <= reach AND size <= other_reach"
+    return pairs.where(fits).select("node", F.col("other_node").alias("other")).distinct()

@@ -2,9 +2,10 @@
 
 Each class of labelled text trains a Zstandard dictionary. A document is cut into windows, each is
 compressed with both, and the window's gain is the bytes that the toxic dictionary saves. The
-evidence against a document is its best run of windows, less a threshold per word, so a toxic
-passage counts the same wherever it lies in however long a text. The threshold, and the curve from
-evidence to probability, are calibrated on documents that the dictionaries have not seen.
+evidence against a document is its best run of windows, less a threshold per word, and the mean gain
+of its worst stretch, which tells an insult in a short text from a chance match in a long one. Both
+count a toxic passage the same wherever it lies in however long a text. The threshold, and the curve
+from evidence to probability, are calibrated on documents that the dictionaries have not seen.
 
 Two things keep the difference in length from drowning in noise. Words are spelled as codes of equal
 length, so that a match is a whole word and a short insult weighs as much as a long one. And a
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from auditloom.operators.ordering import top_per_group
 from auditloom.sources.folders import staging_scope
 
 WINDOW_WORDS = 32
+STRETCH_WINDOWS = 32
 # The thresholds among which calibration chooses, in bytes saved per word.
 THRESHOLDS = (1 / 256, 1 / 128, 1 / 64, 1 / 32, 1 / 16, 1 / 8)
 
@@ -37,7 +40,7 @@ _FOLDS = 4
 _CELLS = [f"fold_{fold}_class_{toxic}" for fold in range(_FOLDS) for toxic in (0, 1)]
 # Zstandard stores a block as it is unless it shrinks by some bytes. Zeros after each window see to that.
 _PADDING_WORDS = 4
-_FEWEST_DOCUMENTS = 2
+_FEWEST_DOCUMENTS = 3
 _RIDGE = 0.05
 
 Dictionaries = tuple[bytes, bytes]
@@ -50,7 +53,7 @@ class ToxicityModel:
     dictionaries: Dictionaries
     threshold: float
     intercept: float
-    slope: float
+    slopes: tuple[float, float]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is toxic. Nothing is shuffled.
@@ -62,7 +65,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
             evidence = _evidence(texts, self.dictionaries, (self.threshold,))[:, 0]
-            return pa.array(_logistic(self.intercept + self.slope * evidence))
+            return pa.array(_logistic(self.intercept + evidence @ self.slopes))
 
         # Else Spark would compress everything again for each filter on the score.
         return docs.withColumn("score", probability.asNondeterministic()(readable_text()))
@@ -181,9 +184,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _evidence(texts: pa.Array, dictionaries: Dictionaries, thresholds: tuple[float, ...]) -> np.ndarray:
-    """Per text and threshold, the logarithm of what its best run of windows saves beyond the threshold."""
+    """Per text and threshold, the logarithms of :func:`best_runs` and :func:`densest_stretch`."""
     ordinary, toxic = (_compressor(content).compress for content in dictionaries)
-    evidence = [np.zeros((0, len(thresholds)))]
+    evidence = [np.zeros((0, len(thresholds), 2))]
     for codes, words in _coded_slices(texts):
         first = arrays.offsets_of(words // WINDOW_WORDS + 1)
         window, slot = np.divmod(arrays.ranges(first[:-1] * WINDOW_WORDS, words), WINDOW_WORDS)
@@ -191,47 +194,60 @@ def _evidence(texts: pa.Array, dictionaries: Dictionaries, thresholds: tuple[flo
         windows[window, slot] = codes
         gains = np.array([len(ordinary(coded)) - len(toxic(coded)) for coded in windows])
         beyond = gains[:, None] - np.outer(np.bincount(window, minlength=len(windows)), thresholds)
-        for text in np.split(beyond, first[1:-1]):
-            running = text.cumsum(axis=0)
-            lowest = np.minimum(np.minimum.accumulate(running), 0)
-            evidence.append((running - lowest).max(axis=0, keepdims=True))
+        found = np.empty((len(words), len(thresholds), 2))
+        for text, (start, stop) in enumerate(pairwise(first)):
+            found[text, :, 0] = best_runs(beyond[start:stop])
+            found[text, :, 1] = densest_stretch(gains[start:stop], words[text])
+        evidence.append(found)
     return np.log1p(np.concatenate(evidence))
 
 
-def _calibrate(examples: DataFrame, without_fold: list[Dictionaries]) -> tuple[float, float, float]:
-    """The threshold, intercept and slope with the least log loss on examples outside the dictionaries."""
+def best_runs(beyond: np.ndarray) -> np.ndarray:
+    """For each threshold, the most that consecutive windows save beyond it."""
+    running = beyond.cumsum(axis=0)
+    return (running - np.minimum(np.minimum.accumulate(running), 0)).max(axis=0)
+
+
+def densest_stretch(gains: np.ndarray, words: int) -> float:
+    """The highest gain per window of a stretch. One window is added, so that a few words prove little."""
+    saved = np.convolve(gains, np.ones(STRETCH_WINDOWS)).max(initial=0)
+    return saved / (min(words / WINDOW_WORDS, STRETCH_WINDOWS) + 1)
+
+
+def _calibrate(examples: DataFrame, without_fold: list[Dictionaries]) -> tuple[float, float, tuple[float, float]]:
+    """The threshold, intercept and slopes with the least log loss on examples outside the dictionaries."""
 
     def judge(batches: arrays.Batches) -> arrays.Batches:
         for batch in batches:
             for fold, dictionaries in enumerate(without_fold):
                 unseen = batch.filter(pc.equal(batch["fold"], fold))
                 found = _evidence(unseen["text"], dictionaries, THRESHOLDS)
-                lists = arrays.as_lists(found.ravel(), np.full(len(found), len(THRESHOLDS)))
+                lists = arrays.as_lists(found.ravel(), np.full(len(found), 2 * len(THRESHOLDS)))
                 yield pa.record_batch({"toxic": unseen["toxic"], "evidence": lists})
 
     judged = examples.mapInArrow(judge, "toxic int, evidence array<double>").toArrow()
     toxic = judged["toxic"].to_numpy()
     if len(set(toxic)) < 2:
         share = (toxic.sum() + 0.1) / (len(toxic) + 1)
-        return THRESHOLDS[0], float(np.log(share / (1 - share))), 0.0
-    evidence = arrays.flat_values(judged["evidence"])[1].reshape(len(toxic), -1)
-    fits = [(*_fit_logistic(column, toxic), threshold) for column, threshold in zip(evidence.T, THRESHOLDS)]
-    _, intercept, slope, threshold = min(fits)
-    return threshold, intercept, slope
+        return THRESHOLDS[0], float(np.log(share / (1 - share))), (0.0, 0.0)
+    evidence = arrays.flat_values(judged["evidence"])[1].reshape(len(toxic), len(THRESHOLDS), 2)
+    fits = [(*_fit_logistic(evidence[:, n], toxic), threshold) for n, threshold in enumerate(THRESHOLDS)]
+    _, intercept, slopes, threshold = min(fits)
+    return threshold, intercept, slopes
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Loss, intercept and slope, by Newton's method. A slight ridge keeps them finite on separable data."""
-    order = np.lexsort((toxic, evidence))
+def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, tuple[float, ...]]:
+    """Loss, intercept and slopes, by Newton's method. A slight ridge keeps them finite on separable data."""
+    order = np.lexsort((toxic, *evidence.T))
     inputs, toxic = np.column_stack((np.ones(len(order)), evidence[order])), toxic[order]
-    weights = np.zeros(2)
+    weights = np.zeros(inputs.shape[1])
     for _ in range(50):
         predicted = _logistic(inputs @ weights)
-        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + _RIDGE * np.eye(2)
+        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + _RIDGE * np.eye(len(weights))
         weights -= np.clip(np.linalg.solve(curvature, inputs.T @ (predicted - toxic) + _RIDGE * weights), -1, 1)
     log_odds = inputs @ weights
-    return float((np.logaddexp(0, log_odds) - toxic * log_odds).sum()), *map(float, weights)
+    return float((np.logaddexp(0, log_odds) - toxic * log_odds).sum()), float(weights[0]), tuple(weights[1:].tolist())

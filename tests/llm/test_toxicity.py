@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from auditloom.llm import jobs
-from auditloom.llm.toxicity import train_toxicity
+from auditloom.llm.toxicity import STRETCH_WINDOWS, WINDOW_WORDS, best_runs, densest_stretch, train_toxicity
 from tests.llm.samples import odd_docs, prose, table
 
 LABELS = "doc_id bigint, toxic int"
@@ -53,6 +54,19 @@ def test_a_passage_at_the_end_of_a_long_text_is_found_in_any_case(spark, model):
     assert clean < jobs.TOXIC_FROM <= spoiled
 
 
+def test_one_insult_weighs_more_in_a_short_text_than_in_a_long_one(spark, model):
+    short, long = scores(spark, model, [f"{INSULTS[0]} {ordinary(1, words)}" for words in (31, 3000)])
+    assert short > long
+
+
+def test_evidence_on_windows_worked_out_by_hand():
+    gains = np.array([6, -8, 4, -1, 6])
+    assert best_runs(gains[:, None] - [0, 2, 7]).tolist() == [9, 4, 0]
+    assert densest_stretch(gains, 5 * WINDOW_WORDS) == 9 / 6
+    assert densest_stretch(np.array([6, *[0] * STRETCH_WINDOWS, 5]), 10_000) == 6 / (STRETCH_WINDOWS + 1)
+    assert densest_stretch(np.array([-3]), 0) == 0
+
+
 def test_odd_rows_get_a_low_score_and_keep_their_columns(spark, model):
     docs = table(spark, odd_docs())
     scored = model.score(docs)

@@ -45,11 +45,16 @@ def error_counts(
     return grouped.agg(F.count_distinct(as_column(unit)).alias("error_count"))
 
 
-def first_error_counts(report: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """Lines per message, for a report in which no row carries the same message twice."""
-    grouped = report.groupBy(*map(as_column, by), "error").agg(F.count("error").alias("error_count"))
+def first_error_counts(report: DataFrame, by: Sequence[ColumnOrName] = (), sums: Sequence[str] = ()) -> DataFrame:
+    """Lines per message, for a report in which no row carries the same message twice.
+
+    ``sums`` names columns to add up in the same pass. They cover the whole report, so the lines
+    without an error are then listed too, with a null message and a count of 0.
+    """
+    totals = [F.sum(as_column(name)).alias(name) for name in sums]
+    grouped = report.groupBy(*map(as_column, by), "error").agg(F.count("error").alias("error_count"), *totals)
     # A filter on the count stays above the aggregation, so the rules are evaluated only once.
-    return grouped.where(F.col("error_count") > 0)
+    return grouped if sums else grouped.where(F.col("error_count") > 0)
 
 
 def number_summary(summary: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:

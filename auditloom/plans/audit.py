@@ -23,6 +23,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import sum_or_zero
 from auditloom.operators.frames import constant_table
 from auditloom.operators.prompts import ASK_FOR_KEY_INSIGHTS, build_prompts
 from auditloom.operators.rules import Suite
@@ -92,9 +93,9 @@ class Audit(ABC):
         """The rules that get a verdict of their own."""
         return self.suite()
 
-    def error_counts(self, report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The count per message in a report."""
-        return first_error_counts(report, by)
+    def error_counts(self, report: DataFrame, by: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
+        """The count per message in a report, with any ``sums`` as in :func:`first_error_counts`."""
+        return first_error_counts(report, by, sums)
 
     def table_checks(self, *stored: DataFrame) -> DataFrame | None:
         """Lines of ``check, status`` about the inputs as they are stored, if there are any."""
@@ -123,11 +124,12 @@ class Audit(ABC):
                 lambda: write_table(self.report(*map(clean_sheet, stored, self.needs)), report_path),
                 lambda: self._check_tables(stored, folder),
             )
-            counts = labelled_counts(self.error_counts(report), self.suite().labels)
+            tally = self._tally(report)
+            counts = labelled_counts(tally.where("error_count > 0").select("error", "error_count"), self.suite().labels)
             summary, outcome, _ = run_concurrently(
                 spark,
                 lambda: write_table(counts, f"{folder}/summary"),
-                lambda: write_table(self._verdict(report, table_failed), f"{folder}/verdict"),
+                lambda: write_table(self._verdict(tally, table_failed), f"{folder}/verdict"),
                 lambda: write_table(self.request(counts), f"{folder}/request"),
             )
             return AuditResult(report, summary, outcome)
@@ -156,16 +158,26 @@ class Audit(ABC):
             return False
         return not write_table(checks, f"{folder}/checks").where(F.col("status") != PASSED).isEmpty()
 
-    def _verdict(self, report: DataFrame, table_failed: bool) -> DataFrame:
+    def _tally(self, report: DataFrame) -> DataFrame:
+        """All that the summary, request and verdict need, from one pass over a report: a line per message."""
         # A unit's first line stands for it, so units are counted without a distinct.
         is_first = F.lit(True) if self.one_error_per_unit else F.zeroifnull("failure_no") == 0
-        failed_units = F.count_if(is_first & F.col("rule_no").isNotNull())
-        return report.agg(
+        shares = {
+            "checked_units": is_first.cast("int"),
+            "failed_units": (is_first & F.col("rule_no").isNotNull()).cast("int"),
+            "report_rows": F.lit(1),
+        }
+        tally = self.error_counts(report.withColumns(shares), sums=list(shares))
+        return constant_table(report.sparkSession, tally.collect(), tally.schema.toDDL()).coalesce(1)
+
+    def _verdict(self, tally: DataFrame, table_failed: bool) -> DataFrame:
+        failed_units = sum_or_zero("failed_units")
+        return tally.agg(
             F.lit(self.name).alias("audit_name"),
             verdict((failed_units > 0) | table_failed).alias("status"),
-            F.count_if(is_first).alias("checked_units"),
+            sum_or_zero("checked_units").alias("checked_units"),
             failed_units.alias("failed_units"),
-            F.count("*").alias("report_rows"),
+            sum_or_zero("report_rows").alias("report_rows"),
             F.lit(None).cast("string").alias("reason"),
         )
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from auditloom import cli
 from auditloom.catalog import jobs
@@ -14,6 +15,7 @@ from auditloom.plans.audit import AuditError
 from auditloom.plans.events.audit import audit_events
 from auditloom.plans.ledger.audit import LEDGER_AUDIT
 from auditloom.plans.overview.audits import AUDITS, audit_all_subjects, run_audits, suite_status
+from auditloom.plans.payroll.audit import PAYROLL_AUDIT
 from auditloom.sources.sheets import PAYROLL, SHEETS, VENDOR_PAYMENTS
 from tests.support.compare import rows_of
 from tests.support.stops import files_under, stopping_at
@@ -44,6 +46,43 @@ def test_an_audit_replaces_its_report_summary_request_and_verdict(spark, tables,
     assert rows_of(stored("verdict")) == [("audit_events", "failed", 2, 1, 3, None)]
 
 
+@pytest.mark.parametrize("name", ["audit_payroll", "audit_trial_balance"])
+def test_a_report_is_read_once_for_its_summary_request_and_verdict(spark, tables, out, monkeypatch, name):
+    frame, computed = type(spark.range(0)), []
+    write, collect = DataFrameWriter.parquet, frame.collect
+
+    def recorded_write(writer, path, **options):
+        computed.append(writer._df)
+        write(writer, path, **options)
+
+    def recorded_collect(rows):
+        computed.append(rows)
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    monkeypatch.setattr(frame, "collect", recorded_collect)
+    AUDITS[name].run(spark, tables(**sound_tables()), out)
+    assert sum(any(f"{name}/report/" in path for path in rows.inputFiles()) for rows in computed) == 1
+
+
+def test_rows_lines_and_employees_are_counted_apart_among_odd_rows(spark, tables, out):
+    # The accounts are made up for the test.
+    rows = sheet_rows("payroll", {}, {"iban": "ZZ2", "phone_number": None}, {"empl_id": None, "iban": None}, BLANK)
+    result = PAYROLL_AUDIT.run(spark, tables(payroll=[*rows, rows[1]]), out)
+    assert rows_of(result.summary, "error", "error_count") == [
+        ("IBAN should not be empty.", 1),
+        ("One employee cannot have more than one account.", 1),
+        ("Phone number should not be empty.", 2),
+    ]
+    assert rows_of(result.verdict) == [("audit_payroll", "failed", 5, 4, 7, None)]
+
+
+def test_an_empty_table_passes_with_counts_of_zero_and_no_request(spark, empty_dir, out):
+    result = PAYROLL_AUDIT.run(spark, empty_dir, out)
+    assert rows_of(result.verdict) == [("audit_payroll", "passed", 0, 0, 0, None)]
+    assert result.summary.isEmpty() and spark.read.parquet(f"{out}/audit_payroll/request").isEmpty()
+
+
 def test_clean_input_passes_with_full_reports_and_empty_summaries(spark, tables, out):
     verdicts = audit_all_subjects(spark, tables(**sound_tables()), out)
     assert rows_of(verdicts) == [(name, "passed", 1, 0, 1) for name in sorted(AUDITS)]

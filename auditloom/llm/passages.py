@@ -129,6 +129,14 @@ def _gathered(rows: DataFrame, document: str, value: Column) -> DataFrame:
     return rows.repartition(document).groupBy(document).agg(F.collect_list(value).alias("list"))
 
 
+def _short_hash(trigger: np.ndarray) -> np.ndarray:
+    """What is exchanged of a trigger. It need only stand out in its bucket or document, not in the corpus.
+
+    Where two collide, their phrases are sorted although they are not shared, which changes no result.
+    """
+    return (trigger >> 32).astype(np.int32)
+
+
 def _shared_triggers(texts: DataFrame, hot: np.ndarray, length: int, buckets: int) -> DataFrame:
     """Per ``text_hash``, a ``list`` of the triggers that another text has too. Hot ones count as shared anyway."""
 
@@ -138,7 +146,7 @@ def _shared_triggers(texts: DataFrame, hot: np.ndarray, length: int, buckets: in
                 cold = ~_among(found.trigger, hot)
                 trigger, holder = found.trigger[cold], batch["text_hash"].to_numpy()[found.row[cold]]
                 bucket = (trigger % buckets).astype(np.min_scalar_type(buckets))
-                yield arrays.lists_by("bucket", bucket, triggers=trigger.view(np.int64), holders=holder)
+                yield arrays.lists_by("bucket", bucket, triggers=_short_hash(trigger), holders=holder)
 
     def find_shared(bucket: pa.Table) -> pa.Table:
         trigger, holder = (pc.list_flatten(bucket[name]).to_numpy() for name in ("triggers", "holders"))
@@ -148,13 +156,14 @@ def _shared_triggers(texts: DataFrame, hot: np.ndarray, length: int, buckets: in
         run = np.cumsum(opens) - 1
         shared = is_new & (np.bincount(run[is_new]) > 1)[run]
         trigger, holder = trigger[shared], holder[shared]
+        by_text = np.lexsort((trigger, holder))
         # Copies of a text would else lengthen its list.
-        once = np.unique(arrays.scramble(holder.view(np.uint64)) ^ trigger.view(np.uint64), return_index=True)[1]
+        once = by_text[arrays.opens_run(holder[by_text], trigger[by_text])]
         return pa.table({"text_hash": holder[once], "trigger": trigger[once]})
 
     hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
-    dealt = hashed.mapInArrow(deal, "bucket bigint, triggers array<bigint>, holders array<bigint>")
-    shared = evenly_grouped(dealt, "bucket").applyInArrow(find_shared, "text_hash bigint, trigger bigint")
+    dealt = hashed.mapInArrow(deal, "bucket bigint, triggers array<int>, holders array<bigint>")
+    shared = evenly_grouped(dealt, "bucket").applyInArrow(find_shared, "text_hash bigint, trigger int")
     return _gathered(shared, "text_hash", F.col("trigger"))
 
 
@@ -167,15 +176,15 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 def _place_in_row(lists: pa.Array, row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Where each hash stands among all elements of the lists, if it is in its own row's list; else -1."""
     listed_row, listed = arrays.flat_values(lists)
-    known = arrays.scramble(listed_row.astype(np.uint64)) ^ listed.view(np.uint64)
-    wanted = arrays.scramble(row.astype(np.uint64)) ^ hashes
+    known = arrays.scramble(listed_row.astype(np.uint64)) ^ listed.astype(np.uint64)
+    wanted = arrays.scramble(row.astype(np.uint64)) ^ hashes.astype(np.uint64)
     return pc.index_in(wanted, pa.array(known)).fill_null(-1).to_numpy()
 
 
 def _at_shared_triggers(batch: pa.RecordBatch, hot: np.ndarray, length: int) -> Iterator[tuple[int, Parse]]:
     is_original = pc.and_not(batch["doc_id"].is_valid(), batch["is_copy"]).to_numpy(zero_copy_only=False)
     for base, found in _parsed(batch, length):
-        listed = _place_in_row(batch["triggers"], found.row, found.trigger) >= 0
+        listed = _place_in_row(batch["triggers"], found.row, _short_hash(found.trigger)) >= 0
         yield base, found.only(is_original[found.row] & (listed | _among(found.trigger, hot)))
 
 

@@ -72,6 +72,21 @@ def test_hot_triggers_take_their_own_way_to_the_same_result(spark, monkeypatch,
     assert_as_brute_force(spark, [*docs, (60, "a" * 500), (61, "a" * 300), (None, passage)], length)
 
 
+def test_shared_triggers_travel_as_short_hashes_and_once_per_text(spark):
+    shared = prose(1, 40)
+    docs = table(spark, [(1, shared), (2, shared), (3, f"{shared} and more"), (4, prose(2, 40))])
+    lists = passages._shared_triggers(docs, np.array([], np.uint64), 50, 4)
+    assert dict(lists.dtypes)["list"] == "array<int>"
+    first, second = (sorted(row.list) for row in lists.collect())
+    assert first == second == sorted(set(first))
+
+
+def test_triggers_whose_short_hashes_collide_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_short_hash", lambda trigger: (trigger >> 58).astype(np.int32))
+    docs = [(n, f"{prose(n, 20)} {prose(n % 3, 15)}") for n in range(10, 20)]
+    assert_as_brute_force(spark, [*odd_docs()[:-1], *docs])
+
+
 def test_shards_are_dealt_in_a_single_shuffle(spark, capsys):
     evenly_grouped(spark.range(9), "id").applyInArrow(lambda rows: rows, "id int").explain()
     assert capsys.readouterr().out.count("Exchange") == 1

@@ -5,8 +5,9 @@ independent shards by trigger; see :mod:`auditloom.llm.phrases`.
 
 1. Hashes of triggers are exchanged, to find those that occur in several different texts. Text around
    any other trigger is never sorted, and neither is a later copy of a whole text.
-2. The phrases at shared triggers are made distinct, each with the first document that has it. A
-   passage that is repeated a million times shrinks to one copy here, mostly before the shuffle.
+2. The phrases at shared triggers are made distinct, each with the first document that has it. Most go
+   straight to their shard for that. Those at hot triggers are grouped on the way, so a passage that is
+   repeated a million times reaches its shard as one copy.
 3. Each shard sorts its suffixes, and tells each document which of its strings it is the first to have.
 4. Documents are parsed again, and lose all other strings at shared triggers. So nothing needs to be
    sent to the many copies of a passage.
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.columns import is_true
 from auditloom.llm import arrays
 from auditloom.llm.phrases import Parse, first_seen, parse, trigger_bytes
-from auditloom.llm.steps import evenly_grouped, ids_and_texts, parts_for, store, stored_step
+from auditloom.llm.steps import evenly_grouped, ids_and_texts, parts_for, store, store_split, stored_step
 from auditloom.session import shuffle_partitions
 
 TEXT_PER_BUCKET = 8 << 20
@@ -96,16 +97,17 @@ def _notes(texts: DataFrame, hot: np.ndarray, length: int) -> DataFrame:
     """:func:`_originals`, and for the ``digests`` of a document's contexts the strings that it has ``first``."""
     originals = _originals(texts, hot, length)
     found = _beside(texts, originals).mapInArrow(_context_lister(hot, length), _CONTEXTS)
-    contexts = store(found.groupBy("context", "head", "hot_digest").agg(F.min("doc_id").alias("doc_id")))
+    common, rare = store_split(found, F.isnotnull("hot_digest"))
+    common = store(common.groupBy("context", "head", "hot_digest").agg(F.min("doc_id").alias("doc_id")))
     closing = F.substring("context", F.col("head").cast("int") + 1, trigger_bytes(length))
-    contexts = contexts.withColumn("trigger", F.xxhash64(closing))
+    common, rare = (contexts.withColumn("trigger", F.xxhash64(closing)) for contexts in (common, rare))
     # These are among the hot triggers, which bounds what is broadcast.
-    sizes = contexts.where("hot_digest IS NOT NULL").groupBy("trigger").count()
+    sizes = common.groupBy("trigger").count()
     crowded = F.broadcast(store(sizes.where(F.col("count") > CONTEXTS_PER_SHARD)))
-    shards = _groups(contexts, contexts.count(), CONTEXTS_PER_SHARD)
-    claims = _sort_shards(contexts.join(crowded, "trigger", "left_anti"), shards, length)
+    shards = _groups(texts, rare.union(common).count(), CONTEXTS_PER_SHARD)
+    claims = _sort_shards(rare.unionByName(common.join(crowded, "trigger", "left_anti")), shards, length)
     if not crowded.isEmpty():
-        claims = claims.union(_spread_crowded(contexts.join(crowded, "trigger", "left_semi"), length))
+        claims = claims.union(_spread_crowded(common.join(crowded, "trigger", "left_semi"), length))
     gathered = _gathered(claims, "doc_id", F.struct("digest", "first"))
     return originals.join(gathered.selectExpr("doc_id", "list.digest AS digests", "list.first"), "doc_id", "left")
 
@@ -188,11 +190,17 @@ def _at_shared_triggers(batch: pa.RecordBatch, hot: np.ndarray, length: int) ->
         yield base, found.only(is_original[found.row] & (listed | _among(found.trigger, hot)))
 
 
+def _earliest(contexts: pa.Table) -> pa.Table:
+    """Each context once, with the least ``doc_id`` that has it."""
+    alike = contexts.group_by([name for name in contexts.column_names if name != "doc_id"], use_threads=False)
+    return alike.aggregate([("doc_id", "min")]).rename_columns({"doc_id_min": "doc_id"})
+
+
 def _context_lister(hot: np.ndarray, length: int):
     def list_contexts(batches: arrays.Batches) -> arrays.Batches:
         for batch in arrays.slices(batches):
             for _, found in _at_shared_triggers(batch, hot, length):
-                yield pa.record_batch(
+                contexts = pa.table(
                     {
                         "context": arrays.as_binary(found.data[arrays.ranges(found.start, found.size)], found.size),
                         "head": found.head,
@@ -200,12 +208,15 @@ def _context_lister(hot: np.ndarray, length: int):
                         "doc_id": batch["doc_id"].take(found.row),
                     }
                 )
+                # The sample may miss a long text that repeats itself, whose copies would then fill one shard.
+                yield from _earliest(contexts).to_batches()
 
     return list_contexts
 
 
 def _sort_shards(contexts: DataFrame, shards: int, length: int) -> DataFrame:
     def sort(shard: pa.Table) -> pa.Table:
+        shard = _earliest(shard)
         own, doc_id = shard["context"].combine_chunks(), shard["doc_id"].to_numpy()
         first = first_seen(own, shard["head"].to_numpy(), doc_id, length)
         data, offsets = arrays.flat_bytes(own)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from auditloom.llm import arrays, jobs, passages
 from auditloom.llm.phrases import first_seen, parse, trigger_bytes
@@ -87,6 +88,29 @@ def test_triggers_whose_short_hashes_collide_change_no_result(spark, monkeypatch
     assert_as_brute_force(spark, [*odd_docs()[:-1], *docs])
 
 
+def test_phrases_at_rare_triggers_are_shuffled_only_to_their_shard(spark, monkeypatch, capsys):
+    write, grouped = DataFrameWriter.parquet, []
+
+    def counted(writer, path, **options):
+        write(writer, path, **options)
+        writer._df.explain()
+        if "hashpartitioning(context" in capsys.readouterr().out:
+            grouped.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    docs = [(n, f"{prose(n, 20)} {prose(1, 30)}") for n in range(10, 13)]
+    assert assert_as_brute_force(spark, [*odd_docs()[:-1], *docs])[12]
+    assert sum(grouped) == 0
+
+
+def test_a_text_that_repeats_itself_lists_each_context_once():
+    batch = pa.record_batch({"doc_id": [1], "text": ["a" * 5000], "is_copy": [False]})
+    ((_, found),) = passages._parsed(batch, 50)
+    batch = batch.append_column("triggers", pa.array([passages._short_hash(found.trigger[:1])]))
+    (listed,) = passages._context_lister(np.array([], np.uint64), 50)([batch])
+    assert listed.to_pylist() == [{"context": b"a" * 50, "head": 1, "hot_digest": None, "doc_id": 1}]
+
+
 def test_shards_are_dealt_in_a_single_shuffle(spark, capsys):
     evenly_grouped(spark.range(9), "id").applyInArrow(lambda rows: rows, "id int").explain()
     assert capsys.readouterr().out.count("Exchange") == 1

duplicate_payment_groups: shuffle ordinary payments once

Symptom: The query shuffled 246 MB for a table of 0.03 GB on the large input.
Evidence: Counting by line, by date pair and by payment took three shuffles of the wide payment key (102, 88 and 56 MB), and the first two merged hardly any rows.
Fix: Shuffle lines once by payment and count them in sorted order. A narrow count beforehand finds the very large payments, which keep the stepwise aggregation so that none lands in one task. At most 4,096 hashes are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 281 -> 256 s, shuffle 2.65 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.46 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 319 MB; at 6 GB of input CPU 1051 -> 755 s, shuffle 16.31 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.77 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 288 -> 265 s, shuffle 2.73 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.45 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 403 -> 275 MB.

@@ -62,6 +62,15 @@ def _busiest(keys: DataFrame, parts: Column) -> DataFrame:
     return keys.where(parts > 1).orderBy(parts.desc(), "_key_hash").limit(MAX_BUSY_KEYS)
 
 
+def split_busy(rows: DataFrame, key: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the busiest keys, and those of all other keys, which are fit to meet in one task."""
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*map(as_column, key)))
+    sizes = hashed.groupBy("_key_hash").count()
+    listed = F.broadcast(_busiest(sizes, F.col("count") / ROWS_PER_SALT).select("_key_hash"))
+    busy, others = (hashed.join(listed, "_key_hash", how).drop("_key_hash") for how in ("left_semi", "left_anti"))
+    return busy, others
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A plain join on columns of the same name, for keys that cannot be hot."""
     aliases = {name: f"_right_{n}" for n, name in enumerate(on)}

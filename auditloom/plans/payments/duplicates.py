@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import ColumnOrName
 from auditloom.functions.dates import MICROS_PER_HOUR, epoch_micros
 from auditloom.functions.text import compact_key
 from auditloom.operators.frames import union_all
-from auditloom.operators.joins import enrich
+from auditloom.operators.joins import enrich, split_busy
 from auditloom.operators.keys import dedupe_rows
 from auditloom.operators.ordering import slice_by_sort, with_preceding
-from auditloom.plans.payments.audit import PAYMENT_DATES, PAYMENT_KEY, with_delay
+from auditloom.plans.payments.audit import PAYMENT_DATES, PAYMENT_FIELDS, PAYMENT_KEY, with_delay
 from auditloom.sources.sheets import VENDOR_PAYMENTS
 from auditloom.sources.tables import read_sheet
 
@@ -20,15 +20,37 @@ MATCH_WINDOW_HOURS = 168
 
 _CHARGE = ["name_1", "line_amount"]
 
+# What can differ between the lines of one payment.
+_LINE = [*PAYMENT_DATES, "line_amount", "item_text"]
 
-def merged_groups(lines: DataFrame) -> DataFrame:
-    """Describe each payment that stands for several lines, counting from the finest level up."""
-    compared = with_delay(lines).withColumn("item_text", compact_key("item_text"))
-    invoice = [*PAYMENT_KEY, *PAYMENT_DATES]
-    distinct_lines = dedupe_rows(
-        compared, [*invoice, "line_amount", "item_text"], measures={"copies": F.count("*")}
+
+def _counted_in_order(lines: DataFrame) -> DataFrame:
+    """Count within each payment of several lines, in one shuffle. Once sorted, equal lines are neighbours."""
+    in_order = Window.partitionBy(*PAYMENT_KEY).orderBy(*_LINE)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dates = F.struct(*PAYMENT_DATES)
+    ranked = lines.select(
+        "row_id",
+        *PAYMENT_KEY,
+        F.count("*").over(whole).alias("lines"),
+        F.dense_rank().over(in_order).alias("line_rank"),
+        (~dates.eqNullSafe(F.lag(dates).over(in_order))).alias("has_new_dates"),
+    )
+    return dedupe_rows(
+        ranked.where("lines > 1"),
+        PAYMENT_KEY,
+        measures={
+            "line_count": F.count("*"),
+            "distinct_lines": F.max("line_rank").cast("bigint"),
+            "date_pairs": F.count_if("has_new_dates"),
+        },
     )
-    payments = dedupe_rows(
+
+
+def _counted_by_level(lines: DataFrame) -> DataFrame:
+    """The same counts from the finest level up. That takes three shuffles, but no task gets a whole payment."""
+    distinct_lines = dedupe_rows(lines, [*PAYMENT_KEY, *_LINE], measures={"copies": F.count("*")})
+    return dedupe_rows(
         distinct_lines,
         PAYMENT_KEY,
         measures={
@@ -37,6 +59,14 @@ def merged_groups(lines: DataFrame) -> DataFrame:
             "date_pairs": F.count_distinct(F.struct(*PAYMENT_DATES)),
         },
     )
+
+
+def merged_groups(lines: DataFrame) -> DataFrame:
+    """Describe each payment that stands for several lines."""
+    compared = with_delay(lines).withColumn("item_text", compact_key("item_text"))
+    # A payment can be busy only if its stored fields are, and those are cheaper to count than its delay.
+    busy, ordinary = split_busy(compared, PAYMENT_FIELDS)
+    payments = union_all([_counted_in_order(ordinary), _counted_by_level(busy)])
     kind = (
         F.when(F.col("distinct_lines") == 1, "copies")
         .when(F.col("date_pairs") > 1, "separate_invoices")
